@@ -1,0 +1,16 @@
+WITH loaded AS (
+    SELECT bronze_path AS dataset_filename, subject_id
+    FROM (
+        SELECT bronze_path, subject_id, unnest(['health_events', 'questionnaire_events']) AS kind
+        FROM clean_register JOIN delivered_datasets ON source = 'register' AND bronze_path = file_path
+        UNION ALL
+        SELECT bronze_path, subject_id, 'events' FROM shipped_samples
+    )
+    JOIN manifest_targets USING (bronze_path, kind)
+    WHERE ends_with(index_id, 'events')
+)
+SELECT dataset_filename, count(*) AS n_events, count(DISTINCT subject_id) AS n_subjects,
+       count(DISTINCT subject_id) FILTER (n_datasets > 1) AS n_shared_subjects
+FROM loaded
+LEFT JOIN (SELECT subject_id, count(DISTINCT dataset_filename) AS n_datasets FROM loaded GROUP BY ALL) USING (subject_id)
+GROUP BY dataset_filename

@@ -1,0 +1,60 @@
+"""Listing a folder tree on the executors.
+
+Spark's own file sources list into one process and leave out empty files and names that start
+with an underscore or a dot. An inventory must have them all, however many there are.
+"""
+
+from __future__ import annotations
+
+import re
+import sys
+from collections.abc import Iterator
+from functools import partial
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from biotarn.runtime.filesystem import exists, qualified
+from biotarn.runtime.session import empty_frame
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SPREAD_LEVELS = 4
+
+_ENTRY = pa.schema([("path", pa.string()), ("is_folder", pa.bool_())])
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_BOOKKEEPING = re.compile(r"/_draft-[0-9a-f]{32}(/|$)|/_SUCCESS$|/\.[^/]+\.crc$")
+
+
+def _open_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder among the entries by its contents; files pass through."""
+    scheme, _, rest = root.partition(":")
+    filesystem, base = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+    for batch in batches:
+        entries = batch.to_pylist()
+        yield pa.RecordBatch.from_pylist([entry for entry in entries if not entry["is_folder"]], _ENTRY)
+        for folder in (entry["path"] for entry in entries if entry["is_folder"]):
+            found = filesystem.get_file_info(fs.FileSelector(base + folder, allow_not_found=True, recursive=recursive))
+            children = [{"path": info.path[len(base) :], "is_folder": not info.is_file} for info in found]
+            yield pa.RecordBatch.from_pylist([c for c in children if not _BOOKKEEPING.search(c["path"])], _ENTRY)
+
+
+def list_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
+    """The ``path``, relative to ``root``, of every file under ``root + folder``. No file is opened.
+
+    The top levels are opened one at a time, and what they hold is dealt out over the tasks;
+    each task then lists its folders to any depth. Drafts, checksums and markers are left out.
+    """
+    root = qualified(spark, root)
+    if not exists(spark, root + folder):
+        return empty_frame(spark, "path string")
+    entries = spark.range(1, numPartitions=1).select(F.lit(folder).alias("path"), F.lit(True).alias("is_folder"))
+    schema = "path string, is_folder boolean"
+    for _ in range(SPREAD_LEVELS - folder.count("/")):
+        entries = entries.mapInArrow(partial(_open_folders, root, False), schema)
+        entries = entries.repartition(spark.sparkContext.defaultParallelism, "path")
+    return entries.mapInArrow(partial(_open_folders, root, True), schema).where(~F.col("is_folder")).select("path")
