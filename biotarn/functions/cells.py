@@ -6,6 +6,8 @@ each parser checks the spelling first. What does not parse becomes null, never a
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def column(name: Column | str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`") if isinstance(name, str) else name
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once. Spark would compute it anew for each item of a loop."""
+    return F.transform(F.array(value), use)[0]
+
+
 def clean(cell: Column | str) -> Column:
     """The cell without surrounding spaces; null if that leaves nothing or ``NA``."""
     trimmed = F.trim(column(cell))
@@ -48,7 +55,13 @@ def parse_number(text: Column | str) -> Column:
 def parse_date(text: Column | str) -> Column:
     """A real day written as ``yyyy-MM-dd``."""
     text = column(text)
-    return F.when(text.rlike(DATE), text.try_cast("date"))
+    return F.when((F.octet_length(text) == 10) & text.rlike(DATE), text.try_cast("date"))
+
+
+def add_days(day: Column | str, days: Column | str) -> Column:
+    """The day so many days later; null if its year could not be written in four digits."""
+    moved = F.date_add(column(day), column(days))
+    return F.when(F.year(moved).between(1, 9999), moved)
 
 
 def parse_as(text: Column | str, data_type: str) -> Column:

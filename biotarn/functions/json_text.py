@@ -7,52 +7,59 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from biotarn.functions.cells import column
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _enclosed(text: Column | str) -> Column:
-    # Spark stops reading at the end of the first value. Enclosing the text makes it
-    # read on, so that junk after a complete object is an error too.
-    return F.concat(F.lit('[{"value":'), column(text), F.lit("}]"))
+def _without_trailing_junk(text: Column | str) -> Column:
+    """The text, unless something follows its first object: Spark's parsers would stop there and accept it.
 
+    Nothing can follow if the only closing brace is the last byte, as in any flat document. Other
+    text must be one item of a list, and leave that list open for a second.
+    """
+    text = column(text)
+    all_but_last = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
 
-def _parse(text: Column | str, data_type: DataType) -> Column:
-    enclosure = ArrayType(StructType([StructField("value", data_type)]))
-    return F.get(F.from_json(_enclosed(text), enclosure, _STANDARD_JSON), 0)["value"]
+    def items(ending: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), text, F.lit(ending)))
+
+    return F.when(~all_but_last.contains("}") | ((items("]") == 1) & (items(",0]") == 2)), text)
 
 
 def parse_keys(text: Column | str, keys: Iterable[str]) -> Column:
-    """A struct of some top-level keys of a JSON object, as text; null if it is no JSON object."""
-    return _parse(text, StructType([StructField(key, StringType()) for key in keys]))
+    """A struct of some top-level keys of a JSON object, as text. All are null if it is no JSON object."""
+    schema = StructType([StructField(key, StringType()) for key in keys])
+    return F.from_json(_without_trailing_junk(text), schema, _STANDARD_JSON)
 
 
 def parse_map(text: Column | str) -> Column:
     """All top-level keys of a JSON object with their values as text; null if it is no JSON object."""
-    return _parse(text, MapType(StringType(), StringType()))
+    return F.from_json(_without_trailing_junk(text), "map<string,string>", _STANDARD_JSON)
 
 
-def parse_typed_map(text: Column | str) -> Column:
-    """Like :func:`parse_map`, with variant values that remember their JSON type."""
-    return F.try_variant_get(F.try_parse_json(_enclosed(text)), "$[0].value", "map<string,variant>")
+def parse_object(text: Column | str) -> Column:
+    """A JSON object as a variant, in which every value remembers its type; null if it is no JSON object."""
+    return F.when(column(text).rlike(r"^\s*\{"), F.try_parse_json(_without_trailing_junk(text)))
 
 
 def is_object(text: Column | str) -> Column:
     """Whether the whole text is one JSON object."""
-    return parse_keys(text, ["any"]).isNotNull()
+    options = _STANDARD_JSON | {"columnNameOfCorruptRecord": "malformed"}
+    outcome = F.from_json(_without_trailing_junk(text), "malformed string", options)
+    return outcome.eqNullSafe(F.struct(F.lit(None).cast("string").alias("malformed")))
 
 
 def member(text: Column | str, *keys: str) -> Column:
     """The value reached through nested ``keys``, as text; null if there is none."""
-    if not keys:
-        return column(text)
-    nested: DataType = StringType()
-    for key in reversed(keys):
-        nested = StructType([StructField(key, nested)])
-    return reduce(lambda value, key: value[key], keys, _parse(text, nested))
+    return reduce(lambda inner, key: parse_keys(inner, [key])[key], keys, column(text))
+
+
+def digest(text: Column | str) -> Column:
+    """Stands in for a document where texts are only compared, so that they need not be shuffled."""
+    return F.unhex(F.sha2(column(text), 256))
 
 
 def encode_object(values: Mapping[str, Column]) -> Column:

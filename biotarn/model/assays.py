@@ -97,7 +97,9 @@ def protein_study_samples(protein_rows: DataFrame) -> DataFrame:
 def workbook_study_samples(sheet_rows: DataFrame) -> DataFrame:
     """The same for workbooks, where every row is a shipped tube, so repeated and nameless ones count."""
     samples = workbook_samples(sheet_rows).where("is_study")
-    return samples.select(F.lit(METABOLON).alias("source"), "file_path", "data_id", F.col("row_no").alias("first_row_no"))
+    return samples.select(
+        F.lit(METABOLON).alias("source"), "file_path", "data_id", F.col("row_no").alias("first_row_no")
+    )
 
 
 def study_samples(protein_rows: DataFrame, sheet_rows: DataFrame) -> DataFrame:
@@ -107,7 +109,7 @@ def study_samples(protein_rows: DataFrame, sheet_rows: DataFrame) -> DataFrame:
 
 def number_samples(samples: DataFrame) -> DataFrame:
     """Add ``sample_no``, the study sample's place in its file."""
-    return with_position(samples, ["source", "file_path"], "first_row_no", "sample_no")
+    return with_position(samples, ["source", "file_path"], ["first_row_no"], "sample_no")
 
 
 def link_samples(assay_datasets: DataFrame, project_members: DataFrame, samples: DataFrame) -> DataFrame:
@@ -140,5 +142,8 @@ def link_samples(assay_datasets: DataFrame, project_members: DataFrame, samples:
 
 def linked_protein_samples(manifest: DataFrame, project_members: DataFrame, protein_rows: DataFrame) -> DataFrame:
     """The study samples of delivered protein files that belong to a member."""
-    linked = link_samples(delivered(manifest, OLINK, protein_rows), project_members, protein_study_samples(protein_rows))
-    return linked.where(F.col("data_id").isNotNull()).select("file_path", "data_id", "subject_id", "vip_age", "case_control")
+    files = delivered(manifest, OLINK, protein_rows)
+    linked = link_samples(files, project_members, protein_study_samples(protein_rows))
+    return linked.where(F.col("data_id").isNotNull()).select(
+        "file_path", "data_id", "subject_id", "vip_age", "case_control"
+    )

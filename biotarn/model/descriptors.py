@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from biotarn.functions.json_text import member, parse_map
 from biotarn.model.indices import DATASET, DESCRIPTORS, view
-from biotarn.operators.fields import with_once
+from biotarn.operators.columns import with_once
 from biotarn.operators.ranking import latest_per_key
 
 # Keys of a descriptor. "publicaitons" is how the stewards' template spells it.
-DATATYPE = "dataset.datatype"
 PLATFORM = "dataset.analytics_platform"
 EMBARGO = "dataset.embargo"
 SOLE_INVESTIGATOR = "PI.name"
@@ -29,7 +28,7 @@ TERM_KEYS = r"^subject_terms([0-9]*)\z"
 
 def with_field_map(documents: DataFrame) -> DataFrame:
     """Add ``fields``: all top-level keys of the body with their values as text."""
-    return with_once(documents, "fields", parse_map("body"))
+    return with_once(documents, fields=parse_map("body"))
 
 
 def current_descriptors(index_docs: DataFrame) -> DataFrame:

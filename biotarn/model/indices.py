@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from biotarn.functions.cells import parse_date
 from biotarn.functions.text import matches_pattern
+from biotarn.operators.columns import with_once
 from biotarn.operators.fields import with_fields
 
 # The two keys that hold the indices together: the raw file that a document describes, and the person.
 DATASET = "dataset.filename"
 SUBJECT = "subject_id"
+# The vendor on an event, but the discipline on a descriptor.
+DATATYPE = "dataset.datatype"
 
 DESCRIPTORS = "datasets"
 EVENTS = "*events"
@@ -74,7 +77,7 @@ def events(index_docs: DataFrame, *fields: str) -> DataFrame:
 
 def dated_events(index_docs: DataFrame, *fields: str) -> DataFrame:
     """The events that have a ``subject_id`` and a real ``event_date``, which is typed as a date."""
-    rows = events(index_docs, SUBJECT, "event_date", *fields).withColumn("event_date", parse_date("event_date"))
+    rows = with_once(events(index_docs, SUBJECT, "event_date", *fields), event_date=parse_date("event_date"))
     return rows.dropna(subset=[SUBJECT, "event_date"])
 
 

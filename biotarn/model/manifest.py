@@ -67,19 +67,38 @@ def is_target(item: Column) -> Column:
     return item["kind"].isNotNull() & item["index_file"].isNotNull() & item["index_id"].isNotNull()
 
 
+def numbered_after_first(path: Column, place: Column) -> Column:
+    """``path`` for the first that wants it; later ones get ``-2``, ``-3`` and so on before the extension."""
+    numbered = F.regexp_replace(path, r"(?s)^(.*?)(\.[^./]*)?\z", F.format_string("$1-%d$2", place))
+    return F.when(place == 1, path).otherwise(numbered)
+
+
+def _place_among_targets(attribute: str) -> Column:
+    so_far = F.slice("targets", 1, F.col("target_no") + 1)
+    return F.size(F.filter(so_far, lambda item: is_target(item) & (item[attribute] == F.col(attribute))))
+
+
 def targets(manifest: DataFrame) -> DataFrame:
     """One row per complete target, beside its dataset's columns.
 
-    Adds ``target_no``, ``kind``, ``index_file``, ``index_name``, ``mapping_template``,
-    ``meta_file`` and ``gold_path``.
+    Adds the target's attributes, with ``index_id`` as ``index_name``; ``kind_no``, its place among
+    the dataset's targets of its kind; ``gold_path``; and ``gold_file``, which is the gold path
+    unless an earlier target has taken that.
     """
     items = datasets(manifest).select("*", F.posexplode("targets").alias("target_no", "target"))
+    gold_path = lake_path(GOLD, "index_file")
     return (
         items.where(is_target(F.col("target")))
         .select("*", "target.*")
         .withColumnRenamed("index_id", "index_name")
-        .withColumn("gold_path", lake_path(GOLD, "index_file"))
-        .drop("targets", "target")
+        .withColumns(
+            {
+                "kind_no": _place_among_targets("kind"),
+                "gold_path": gold_path,
+                "gold_file": numbered_after_first(gold_path, _place_among_targets("index_file")),
+            }
+        )
+        .drop("targets", "target", "target_no")
     )
 
 
@@ -94,7 +113,7 @@ def wanted_indices(manifest: DataFrame) -> DataFrame:
 
 def ranked_members(project_members: DataFrame) -> DataFrame:
     """Member rows with ``member_pos``, their place in the project's list, and their ``subject_id``."""
-    ranked = with_position(project_members, ["project"], "member_no", "member_pos")
+    ranked = with_position(project_members, ["project"], ["member_no"], "member_pos")
     return ranked.withColumn("subject_id", format_subject_id("individual"))
 
 

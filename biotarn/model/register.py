@@ -40,8 +40,9 @@ MEASURES = tuple(name for name, data_type in COLUMNS.items() if data_type == "do
 # Values in a measure's column that stand for "no reading".
 CODES = (8888, 9999)
 SUB_COHORTS = ("VIP", "MO", "MA")
-# Ages at which VIP subjects are invited to a visit.
+# Ages at which VIP subjects are invited to a visit, and what sample sets call them.
 WAVES = (40, 50, 60)
+VISIT_AGES = {f"{age}yrs": age for age in WAVES}
 
 
 def typed_rows(register_rows: DataFrame, names: Iterable[str] = COLUMNS) -> DataFrame:
@@ -64,7 +65,7 @@ def questionnaire_gap() -> Column:
 
 
 def waves() -> Column:
-    """A subject's visits, spread over columns, as an array of ``wave``, ``visit_date``, ``freezethaw`` and ``weight``."""
+    """A subject's visit columns as an array of ``wave``, ``visit_date``, ``freezethaw`` and ``weight``."""
     return F.array(
         *[
             F.struct(
@@ -80,4 +81,5 @@ def waves() -> Column:
 
 def at_age(vip_age: str, measure: str) -> Column:
     """A subject's ``date``, ``freezethaw`` or ``weight`` at the visit that ``vip_age``, such as 40yrs, names."""
-    return F.coalesce(*[F.when(F.col(vip_age) == f"{age}yrs", F.col(f"vip{age}_{measure}")) for age in WAVES])
+    visits = [F.when(F.col(vip_age) == name, F.col(f"vip{age}_{measure}")) for name, age in VISIT_AGES.items()]
+    return F.coalesce(*visits)

@@ -1,4 +1,5 @@
-SELECT *, CASE WHEN index_name IS NULL THEN 'bad_action' WHEN doc IS NULL THEN 'bad_document' ELSE 'loaded' END AS status
+SELECT *,
+       CASE WHEN index_name IS NULL THEN 'bad_action' WHEN doc IS NULL THEN 'bad_document' ELSE 'loaded' END AS status
 FROM (
     SELECT file_path, pair_no, body,
            (CASE WHEN json_valid(action) THEN action END) ->> '$.index._index' AS index_name,

@@ -1,4 +1,4 @@
-"""Checking and aligning the columns of tables."""
+"""Adding, checking and aligning the columns of tables."""
 
 from __future__ import annotations
 
@@ -14,6 +14,17 @@ from biotarn.functions.cells import column
 _NUMERIC = {"int", "bigint", "double"}
 
 
+def with_once(rows: DataFrame, **values: Column) -> DataFrame:
+    """Add or replace costly columns so that each is computed once per row.
+
+    Spark copies a projection into every filter that it pushes down or infers from a join. It does
+    not copy a generator, so the values are generated from a list of one.
+    """
+    slots = {f"_once_{name}": name for name in values}
+    generated = F.inline_outer(F.array(F.struct(*[value.alias(name) for name, value in values.items()])))
+    return rows.select("*", generated.alias(*slots)).drop(*values).withColumnsRenamed(slots)
+
+
 def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
     """Raise a ``ValueError`` that lists the declared columns which ``rows`` lacks."""
     present = set(rows.columns)

@@ -2,16 +2,50 @@
 
 The number of passes grows with the logarithm of a chain's length and the number of links never
 grows. A step is an aggregate and a lookup, so a hub's neighbours are never gathered in one task.
+Before links are written, each task shortens the chains among those that it happens to hold,
+which saves most of the passes.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biotarn.operators.joins import lookup
 from biotarn.runtime.scratch import materialize
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A task holds this many Arrow batches at a time, a million links by default.
+_BATCHES_AT_ONCE = 100
+
+
+def _shorten_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace some links by links from each of their nodes to the least node that they connect it with."""
+    while held := list(islice(batches, _BATCHES_AT_ONCE)):
+        links = pa.Table.from_batches(held)
+        nodes = pa.chunked_array(links["high"].chunks + links["low"].chunks).unique().sort()
+        high, low = (pc.index_in(links[end], nodes).to_numpy() for end in ("high", "low"))
+        least = np.arange(len(nodes))
+        while np.any(least[high] != least[low]):
+            np.minimum.at(least, np.maximum(least[high], least[low]), np.minimum(least[high], least[low]))
+            while np.any(least[least] != least):
+                least = least[least]
+        moved = np.flatnonzero(least != np.arange(len(nodes)))
+        yield pa.record_batch({"high": nodes.take(moved), "low": nodes.take(least[moved])})
+
+
+def _settle(links: DataFrame) -> DataFrame:
+    return materialize(links.distinct().mapInArrow(_shorten_chains, links.schema))
+
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("least"))
@@ -26,8 +60,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie every node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    tied = lookup(links, _least_neighbours(links), "high")
-    return tied.select(moved.alias("high"), F.col("least").alias("low")).distinct()
+    return lookup(links, _least_neighbours(links), "high").select(moved.alias("high"), F.col("least").alias("low"))
 
 
 def _only_stars(links: DataFrame) -> bool:
@@ -42,10 +75,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``nodes`` has a column ``node``; ``edges`` has columns ``a`` and ``b``, in either direction.
     """
-    links = edges.where(F.col("a") != F.col("b"))
-    links = materialize(links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())
+    proper = edges.where(F.col("a") != F.col("b"))
+    links = _settle(proper.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")))
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = _settle(_small_star(_large_star(links)))
     centres = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return lookup(nodes, centres, "node").withColumn("component", F.coalesce("component", "node"))
 

@@ -9,97 +9,80 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biotarn.functions.cells import parse_date
-from biotarn.functions.json_text import parse_keys, parse_typed_map
+from biotarn.functions.json_text import parse_keys, parse_object
+from biotarn.operators.columns import with_once
 from biotarn.runtime.scratch import checkpoint
 
 CONTAINERS = ("object", "list")
 
 
 def column_name(key: str) -> str:
-    """The column that holds a top-level key: ``dataset.filename`` becomes ``dataset_filename``."""
+    """The column that holds a field: ``dataset.filename`` becomes ``dataset_filename``."""
     return key.replace(".", "_")
 
 
-def with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that it is computed once per row.
+def with_fields(documents: DataFrame, *keys: str, names: Sequence[str] = (), text: str = "body") -> DataFrame:
+    """Add top-level keys of the JSON in column ``text`` as text columns, parsing each document once.
 
-    Spark copies a projection into each filter that it pushes down. It does not copy a
-    generator, so the value is generated from a list of one.
+    A field is null if it is absent, JSON null, or in a document that is no JSON object.
     """
-    return rows.withColumn(name, F.explode_outer(F.array(value)))
-
+    if not keys:
+        return documents
+    names = names or [column_name(key) for key in keys]
+    return documents.select("*", F.inline_outer(F.array(parse_keys(text, keys))).alias(*names))
 
-def with_fields(documents: DataFrame, *keys: str, names: Sequence[str] | None = None) -> DataFrame:
-    """Add top-level keys of ``body`` as text columns, parsing each body once.
 
-    A field is null if it is absent, JSON null, or in a body that is no JSON object.
-    """
-    names = names or [column_name(key) for key in keys]
-    return documents.select("*", F.inline_outer(F.array(parse_keys("body", keys))).alias(*names))
+def may_be_nested() -> Column:
+    """False only for bodies that cannot hold a list or an inner object, judged without parsing."""
+    return F.col("body").contains("[") | F.substr("body", F.lit(2)).contains("{")
 
 
-def _with_value_type(values: DataFrame) -> DataFrame:
-    """Add ``value_type``: null, date, string, long, double, boolean, object or list."""
+def _children(parents: DataFrame, parent: Column) -> DataFrame:
+    """One row per member or item of a variant, with its ``key`` or ``pos``, ``value`` and ``value_type``."""
+    opened = parents.sparkSession.tvf.variant_explode(F.col("_parent").outer())
+    children = parents.withColumn("_parent", parent).drop("value").lateralJoin(opened)
     stored = F.col("_stored_as")
-    # Whole numbers too long for 64 bits are stored as decimals of 19 digits or more.
-    huge_integer = stored.rlike(r"^DECIMAL\((19|[23][0-9]),0\)")
     is_date = parse_date(F.col("value").cast("string")).isNotNull()
     value_type = (
         F.when(stored == "STRING", F.when(is_date, "date").otherwise("string"))
-        .when(stored.isNull() | (stored == "VOID"), "null")
+        .when(stored == "VOID", "null")
         .when(stored == "BOOLEAN", "boolean")
         .when(stored.startswith("OBJECT"), "object")
         .when(stored.startswith("ARRAY"), "list")
-        .when((stored == "BIGINT") | huge_integer, "long")
+        # Whole numbers too long for 64 bits are stored as decimals of 19 digits or more.
+        .when((stored == "BIGINT") | stored.isin([f"DECIMAL({digits},0)" for digits in range(19, 39)]), "long")
         .otherwise("double")
     )
-    typed = values.withColumn("_stored_as", F.schema_of_variant("value")).withColumn("value_type", value_type)
-    return typed.drop("_stored_as")
+    return with_once(children.withColumn("_stored_as", F.schema_of_variant("value")), value_type=value_type)
 
 
 def top_level_values(documents: DataFrame, carry: Sequence[str]) -> DataFrame:
-    """One row per top-level key of each body: ``carry``, ``field``, the variant ``value`` and ``value_type``."""
-    return _with_value_type(documents.select(*carry, F.explode(parse_typed_map("body")).alias("field", "value")))
-
+    """One row per top-level key of each body: ``carry``, ``field``, the variant ``value`` and ``value_type``.
 
-def may_be_nested(body: str = "body") -> Column:
-    """False only for bodies that cannot hold a list or an inner object, judged without parsing."""
-    return F.col(body).contains("[") | (F.locate("{", body, 2) > 0)
-
-
-def _descend(containers: DataFrame, carry: Sequence[str]) -> DataFrame:
-    parents = containers.withColumnRenamed("value", "_parent")
-    children = parents.lateralJoin(containers.sparkSession.tvf.variant_explode(F.col("_parent").outer()))
-    in_list = F.col("key").isNull()
-    return _with_value_type(
-        children.select(
-            *carry,
-            F.concat_ws(".", "field", "key").alias("field"),
-            "value",
-            F.array_append("steps", F.coalesce("key", (F.col("pos") + 1).cast("string"))).alias("steps"),
-            F.when(in_list, F.array_append("list_order", F.col("pos"))).otherwise(F.col("list_order")).alias("list_order"),
-        )
-    )
+    The type is null, date, string, long, double, boolean, object or list.
+    """
+    return _children(documents, parse_object("body")).select(*carry, F.col("key").alias("field"), "value", "value_type")
 
 
-def leaf_values(documents: DataFrame, carry: Sequence[str]) -> DataFrame:
-    """One row per scalar of each body, at any depth, explicit nulls included.
+def nested_values(documents: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """Like :func:`top_level_values`, for the scalars within lists and inner objects, at any depth.
 
-    Beside the columns of :func:`top_level_values`, where ``field`` joins the keys by dots,
-    ``steps`` lists the keys and the list positions from 1, and ``list_order`` sorts a field's
-    values within their document. Flat documents take one pass; only the containers of the others
-    are opened level by level.
+    ``field`` joins the keys by dots, ``steps`` lists the keys and the list positions from 1, and
+    ``list_order`` sorts a field's values within their document. Containers are opened one level
+    per pass, and flat documents are not parsed at all.
     """
-
-    def top_level(rows: DataFrame) -> DataFrame:
-        return top_level_values(rows, carry).withColumns(
-            {"steps": F.array("field"), "list_order": F.array().cast("array<int>")}
-        )
-
-    is_container = F.col("value_type").isin(*CONTAINERS)
-    levels = [top_level(documents)]
-    containers = checkpoint(top_level(documents.where(may_be_nested())).where(is_container))
-    while not containers.isEmpty():
-        levels.append(_descend(containers, carry))
-        containers = checkpoint(levels[-1].where(is_container))
+    is_container, in_list = F.col("value_type").isin(*CONTAINERS), F.col("key").isNull()
+    level = top_level_values(documents.where(may_be_nested()), carry).withColumns(
+        {"steps": F.array("field"), "list_order": F.array().cast("array<int>")}
+    )
+    one_deeper = {
+        "field": F.concat_ws(".", "field", "key"),
+        "steps": F.array_append("steps", F.coalesce("key", (F.col("pos") + 1).cast("string"))),
+        "list_order": F.when(in_list, F.array_append("list_order", F.col("pos"))).otherwise(F.col("list_order")),
+    }
+    levels = []
+    while not levels or not level.where(is_container).isEmpty():
+        children = _children(level.where(is_container), F.col("value")).withColumns(one_deeper)
+        level = checkpoint(children.select(*level.columns))
+        levels.append(level)
     return reduce(DataFrame.unionByName, levels).where(~is_container)

@@ -31,15 +31,15 @@ def _number_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n
     )
 
 
-def with_position(
-    rows: DataFrame, keys: Sequence[str], number: str, name: str, block_bits: int = BLOCK_BITS
-) -> DataFrame:
+def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: the row's place in its group, from 1 and without gaps.
 
-    ``number`` is a row or line number, unique within the group, that may have gaps. ``keys``
-    must not be null.
+    ``order`` is unique within the group and ends in a row or line number, which may have gaps.
+    Neither it nor ``keys`` may be null.
     """
-    return _number_blocks(rows.withColumn("_block", F.shiftright(number, block_bits)), keys, [number], name)
+    *files, number = order
+    block = F.shiftright(number, BLOCK_BITS)
+    return _number_blocks(rows.withColumn("_block", F.struct(*files, block) if files else block), keys, order, name)
 
 
 def with_sorted_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

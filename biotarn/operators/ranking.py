@@ -23,7 +23,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
     return winners.select(*keys, *[F.col("_winner")[name].alias(name) for name in kept], *total_names)
 
 
-def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
+def first_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str
+) -> DataFrame:
     """The first ``n`` rows of each group, with their place in column ``rank``.
 
     For small ``n`` Spark applies the limit in every task before the shuffle. Beyond its

@@ -1,7 +1,8 @@
 """Selecting documents by conditions on their fields.
 
-A field is a top-level key, such as ``"dataset.filename"``, or a tuple of nested keys, such as
-``("PI.1", "name")``. A document that lacks the field never matches.
+A field is named by its keys joined with dots, such as ``dataset.filename`` or ``PI.1.name``. The
+suffix ``.keyword``, which search servers want for whole values, is accepted and changes nothing.
+A document that lacks the field never matches.
 """
 
 from __future__ import annotations
@@ -19,7 +20,12 @@ from biotarn.functions import text
 from biotarn.functions.json_text import member
 from biotarn.operators.fields import column_name, with_fields
 
-Field = str | tuple[str, ...]
+
+def keys_of(field: str) -> list[str]:
+    """The keys that lead to a field. Documents are flat but for numbered keys, which hold objects."""
+    name = field.removesuffix(".keyword")
+    inner = re.fullmatch(r"(.+?\.[0-9]+)\.(.+)", name)
+    return [inner[1], *inner[2].split(".")] if inner else [name]
 
 
 def may_hold(string: str) -> Column:
@@ -34,15 +40,10 @@ def may_hold(string: str) -> Column:
 class Clause:
     """A test of one field's text. ``needle`` is text that a matching value must hold."""
 
-    field: Field
+    field: str
     test: Callable[[Column], Column]
     needle: str | None = None
 
-    @property
-    def keys(self) -> tuple[str, ...]:
-        """The keys that lead to the field."""
-        return (self.field,) if isinstance(self.field, str) else self.field
-
     def worth_parsing(self) -> Column:
         """False for bodies whose raw text rules a match out.
 
@@ -50,30 +51,30 @@ class Clause:
         the key is looked for.
         """
         spelled_one_way = self.needle and not re.match(r"[-0-9\[{]", self.needle)
-        return may_hold(self.needle if spelled_one_way else self.keys[0])
+        return may_hold(self.needle if spelled_one_way else keys_of(self.field)[0])
 
 
-def term(field: Field, value: str) -> Clause:
+def term(field: str, value: str) -> Clause:
     """The whole value is exactly ``value``."""
     return Clause(field, lambda found: found == value, needle=value)
 
 
-def prefix(field: Field, start: str) -> Clause:
+def prefix(field: str, start: str) -> Clause:
     """The whole value starts with ``start``; case matters."""
     return Clause(field, lambda found: found.startswith(start), needle=start)
 
 
-def any_word(field: Field, query: str) -> Clause:
+def any_word(field: str, query: str) -> Clause:
     """The value shares a token with ``query``."""
     return Clause(field, lambda found: text.shares_token(found, query))
 
 
-def word_prefix(field: Field, start: str) -> Clause:
+def word_prefix(field: str, start: str) -> Clause:
     """A token of the value starts with ``start``."""
     return Clause(field, lambda found: text.has_token_prefix(found, start))
 
 
-def fuzzy(field: Field, query: str) -> Clause:
+def fuzzy(field: str, query: str) -> Clause:
     """The whole value is ``query`` but for a few typing errors."""
     return Clause(field, lambda found: text.edits_from(found, query).isNotNull())
 
@@ -91,26 +92,34 @@ class Search:
         return reduce(operator.and_, [clause.worth_parsing() for clause in self.clauses], in_scope)
 
 
-def _with_verdict(documents: DataFrame, searches: Sequence[Search], fields: Sequence[str]) -> DataFrame:
-    keys = list(dict.fromkeys([*fields, *[clause.keys[0] for search in searches for clause in search.clauses]]))
-    slots = {key: f"_field_{i}" for i, key in enumerate(keys)}
-    parsed = with_fields(documents, *keys, names=list(slots.values())) if keys else documents
+def with_verdicts(documents: DataFrame, searches: Sequence[Search], fields: Sequence[str] = ()) -> DataFrame:
+    """Add ``fields`` as text columns and ``found_by``, which tells for each search whether it finds the document."""
+    tested = [clause.field for search in searches for clause in search.clauses]
+    slots = {keys_of(field)[0]: f"_field_{i}" for i, field in enumerate([*fields, *tested])}
+
+    def value(field: str) -> Column:
+        outer, *inner = keys_of(field)
+        return member(slots[outer], *inner)
 
     def finds(search: Search) -> Column:
-        tests = [clause.test(member(slots[clause.keys[0]], *clause.keys[1:])) for clause in search.clauses]
-        return reduce(operator.and_, tests, text.matches_pattern("index_name", search.indices))
+        tests = [clause.test(value(clause.field)) for clause in search.clauses]
+        return reduce(operator.and_, tests, text.matches_pattern("index_name", search.indices)).eqNullSafe(True)
+
+    wanted = [value(field).alias(column_name(field)) for field in fields]
+    parsed = with_fields(documents, *slots, names=list(slots.values()))
+    return parsed.select(*documents.columns, *wanted, F.array(*map(finds, searches)).alias("found_by"))
+
 
-    found = F.coalesce(reduce(operator.or_, map(finds, searches), F.lit(False)), F.lit(False))
-    wanted = [F.col(slots[key]).alias(column_name(key)) for key in fields]
-    return parsed.select(*documents.columns, *wanted, found.alias("_found"))
+def _found_by_any(searches: Sequence[Search]) -> Column:
+    return reduce(operator.or_, [F.col("found_by")[i] for i in range(len(searches))], F.lit(False))
 
 
 def matching(documents: DataFrame, *searches: Search, fields: Sequence[str] = ()) -> DataFrame:
-    """The documents that any of the searches finds, with the top-level keys ``fields`` as columns."""
+    """The documents that any of the searches finds, with ``fields`` as text columns."""
     likely = documents.where(reduce(operator.or_, [search.worth_parsing() for search in searches], F.lit(False)))
-    return _with_verdict(likely, searches, fields).where("_found").drop("_found")
+    return with_verdicts(likely, searches, fields).where(_found_by_any(searches)).drop("found_by")
 
 
 def not_matching(documents: DataFrame, *searches: Search) -> DataFrame:
     """The documents that none of the searches finds."""
-    return _with_verdict(documents, searches, ()).where(~F.col("_found")).drop("_found")
+    return with_verdicts(documents, searches).where(~_found_by_any(searches)).drop("found_by")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biotarn.functions.cells import clean
+from biotarn.functions.cells import clean, let
 from biotarn.operators.joins import lookup
 
 SHEET_KEY = ["file_path", "sheet"]
@@ -34,8 +34,11 @@ def header_columns(sheet_rows: DataFrame) -> DataFrame:
 
 def positions_in(header: Column | str, names: Sequence[str]) -> Column:
     """Where each name first stands among the cleaned header cells, from 0; -1 if it is not there."""
-    cells = F.transform(header, clean)
-    return F.transform(F.lit(list(names)), lambda name: (F.array_position(cells, name) - 1).cast("int"))
+
+    def search(cells: Column) -> Column:
+        return F.transform(F.lit(list(names)), lambda name: (F.array_position(cells, name) - 1).cast("int"))
+
+    return let(F.transform(header, clean), search)
 
 
 def named_columns(sheet_rows: DataFrame, sheets: Sequence[str], names: Sequence[str]) -> DataFrame:

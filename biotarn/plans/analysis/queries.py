@@ -6,23 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from biotarn.plans.analysis import case_scores, groups, sketches, waist
 from biotarn.runtime.scratch import new_location
+from biotarn.sources.store import read_documents
 from biotarn.sources.tables import read_table, read_tables
 from biotarn.sources.versioned import VersionedTable
 
 
 def analyte_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metabolite ids grouped by the compound that they stand for."""
-    return groups.group_compounds(read_table(spark, data_dir, "index_docs"))
+    return groups.group_compounds(read_documents(spark, data_dir))
 
 
 def variable_synonym_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variable names grouped through the aliases of all dictionaries."""
-    return groups.group_variable_names(read_table(spark, data_dir, "index_docs"))
+    return groups.group_variable_names(read_documents(spark, data_dir))
 
 
 def dataset_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Datasets grouped by the cohort that they follow."""
-    return groups.group_datasets(read_table(spark, data_dir, "index_docs"))
+    return groups.group_datasets(read_documents(spark, data_dir))
 
 
 def approx_subject_counts(
@@ -30,13 +31,13 @@ def approx_subject_counts(
 ) -> DataFrame:
     """Estimated people per data type and year, from stored sketches that each new load is merged into."""
     table = VersionedTable(spark, output or new_location(spark, "subject-sketches"))
-    sketches.add_to_subject_sketches(table, read_table(spark, data_dir, "index_docs"), load_name)
+    sketches.add_to_subject_sketches(table, read_documents(spark, data_dir), load_name)
     return sketches.estimate_subjects(table)
 
 
 def approx_term_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated people in common for every two subject terms."""
-    return sketches.estimate_term_overlap(read_table(spark, data_dir, "index_docs"))
+    return sketches.estimate_term_overlap(read_documents(spark, data_dir))
 
 
 def approx_measurement_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from biotarn.functions.cells import clean
+from biotarn.functions.cells import cleaned
 from biotarn.model import register
 from biotarn.model.descriptors import dataset_terms
 from biotarn.model.indices import DATASET, SUBJECT, dated_events, events
+from biotarn.operators.columns import with_once
 from biotarn.operators.joins import lookup
 from biotarn.runtime.scratch import materialize
 from biotarn.runtime.session import task_count
@@ -52,7 +53,10 @@ def estimate_subjects(table: VersionedTable) -> DataFrame:
         table.read()
         .withColumn("period", periods)
         .groupBy("datatype", "period")
-        .agg(F.sum("n_events").alias("n_events"), F.hll_sketch_estimate(F.hll_union_agg("subjects")).alias("approx_subjects"))
+        .agg(
+            F.sum("n_events").alias("n_events"),
+            F.hll_sketch_estimate(F.hll_union_agg("subjects")).alias("approx_subjects"),
+        )
     )
 
 
@@ -96,16 +100,14 @@ def estimate_term_overlap(index_docs: DataFrame) -> DataFrame:
 
 def describe_measures(register_rows: DataFrame) -> DataFrame:
     """Count, range and approximate percentiles of every measure per sub-cohort, leaving out codes."""
-    readings = (
-        register_rows.select(clean("delproj").alias("delproj"), *register.MEASURES)
-        .unpivot("delproj", list(register.MEASURES), "measure", "cell")
-        .withColumn("value", register.reading("cell"))
-    )
+    cells = register_rows.unpivot(cleaned("delproj"), list(register.MEASURES), "measure", "cell")
+    readings = with_once(cells, value=register.reading("cell"))
+    shares = F.lit(list(PERCENTILES.values()))
     spread = readings.groupBy("delproj", "measure").agg(
         F.count("value").alias("n_readings"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-        F.percentile_approx("value", list(PERCENTILES.values()), PERCENTILE_ACCURACY).alias("percentiles"),
+        F.percentile_approx("value", shares, PERCENTILE_ACCURACY).alias("percentiles"),
     )
     named = {name: F.col("percentiles")[i] for i, name in enumerate(PERCENTILES)}
     return spread.where(F.col("n_readings") > 0).withColumns(named).drop("percentiles")

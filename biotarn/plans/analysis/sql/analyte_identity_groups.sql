@@ -1,5 +1,6 @@
 WITH RECURSIVE annotated AS (
-    SELECT doc ->> '$.CHEM_ID' AS chem_id, doc FROM docs WHERE ends_with(index_name, '--analytes') AND chem_id IS NOT NULL
+    SELECT doc ->> '$.CHEM_ID' AS chem_id, doc FROM docs
+    WHERE ends_with(index_name, '--analytes') AND chem_id IS NOT NULL
 ), claims AS (
     SELECT DISTINCT chem_id, registry, doc ->> registry AS identifier
     FROM (SELECT *, unnest(['INCHIKEY', 'HMDB', 'KEGG', 'PUBCHEM']) AS registry FROM annotated)

@@ -14,5 +14,6 @@ WITH RECURSIVE sized AS (
 )
 SELECT dataset_filename, family_id, n_datasets, n_subjects
 FROM families JOIN (
-    SELECT family_id, count(DISTINCT subject_id) AS n_subjects FROM families JOIN sized USING (dataset_filename) GROUP BY ALL
+    SELECT family_id, count(DISTINCT subject_id) AS n_subjects FROM families JOIN sized USING (dataset_filename)
+    GROUP BY ALL
 ) USING (family_id)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from biotarn.functions.cells import cleaned
 from biotarn.functions.draws import whole_number
 from biotarn.model import register
+from biotarn.operators.columns import with_once
 
 FOLDS = 10
 # Estimated when nobody else has a waist to learn from, in centimetres.
@@ -26,7 +27,7 @@ RIDGE = 1e-3
 
 def _usable(name: str) -> Column:
     value = register.reading(name)
-    return F.when(value > 0, value).alias(name)
+    return F.when(value > 0, value)
 
 
 def _bounded(name: str) -> Column:
@@ -62,7 +63,8 @@ def estimate_waists(register_rows: DataFrame) -> DataFrame:
     """The measured ``midja``, if any, and ``midja_estimate`` of every visit with usable sex, height and weight."""
     person = F.coalesce("subject_id", F.concat_ws("#", "file_path", "row_no"))
     visits = (
-        register_rows.select("file_path", "row_no", *cleaned("subject_id", "sex"), *map(_usable, CEILINGS))
+        with_once(register_rows, **{name: _usable(name) for name in CEILINGS})
+        .select("file_path", "row_no", *cleaned("subject_id", "sex"), *CEILINGS)
         .where(F.col("sex").isin("m", "f") & F.col("height").isNotNull() & F.col("weight").isNotNull())
         .withColumn("fold", whole_number(0, FOLDS - 1, person))
     )

@@ -14,12 +14,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from biotarn.functions.paths import GOLD
-from biotarn.model.manifest import METABOLON, OLINK, REGISTER, VENDORS, delivered
+from biotarn.model.manifest import METABOLON, OLINK, REGISTER, VENDORS, delivered, targets
 from biotarn.plans.curation import analytes, meta_documents, register_events, sample_events
-from biotarn.plans.curation.publishing import Publisher, TableProduct, gold_targets
+from biotarn.plans.curation.publishing import Publisher, TableProduct
 from biotarn.runtime.scratch import materialize
 from biotarn.runtime.session import run_together
+from biotarn.sources.bulk import read_written_lines
 from biotarn.sources.lake import Lake
 from biotarn.sources.tables import read_tables
 
@@ -43,8 +43,8 @@ class RawData:
 
 def count_gold_documents(lake: Lake) -> DataFrame:
     """``gold_file`` and ``n_docs`` of every bulk file that a build has written."""
-    lines = lake.read_batches(GOLD, "*", {"line": "string"}, "text", {"lineSep": "\n"})
-    return lines.groupBy(F.col("file_path").alias("gold_file")).agg(F.shiftright(F.count("*"), 1).alias("n_docs"))
+    files = read_written_lines(lake).groupBy(F.col("file_path").alias("gold_file"))
+    return files.agg(F.floor(F.count("*") / 2).alias("n_docs"))
 
 
 def build(lake: Lake, manifest: DataFrame, raw: RawData) -> DataFrame:
@@ -62,21 +62,23 @@ def build(lake: Lake, manifest: DataFrame, raw: RawData) -> DataFrame:
 
     health = register_events.health_events(raw.register_rows)
     questionnaires = register_events.questionnaire_events(raw.register_rows)
+    metabolites = partial(analytes.metabolites, sheet_rows=raw.sheet_rows)
+    proteins = partial(analytes.proteins, protein_rows=raw.protein_rows)
     run_together(
         lake.spark,
         [
             partial(table, register_events.HEALTH_EVENTS, (REGISTER,), lambda _: health),
             partial(table, register_events.QUESTIONNAIRE_EVENTS, (REGISTER,), lambda _: questionnaires),
             partial(table, sample_events.SAMPLE_EVENTS, VENDORS, samples),
-            partial(table, analytes.METABOLITES, (METABOLON,), partial(analytes.metabolites, sheet_rows=raw.sheet_rows)),
-            partial(table, analytes.PROTEINS, (OLINK,), partial(analytes.proteins, protein_rows=raw.protein_rows)),
+            partial(table, analytes.METABOLITES, (METABOLON,), metabolites),
+            partial(table, analytes.PROTEINS, (OLINK,), proteins),
             partial(meta_documents.publish_descriptors, publisher, datasets, raw.meta_files),
             partial(meta_documents.publish_dictionaries, publisher, datasets, raw.meta_files),
             partial(publisher.report, "data_types", sample_events.unknown_data_types(manifest)),
         ],
     )
     return (
-        gold_targets(datasets)
+        targets(datasets)
         .join(count_gold_documents(lake), "gold_file", "left")
         .fillna({"n_docs": 0})
         .select("gold_path", "kind", "index_name", "n_docs")

@@ -7,26 +7,36 @@ key, even a misspelled one, passes through.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biotarn.functions.json_text import encode_member, encode_value, join_members, parse_typed_map
+from biotarn.functions.json_text import encode_member, encode_value, join_members, parse_object
 from biotarn.model import manifest as plan
 from biotarn.model.indices import DATASET, VARIABLE_ATTRIBUTES
-from biotarn.operators.fields import leaf_values, with_fields, with_once
+from biotarn.operators.columns import with_once
+from biotarn.operators.fields import CONTAINERS, nested_values, top_level_values, with_fields
 from biotarn.operators.joins import lookup
-from biotarn.plans.curation.publishing import Publisher, gold_targets, numbered_after_first
+from biotarn.plans.curation.publishing import Publisher
 from biotarn.runtime.scratch import materialize
+from biotarn.runtime.session import run_together
 from biotarn.sources.meta_files import parse_meta_files
 
 VARIABLE_KEY = r"^var[0-9]+\z"
 
+_Encoder = Callable[[Column, Column], Column]
+_Reshaper = Callable[[DataFrame], DataFrame]
+
 
 def _as_map(value: Column) -> Column:
     return F.try_variant_get(value, "$", "map<string,variant>")
 
 
+def _content() -> Column:
+    return _as_map(parse_object("body"))
+
+
 def _as_list(value: Column) -> Column:
     return F.try_variant_get(value, "$", "array<variant>")
 
@@ -39,11 +49,11 @@ def _member(key: Column, value: Column) -> Column:
     return encode_member(key, F.to_json(value))
 
 
-def _each(entries: Column, encode: Callable[[Column, Column], Column] = _member) -> Column:
+def _each(entries: Column, encode: _Encoder = _member) -> Column:
     return F.transform(F.map_entries(entries), lambda entry: encode(entry["key"], entry["value"]))
 
 
-def _stamped(content: Column, bronze_path: Column, encode: Callable[[Column, Column], Column]) -> Column:
+def _stamped(content: Column, bronze_path: Column, encode: _Encoder) -> Column:
     """The file's content as JSON, with the real bronze path in place of whatever ``dataset.filename`` said."""
     about_dataset = _each(F.map_filter(_as_map(content["dataset"]), lambda key, _: key != "filename"))
     filename = F.array(encode_member(F.lit("filename"), encode_value(bronze_path)))
@@ -60,17 +70,18 @@ def _without_null_attributes(key: Column, value: Column) -> Column:
 def _flattened(key: Column, value: Column) -> Column:
     """A map gives ``key.child``; a list gives ``key1``, ``key2``, ... or, with one item, just ``key``."""
     children, items = _as_map(value), _as_list(value)
+    numbered = F.transform(items, lambda item, i: _member(F.concat(key, (i + 1).cast("string")), item))
     return (
         F.when(children.isNotNull(), _each(children, lambda child, v: _member(F.concat_ws(".", key, child), v)))
         .when(F.array_size(items) == 1, F.array(_member(key, F.get(items, 0))))
-        .when(items.isNotNull(), F.transform(items, lambda item, i: _member(F.concat(key, (i + 1).cast("string")), item)))
+        .when(items.isNotNull(), numbered)
         .otherwise(F.array(_member(key, value)))
     )
 
 
 def flatten_descriptors(descriptors: DataFrame) -> DataFrame:
     """Flatten each ``body`` one level; anything deeper stays nested."""
-    flat = join_members(F.flatten(_each(parse_typed_map("body"), _flattened)))
+    flat = join_members(F.flatten(_each(_content(), _flattened)))
     return descriptors.withColumns({"body": flat, "position": F.lit(0)})
 
 
@@ -88,14 +99,14 @@ def lengthen_dictionaries(dictionaries: DataFrame) -> DataFrame:
         return F.filter(F.map_keys(variable), lambda key: (key != "aliases") | F.exists(aliases(variable), _is_set))
 
     numbered = F.map_values(F.map_filter(content, lambda key, _: key.rlike(VARIABLE_KEY)))
-    opened = with_once(dictionaries, "content", parse_typed_map("body")).select(
+    opened = with_once(dictionaries, content=_content()).select(
         "file_path",
         F.try_variant_get(content["dataset"], "$.filename", "string").alias("filename"),
         F.filter(F.transform(numbered, _as_map), lambda variable: F.size(variable) > 0).alias("variables"),
     )
     keys = F.sort_array(F.array_distinct(F.flatten(F.transform("variables", set_attributes))))
     rows = (
-        with_once(opened, "keys", keys)
+        with_once(opened, keys=keys)
         .select("file_path", "filename", "keys", F.posexplode("variables").alias("variable_no", "variable"))
         .select("*", F.posexplode_outer(aliases(F.col("variable"))).alias("alias_no", "alias"))
     )
@@ -106,56 +117,50 @@ def lengthen_dictionaries(dictionaries: DataFrame) -> DataFrame:
     return rows.select("file_path", F.struct("variable_no", "alias_no").alias("position"), body.alias("body"))
 
 
-def _read_for_targets(
-    publisher: Publisher,
-    datasets: DataFrame,
-    meta_files: DataFrame,
-    kind: str,
-    silver_path: Column,
-    encode: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """The targets of one kind with their stamped meta file as ``body``. Those without one are reported."""
-    wanted = gold_targets(datasets).where(F.col("kind") == kind)
+def _stamp_meta_files(wanted: DataFrame, meta_files: DataFrame, encode: _Encoder) -> DataFrame:
+    """The ``wanted`` targets with their stamped meta file as ``body``, or the ``error`` of an unreadable one."""
     used = meta_files.join(wanted.select(F.col("meta_file").alias("file_path")).distinct(), "file_path", "left_semi")
-    parsed = parse_meta_files(used).select(
-        F.col("file_path").alias("meta_file"), parse_typed_map("body").alias("content"), "error"
-    )
-    stamped = materialize(
-        lookup(wanted.withColumn("silver_path", numbered_after_first(silver_path, "kind")), parsed, "meta_file").select(
-            "gold_path",
-            "gold_file",
-            "index_name",
-            "silver_path",
-            "meta_file",
-            "error",
-            _stamped(F.col("content"), F.col("file_path"), encode).alias("body"),
-        )
-    )
+    parsed = parse_meta_files(used).withColumnRenamed("file_path", "meta_file")
+    opened = with_once(lookup(wanted, parsed, "meta_file"), content=_content())
+    body = _stamped(F.col("content"), F.col("file_path"), encode).alias("body")
+    return materialize(opened.select("gold_path", "gold_file", "index_name", "silver_path", "meta_file", "error", body))
+
+
+def _targets(datasets: DataFrame, kind: str, silver_path: Column) -> DataFrame:
+    of_kind = plan.targets(datasets).where(F.col("kind") == kind)
+    return of_kind.withColumn("silver_path", plan.numbered_after_first(silver_path, F.col("kind_no")))
+
+
+def _publish(publisher: Publisher, name: str, stamped: DataFrame, to_gold: _Reshaper) -> DataFrame:
+    """Publish the targets that have a readable meta file, and report the others."""
     findings = stamped.where(F.col("body").isNull()).select(
         F.when(F.col("error").isNull(), "missing meta files").otherwise("unreadable meta files").alias("problem"),
         F.coalesce("meta_file", "gold_path").alias("path"),
         F.col("error").alias("detail"),
     )
-    publisher.report(f"{kind}_files", findings)
-    return stamped.where(F.col("body").isNotNull())
+    publish = partial(publisher.publish_documents, name, stamped.where(F.col("body").isNotNull()), to_gold)
+    documents, _ = run_together(stamped.sparkSession, [publish, partial(publisher.report, name, findings)])
+    return documents
 
 
 def publish_descriptors(publisher: Publisher, datasets: DataFrame, meta_files: DataFrame) -> DataFrame:
     """Write the datasets' descriptors to silver and gold; return ``gold_path`` and ``body`` of the documents."""
-    stamped = _read_for_targets(publisher, datasets, meta_files, "dataset", plan.descriptor_path(), _member)
-    return publisher.publish_documents("descriptors", stamped, flatten_descriptors)
+    stamped = _stamp_meta_files(_targets(datasets, "dataset", plan.descriptor_path()), meta_files, _member)
+    return _publish(publisher, "descriptors", stamped, flatten_descriptors)
 
 
 def publish_dictionaries(publisher: Publisher, datasets: DataFrame, meta_files: DataFrame) -> DataFrame:
     """Write the datasets' dictionaries to silver and gold; return ``gold_path`` and ``body`` of the documents."""
-    stamped = _read_for_targets(publisher, datasets, meta_files, "vardict", plan.dictionary_path(), _without_null_attributes)
-    return publisher.publish_documents("dictionaries", stamped, lengthen_dictionaries)
+    wanted = _targets(datasets, "vardict", plan.dictionary_path())
+    stamped = _stamp_meta_files(wanted, meta_files, _without_null_attributes)
+    return _publish(publisher, "dictionaries", stamped, lengthen_dictionaries)
 
 
 def descriptor_values(documents: DataFrame) -> DataFrame:
     """Gold descriptors as one row per non-null scalar: its ``field``, the ``subfield`` below it and its ``value``."""
-    leaves = leaf_values(materialize(documents), ["gold_path"]).where(F.col("value_type") != "null")
-    return leaves.select(
+    outer = top_level_values(documents, ["gold_path"]).withColumn("steps", F.array("field"))
+    values = outer.unionByName(nested_values(documents, ["gold_path"]).drop("list_order"))
+    return values.where(~F.col("value_type").isin("null", *CONTAINERS)).select(
         "gold_path",
         F.get("steps", 0).alias("field"),
         F.array_join(F.slice("steps", 2, F.size("steps")), ".").alias("subfield"),

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biotarn.functions.cells import column
 from biotarn.functions.json_text import encode_object
 from biotarn.functions.paths import GOLD, SILVER
+from biotarn.model.indices import DATASET, DATATYPE
 from biotarn.model.manifest import targets
+from biotarn.operators.fields import column_name
 from biotarn.operators.joins import lookup
 from biotarn.runtime.reporting import warn_about
 from biotarn.runtime.scratch import materialize
@@ -45,19 +47,7 @@ class TableProduct:
 
 def with_provenance_headers(*names: str) -> dict[str, str]:
     """Headers for event columns, followed by the two that tell which raw file an event came from."""
-    return {name: name for name in names} | {"dataset_filename": "dataset.filename", "dataset_datatype": "dataset.datatype"}
-
-
-def numbered_after_first(path: Column, *among: str) -> Column:
-    """``path`` for a dataset's first target with these values; later ones get ``-2``, ``-3`` before the extension."""
-    place = F.row_number().over(Window.partitionBy("project", "dataset", *among).orderBy("target_no"))
-    numbered = F.regexp_replace(path, r"(?s)^(.*?)(\.[^./]*)?\z", F.concat(F.lit("$1-"), place.cast("string"), F.lit("$2")))
-    return F.when(place == 1, path).otherwise(numbered)
-
-
-def gold_targets(datasets: DataFrame) -> DataFrame:
-    """The datasets' targets with ``gold_file``, which is ``gold_path`` unless an earlier target has taken that."""
-    return targets(datasets).withColumn("gold_file", numbered_after_first(F.col("gold_path"), "index_file"))
+    return {column_name(header): header for header in (*names, DATASET, DATATYPE)}
 
 
 class Publisher:
@@ -82,7 +72,7 @@ class Publisher:
     def publish(self, product: TableProduct, datasets: DataFrame, rows: DataFrame) -> None:
         """Write curated ``rows`` for the pending ``datasets``, and gold for their targets of the product's kind."""
         places = self.pending(product, datasets).select(F.col("file_path").alias("dataset_filename"), "silver_path")
-        wanted = gold_targets(datasets).where(F.col("kind") == product.kind).withColumn("silver_path", product.silver_path())
+        wanted = targets(datasets).where(F.col("kind") == product.kind).withColumn("silver_path", product.silver_path())
         self.publish_placed(product, lookup(rows, places, "dataset_filename", "inner"), wanted)
 
     def publish_placed(self, product: TableProduct, rows: DataFrame, wanted: DataFrame) -> None:
@@ -105,8 +95,9 @@ class Publisher:
         Returns the gold documents as ``gold_path`` and ``body``.
         """
         new = self._unfinished(stamped, SILVER, "silver_path").select(F.col("silver_path").alias("file_path"), "body")
-        self.lake.write_batch(new.repartition(task_count(self.lake.spark), "file_path"), SILVER, name, (), "text", {})
-        documents = to_gold(self.lake.read_batches(SILVER, name, {"body": "string"}, "text", {}))
+        by_project = new.repartitionByRange(task_count(self.lake.spark), "file_path")
+        self.lake.write_batch(by_project, SILVER, name, (), "text")
+        documents = materialize(to_gold(self.lake.read_batches(SILVER, name, {"body": "string"}, "text")))
         self._write_gold(name, documents, stamped)
         return self._addressed(documents, stamped, "gold_path").select("gold_path", "body")
 

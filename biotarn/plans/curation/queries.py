@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from biotarn.model.assays import number_samples, study_samples
 from biotarn.plans.curation import analytes, build, meta_documents, readings, sample_events, subjects
 from biotarn.plans.curation.publishing import Publisher
+from biotarn.plans.intake.ingest import read_bronze
 from biotarn.runtime.scratch import materialize, new_location
 from biotarn.sources.lake import Lake
 from biotarn.sources.tables import read_table, read_tables
@@ -19,7 +20,15 @@ def _lake(spark: SparkSession, output: str | None) -> Lake:
 
 def build_lake(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Build silver and gold for every delivered dataset, and count the documents written."""
-    return build.build(_lake(spark, output), read_table(spark, data_dir, "manifest"), build.RawData.read(spark, data_dir))
+    manifest, raw = read_table(spark, data_dir, "manifest"), build.RawData.read(spark, data_dir)
+    return build.build(_lake(spark, output), manifest, raw)
+
+
+def build_from_files(spark: SparkSession, data_dir: str, *, lake: str, subject_header: str = "subject_id") -> DataFrame:
+    """Build silver and gold under a lake root, straight from the bronze files that lie there."""
+    files, manifest = Lake(spark, lake), read_table(spark, data_dir, "manifest")
+    others = {name: read_table(spark, data_dir, name) for name in ("project_members", "subjects", "meta_files")}
+    return build.build(files, manifest, build.RawData(**read_bronze(files, subject_header), **others))
 
 
 def assay_sample_events(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -67,7 +76,8 @@ def unpivot_waves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_member_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's members in list order, with their sex and date of birth."""
-    return subjects.members_with_attributes(*read_tables(spark, data_dir, "project_members", "subjects"), "sex", "birth_date")
+    members, people = read_tables(spark, data_dir, "project_members", "subjects")
+    return subjects.members_with_attributes(members, people, "sex", "birth_date")
 
 
 def enrich_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,4 +102,5 @@ def protein_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subject_protein_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Protein readings by person and visit age."""
-    return readings.protein_readings_by_subject(*read_tables(spark, data_dir, "manifest", "project_members", "protein_rows"))
+    manifest, members, protein_rows = read_tables(spark, data_dir, "manifest", "project_members", "protein_rows")
+    return readings.protein_readings_by_subject(manifest, members, protein_rows)

@@ -11,16 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from biotarn.functions.cells import clean, column, parse_as, parse_number, parse_rounded
-from biotarn.functions.json_text import encode_object
+from biotarn.functions.cells import clean, parse_as, parse_number, parse_rounded
 from biotarn.functions.paths import GOLD, SILVER, lake_path
 from biotarn.model import register
 from biotarn.model.indices import HEALTH_CHECK, QUESTIONNAIRE
 from biotarn.model.manifest import REGISTER
 from biotarn.operators.fields import with_fields
-from biotarn.plans.curation.publishing import Publisher, TableProduct, with_provenance_headers
+from biotarn.plans.curation.publishing import Publisher, TableProduct, text_documents, with_provenance_headers
 from biotarn.plans.curation.sample_events import BLOOD_SAMPLE
-from biotarn.sources.bulk import read_bulk_lines
+from biotarn.sources.bulk import action_for, read_written_lines
 from biotarn.sources.lake import Lake
 
 GOLD_DECIMALS = 2
@@ -50,8 +49,8 @@ QUESTIONNAIRE_SOURCES = {
 
 
 def _rounded_documents(silver: DataFrame, headers: Sequence[str]) -> DataFrame:
-    values = {name: parse_rounded(name, GOLD_DECIMALS) if name in register.MEASURES else column(name) for name in headers}
-    return silver.withColumn("body", encode_object(values))
+    rounded = {measure: parse_rounded(measure, GOLD_DECIMALS) for measure in register.MEASURES}
+    return text_documents(silver.withColumns(rounded), headers)
 
 
 HEALTH_EVENTS = TableProduct(
@@ -116,14 +115,15 @@ def _publish_extract(lake: Lake, product: TableProduct, events: DataFrame, proje
     target = lake.spark.range(1).select(F.lit(gold_file).alias("gold_file"), F.lit(index_name).alias("index_name"))
     Publisher(lake).publish_placed(product, placed(events), placed(target))
 
-    lines = read_bulk_lines(lake, GOLD).where(F.col("file_path") == gold_file)
-    documents = lines.where(F.pmod("line_no", F.lit(2)) == 0).select(F.col("line_text").alias("body"))
+    lines = read_written_lines(lake, product.name).where(F.col("file_path") == gold_file)
+    documents = lines.select(F.col("line_text").alias("body")).where(F.col("body") != action_for(F.lit(index_name)))
     return typed_events(with_fields(documents, *product.headers.values()).drop("body"))
 
 
 def publish_health_events(lake: Lake, register_rows: DataFrame, project: str) -> DataFrame:
     """Write one register's health checks to silver and gold, and return the documents as written."""
-    return _publish_extract(lake, HEALTH_EVENTS, health_events(register_rows), project, f"{project}--health--sample--events")
+    events = health_events(register_rows)
+    return _publish_extract(lake, HEALTH_EVENTS, events, project, f"{project}--health--sample--events")
 
 
 def publish_questionnaire_events(lake: Lake, register_rows: DataFrame, project: str) -> DataFrame:

@@ -40,7 +40,8 @@ SAMPLE_EVENTS = TableProduct(
 
 def delivered_assays(manifest: DataFrame, protein_rows: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """The protein and metabolite datasets whose raw file has arrived."""
-    return plan.delivered(manifest, plan.OLINK, protein_rows).unionByName(plan.delivered(manifest, plan.METABOLON, sheet_rows))
+    proteins = plan.delivered(manifest, plan.OLINK, protein_rows)
+    return proteins.unionByName(plan.delivered(manifest, plan.METABOLON, sheet_rows))
 
 
 def unknown_data_types(manifest: DataFrame) -> DataFrame:

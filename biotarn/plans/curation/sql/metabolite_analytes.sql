@@ -6,4 +6,5 @@ SELECT file_path AS dataset_filename, row_no, cell['CHEM_ID'] AS chem_id, cell['
        cell['CAS'] AS cas, cell['CHEMSPIDER'] AS chemspider, cell['HMDB'] AS hmdb, cell['KEGG'] AS kegg,
        cell['PUBCHEM'] AS pubchem, cell['PLATFORM'] AS platform
 FROM sheet_records
-WHERE sheet = 'Chemical Annotation' AND file_path IN (SELECT bronze_path FROM listed_datasets WHERE source = 'metabolon')
+WHERE sheet = 'Chemical Annotation'
+    AND file_path IN (SELECT bronze_path FROM listed_datasets WHERE source = 'metabolon')

@@ -9,7 +9,7 @@ from biotarn.functions.cells import parse_date
 from biotarn.functions.json_text import member
 from biotarn.model import descriptors
 from biotarn.model.descriptors import current_descriptors, field, numbered, numbered_values
-from biotarn.model.indices import ANALYTES, DATASET, EVENTS, cohorts, view
+from biotarn.model.indices import ANALYTES, DATASET, DATATYPE, EVENTS, cohorts, view
 from biotarn.operators.joins import lookup
 from biotarn.operators.sets import representatives, union_sizes
 from biotarn.runtime.scratch import materialize_all
@@ -21,7 +21,7 @@ def describe_datasets(index_docs: DataFrame) -> DataFrame:
     first_name = member(field(descriptors.FIRST_INVESTIGATOR), "name")
     return current_descriptors(index_docs).select(
         "dataset_filename",
-        field(descriptors.DATATYPE).alias("datatype"),
+        field(DATATYPE).alias("datatype"),
         field(descriptors.PLATFORM).alias("platform"),
         parse_date(field(descriptors.EMBARGO)).alias("embargo"),
         F.coalesce(first_name, field(descriptors.SOLE_INVESTIGATOR)).alias("lead_name"),

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biotarn.model.indices import DATASET, SUBJECT, cohorts, dated_events
 from biotarn.operators.fields import with_fields
 from biotarn.operators.ranking import first_rows
-from biotarn.operators.search import Search, matching, term
+from biotarn.operators.search import Search, matching, term, with_verdicts
 from biotarn.operators.sets import intersection_sizes
 
 
@@ -25,7 +27,8 @@ def documents_per_dataset(index_docs: DataFrame) -> DataFrame:
 def documents_per_member(index_docs: DataFrame) -> DataFrame:
     """The complete list of subjects of every dataset, with the number of their documents."""
     pair = ["dataset_filename", SUBJECT]
-    return with_fields(index_docs, DATASET, SUBJECT).dropna(subset=pair).groupBy(*pair).agg(F.count("*").alias("doc_count"))
+    named = with_fields(index_docs, DATASET, SUBJECT).dropna(subset=pair)
+    return named.groupBy(*pair).agg(F.count("*").alias("doc_count"))
 
 
 def most_documented_subjects(index_docs: DataFrame, dataset: str, size: int) -> DataFrame:
@@ -56,6 +59,28 @@ def subjects_per_combination(index_docs: DataFrame) -> DataFrame:
     return per_subject.groupBy("datasets").agg(F.size("datasets").alias("n_datasets"), F.count("*").alias("n_subjects"))
 
 
+def subjects_meeting(index_docs: DataFrame, required: Sequence[Search], excluded: Sequence[Search] = ()) -> DataFrame:
+    """The subjects who have a document for every required search and none for any excluded one.
+
+    ``n_docs`` and ``n_datasets`` count what the required searches find. The criteria may be met in
+    different indices; all are judged in one pass, without a join.
+    """
+    searches = [*required, *excluded]
+    is_evidence = F.array_contains(F.slice("found_by", 1, len(required)), True)
+    return (
+        with_verdicts(index_docs, searches, [SUBJECT, DATASET])
+        .where(F.col(SUBJECT).isNotNull())
+        .groupBy(SUBJECT)
+        .agg(
+            F.count_if(is_evidence).alias("n_docs"),
+            F.count_distinct(F.when(is_evidence, F.col("dataset_filename"))).alias("n_datasets"),
+            F.array(*[F.bool_or(F.col("found_by")[i]) for i in range(len(searches))]).alias("met"),
+        )
+        .where(F.col("met") == F.lit([True] * len(required) + [False] * len(excluded)))
+        .drop("met")
+    )
+
+
 def returning_subjects(index_docs: DataFrame) -> DataFrame:
     """Subjects with events on more than one day. All events of a day are one occasion."""
     return (
@@ -63,6 +88,10 @@ def returning_subjects(index_docs: DataFrame) -> DataFrame:
         .select(SUBJECT, "event_date")
         .distinct()
         .groupBy(SUBJECT)
-        .agg(F.count("*").alias("n_dates"), F.min("event_date").alias("first_date"), F.max("event_date").alias("last_date"))
+        .agg(
+            F.count("*").alias("n_dates"),
+            F.min("event_date").alias("first_date"),
+            F.max("event_date").alias("last_date"),
+        )
         .where(F.col("n_dates") > 1)
     )

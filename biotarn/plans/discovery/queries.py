@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from biotarn.model.assays import CASE
-from biotarn.model.indices import DATASET, EVENTS, SAMPLE, SAMPLE_EVENTS, SUBJECT
-from biotarn.operators.search import Search, matching, term
+from biotarn.model.indices import DATASET, DATATYPE, EVENTS, SAMPLE, SAMPLE_EVENTS, SUBJECT
+from biotarn.model.manifest import VENDORS
+from biotarn.operators.search import Search, any_word, fuzzy, matching, prefix, term, word_prefix
 from biotarn.plans.discovery import catalog, cohorts, samples, search, views
 from biotarn.runtime.scratch import new_location
-from biotarn.sources.tables import read_table, read_tables, write_table
+from biotarn.sources.store import read_documents
+from biotarn.sources.tables import read_table, write_table
 
 SAMPLES_BY_PLATFORM_YEAR_AND_SEX = """
 WITH samples AS (
@@ -46,136 +50,170 @@ COMMON_EVENT_FIELDS = (
     "enk",
     "bmi",
     DATASET,
-    "dataset.datatype",
+    DATATYPE,
 )
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "index_docs")
-
-
 def list_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dataset of the lake with its number of documents."""
-    return cohorts.documents_per_dataset(_documents(spark, data_dir))
+    return cohorts.documents_per_dataset(read_documents(spark, data_dir))
 
 
 def dataset_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subjects of each dataset."""
-    return cohorts.documents_per_member(_documents(spark, data_dir))
+    return cohorts.documents_per_member(read_documents(spark, data_dir))
 
 
 def dataset_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many subjects any two datasets share."""
-    return cohorts.pairwise_overlap(_documents(spark, data_dir))
+    return cohorts.pairwise_overlap(read_documents(spark, data_dir))
 
 
 def dataset_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subjects counted by the exact set of datasets that they are in."""
-    return cohorts.subjects_per_combination(_documents(spark, data_dir))
+    return cohorts.subjects_per_combination(read_documents(spark, data_dir))
 
 
 def repeat_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subjects who were seen on more than one day."""
-    return cohorts.returning_subjects(_documents(spark, data_dir))
+    return cohorts.returning_subjects(read_documents(spark, data_dir))
+
+
+def select_cohort(
+    spark: SparkSession, data_dir: str, *, vendors: Sequence[str] = VENDORS, never_as: Sequence[str] = (CASE,)
+) -> DataFrame:
+    """People measured by all of some vendors who never had a label: by default, controls for a study of both kinds."""
+    required = [Search(EVENTS, [any_word(DATATYPE, vendor)]) for vendor in vendors]
+    excluded = [Search(EVENTS, [term("case_control", label)]) for label in never_as]
+    return cohorts.subjects_meeting(read_documents(spark, data_dir), required, excluded)
 
 
 def top_subjects_in_dataset(
     spark: SparkSession, data_dir: str, *, dataset: str = "/lake/1_bronze/register_a/extract.tsv", size: int = 500
 ) -> DataFrame:
     """The subjects of one dataset who have most documents."""
-    return cohorts.most_documented_subjects(_documents(spark, data_dir), dataset, size)
+    return cohorts.most_documented_subjects(read_documents(spark, data_dir), dataset, size)
 
 
 def platform_event_tally(spark: SparkSession, data_dir: str, *, platform: str = "Metabolon") -> DataFrame:
     """The samples run on one analytics platform, tallied per subject, date and setting."""
-    return samples.tally_platform_events(_documents(spark, data_dir), platform)
+    return samples.tally_platform_events(read_documents(spark, data_dir), platform)
 
 
 def sample_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blood samples that several datasets have used."""
-    return samples.reused_samples(_documents(spark, data_dir))
+    return samples.reused_samples(read_documents(spark, data_dir))
 
 
 def nearest_health_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every assayed sample with the body mass index and glucose of the closest health check."""
-    return samples.samples_with_covariates(_documents(spark, data_dir))
+    return samples.samples_with_covariates(read_documents(spark, data_dir))
 
 
 def dataset_catalog(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write the catalog: one typed row per dataset with its lead, terms, approvals and embargo."""
-    return write_table(catalog.describe_datasets(_documents(spark, data_dir)), output or new_location(spark, "catalog"))
+    described = catalog.describe_datasets(read_documents(spark, data_dir))
+    return write_table(described, output or new_location(spark, "catalog"))
 
 
 def subject_term_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Datasets and people per subject term."""
-    return catalog.reach_of_terms(_documents(spark, data_dir))
+    return catalog.reach_of_terms(read_documents(spark, data_dir))
 
 
 def investigator_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Datasets, publications and participants per principal investigator."""
-    return catalog.reach_of_investigators(_documents(spark, data_dir))
+    return catalog.reach_of_investigators(read_documents(spark, data_dir))
 
 
 def analyte_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Datasets and people per measured metabolite and protein."""
-    return catalog.reach_of_analytes(_documents(spark, data_dir))
+    return catalog.reach_of_analytes(read_documents(spark, data_dir))
+
+
+def find(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    view: str = "*",
+    equals: Sequence[str] = (),
+    starts_with: Sequence[str] = (),
+    has_word: Sequence[str] = (),
+    has_word_start: Sequence[str] = (),
+    resembles: Sequence[str] = (),
+    count_by: Sequence[str] = (),
+    size: int = 10,
+) -> DataFrame:
+    """Any search: the first documents that meet all conditions, or their largest buckets of some fields.
+
+    Each condition is written as field=text.
+    """
+    conditions = {term: equals, prefix: starts_with, any_word: has_word, word_prefix: has_word_start, fuzzy: resembles}
+    if malformed := [item for items in conditions.values() for item in items if "=" not in item]:
+        raise ValueError(f"conditions are written as field=text, unlike {', '.join(malformed)}")
+    wanted = Search(view, [clause(*item.split("=", 1)) for clause, items in conditions.items() for item in items])
+    documents = read_documents(spark, data_dir)
+    return views.facets(documents, wanted, count_by, size) if count_by else search.first_page(documents, wanted, size)
 
 
 def term_filter(spark: SparkSession, data_dir: str, *, case_control: str = CASE) -> DataFrame:
     """The sample events of cases, or of controls, by exact match."""
     wanted = Search(clauses=[term("event_type", SAMPLE), term("case_control", case_control)])
-    found = matching(_documents(spark, data_dir), wanted, fields=[SUBJECT, "icd_o", "data_id", DATASET])
+    found = matching(read_documents(spark, data_dir), wanted, fields=[SUBJECT, "icd_o", "data_id", DATASET])
     return found.drop("loaded_at", "body")
 
 
 def search_hits(spark: SparkSession, data_dir: str, *, sample_type: str = "plasma", size: int = 10) -> DataFrame:
     """The first page of the samples of one type, with the exact total."""
-    return search.first_page(_documents(spark, data_dir), Search(SAMPLE_EVENTS, [term("sample_type", sample_type)]), size)
+    wanted = Search(SAMPLE_EVENTS, [term("sample_type", sample_type)])
+    return search.first_page(read_documents(spark, data_dir), wanted, size)
 
 
 def path_text_match(spark: SparkSession, data_dir: str, *, query: str = "X2/data_1") -> DataFrame:
     """Datasets found by any word of their path."""
-    return search.search_paths(_documents(spark, data_dir), query)
+    return search.search_paths(read_documents(spark, data_dir), query)
 
 
 def abstract_search(spark: SparkSession, data_dir: str, *, query: str = "Insulin thawing FÖRSÖK") -> DataFrame:
     """Publications found by any word of their abstract."""
-    return search.search_abstracts(_documents(spark, data_dir), query)
+    return search.search_abstracts(read_documents(spark, data_dir), query)
 
 
 def variable_search(spark: SparkSession, data_dir: str, *, query: str = "fasting Kroppshöjd") -> DataFrame:
     """Variables found by any word of their name, label or aliases."""
-    return search.search_variables(_documents(spark, data_dir), query)
+    return search.search_variables(read_documents(spark, data_dir), query)
 
 
 def fuzzy_investigator_search(spark: SparkSession, data_dir: str, *, name: str = "Ilvara Tessmund") -> DataFrame:
     """Datasets found by the possibly misspelled name of their first investigator."""
-    return search.search_first_investigators(_documents(spark, data_dir), name)
+    return search.search_first_investigators(read_documents(spark, data_dir), name)
 
 
 def wildcard_match(
     spark: SparkSession, data_dir: str, *, path: str = "/lake/1_bronze/x2*", word: str = "insul*"
 ) -> DataFrame:
     """Documents found by the start of their dataset's path, and by the start of a word in an abstract."""
-    documents = _documents(spark, data_dir)
+    documents = read_documents(spark, data_dir)
     return search.search_path_wildcard(documents, path).unionByName(search.search_abstract_wildcard(documents, word))
 
 
 def events_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample, health and questionnaire events as one table."""
-    return views.event_table(_documents(spark, data_dir), COMMON_EVENT_FIELDS)
+    return views.event_table(read_documents(spark, data_dir), COMMON_EVENT_FIELDS)
 
 
 def event_facets(spark: SparkSession, data_dir: str, *, size: int = 10) -> DataFrame:
     """The most common values of the event fields that a dashboard filters on."""
-    return views.facets(_documents(spark, data_dir), Search(EVENTS), FACET_FIELDS, size)
+    return views.facets(read_documents(spark, data_dir), Search(EVENTS), FACET_FIELDS, size)
 
 
 def data_view_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each data view."""
-    return views.size_views(_documents(spark, data_dir))
+    return views.size_views(read_documents(spark, data_dir))
 
 
-def sql_over_indices(spark: SparkSession, data_dir: str, *, question: str = SAMPLES_BY_PLATFORM_YEAR_AND_SEX) -> DataFrame:
+def sql_over_indices(
+    spark: SparkSession, data_dir: str, *, question: str = SAMPLES_BY_PLATFORM_YEAR_AND_SEX
+) -> DataFrame:
     """Answer SQL over the views events, descriptors, analytes, variables and subjects."""
-    return views.answer_sql(*read_tables(spark, data_dir, "index_docs", "subjects"), question)
+    return views.answer_sql(read_documents(spark, data_dir), read_table(spark, data_dir, "subjects"), question)

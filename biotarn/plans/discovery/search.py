@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biotarn.functions import text
-from biotarn.functions.json_text import member, parse_keys
 from biotarn.model import descriptors
 from biotarn.model.indices import DATASET, DESCRIPTORS, SUBJECT, VARIABLES, in_view, view
-from biotarn.operators.fields import with_fields, with_once
+from biotarn.operators.columns import with_once
+from biotarn.operators.fields import column_name, with_fields
 from biotarn.operators.ranking import first_rows
 from biotarn.operators.search import Search, fuzzy, matching, may_hold, prefix
 
@@ -34,7 +34,7 @@ def search_paths(index_docs: DataFrame, query: str) -> DataFrame:
         .groupBy("dataset_filename")
         .agg(F.count("*").alias("doc_count"), F.count_distinct(SUBJECT).alias("n_subjects"))
     )
-    scored = with_once(sizes, "n_tokens", F.array_size(F.array_distinct(text.token_hits("dataset_filename", query))))
+    scored = with_once(sizes, n_tokens=F.array_size(F.array_distinct(text.token_hits("dataset_filename", query))))
     return scored.where(F.col("n_tokens") > 0).select("dataset_filename", "n_tokens", "doc_count", "n_subjects")
 
 
@@ -45,9 +45,9 @@ def search_abstracts(index_docs: DataFrame, query: str) -> DataFrame:
         descriptors.field(DATASET).alias("dataset_filename"),
         F.explode(descriptors.numbered(descriptors.PUBLICATION_KEYS)).alias("publication", "details"),
     )
-    opened = publications.select("*", F.inline(F.array(parse_keys("details", ["pmid", "abstract"]))))
+    opened = with_fields(publications, "pmid", "abstract", text="details")
     return (
-        with_once(opened, "hits", text.token_hits("abstract", query))
+        with_once(opened, hits=text.token_hits("abstract", query))
         .where(F.array_size("hits") > 0)
         .select(
             "doc_id",
@@ -73,9 +73,9 @@ def search_variables(index_docs: DataFrame, query: str) -> DataFrame:
 
 def search_first_investigators(index_docs: DataFrame, name: str) -> DataFrame:
     """The descriptors whose first investigator has this name but for a few typing errors."""
-    field = (descriptors.FIRST_INVESTIGATOR, "name")
-    hits = matching(index_docs, Search(clauses=[fuzzy(field, name)]), fields=[DATASET])
-    named = hits.select("doc_id", "dataset_filename", member("body", *field).alias("pi_name"))
+    field = f"{descriptors.FIRST_INVESTIGATOR}.name"
+    hits = matching(index_docs, Search(clauses=[fuzzy(field, name)]), fields=[DATASET, field])
+    named = hits.select("doc_id", "dataset_filename", F.col(column_name(field)).alias("pi_name"))
     return named.withColumn("edits", text.edits_from("pi_name", name))
 
 

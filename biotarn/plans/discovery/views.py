@@ -10,7 +10,17 @@ from pyspark.sql import functions as F
 from biotarn.functions.cells import column, parse_as
 from biotarn.model import register
 from biotarn.model.assays import ANNOTATION_HEADERS, PROTEIN_HEADERS, PROTEIN_IDENTITY
-from biotarn.model.indices import ANALYTES, DATA_VIEWS, DATASET, EVENTS, SUBJECT, VARIABLE_ATTRIBUTES, VARIABLES, view, views_of
+from biotarn.model.indices import (
+    ANALYTES,
+    DATA_VIEWS,
+    DATASET,
+    EVENTS,
+    SUBJECT,
+    VARIABLE_ATTRIBUTES,
+    VARIABLES,
+    view,
+    views_of,
+)
 from biotarn.operators.fields import column_name, with_fields
 from biotarn.operators.ranking import largest_buckets
 from biotarn.operators.search import Search, matching

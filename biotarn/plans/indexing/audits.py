@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from biotarn.functions.json_text import parse_map
+from biotarn.functions.json_text import digest, parse_map
 from biotarn.model.indices import ANALYTES, DATASET, DESCRIPTORS, EVENTS, SUBJECT, VARIABLES, in_view, view
 from biotarn.model.manifest import datasets, wanted_indices
-from biotarn.operators.fields import with_fields, with_once
+from biotarn.operators.columns import with_once
+from biotarn.operators.fields import with_fields
 from biotarn.operators.joins import lookup, with_membership
 from biotarn.runtime.scratch import materialize_all
 from biotarn.sources.bulk import good_pairs, only_bulk_files
 
 
-def _digest() -> Column:
-    """Stands in for the body where texts are only compared, so that bodies are not shuffled."""
-    return F.unhex(F.sha2("body", 256)).alias("digest")
-
-
 def size_indices(index_docs: DataFrame, manifest: DataFrame) -> DataFrame:
     """Every index with its size, including those that the manifest names but that are still empty."""
     sizes = (
@@ -43,7 +39,7 @@ def audit_links(index_docs: DataFrame, manifest: DataFrame, subjects: DataFrame)
     copies = F.col("copies")
     texts = (
         with_fields(index_docs, DATASET, SUBJECT)
-        .groupBy("dataset_filename", SUBJECT, "index_name", _digest())
+        .groupBy("dataset_filename", SUBJECT, "index_name", digest("body"))
         .agg(F.count("*").alias("copies"))
     )
     kinds = {"n_descriptors": DESCRIPTORS, "n_events": EVENTS, "n_analytes": ANALYTES}
@@ -79,7 +75,7 @@ def preview_reload(bulk_lines: DataFrame, index_docs: DataFrame) -> DataFrame:
     texts = (
         with_fields(waiting.unionByName(stored), DATASET)
         .where(F.col("dataset_filename").isNotNull())
-        .groupBy(*key, _digest())
+        .groupBy(*key, digest("body"))
         .agg(F.count_if("is_waiting").alias("waiting"), F.count_if(~F.col("is_waiting")).alias("stored"))
     )
     unchanged = F.least("waiting", "stored")
@@ -98,7 +94,7 @@ def compare_with_dictionaries(index_docs: DataFrame) -> DataFrame:
     """Which event fields of a dataset its dictionary documents, and which of its variables no event has."""
     key = ["dataset_filename", "variable_name"]
     fields = (
-        with_once(index_docs.where(in_view(EVENTS)), "fields", parse_map("body"))
+        with_once(index_docs.where(in_view(EVENTS)), fields=parse_map("body"))
         .withColumn("dataset_filename", F.col("fields")[DATASET])
         .select("dataset_filename", F.explode("fields").alias("variable_name", "value"))
         .groupBy(*key)
@@ -107,9 +103,9 @@ def compare_with_dictionaries(index_docs: DataFrame) -> DataFrame:
     variables = view(index_docs, VARIABLES, DATASET, "id", "aliases").select("dataset_filename", "id", "aliases")
     fields, variables = materialize_all(fields, variables.distinct())
 
-    names = variables.select("dataset_filename", "id", F.posexplode(F.array("id", "aliases")).alias("is_alias", "variable_name"))
-    mentions = names.groupBy(*key).agg(F.min("is_alias").alias("is_alias"))
-    status = F.when(F.col("is_alias") == 0, "documented").when(F.col("is_alias") == 1, "alias_only").otherwise("undocumented")
+    names = variables.withColumn("variable_name", F.explode(F.array("id", "aliases"))).drop("aliases")
+    mentions = names.groupBy(*key).agg(F.bool_or(F.col("variable_name").eqNullSafe(F.col("id"))).alias("is_id"))
+    status = F.when(F.col("is_id"), "documented").when(~F.col("is_id"), "alias_only").otherwise("undocumented")
     own_fields = fields.where(~F.col("variable_name").startswith("dataset."))
     found = (
         lookup(own_fields, variables.select("dataset_filename").distinct(), "dataset_filename", "left_semi")

@@ -52,7 +52,7 @@ def build_and_load(lake: Lake, manifest: DataFrame, raw: RawData, store: IndexSt
         built.commit(0, rows=build(lake, manifest, raw))
 
     if not store.catalog.has_receipt(LOAD_RECEIPT):
-        if store.catalog.next_version() > 0:
+        if not store.is_new():
             raise ValueError(f"the store at {store.path} is not empty; reload it instead")
         append_documents(store, read_bulk_lines(lake, GOLD), LOAD_RECEIPT)
 

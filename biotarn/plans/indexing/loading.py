@@ -12,7 +12,7 @@ from biotarn.operators.joins import lookup, with_membership
 from biotarn.plans.indexing.mappings import map_fields, warn_about_default_mappings
 from biotarn.runtime.reporting import warn_about
 from biotarn.runtime.scratch import materialize
-from biotarn.sources.bulk import LOADED, pair_lines, read_bulk_lines
+from biotarn.sources.bulk import LOADED, checked_pairs, read_bulk_lines
 from biotarn.sources.lake import Lake
 from biotarn.sources.store import IndexStore
 
@@ -23,10 +23,10 @@ ID_LANES = 1024
 def identify_pairs(lines: DataFrame) -> DataFrame:
     """Pair the lines, and give each good pair a ``new_id`` that depends only on its place and content."""
     digest = F.sha2(F.concat_ws("\n", "file_path", "pair_no", "index_name", "body"), 256)
-    return pair_lines(lines).withColumn("new_id", F.when(F.col("status") == LOADED, F.left(digest, F.lit(32))))
+    return checked_pairs(lines).withColumn("new_id", F.when(F.col("status") == LOADED, F.left(digest, F.lit(32))))
 
 
-def _as_documents(pairs: DataFrame, first_id: int) -> DataFrame:
+def as_documents(pairs: DataFrame, first_id: int) -> DataFrame:
     """The loaded pairs with a load time and a ``doc_id`` from ``first_id`` up that ascends within each file.
 
     Files are dealt into lanes whose ids interleave, so no step has to count through all files.
@@ -35,14 +35,9 @@ def _as_documents(pairs: DataFrame, first_id: int) -> DataFrame:
     lane = F.pmod(F.xxhash64("file_path"), F.lit(ID_LANES))
     files = loaded.groupBy("file_path").agg((F.max("pair_no") + 1).alias("span"))
     before = F.sum("span").over(Window.partitionBy(lane).orderBy("file_path")) - F.col("span")
-    return lookup(loaded, files.select("file_path", before.alias("before")), "file_path").select(
-        (first_id + (F.col("before") + F.col("pair_no")) * ID_LANES + lane).alias("doc_id"),
-        "index_name",
-        F.localtimestamp().alias("loaded_at"),
-        "body",
-        "file_path",
-        "new_id",
-    )
+    starts = materialize(files.select("file_path", before.alias("before")))
+    doc_id = first_id + (F.col("before") + F.col("pair_no")) * ID_LANES + lane
+    return lookup(loaded, starts, "file_path").withColumns({"doc_id": doc_id, "loaded_at": F.localtimestamp()})
 
 
 def _refused(pairs: DataFrame) -> DataFrame:
@@ -61,7 +56,7 @@ def append_documents(store: IndexStore, lines: DataFrame, receipt: str | None =
     """
     version = store.catalog.next_version()
     pairs = materialize(identify_pairs(lines))
-    documents = _as_documents(pairs, store.next_doc_id())
+    documents = as_documents(pairs, store.next_doc_id())
     if receipt is None:
         documents = documents.join(store.documents().select("new_id"), "new_id", "left_anti")
     store.commit(version, add=documents, receipt=receipt, quarantine=_refused(pairs))
@@ -89,20 +84,21 @@ def reload(lake: Lake, manifest: DataFrame, mapping_rules: DataFrame, store: Ind
     Other indices stay as they are, and pairs that name one are refused. Returns every index with
     its size before and after.
     """
-    version, before = store.catalog.next_version(), store.documents()
+    version, before = store.catalog.next_version(), store.sizes()
     wanted = materialize(wanted_indices(manifest).select("index_name", "mapping_template"))
     warn_about_default_mappings(wanted)
 
     pairs = with_membership(identify_pairs(read_bulk_lines(lake)), wanted, "index_name", "in_manifest")
     stray = (F.col("status") == LOADED) & ~F.col("in_manifest")
     pairs = materialize(pairs.withColumn("status", F.when(stray, UNKNOWN_INDEX).otherwise(F.col("status"))))
-    documents = materialize(_as_documents(pairs, store.next_doc_id()))
-    mappings = store.mappings().join(wanted, "index_name", "left_anti").unionByName(map_fields(documents, wanted, mapping_rules))
+    documents = as_documents(pairs, store.next_doc_id())
+    of_other_indices = store.mappings().join(wanted, "index_name", "left_anti")
+    mappings = of_other_indices.unionByName(map_fields(documents, wanted, mapping_rules))
     store.commit(version, empty=wanted, declare=wanted, add=documents, quarantine=_refused(pairs), mappings=mappings)
 
     return (
         with_membership(store.indices(), wanted, "index_name", "in_manifest")
-        .join(before.groupBy("index_name").agg(F.count("*").alias("docs_before")), "index_name", "left")
+        .join(before.withColumnRenamed("n_docs", "docs_before"), "index_name", "left")
         .join(summarise_indices(store.documents()), "index_name", "left")
         .select(
             "index_name",

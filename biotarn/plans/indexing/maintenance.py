@@ -1,14 +1,17 @@
-"""Changing and exporting what has been loaded."""
+"""Removing and exporting what has been loaded."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from biotarn.functions.json_text import is_object
-from biotarn.model.indices import DATASET, SUBJECT, events
+from biotarn.functions.json_text import digest, is_object
+from biotarn.model.consent import refusers
+from biotarn.model.indices import SUBJECT
+from biotarn.operators.fields import with_fields
 from biotarn.operators.joins import lookup
-from biotarn.operators.ranking import latest_per_key
 from biotarn.operators.search import Search, matching, not_matching
 from biotarn.runtime.scratch import materialize
 from biotarn.sources import bulk
@@ -16,62 +19,56 @@ from biotarn.sources.lake import Lake
 from biotarn.sources.store import IndexStore
 from biotarn.sources.versioned import VersionedTable
 
-EVENT_KEY = ["index_name", "dataset_filename", "event_key"]
-_EVENT_ROWS = "index_name string, dataset_filename string, event_key string, subject_id string, body string"
+_Selection = Callable[[DataFrame], DataFrame]
 
 
-def delete_documents(store: IndexStore, *searches: Search) -> DataFrame:
-    """Remove what the searches find, in one commit, and return every index with its size before and after.
+def _thin_out(store: IndexStore, hits: _Selection, survivors: _Selection) -> DataFrame:
+    """Rewrite the indices that have any of the ``hits``, in one commit, and return every index's size before and after.
 
-    Only indices with a hit are rewritten, and an emptied index stays listed.
+    An emptied index stays listed.
     """
-    version, before = store.catalog.next_version(), store.documents()
-    hit = materialize(matching(before, *searches).select("index_name").distinct())
-    survivors = not_matching(lookup(before, hit, "index_name", "left_semi"), *searches)
-    store.commit(version, empty=hit, add=survivors)
+    version, before, sizes_before = store.catalog.next_version(), store.documents(), store.sizes()
+    touched = materialize(hits(before).select("index_name").distinct())
+    store.commit(version, empty=touched, add=survivors(lookup(before, touched, "index_name", "left_semi")))
 
-    left = store.documents().groupBy("index_name").agg(F.count("*").alias("n_after"), F.min("doc_id").alias("first_doc_id"))
+    per_index = store.documents().groupBy("index_name")
     return (
         store.indices()
-        .join(before.groupBy("index_name").agg(F.count("*").alias("n_before")), "index_name", "left")
-        .join(left, "index_name", "left")
+        .join(sizes_before.withColumnRenamed("n_docs", "n_before"), "index_name", "left")
+        .join(per_index.agg(F.count("*").alias("n_after"), F.min("doc_id").alias("first_doc_id")), "index_name", "left")
         .fillna({"n_before": 0, "n_after": 0})
-        .select("index_name", "n_before", (F.col("n_before") - F.col("n_after")).alias("n_deleted"), "n_after", "first_doc_id")
+        .withColumn("n_deleted", F.col("n_before") - F.col("n_after"))
+        .select("index_name", "n_before", "n_deleted", "n_after", "first_doc_id")
     )
 
 
-def _merge_events(table: VersionedTable, documents: DataFrame, precedence: list[str]) -> None:
-    """Commit the documents' events over the table's. An event is known by its visit code or, failing that, its sample id."""
-    version = table.next_version()
-    keyed = events(documents, DATASET, SUBJECT, "pat_code", "data_id").withColumn("event_key", F.coalesce("pat_code", "data_id"))
-    keyed = materialize(keyed.select(*EVENT_KEY, SUBJECT, "body", *precedence))
-    has_key = F.col("dataset_filename").isNotNull() & F.col("event_key").isNotNull()
+def delete_documents(store: IndexStore, *searches: Search) -> DataFrame:
+    """Remove what the searches find."""
+    return _thin_out(store, lambda rows: matching(rows, *searches), lambda rows: not_matching(rows, *searches))
 
-    def versions(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*EVENT_KEY, F.struct(SUBJECT, "body").alias(name))
 
-    stored = versions(table.read("rows", _EVENT_ROWS), "stored")
-    incoming = versions(latest_per_key(keyed.where(has_key), EVENT_KEY, precedence), "incoming")
-    outcome = F.when(F.col("incoming").isNull(), "kept").when(F.col("stored").isNull(), "inserted").otherwise("replaced")
-    merged = (
-        stored.join(incoming, EVENT_KEY, "full")
-        .withColumn("winner", F.coalesce("incoming", "stored"))
-        .select(*EVENT_KEY, "winner.*", outcome.alias("outcome"))
-    )
-    origin = F.concat_ws(":", *precedence).alias("origin")
-    table.commit(version, rows=merged, quarantine=keyed.where(~has_key).select("index_name", "body", origin))
+def delete_copies(store: IndexStore) -> DataFrame:
+    """Keep one of the equal documents of an index: the last loaded, so that a current descriptor stays current."""
 
+    def texts(documents: DataFrame) -> DataFrame:
+        equal = documents.groupBy("index_name", digest("body"))
+        return equal.agg(F.count("*").alias("copies"), F.max("doc_id").alias("doc_id"))
 
-def upsert_events(table: VersionedTable, index_docs: DataFrame, bulk_lines: DataFrame) -> DataFrame:
-    """Merge waiting events into the event table by natural key, so that reloading a dataset never doubles it.
+    return _thin_out(
+        store,
+        lambda rows: texts(rows).where(F.col("copies") > 1),
+        lambda rows: rows.join(texts(rows).select("doc_id"), "doc_id", "left_semi"),
+    )
 
-    A new table is first filled from the indexed events. Returns the table, with the ``outcome`` of
-    this merge for every event.
-    """
-    if table.next_version() == 0:
-        _merge_events(table, index_docs, ["doc_id"])
-    _merge_events(table, bulk.good_pairs(bulk.only_bulk_files(bulk_lines)), ["file_path", "pair_no"])
-    return table.read()
+
+def delete_refusers(store: IndexStore, consents: DataFrame) -> DataFrame:
+    """Remove the documents, of any index, of everyone whose deciding form is a refusal."""
+    people = materialize(refusers(consents))
+    return _thin_out(
+        store,
+        lambda rows: lookup(with_fields(rows, SUBJECT), people, SUBJECT, "left_semi"),
+        lambda rows: lookup(with_fields(rows, SUBJECT), people, SUBJECT, "left_anti"),
+    )
 
 
 def export_documents(index_docs: DataFrame, exports: VersionedTable) -> None:

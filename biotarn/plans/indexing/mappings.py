@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from biotarn.model.indices import ANALYTES, EVENTS, VARIABLES, views_of
-from biotarn.operators.fields import leaf_values, top_level_values
+from biotarn.operators.fields import CONTAINERS, nested_values, top_level_values
 from biotarn.operators.joins import lookup
 from biotarn.runtime.reporting import warn_about
-from biotarn.runtime.session import on_all_cores
 
 VALUE_TYPES = ("null", "date", "string", "long", "double", "boolean")
 
@@ -17,22 +16,34 @@ VALUE_TYPES = ("null", "date", "string", "long", "double", "boolean")
 DEFAULT_FIELD_TYPES = {"string": "text+keyword", "double": "float"}
 
 FIELD_KEY = ["index_name", "field"]
+DOCUMENT_KEY = ["index_name", "doc_id"]
 
 
-def profile(index_docs: DataFrame) -> DataFrame:
+def profile(index_docs: DataFrame, nested: DataFrame | None = None) -> DataFrame:
     """Per index and leaf field: the number of values of each type, and how they occur.
 
-    ``detected_type`` is the type of the first non-null value loaded, and ``in_list`` tells whether
-    any value stands in a list.
+    ``detected_type`` is the type of the first non-null value loaded. ``is_nested`` tells whether any
+    value stands in a list or an inner object, and ``in_list`` whether any stands in a list. A caller
+    that has the documents' ``nested`` values already can pass them.
     """
-    leaves = leaf_values(on_all_cores(index_docs, "doc_id"), ["index_name", "doc_id"])
-    kinds = leaves.groupBy(*FIELD_KEY, "value_type", "list_order").agg(
-        F.count("*").alias("n"), F.min("doc_id").alias("doc_id")
-    )
-    arrival = F.when(F.col("value_type") != "null", F.struct("doc_id", "list_order", "value_type"))
-    counts = [F.sum(F.when(F.col("value_type") == name, F.col("n")).otherwise(0)).alias(f"n_{name}") for name in VALUE_TYPES]
-    return kinds.groupBy(*FIELD_KEY).agg(
-        *counts, F.min(arrival)["value_type"].alias("detected_type"), F.bool_or(F.size("list_order") > 0).alias("in_list")
+
+    def tally(values: DataFrame, *also: str) -> DataFrame:
+        kinds = values.groupBy(*FIELD_KEY, "value_type", *also)
+        return kinds.agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
+
+    outer = tally(top_level_values(index_docs, DOCUMENT_KEY).where(~F.col("value_type").isin(*CONTAINERS)))
+    inner = tally(nested_values(index_docs, DOCUMENT_KEY) if nested is None else nested, "list_order")
+    value_type = F.col("value_type")
+    arrival = F.when(value_type != "null", F.struct("doc_id", "list_order", "value_type"))
+    return (
+        outer.unionByName(inner, allowMissingColumns=True)
+        .groupBy(*FIELD_KEY)
+        .agg(
+            *[F.sum(F.when(value_type == name, F.col("n")).otherwise(0)).alias(f"n_{name}") for name in VALUE_TYPES],
+            F.min(arrival)["value_type"].alias("detected_type"),
+            (F.count("list_order") > 0).alias("is_nested"),
+            (F.count(F.get("list_order", 0)) > 0).alias("in_list"),
+        )
     )
 
 
@@ -45,12 +56,13 @@ def apply_rules(fields: DataFrame, templates: DataFrame, mapping_rules: DataFram
         F.sort_array(F.collect_list(F.struct("rule_no", "path_regex", "field_type"))).alias("rules")
     )
 
-    def fits(rule):
+    def fits(rule: Column) -> Column:
         whole_name = F.concat(F.lit(r"\A(?:"), rule["path_regex"], F.lit(r")\z"))
         return rule["path_regex"].isNull() | F.regexp_like("field", whole_name)
 
     defaults = F.create_map(*[F.lit(text) for pair in DEFAULT_FIELD_TYPES.items() for text in pair])
-    templated = lookup(fields.dropna(subset=["detected_type"]), templates.select("index_name", "mapping_template"), "index_name")
+    filled = fields.where(F.col("detected_type").isNotNull())
+    templated = lookup(filled, templates.select("index_name", "mapping_template"), "index_name")
     return (
         lookup(templated, rule_lists, ["mapping_template", "detected_type"])
         .withColumn("rule", F.get(F.filter("rules", fits), 0))
@@ -79,7 +91,7 @@ def type_conflicts(index_docs: DataFrame, patterns: tuple[str, ...] = (EVENTS, A
     in_any_view = index_docs.where(F.size(views_of(patterns)) > 0)
     value_type = F.when(F.col("value_type").isin("long", "double"), "number").otherwise(F.col("value_type"))
     return (
-        top_level_values(on_all_cores(in_any_view, "doc_id"), ["index_name"])
+        top_level_values(in_any_view, ["index_name"])
         .groupBy(*FIELD_KEY, "value_type")
         .count()
         .withColumn("view_pattern", F.explode(F.when(F.col("value_type") != "null", views_of(patterns))))

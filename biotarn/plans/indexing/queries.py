@@ -1,4 +1,9 @@
-"""Index jobs over a folder of tables. ``output`` is where a job writes; by default a new shared folder."""
+"""Index jobs over a folder of tables.
+
+``output`` is where a job writes; by default a new shared folder. For a job that changes documents
+it is a store, which starts as the folder's documents if it is new. Pass ``<data_dir>/store`` to
+change the folder's own.
+"""
 
 from __future__ import annotations
 
@@ -9,19 +14,40 @@ from biotarn.model.indices import SAMPLE_EVENTS
 from biotarn.model.manifest import wanted_indices
 from biotarn.operators.search import Search, term
 from biotarn.plans.curation.build import RawData
-from biotarn.plans.indexing import audits, end_to_end, maintenance, mappings, settings, typed_tables
+from biotarn.plans.indexing import audits, end_to_end, loading, maintenance, mappings, settings, typed_tables, upserts
 from biotarn.runtime.scratch import new_location
+from biotarn.sources.bulk import only_bulk_files, read_bulk_lines
 from biotarn.sources.lake import Lake
-from biotarn.sources.store import IndexStore
+from biotarn.sources.store import IndexStore, read_documents
 from biotarn.sources.tables import read_table, read_tables, write_table
 from biotarn.sources.versioned import VersionedTable
 
 
+def _store(spark: SparkSession, output: str | None) -> IndexStore:
+    return IndexStore(spark, output or new_location(spark, "store"))
+
+
+def _filled_store(spark: SparkSession, data_dir: str, output: str | None) -> IndexStore:
+    store = _store(spark, output)
+    return store.import_documents(read_documents(spark, data_dir)) if store.is_new() else store
+
+
+def reload_store(spark: SparkSession, data_dir: str, *, lake: str) -> DataFrame:
+    """Empty the manifest's indices in the folder's store and refill them from the bulk files under a lake root."""
+    manifest, rules = read_tables(spark, data_dir, "manifest", "mapping_rules")
+    return loading.reload(Lake(spark, lake), manifest, rules, IndexStore.of_tables(spark, data_dir))
+
+
+def append_to_store(spark: SparkSession, data_dir: str, *, lake: str) -> DataFrame:
+    """Add the documents of the bulk files under a lake root to the folder's store, unless it has them already."""
+    return loading.append_documents(IndexStore.of_tables(spark, data_dir), read_bulk_lines(Lake(spark, lake)))
+
+
 def build_load_discover(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Build gold from the raw tables, load it into a new store, and report each dataset's people."""
     folder = output or new_location(spark, "release")
-    lake, store = Lake(spark, f"{folder}/files"), IndexStore(spark, f"{folder}/store")
-    return end_to_end.build_and_load(lake, read_table(spark, data_dir, "manifest"), RawData.read(spark, data_dir), store)
+    manifest, raw = read_table(spark, data_dir, "manifest"), RawData.read(spark, data_dir)
+    return end_to_end.build_and_load(Lake(spark, f"{folder}/files"), manifest, raw, IndexStore.of_tables(spark, folder))
 
 
 def resolve_index_settings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,74 +57,90 @@ def resolve_index_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_indices(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Register the indices that the manifest wants but that have no document yet."""
-    store = IndexStore(spark, output or new_location(spark, "store"))
-    return settings.create_missing_indices(store, *read_tables(spark, data_dir, "manifest", "index_docs"))
+    manifest = read_table(spark, data_dir, "manifest")
+    return settings.create_missing_indices(_store(spark, output), manifest, read_documents(spark, data_dir))
 
 
 def profile_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of every index, with its values counted by type."""
-    return mappings.profile(read_table(spark, data_dir, "index_docs")).drop("detected_type", "in_list")
+    return mappings.profile(read_documents(spark, data_dir)).drop("detected_type", "is_nested", "in_list")
 
 
 def apply_mapping_rules(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write the mapping table, which gives every field of every index its search type."""
-    index_docs, manifest, rules = read_tables(spark, data_dir, "index_docs", "manifest", "mapping_rules")
-    table = write_table(mappings.map_fields(index_docs, wanted_indices(manifest), rules), output or new_location(spark, "mappings"))
+    manifest, rules = read_tables(spark, data_dir, "manifest", "mapping_rules")
+    mapped = mappings.map_fields(read_documents(spark, data_dir), wanted_indices(manifest), rules)
+    table = write_table(mapped, output or new_location(spark, "mappings"))
     mappings.warn_about_default_mappings(table)
     return table
 
 
 def view_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields whose type differs between the documents of a data view."""
-    return mappings.type_conflicts(read_table(spark, data_dir, "index_docs"))
+    return mappings.type_conflicts(read_documents(spark, data_dir))
 
 
-def typed_index_tables(spark: SparkSession, data_dir: str, *, output: str | None = None, indices: str = "*") -> DataFrame:
+def typed_index_tables(spark: SparkSession, data_dir: str, *, output: str | None = None, view: str = "*") -> DataFrame:
     """Store every index as a typed table, and read those that fit a name pattern as one."""
-    index_docs, manifest, rules = read_tables(spark, data_dir, "index_docs", "manifest", "mapping_rules")
+    manifest, rules = read_tables(spark, data_dir, "manifest", "mapping_rules")
     path = output or new_location(spark, "typed-tables")
-    typed_tables.write_typed_tables(index_docs, wanted_indices(manifest), rules, path)
-    return typed_tables.read_typed_tables(spark, path, indices)
+    typed_tables.write_typed_tables(read_documents(spark, data_dir), wanted_indices(manifest), rules, path)
+    return typed_tables.read_typed_tables(spark, path, view)
 
 
 def delete_by_query(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, withdrawn_index: str = "register_a--questionnaire--events"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    emptied_index: str = "register_a--questionnaire--events",
+    case_control: str = CONTROL,
 ) -> DataFrame:
-    """Empty one index and remove the samples of controls. A new store starts as the indexed documents."""
-    store = IndexStore(spark, output or new_location(spark, "store"))
-    if store.catalog.next_version() == 0:
-        store.import_documents(read_table(spark, data_dir, "index_docs"))
-    return maintenance.delete_documents(store, Search(withdrawn_index), Search(SAMPLE_EVENTS, [term("case_control", CONTROL)]))
+    """Empty one index, and remove the samples of controls, or of cases, from all sample indices."""
+    searches = Search(emptied_index), Search(SAMPLE_EVENTS, [term("case_control", case_control)])
+    return maintenance.delete_documents(_filled_store(spark, data_dir, output), *searches)
+
+
+def remove_copies(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Repair indices into which a file was loaded twice, by keeping one of each set of equal documents."""
+    return maintenance.delete_copies(_filled_store(spark, data_dir, output))
+
+
+def erase_refusers(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Take the documents of people who have refused out of the indices."""
+    return maintenance.delete_refusers(_filled_store(spark, data_dir, output), read_table(spark, data_dir, "consents"))
 
 
 def upsert_event_documents(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Merge the waiting events into the indexed ones by visit or sample."""
-    table = VersionedTable(spark, output or new_location(spark, "events"))
-    return maintenance.upsert_events(table, *read_tables(spark, data_dir, "index_docs", "bulk_lines"))
+    store = _store(spark, output)
+    if store.is_new():
+        upserts.import_distinct_events(store, read_documents(spark, data_dir))
+    return upserts.upsert_events(store, only_bulk_files(read_table(spark, data_dir, "bulk_lines")))
 
 
 def export_bulk_files(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Export all documents as bulk files for a search server, and read the pairs back."""
     exports = VersionedTable(spark, output or new_location(spark, "export"))
-    maintenance.export_documents(read_table(spark, data_dir, "index_docs"), exports)
+    maintenance.export_documents(read_documents(spark, data_dir), exports)
     return maintenance.read_export(exports)
 
 
 def index_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every index, empty ones included."""
-    return audits.size_indices(*read_tables(spark, data_dir, "index_docs", "manifest"))
+    return audits.size_indices(read_documents(spark, data_dir), read_table(spark, data_dir, "manifest"))
 
 
 def index_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown datasets, unknown subjects and documents loaded twice."""
-    return audits.audit_links(*read_tables(spark, data_dir, "index_docs", "manifest", "subjects"))
+    return audits.audit_links(read_documents(spark, data_dir), *read_tables(spark, data_dir, "manifest", "subjects"))
 
 
 def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading the waiting bulk files would change."""
-    return audits.preview_reload(*read_tables(spark, data_dir, "bulk_lines", "index_docs"))
+    return audits.preview_reload(read_table(spark, data_dir, "bulk_lines"), read_documents(spark, data_dir))
 
 
 def vardict_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each dataset's dictionary describes its events."""
-    return audits.compare_with_dictionaries(read_table(spark, data_dir, "index_docs"))
+    return audits.compare_with_dictionaries(read_documents(spark, data_dir))

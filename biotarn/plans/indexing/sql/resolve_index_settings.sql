@@ -15,5 +15,6 @@ SELECT f.*, t.kind, t.mapping_template,
        END AS status
 FROM files f
 LEFT JOIN manifest m ON m.project = f.project AND m.dataset IS NOT DISTINCT FROM f.dataset
-LEFT JOIN manifest_targets t ON t.project = f.project AND t.dataset IS NOT DISTINCT FROM f.dataset AND t.index_id = f.index_name
+LEFT JOIN manifest_targets t
+    ON t.project = f.project AND t.dataset IS NOT DISTINCT FROM f.dataset AND t.index_id = f.index_name
 QUALIFY row_number() OVER (PARTITION BY f.file_path ORDER BY t.target_no) = 1

@@ -1,45 +1,47 @@
 """Indices as typed Parquet tables, for readers that should not parse JSON on every query.
 
-Each index is a folder with one column per discovered field, typed by its mapping; nested
-descriptor fields become columns too. Nothing is lost: a value that does not fit its field's type,
-such as a date written the wrong way, is kept as text in the map column ``untyped``.
+Each index has one column per discovered field, typed by its mapping; nested descriptor fields
+become columns too. Most indices are tiny, so those of a kind share files, sorted by index name,
+and the table ``layout`` says which columns are whose.
+
+Nothing is lost. A document with a value that fits no column, such as a date written the wrong
+way, keeps its whole text in ``unparsed_body``.
 """
 
 from __future__ import annotations
 
+import operator
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable
-from dataclasses import astuple, dataclass
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biotarn.functions.cells import parse_as
-from biotarn.functions.json_text import parse_map
 from biotarn.model.indices import in_view, index_kind
 from biotarn.operators.columns import common_type, union_by_name, widen
-from biotarn.operators.fields import leaf_values, may_be_nested
+from biotarn.operators.fields import CONTAINERS, may_be_nested, nested_values, top_level_values, with_fields
 from biotarn.operators.joins import lookup
-from biotarn.plans.indexing.mappings import apply_rules, profile
+from biotarn.plans.indexing.mappings import DOCUMENT_KEY, apply_rules, profile
 from biotarn.runtime.filesystem import publishing
 from biotarn.runtime.scratch import materialize
-from biotarn.runtime.session import empty_frame, run_together, task_count
+from biotarn.runtime.session import empty_frame, run_together
 
-# Fields beyond this many, the least used first, stay in ``untyped``.
+# Fields beyond this many, the least used first, get no column.
 MAX_COLUMNS = 1000
 
 # Column types of the search types that are not text.
 COLUMN_TYPES = {"long": "bigint", "float": "double", "double": "double", "date": "date", "boolean": "boolean"}
 
-_COMMON = {"index_name": "string", "doc_id": "bigint", "loaded_at": "timestamp_ntz", "untyped": "map<string,array<string>>"}
-_LAYOUT = "index_kind string, field string, data_type string, name string, stored_as string"
+_COMMON = {"index_name": "string", "doc_id": "bigint", "loaded_at": "timestamp_ntz", "unparsed_body": "string"}
+_COLUMN_KEY = ["index_kind", "field", "data_type"]
 
 
-@dataclass(frozen=True)
-class _Column:
-    """A field's column. Indices of a kind share a file schema, so a field of several types is ``stored_as`` several."""
+class _Column(NamedTuple):
+    """A field's column. A field whose type differs between the indices of a kind is ``stored_as`` several."""
 
     index_kind: str
     field: str
@@ -47,18 +49,36 @@ class _Column:
     name: str
     stored_as: str
 
+    @property
+    def item_type(self) -> str:
+        return self.data_type.removeprefix("array<").removesuffix(">")
+
+    def text(self) -> Column:
+        """The value as text, or a list of texts, in the documents of the indices that have this column."""
+        text = F.col("_leaves")[self.field]
+        if_flat = F.col(f"_text_{self.name}")
+        if self.item_type == self.data_type:
+            text = F.coalesce(F.get(text, 0), if_flat)
+        else:
+            text = F.coalesce(text, F.when(if_flat.isNotNull(), F.array(if_flat)))
+        return text if self.stored_as == self.name else F.when(F.array_contains("_columns", self.stored_as), text)
+
     def value(self) -> Column:
-        texts = F.when(F.col("types")[self.field] == self.data_type, F.col("values")[self.field])
-        if self.data_type.startswith("array"):
-            item_type = self.data_type.removeprefix("array<").removesuffix(">")
-            return F.transform(texts, lambda text: parse_as(text, item_type)).alias(self.stored_as)
-        return parse_as(F.get(texts, 0), self.data_type).alias(self.stored_as)
+        if self.item_type == self.data_type:
+            return parse_as(self.text(), self.data_type)
+        return F.transform(self.text(), lambda item: parse_as(item, self.item_type))
+
+    def misfits(self) -> Column:
+        """Whether typing has lost anything."""
+        if self.item_type == self.data_type:
+            return self.text().isNotNull() & F.col(self.stored_as).isNull()
+        return F.exists(self.stored_as, lambda item: item.isNull())
 
 
 def _column_type() -> Column:
     """The type for a mapped field. Whole numbers widen to doubles if the index holds fractions too."""
-    by_mapping = F.create_map(*[F.lit(text) for pair in COLUMN_TYPES.items() for text in pair])[F.col("field_type")]
-    item = F.when((by_mapping == "bigint") & (F.col("n_double") > 0), "double").otherwise(F.coalesce(by_mapping, F.lit("string")))
+    mapped = F.create_map(*[F.lit(text) for pair in COLUMN_TYPES.items() for text in pair])[F.col("field_type")]
+    item = F.coalesce(F.when((mapped == "bigint") & (F.col("n_double") > 0), "double"), mapped, F.lit("string"))
     return F.when(F.col("in_list"), F.format_string("array<%s>", item)).otherwise(item)
 
 
@@ -77,93 +97,99 @@ def _unique_names(fields: Iterable[str]) -> dict[str, str]:
 
 
 def _choose_columns(fields: DataFrame, max_columns: int) -> list[_Column]:
-    key = ["index_kind", "field", "data_type"]
-    chosen = fields.groupBy(*key).count().orderBy(F.desc("count"), *key).limit(max_columns).select(*key).collect()
-    names, columns, seen = _unique_names(row.field for row in chosen), [], set()
-    for kind, field, data_type in chosen:
-        suffix = "__" + re.sub(r"\W", "", data_type) if (kind, field) in seen else ""
-        seen.add((kind, field))
-        columns.append(_Column(kind, field, data_type, names[field], names[field] + suffix))
+    uses = fields.groupBy(*_COLUMN_KEY).count()
+    chosen = uses.orderBy(F.desc("count"), *_COLUMN_KEY).limit(max_columns).drop("count").collect()
+    names = _unique_names(row.field for row in chosen)
+    n_types = Counter((row.index_kind, row.field) for row in chosen)
+    columns = []
+    for row in chosen:
+        suffix = "__" + re.sub(r"\W", "", row.data_type) if n_types[row.index_kind, row.field] > 1 else ""
+        columns.append(_Column(*row, names[row.field], names[row.field] + suffix))
     return columns
 
 
-def _nested_values(index_docs: DataFrame) -> DataFrame:
-    """For documents with lists or inner objects, the map from each leaf field to its non-null values."""
-    leaves = leaf_values(index_docs.where(may_be_nested()), ["doc_id"]).where(F.col("value_type") != "null")
+def _leaf_texts(documents: DataFrame, nested: DataFrame) -> DataFrame:
+    """For each document that is not flat, the map from every leaf field to its non-null values."""
+    outer = top_level_values(documents.where(may_be_nested()), DOCUMENT_KEY)
     in_order = F.sort_array(F.collect_list(F.struct("list_order", F.col("value").cast("string").alias("text"))))
     return (
-        leaves.groupBy("doc_id", "field")
+        outer.unionByName(nested, allowMissingColumns=True)
+        .where(~F.col("value_type").isin("null", *CONTAINERS))
+        .groupBy(*DOCUMENT_KEY, "field")
         .agg(in_order["text"].alias("texts"))
-        .groupBy("doc_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("field", "texts"))).alias("nested_values"))
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.map_from_entries(F.collect_list(F.struct("field", "texts"))).alias("_leaves"))
     )
 
 
-def _untyped_values() -> Column:
-    def fits(data_type: Column, text: Column) -> Column:
-        tests = [data_type.contains(name) & parse_as(text, name).isNotNull() for name in dict.fromkeys(COLUMN_TYPES.values())]
-        return F.when(data_type.contains("string"), True).otherwise(F.greatest(*tests, F.lit(False)))
-
-    return F.map_filter("values", lambda field, texts: ~F.forall(texts, lambda text: fits(F.col("types")[field], text)))
+def _typed_rows(documents: DataFrame, columns: list[_Column]) -> DataFrame:
+    """The documents of one kind in their stored columns, with each index's rows together."""
+    rows = documents.hint("rebalance", "index_name").sortWithinPartitions(*DOCUMENT_KEY)
+    rows = rows.withColumn("_flat", F.when(F.col("_leaves").isNull(), F.col("body"))).withColumnRenamed("body", "_body")
+    texts = {column.field: f"_text_{column.name}" for column in columns}
+    opened = with_fields(rows, *texts, names=list(texts.values()), text="_flat")
+    typed = opened.withColumns({column.stored_as: column.value() for column in columns})
 
-
-def _write_kind(documents: DataFrame, columns: list[_Column], kind: str, folder: str) -> None:
-    filled = F.map_filter(parse_map("body"), lambda _, text: text.isNotNull())
-    flat_values = F.when(~may_be_nested(), F.transform_values(filled, lambda _, text: F.array(text)))
-    (
-        documents.where(index_kind() == kind)
-        .repartitionByRange(task_count(documents.sparkSession), "index_name", "doc_id")
-        .sortWithinPartitions("index_name", "doc_id")
-        .withColumn("values", F.coalesce("nested_values", flat_values))
-        .withColumn("untyped", _untyped_values())
-        .select(*_COMMON, *[column.value() for column in columns if column.index_kind == kind])
-        .write.partitionBy("index_name")
-        .parquet(f"{folder}/{kind}")
-    )
+    misfits = [column.misfits() for column in columns if column.item_type != "string"]
+    gave_nothing = ~F.array_contains(F.array(F.lit(False), *[F.col(c.stored_as).isNotNull() for c in columns]), True)
+    incomplete = F.greatest(F.col("_lacks_columns"), gave_nothing, *misfits)
+    kept = typed.withColumn("unparsed_body", F.when(incomplete, F.col("_body")))
+    return kept.select(*_COMMON, *[column.stored_as for column in columns])
 
 
 def write_typed_tables(
     index_docs: DataFrame, templates: DataFrame, mapping_rules: DataFrame, path: str, max_columns: int = MAX_COLUMNS
 ) -> None:
-    """Write every index as ``<path>/<kind>/index_name=<name>``, and each one's columns as ``<path>/layout``."""
+    """Write the indices of each kind to ``<path>/<kind>``, and each index's columns to ``<path>/layout``."""
     spark = index_docs.sparkSession
-    mapped = apply_rules(profile(index_docs), templates, mapping_rules)
-    fields = materialize(mapped.select("index_name", index_kind().alias("index_kind"), "field", _column_type().alias("data_type")))
+    nested = nested_values(index_docs, DOCUMENT_KEY)
+    mapped = apply_rules(profile(index_docs, nested), templates, mapping_rules)
+    typed = mapped.withColumns({"index_kind": index_kind(), "data_type": _column_type()})
+    fields = materialize(typed.select("index_name", *_COLUMN_KEY, "is_nested"))
     columns = _choose_columns(fields, max_columns)
-    stored = fields.join(spark.createDataFrame(map(astuple, columns), _LAYOUT), ["index_kind", "field", "data_type"])
+
+    schema = ", ".join(f"{name} string" for name in _Column._fields)
+    placed = lookup(fields, spark.createDataFrame(columns, schema), _COLUMN_KEY)
     indices = index_docs.select("index_name").distinct().withColumn("index_kind", index_kind())
-    layout = materialize(indices.join(stored, ["index_name", "index_kind"], "left"))
+    layout = materialize(indices.join(placed, ["index_name", "index_kind"], "left"))
+
+    per_index = layout.groupBy("index_name").agg(
+        F.collect_list(F.when(F.col("stored_as") != F.col("name"), F.col("stored_as"))).alias("_columns"),
+        (F.count("field") > F.count("stored_as")).alias("_lacks_columns"),
+    )
+    documents = lookup(index_docs.select(*DOCUMENT_KEY, "loaded_at", "body"), per_index, "index_name")
+    all_flat = documents.withColumn("_leaves", F.lit(None).cast("map<string,array<string>>"))
+    some_nested = documents.join(_leaf_texts(index_docs, nested), DOCUMENT_KEY, "left")
+
+    def write(folder: str, kind: str, has_nested: bool) -> None:
+        rows = (some_nested if has_nested else all_flat).where(index_kind() == kind)
+        _typed_rows(rows, [column for column in columns if column.index_kind == kind]).write.parquet(f"{folder}/{kind}")
 
-    entry = F.when(F.col("field").isNotNull(), F.struct("field", "data_type"))
-    types = layout.groupBy("index_name").agg(F.map_from_entries(F.collect_list(entry)).alias("types"))
-    documents = lookup(index_docs.join(materialize(_nested_values(index_docs)), "doc_id", "left"), types, "index_name")
-    kinds = [row.index_kind for row in layout.select("index_kind").distinct().collect()]
+    kinds = layout.groupBy("index_kind").agg(F.bool_or("is_nested")).collect()
     with publishing(spark, path) as draft:
         layout.write.parquet(f"{draft}/layout")
-        run_together(spark, [partial(_write_kind, documents, columns, kind, draft) for kind in kinds])
+        run_together(spark, [partial(write, draft, *kind) for kind in kinds])
 
 
 def _read_kind(spark: SparkSession, folder: str, columns: list[_Column], wanted: Column) -> DataFrame:
-    schema = _COMMON | {column.stored_as: column.data_type for column in columns}
-    rows = spark.read.schema(", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())).parquet(folder)
     by_name = defaultdict(list)
-    for column in sorted(columns, key=lambda column: column.stored_as):
+    for column in sorted(columns):
         by_name[column.name].append(column)
     merged = []
     for name, variants in by_name.items():
         wider = common_type([variant.data_type for variant in variants])
         merged.append(F.coalesce(*[widen(F.col(v.stored_as), v.data_type, wider) for v in variants]).alias(name))
-    return rows.where(wanted).select(*_COMMON, *merged)
+    return spark.read.parquet(folder).where(wanted).select(*_COMMON, *merged)
 
 
 def read_typed_tables(spark: SparkSession, path: str, *patterns: str) -> DataFrame:
     """The indices that fit any pattern as one table, with just their columns; clashing types widen."""
-    wanted = F.greatest(*[in_view(pattern) for pattern in patterns], F.lit(False))
+    wanted = reduce(operator.or_, map(in_view, patterns), F.lit(False))
     layout = spark.read.parquet(f"{path}/layout").where(wanted)
-    kinds = defaultdict(list)
-    # No more rows than the columns that were written.
-    for row in layout.select("index_kind", "field", "data_type", "name", "stored_as").distinct().collect():
-        kinds[row.index_kind] += [_Column(*row)] if row.field is not None else []
+    column = F.when(F.col("stored_as").isNotNull(), F.struct(*_Column._fields))
+    # A row per kind, with no more columns in all than were written.
+    kinds = sorted(layout.groupBy("index_kind").agg(F.collect_set(column)).collect())
     if not kinds:
         return empty_frame(spark, ", ".join(f"{name} {data_type}" for name, data_type in _COMMON.items()))
-    return union_by_name([_read_kind(spark, f"{path}/{kind}", kinds[kind], wanted) for kind in sorted(kinds)])
+    tables = [_read_kind(spark, f"{path}/{kind}", [_Column(*row) for row in rows], wanted) for kind, rows in kinds]
+    return union_by_name(tables)

@@ -25,7 +25,9 @@ def read_subjects(spark: SparkSession, path: str, subject_header: str = "subject
     schema = StructType.fromDDL(SCHEMAS["subjects"])
     cells = spark.read.csv(path, sep=TAB, header=True, escape='"').withColumnRenamed(subject_header, "subject_id")
     require_columns(cells, schema.names, path)
-    return cells.select(*[parse_as(clean(field.name), field.dataType.simpleString()).alias(field.name) for field in schema])
+    return cells.select(
+        *[parse_as(clean(field.name), field.dataType.simpleString()).alias(field.name) for field in schema]
+    )
 
 
 def read_sheets(lake: Lake) -> DataFrame:
@@ -36,7 +38,16 @@ def read_sheets(lake: Lake) -> DataFrame:
     return rows.where(~failed).drop("error")
 
 
-def read_lake(lake: Lake, settings_path: str, subjects_path: str, subject_header: str = "subject_id") -> dict[str, DataFrame]:
+def read_bronze(lake: Lake, subject_header: str) -> dict[str, DataFrame]:
+    """The rows of all register extracts, protein files and workbooks, by table name."""
+    return {
+        "register_rows": read_registers(lake, subject_header=subject_header),
+        "protein_rows": read_proteins(lake),
+        "sheet_rows": read_sheets(lake),
+    }
+
+
+def read_lake(lake: Lake, settings_path: str, subjects_path: str, subject_header: str) -> dict[str, DataFrame]:
     """The lake's settings, raw files, hand-written files and waiting bulk files, by table name.
 
     ``subject_header`` is what the subject table and the registers call the subject id.
@@ -50,9 +61,7 @@ def read_lake(lake: Lake, settings_path: str, subjects_path: str, subject_header
         "project_members": settings.members_from_settings(settings_files),
         "mapping_rules": settings.rules_from_templates(read_text_files(lake, "mapping*.json")),
         "subjects": read_subjects(spark, subjects_path, subject_header),
-        "register_rows": read_registers(lake, subject_header=subject_header),
-        "protein_rows": read_proteins(lake),
-        "sheet_rows": read_sheets(lake),
+        **read_bronze(lake, subject_header),
         "meta_files": read_text_files(lake).where(~F.col("file_path").startswith(f"/lake/{SILVER}/")),
         "bulk_lines": read_bulk_lines(lake),
     }

@@ -23,7 +23,8 @@ _OPTIONAL_PROTEIN_COLUMNS = ("plate_id", "qc_warning", "lod", "npx")
 
 def _land(lake: Lake, raw_rows: DataFrame, batch: str, separator: str, columns: Iterable[str]) -> None:
     new_rows = lookup(raw_rows, lake.files(BRONZE), "file_path", "left_anti")
-    write_delimited(lake, new_rows.select("file_path", "row_no", *cleaned(*columns)), BRONZE, batch, separator, ["row_no"])
+    cells = new_rows.select("file_path", "row_no", *cleaned(*columns))
+    write_delimited(lake, cells, BRONZE, batch, separator, ["row_no"])
 
 
 def land_proteins(lake: Lake, protein_rows: DataFrame) -> None:

@@ -7,13 +7,26 @@ from pyspark.sql import functions as F
 
 from biotarn.functions.cells import cleaned
 from biotarn.model.assays import PROTEIN_HEADERS
-from biotarn.plans.intake import deliveries, landing, register, workbooks
+from biotarn.plans.intake import deliveries, ingest, landing, manifest_checks, register, workbooks
 from biotarn.runtime.scratch import new_location
 from biotarn.sources.lake import Lake
-from biotarn.sources.tables import read_table, read_tables
+from biotarn.sources.tables import read_table, read_tables, write_tables
 from biotarn.sources.versioned import VersionedTable
 
 
+def ingest_lake(
+    spark: SparkSession, data_dir: str, *, lake: str, settings: str, subjects: str, subject_header: str = "subject_id"
+) -> DataFrame:
+    """Read a lake's files, settings and subject table into a new folder of tables, and list its datasets."""
+    write_tables(spark, data_dir, ingest.read_lake(Lake(spark, lake), settings, subjects, subject_header))
+    return read_table(spark, data_dir, "manifest").select("project", "dataset", "data_type", "file_name")
+
+
+def list_lake_files(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Every file under a lake root with its zone, project and dataset, and whether it waits to be loaded."""
+    return deliveries.take_inventory(Lake(spark, lake_root))
+
+
 def land_protein_files(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Land protein deliveries in bronze without overwriting any, and read them back."""
     lake = Lake(spark, output or new_location(spark, "lake"))
@@ -38,7 +51,9 @@ def validate_register(spark: SparkSession, data_dir: str, *, output: str | None
     return register.split_by_validity(register_rows, subjects, output or new_location(spark, "checked-register"))
 
 
-def merge_register_updates(spark: SparkSession, data_dir: str, *, output: str | None = None, batches: int = 2) -> DataFrame:
+def merge_register_updates(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, batches: int = 2
+) -> DataFrame:
     """Keep one typed row per visit, the latest correction of it."""
     table = VersionedTable(spark, output or new_location(spark, "visits"))
     return register.merge_updates(table, read_table(spark, data_dir, "register_rows"), batches)
@@ -49,6 +64,11 @@ def manifest_file_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.plan_files(*read_tables(spark, data_dir, "manifest", "project_members"))
 
 
+def validate_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown vendors, ages and templates, incomplete or clashing targets, and assays without people."""
+    return manifest_checks.check_manifest(*read_tables(spark, data_dir, "manifest", "project_members", "mapping_rules"))
+
+
 def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw assay file is listed and holds the expected number of samples."""
     return deliveries.check_assay_files(

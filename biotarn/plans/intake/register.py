@@ -10,8 +10,9 @@ from biotarn.model import register
 from biotarn.operators.columns import require_columns
 from biotarn.operators.joins import lookup, with_membership
 from biotarn.runtime.scratch import materialize
+from biotarn.sources.merging import LatestWins
 from biotarn.sources.tables import write_tables
-from biotarn.sources.versioned import LatestWins, VersionedTable
+from biotarn.sources.versioned import VersionedTable
 
 REQUIRED_CELLS = ("subject_id", "pat_code", "pdatum")
 

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biotarn.functions import draws
+from biotarn.functions.cells import add_days
 from biotarn.functions.people import body_mass_index, cyclic_label, format_subject_id
 from biotarn.model import register
 from biotarn.model.manifest import DEFAULT_SEED
-from biotarn.operators.ordinals import with_sorted_position
+from biotarn.operators.ordinals import with_position, with_sorted_position
 
 # Sub-cohorts without visits at set ages are dated at random: the first possible day, and how many there are.
 VISIT_PERIODS = {"MO": (datetime.date(1805, 1, 1), 365), "MA": (datetime.date(1805, 1, 1), 1825)}
@@ -40,8 +41,8 @@ def jitter_dates(register_rows: DataFrame, max_days: int, seed: int = DEFAULT_SE
             register.questionnaire_gap().alias("gap_days"),
             shift.alias("shift_days"),
         )
-        .withColumn("new_pdatum", F.date_add("old_pdatum", "shift_days"))
-        .withColumn("new_q_date", F.date_add("new_pdatum", "gap_days"))
+        .withColumn("new_pdatum", add_days("old_pdatum", "shift_days"))
+        .withColumn("new_q_date", add_days("new_pdatum", "gap_days"))
     )
 
 
@@ -75,9 +76,9 @@ def assemble(subjects: DataFrame, register_rows: DataFrame, seed: int = DEFAULT_
     )
     slots = with_sorted_position(_visit_slots(subjects, seed), ["delproj"], ["subject_id", "age"], "slot")
     return (
-        with_sorted_position(measurements, ["delproj"], ["file_path", "row_no"], "slot")
+        with_position(measurements, ["delproj"], ["file_path", "row_no"], "slot")
         .join(slots, ["delproj", "slot"])
-        .withColumns({"bmi": body_mass_index("weight", "height"), "q_date": F.date_add("pdatum", "gap_days")})
+        .withColumns({"bmi": body_mass_index("weight", "height"), "q_date": add_days("pdatum", "gap_days")})
         .select("slot", "gap_days", *register.COLUMNS)
     )
 
@@ -94,7 +95,9 @@ def invent_subjects(individuals: DataFrame, seed: int = DEFAULT_SEED) -> DataFra
     birth_offset = draws.whole_number(-BIRTH_SPREAD_DAYS, BIRTH_SPREAD_DAYS, *keys("birth"))
     birth_date = F.date_add(F.lit(BIRTH_CENTRE), birth_offset)
     sex = cyclic_label("individual", SEXES)
-    height = F.coalesce(*[F.when(sex == name, draws.normal(*shape, *keys("height"))) for name, shape in HEIGHTS.items()])
+    height = F.coalesce(
+        *[F.when(sex == name, draws.normal(*shape, *keys("height"))) for name, shape in HEIGHTS.items()]
+    )
     columns = {"subject_id": format_subject_id("individual"), "birth_date": birth_date, "sex": sex, "height": height}
 
     weight = draws.normal(*FIRST_WEIGHT, *keys("weight"))

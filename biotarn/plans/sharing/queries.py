@@ -14,6 +14,7 @@ from biotarn.plans.intake.landing import land_registers
 from biotarn.plans.sharing import disguise, releases, subsets
 from biotarn.runtime.scratch import materialize, new_location
 from biotarn.sources.lake import Lake
+from biotarn.sources.store import read_documents
 from biotarn.sources.tables import read_table, read_tables, write_table
 from biotarn.sources.versioned import VersionedTable
 
@@ -28,13 +29,13 @@ def consent_index(spark: SparkSession, data_dir: str, *, output: str | None = No
 
 def exclude_opt_outs(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write a release of all events but those of people who have refused, and list what is in it."""
-    released = releases.releasable_events(*read_tables(spark, data_dir, "index_docs", "consents"))
+    released = releases.releasable_events(read_documents(spark, data_dir), read_table(spark, data_dir, "consents"))
     return write_table(released, output or new_location(spark, "released-events")).drop("loaded_at", "body")
 
 
 def available_case_samples(spark: SparkSession, data_dir: str, *, day: str = "2025-01-01") -> DataFrame:
     """Case samples that can be released on a day, per platform and diagnosis."""
-    index_docs, consents = read_tables(spark, data_dir, "index_docs", "consents")
+    index_docs, consents = read_documents(spark, data_dir), read_table(spark, data_dir, "consents")
     return releases.count_available_cases(index_docs, consents, datetime.date.fromisoformat(day))
 
 
@@ -50,12 +51,16 @@ def subset_wide_assay(spark: SparkSession, data_dir: str, *, output: str | None
     return subsets.subset_workbooks(lake, *read_tables(spark, data_dir, "manifest", "sheet_rows"), size)
 
 
-def jitter_visit_dates(spark: SparkSession, data_dir: str, *, max_days: int = 365, seed: int = DEFAULT_SEED) -> DataFrame:
+def jitter_visit_dates(
+    spark: SparkSession, data_dir: str, *, max_days: int = 365, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The register's dates, each visit moved by a repeatable random offset."""
     return disguise.jitter_dates(read_table(spark, data_dir, "register_rows"), max_days, seed)
 
 
-def assemble_register(spark: SparkSession, data_dir: str, *, output: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def assemble_register(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Write a bronze register whose measurements are paired with subjects by position, and show its main columns."""
     assembled = materialize(disguise.assemble(*read_tables(spark, data_dir, "subjects", "register_rows"), seed))
     raw_rows = assembled.select(
@@ -69,5 +74,5 @@ def assemble_register(spark: SparkSession, data_dir: str, *, output: str | None
 
 
 def stand_in_subjects(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A subject table of invented values for everyone on a project's list, to rehearse a build without personal data."""
+    """A subject table of invented values for all project members, to rehearse a build without personal data."""
     return disguise.invent_subjects(read_table(spark, data_dir, "project_members"), seed)

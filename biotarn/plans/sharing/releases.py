@@ -14,7 +14,8 @@ from biotarn.model.descriptors import EMBARGO, PLATFORM, current_descriptors, fi
 from biotarn.model.indices import DATASET, EVENTS, SUBJECT, events
 from biotarn.operators.joins import lookup
 from biotarn.operators.search import Search, matching, term
-from biotarn.sources.versioned import LatestWins, VersionedTable
+from biotarn.sources.merging import LatestWins
+from biotarn.sources.versioned import VersionedTable
 
 DECISIONS = LatestWins(
     identity=("consent_id",),
@@ -53,7 +54,8 @@ def open_datasets(index_docs: DataFrame, day: datetime.date) -> DataFrame:
 
 def count_available_cases(index_docs: DataFrame, consents: DataFrame, day: datetime.date) -> DataFrame:
     """Case samples that can be released on ``day``, per platform and diagnosis."""
-    cases = matching(index_docs, Search(EVENTS, [term("case_control", CASE)]), fields=[DATASET, SUBJECT, "icd_o", "data_id"])
+    search = Search(EVENTS, [term("case_control", CASE)])
+    cases = matching(index_docs, search, fields=[DATASET, SUBJECT, "icd_o", "data_id"])
     willing = without_refusers(cases.where(F.col(SUBJECT).isNotNull()), consents)
     return (
         lookup(willing, open_datasets(index_docs, day), "dataset_filename", "inner")

@@ -83,8 +83,12 @@ def subset_protein_files(lake: Lake, manifest: DataFrame, protein_rows: DataFram
 def _reduce_sheets(sheet_rows: DataFrame, kept: DataFrame, analytes: Sequence[str]) -> DataFrame:
     """The five sheets cut down to the ``kept`` samples and the ``analytes``, headers included."""
     by_sample = (assays.SAMPLE_SHEET, *assays.MATRIX_SHEETS)
-    named = named_columns(sheet_rows, by_sample, [assays.SAMPLE_NAME]).withColumnRenamed("parent_sample_name", "data_id")
-    annotation = named_columns(sheet_rows, [assays.ANNOTATION_SHEET], ["CHEM_ID"]).where(F.col("chem_id").isin(*analytes))
+    named = named_columns(sheet_rows, by_sample, [assays.SAMPLE_NAME]).withColumnRenamed(
+        "parent_sample_name", "data_id"
+    )
+    annotation = named_columns(sheet_rows, [assays.ANNOTATION_SHEET], ["CHEM_ID"]).where(
+        F.col("chem_id").isin(*analytes)
+    )
     headers = sheet_rows.where((F.col("row_no") == 1) & F.col("sheet").isin(assays.ANNOTATION_SHEET, *by_sample))
     rows = (
         lookup(named, kept, ["file_path", "data_id"], "inner")
@@ -104,7 +108,7 @@ def _reduce_sheets(sheet_rows: DataFrame, kept: DataFrame, analytes: Sequence[st
 def read_workbook_subsets(lake: Lake) -> DataFrame:
     """The reduced sheets as sheet rows. A sample's rows also tell its ``data_id``, ``is_drawn`` and ``is_qc``."""
     columns = _SHEET_COLUMNS | {"data_id": "string", "is_drawn": "boolean", "is_qc": "boolean"}
-    return lake.read_batches(BRONZE, _SHEET_BATCH, columns, "parquet", {})
+    return lake.read_batches(BRONZE, _SHEET_BATCH, columns, "parquet")
 
 
 def subset_workbooks(
@@ -123,7 +127,7 @@ def subset_workbooks(
     reduced = lookup(_reduce_sheets(sheet_rows, kept, analytes), pending.select("file_path"), "file_path", "left_semi")
     in_order = materialize(reduced).withColumn("position", F.struct("sheet", "row_no"))
     spread = in_order.repartitionByRange(task_count(lake.spark), "file_path", "position")
-    lake.write_batch(spread, BRONZE, _SHEET_BATCH, ["position"], "parquet", {})
+    lake.write_batch(spread, BRONZE, _SHEET_BATCH, ["position"], "parquet")
 
     is_header, is_annotation = F.col("row_no") == 1, F.col("sheet") == assays.ANNOTATION_SHEET
     analyte_columns = F.size(F.filter("cells", lambda cell: clean(cell) != assays.SAMPLE_NAME))
@@ -135,7 +139,9 @@ def subset_workbooks(
             F.count_distinct(F.when(F.col("is_qc"), F.col("data_id"))).alias("n_qc"),
             F.count_if(~is_header & ~is_annotation).alias("n_sample_rows"),
             F.count_if(~is_header & is_annotation).alias("n_annotation_rows"),
-            F.sum(F.when(is_header & F.col("sheet").isin(*assays.MATRIX_SHEETS), analyte_columns)).alias("n_matrix_columns"),
+            F.sum(
+                F.when(is_header & F.col("sheet").isin(*assays.MATRIX_SHEETS), analyte_columns)
+            ).alias("n_matrix_columns"),
         )
     )
     return _for_every_dataset(datasets, written).select(

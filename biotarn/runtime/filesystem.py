@@ -13,6 +13,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Writer options for local and mounted folders, where Hadoop would put a checksum file beside each
+# file. Those double the number of files, and make a text file unreadable once someone corrects it.
+WITHOUT_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -64,23 +68,32 @@ def rename_folder(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"could not create {target}: has another job written it?")
 
 
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Yield a new hidden path under ``parent``. Whatever is still there when the block ends is removed."""
+    draft = posixpath.join(parent, f"_draft-{uuid.uuid4().hex}")
+    filesystem, location = _resolve(spark, draft)
+    try:
+        yield draft
+    finally:
+        filesystem.delete(location, True)
+
+
 @contextmanager
 def publishing(spark: SparkSession, path: str, only_with: str = "*") -> Iterator[str]:
-    """Yield a hidden draft folder to write to, which becomes ``path`` when the block succeeds.
+    """Yield a draft folder to write to, which becomes the new ``path`` when the block succeeds.
 
     The draft is discarded instead if the block fails or no name in it matches ``only_with``.
     """
-    draft = posixpath.join(posixpath.dirname(path.rstrip("/")), f"_draft-{uuid.uuid4().hex}")
-    filesystem, location = _resolve(spark, draft)
-    try:
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists already")
+    with draft_folder(spark, posixpath.dirname(qualified(spark, path))) as draft:
         yield draft
         if has_child(spark, draft, only_with):
             rename_folder(spark, draft, path)
-    finally:
-        filesystem.delete(location, True)
 
 
-def transient_folder(spark: SparkSession, parent: str) -> str:
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
     """Create a new folder under ``parent`` that is removed when the application ends."""
     path = posixpath.join(parent, f"intermediate-{uuid.uuid4().hex}")
     filesystem, location = _resolve(spark, path)

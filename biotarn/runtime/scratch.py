@@ -5,15 +5,20 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from biotarn.runtime.filesystem import transient_folder
+from biotarn.runtime import filesystem
 from biotarn.runtime.session import is_local, run_together
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("folder of the enclosing scratch scope", default=None)
+
 
 @cache
 def _local_folder() -> str:
@@ -38,11 +43,15 @@ def new_location(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and return that table.
 
-    Unlike a cache it survives lost executors, and it gives the optimizer a true size.
+    Unlike a cache it cuts the lineage, survives lost executors and gives the optimizer a true size.
+    It lasts until the enclosing :func:`scratch_scope` or the application ends.
     """
     spark = rows.sparkSession
-    folder = transient_folder(spark, shared_folder(spark))
-    rows.write.mode("append").parquet(folder)
+    if scope := _scope.get():
+        folder = posixpath.join(scope, uuid.uuid4().hex)
+    else:
+        folder = filesystem.folder_until_exit(spark, shared_folder(spark))
+    rows.write.mode("append").options(**filesystem.WITHOUT_SIDE_FILES).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -52,8 +61,19 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of ``rows`` with a reliable checkpoint, which keeps every value bit for bit."""
+    """Like :func:`materialize`, for variant values, whose numbers Parquet may store as another type."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block materializes when it ends, so that a stream's batches do not fill the folder."""
+    with filesystem.draft_folder(spark, shared_folder(spark)) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)

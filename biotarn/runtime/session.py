@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextvars
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -12,8 +13,6 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-ENOUGH_BYTES_PER_CORE = 16 * 2**20
-
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master`` the choice is left to ``spark-submit``."""
@@ -22,6 +21,8 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(map=dict(settings or {}))
     )
     if master:
@@ -37,10 +38,12 @@ def apply_defaults(spark: SparkSession) -> None:
     defaults = {
         # Splitting a hot join key is worth the extra shuffle that it may cause.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # A lake has a folder per dataset; one listing task for each would mostly be overhead.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * cores),
+        # The JVM never compiles longer methods, which makes parsing a wide row two to three times slower.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
         # A repeated key does not make a document invalid JSON.
         "spark.sql.variant.allowDuplicateKeys": "true",
+        # A lake has a folder per dataset; one listing task for each would mostly be overhead.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * cores),
     }
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(cores)
@@ -52,8 +55,8 @@ def apply_defaults(spark: SparkSession) -> None:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Tell whether the whole application runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Tell whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_count(spark: SparkSession) -> int:
@@ -61,11 +64,9 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def on_all_cores(rows: DataFrame, *key: str) -> DataFrame:
-    """Spread rows by their unique ``key`` if their files are too small to occupy all cores with parsing them."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    stored_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows if stored_bytes > cores * ENOUGH_BYTES_PER_CORE else rows.repartition(cores, *key)
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal rows out over all tasks by their unique ``key``, ahead of work that costs far more than moving them."""
+    return rows.repartition(task_count(rows.sparkSession), *key)
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -76,5 +77,7 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit a handful of independent Spark actions at once and return their results in order."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action)) for action in actions
+        ]
         return [future.result() for future in running]

@@ -14,8 +14,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from biotarn.functions import paths
 from biotarn.functions.json_text import encode_object, is_object, member
-from biotarn.operators.fields import with_once
-from biotarn.sources.lake import Lake, scanned_records
+from biotarn.operators.columns import with_once
+from biotarn.sources.lake import Lake
+from biotarn.sources.records import number_records, scanned_records
 
 LOADED = "loaded"
 BAD_ACTION = "bad_action"
@@ -24,23 +25,36 @@ BAD_DOCUMENT = "bad_document"
 NAME_GLOB = f"*{paths.BULK_FILE_MARK}*"
 WRITE_OPTIONS = {"mapreduce.output.basename": f"{paths.BULK_FILE_MARK}part", "maxRecordsPerFile": 100_000}
 
+# The spelling of nearly all actions, which needs no JSON parser.
+_USUAL_ACTION = r'^\{"index":\{"_index":"([\w.-]+)"\}\}\z'
+
+
+def action_for(index_name: Column) -> Column:
+    """The action line that adds a document to an index."""
+    return encode_object({"index": F.struct(index_name.alias("_index"))})
+
 
 def pair_text(index_name: Column, body: Column) -> Column:
     """Both lines of a pair as one value, so that no writer can part them."""
-    action = encode_object({"index": F.struct(index_name.alias("_index"))})
     one_line = F.replace(F.replace(body, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
-    return F.concat(action, F.lit("\n"), one_line)
+    return F.concat(action_for(index_name), F.lit("\n"), one_line)
 
 
 def named_index(action_line: Column | str) -> Column:
     """The index that an action line names, or null."""
-    return member(action_line, "index", "_index")
+    usual = F.get(F.regexp_extract_all(action_line, F.lit(_USUAL_ACTION), 1), 0)
+    return F.coalesce(usual, member(action_line, "index", "_index"))
 
 
 def write_bulk(lake: Lake, documents: DataFrame, name: str, order: Sequence[str] = ()) -> None:
     """Write ``(file_path, index_name, body)`` rows as gold bulk files."""
     pairs = documents.select("file_path", *order, pair_text(F.col("index_name"), F.col("body")).alias("value"))
-    lake.write_batch(pairs, paths.GOLD, name, order, "text", WRITE_OPTIONS)
+    lake.write_batch(pairs, paths.GOLD, name, order, "text", **WRITE_OPTIONS)
+
+
+def read_written_lines(lake: Lake, name: str = "*") -> DataFrame:
+    """``file_path`` and ``line_text``, without numbers, of what :func:`write_bulk` wrote under ``name``."""
+    return lake.read_batches(paths.GOLD, name, {"line_text": "string"}, "text", lineSep="\n")
 
 
 def scan_lines(lake: Lake, reader: DataFrameReader | DataStreamReader, zone: str | None = None) -> DataFrame:
@@ -50,7 +64,7 @@ def scan_lines(lake: Lake, reader: DataFrameReader | DataStreamReader, zone: str
 
 def number_lines(lake: Lake, scanned: DataFrame) -> DataFrame:
     """``file_path``, ``line_no`` and ``line_text`` of a scan, or of one batch of a stream."""
-    return lake.number_records(scanned, "line_no").select("file_path", "line_no", F.col("record").alias("line_text"))
+    return number_records(lake, scanned, "line_no").select("file_path", "line_no", F.col("record").alias("line_text"))
 
 
 def read_bulk_lines(lake: Lake, zone: str | None = None) -> DataFrame:
@@ -64,19 +78,21 @@ def only_bulk_files(lines: DataFrame) -> DataFrame:
 
 
 def pair_lines(lines: DataFrame) -> DataFrame:
-    """One row per pair with at least one line.
-
-    Columns: ``file_path``, ``pair_no``, ``action_line``, ``body``, ``index_name`` and ``status``.
-    """
+    """``file_path``, ``pair_no``, ``action_line``, ``body`` and ``index_name`` of each pair with at least one line."""
     is_action = F.pmod("line_no", F.lit(2)) == 1
-    pairs = lines.groupBy("file_path", F.shiftright(F.col("line_no") + 1, 1).alias("pair_no")).agg(
+    pairs = lines.groupBy(F.shiftright(F.col("line_no") + 1, 1).alias("pair_no"), "file_path").agg(
         F.max(F.when(is_action, F.col("line_text"))).alias("action_line"),
         F.max(F.when(~is_action, F.col("line_text"))).alias("body"),
     )
-    status = F.when(F.col("index_name").isNull(), BAD_ACTION).when(~is_object("body"), BAD_DOCUMENT).otherwise(LOADED)
-    return with_once(with_once(pairs, "index_name", named_index("action_line")), "status", status)
+    return with_once(pairs, index_name=named_index("action_line"))
+
+
+def checked_pairs(lines: DataFrame) -> DataFrame:
+    """The pairs with their ``status``. A good one names an index and has a JSON object as its document."""
+    status = F.when(F.col("index_name").isNull(), BAD_ACTION).when(is_object("body"), LOADED).otherwise(BAD_DOCUMENT)
+    return with_once(pair_lines(lines), status=status)
 
 
 def good_pairs(lines: DataFrame) -> DataFrame:
-    """The pairs whose action names an index and whose document is a JSON object."""
-    return pair_lines(lines).where(F.col("status") == LOADED).drop("status")
+    """Only the pairs that can be loaded."""
+    return checked_pairs(lines).where(F.col("status") == LOADED).drop("status")

@@ -7,10 +7,11 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biotarn.functions.cells import MISSING, column
+from biotarn.functions.cells import MISSING, column, let
 from biotarn.operators.sheets import positions_in
 from biotarn.runtime.session import task_count
-from biotarn.sources.lake import Lake, scanned_records
+from biotarn.sources.lake import Lake
+from biotarn.sources.records import number_records, scanned_records
 
 TAB = "\t"
 SEMICOLON = ";"
@@ -38,13 +39,13 @@ def write_delimited(lake: Lake, rows: DataFrame, zone: str, name: str, separator
         "extension": _EXTENSIONS[separator],
         "maxRecordsPerFile": ROWS_PER_PART,
     }
-    lake.write_batch(ranged, zone, name, order, "csv", options)
+    lake.write_batch(ranged, zone, name, order, "csv", **options)
 
 
 def read_written(lake: Lake, zone: str, name: str, separator: str, columns: Sequence[str]) -> DataFrame:
     """Read back, in one pass and as text, what :func:`write_delimited` wrote under ``name``."""
     options = {**_dialect(separator), "header": True, "enforceSchema": False, "nullValue": MISSING, "multiLine": True}
-    return lake.read_batches(zone, name, dict.fromkeys(columns, "string"), "csv", options)
+    return lake.read_batches(zone, name, dict.fromkeys(columns, "string"), "csv", **options)
 
 
 def _measure(lake: Lake, zone: str | None, name_glob: str, separator: str) -> tuple[int, bool]:
@@ -60,13 +61,15 @@ def _measure(lake: Lake, zone: str | None, name_glob: str, separator: str) -> tu
 def _bind(headers: Mapping[str, str], optional: Collection[str]) -> Column:
     """From a header record, the position of each wanted column; an error if a required one is absent."""
     cells = F.transform("record", lambda cell: F.btrim(cell, F.lit(_BYTE_ORDER_MARK)))
-    positions = F.zip_with(
-        positions_in(cells, list(headers)), positions_in(cells, list(headers.values())), lambda a, b: F.greatest(a, b)
-    )
+    by_name, by_header = positions_in(cells, list(headers)), positions_in(cells, list(headers.values()))
     required = F.lit([None if name in optional else header for name, header in headers.items()])
-    absent = F.array_join(F.zip_with(required, positions, lambda header, at: F.when(at < 0, header)), ", ")
-    complaint = F.format_string("%s lacks the declared columns %s", "file_path", absent)
-    return F.when(absent == "", positions).otherwise(F.raise_error(complaint))
+
+    def checked(positions: Column) -> Column:
+        absent = F.array_join(F.zip_with(required, positions, lambda header, at: F.when(at < 0, header)), ", ")
+        complaint = F.format_string("%s lacks the declared columns %s", "file_path", absent)
+        return F.when(absent == "", positions).otherwise(F.raise_error(complaint))
+
+    return let(F.zip_with(by_name, by_header, lambda a, b: F.greatest(a, b)), checked)
 
 
 def read_delimited(
@@ -87,6 +90,6 @@ def read_delimited(
     slots = [f"c{i}" for i in range(width)]
     reader = lake.spark.read.format("csv").schema(", ".join(f"{slot} string" for slot in slots))
     scan = lake.scan(reader.options(multiLine=spans_lines, **_dialect(separator)), zone, name_glob)
-    rows = lake.number_records(scanned_records(scan, F.array(*slots)), "row_no", header=_bind(headers, optional))
+    rows = number_records(lake, scanned_records(scan, F.array(*slots)), "row_no", header=_bind(headers, optional))
     cells = [F.get("record", F.get("header", i)).alias(name) for i, name in enumerate(headers)]
     return rows.select("file_path", "row_no", *cells)

@@ -15,12 +15,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from biotarn.functions import paths
 from biotarn.functions.cells import column
+from biotarn.operators.columns import with_once
 from biotarn.runtime import filesystem
 from biotarn.runtime.session import apply_defaults, empty_frame
 from biotarn.sources.listing import list_files
@@ -31,6 +32,11 @@ _PART_NAME = r"/(?:index_)?part-([0-9]{5,})[^/]*\z"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
+def part_number(uri: Column | str) -> Column:
+    """The number in the name of a stored part, or null for a plain file."""
+    return F.get(F.regexp_extract_all(uri, F.lit(_PART_NAME), 1), 0).try_cast("bigint")
+
+
 def _path_from_folders(zone: Column, project: Column, dataset: Column, file: Column) -> Column:
     return F.when(project.isNull(), file).otherwise(F.concat_ws("/", F.lit("/lake"), zone, project, dataset, file))
 
@@ -89,44 +95,8 @@ class Lake:
             raise FileNotFoundError(f"there is no lake at {self.root}")
         return reader.load(folder if filesystem.exists(self.spark, folder) else [])
 
-    def number_records(self, records: DataFrame, name: str, header: Column | None = None) -> DataFrame:
-        """Give the ``record`` values of a file scan their ``file_path`` and their place in it, from 1.
-
-        ``records`` must come straight from :func:`scanned_records`. The records of a split get
-        consecutive ids, the same whenever it is read. One pass finds where each split starts in
-        its file, and its records add their distance from the first, so no file goes through a
-        single task.
-
-        With ``header``, the first record of every stored file or part is not numbered. The
-        expression is evaluated on it instead, and becomes the column ``header`` of the others.
-        """
-        identified = records.withColumn("_id", F.monotonically_increasing_id())
-        splits = identified.groupBy("_uri", "_split").agg(
-            F.count("*").alias("_size"), F.min("_id").alias("_first_id"), F.min_by("record", "_id").alias("record")
-        )
-        splits = splits.withColumn("file_path", self.path_of("_uri"))
-        if header is not None:
-            opens_file = (F.col("_split") == 0).cast("int")
-            stored_file = Window.partitionBy("file_path", "_uri").orderBy("_split")
-            splits = splits.withColumns(
-                {
-                    "header": F.first(F.when(opens_file == 1, header)).over(stored_file),
-                    "_first_id": F.col("_first_id") + opens_file,
-                    "_size": F.col("_size") - opens_file,
-                }
-            )
-        part_no = F.regexp_extract("_uri", _PART_NAME, 1).try_cast("bigint")
-        in_file_order = Window.partitionBy("file_path").orderBy(part_no, F.length("_uri"), "_uri", "_split")
-        starts = splits.withColumn("_before", F.sum("_size").over(in_file_order) - F.col("_size"))
-        return (
-            identified.join(starts.drop("record", "_size"), ["_uri", "_split"])
-            .where(F.col("_id") >= F.col("_first_id"))
-            .withColumn(name, F.col("_before") + F.col("_id") - F.col("_first_id") + 1)
-            .drop("_uri", "_split", "_id", "_first_id", "_before")
-        )
-
     def write_batch(
-        self, rows: DataFrame, zone: str, name: str, order: Sequence[str], file_format: str, options: Mapping[str, object]
+        self, rows: DataFrame, zone: str, name: str, order: Sequence[str], file_format: str, **options: object
     ) -> None:
         """Write each row to the file named by its ``file_path``, in one new batch.
 
@@ -134,13 +104,13 @@ class Lake:
         """
         content = [column(field) for field in rows.columns if field not in ("file_path", *order)]
         arranged = rows.withColumns(_folders_from_path(zone)).sortWithinPartitions(*_FOLDERS, *order)
-        writer = arranged.select(*content, *_FOLDERS).write.format(file_format).options(**options)
+        writer = arranged.select(*content, *_FOLDERS).write.options(**filesystem.WITHOUT_SIDE_FILES, **options)
         batch = f"{self.root}/lake/{zone}/batch={name}-{uuid.uuid4().hex}"
         with filesystem.publishing(self.spark, batch, only_with="project=*") as draft:
-            writer.partitionBy(*_FOLDERS).save(draft)
+            writer.partitionBy(*_FOLDERS).save(draft, file_format)
 
     def read_batches(
-        self, zone: str, name: str, columns: Mapping[str, str], file_format: str, options: Mapping[str, object]
+        self, zone: str, name: str, columns: Mapping[str, str], file_format: str, **options: object
     ) -> DataFrame:
         """``file_path`` and the ``columns``, given with their types, of all batches written under ``name``."""
         folder = f"{self.root}/lake/{zone}"
@@ -152,13 +122,4 @@ class Lake:
         else:
             rows = empty_frame(self.spark, schema)
         path = _path_from_folders(F.lit(zone), *map(F.col, _FOLDERS))
-        return rows.select(path.alias("file_path"), *map(column, columns))
-
-
-def scanned_records(scan: DataFrame, record: Column) -> DataFrame:
-    """A batch or streaming file scan as one ``record`` column, with the split that it was read from."""
-    return scan.select(
-        record.alias("record"),
-        F.col("_metadata.file_path").alias("_uri"),
-        F.col("_metadata.file_block_start").alias("_split"),
-    )
+        return with_once(rows, file_path=path).select("file_path", *map(column, columns))

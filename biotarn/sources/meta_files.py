@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biotarn.runtime.session import on_all_cores
+from biotarn.runtime.session import spread
 from biotarn.sources.lake import Lake
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -56,7 +56,7 @@ def _parse_one(text: str, file_format: str, loader: type) -> dict[str, str]:
         if not isinstance(content, dict) or not content:
             return {"error": "the file holds no keys"}
         return {"body": json.dumps(_plain(content), separators=(",", ":"))}
-    except (yaml.YAMLError, ValueError, TypeError, KeyError, RecursionError) as error:
+    except (yaml.YAMLError, ValueError, TypeError, LookupError, AttributeError, RecursionError) as error:
         return {"error": f"{type(error).__name__}: {error}"}
 
 
@@ -80,7 +80,7 @@ def parse_meta_files(meta_files: DataFrame) -> DataFrame:
 
     A file is readable if it parses to a map with at least one key.
     """
-    files = on_all_cores(meta_files, "file_path").select("file_path", "file_text", file_format().alias("file_format"))
+    files = spread(meta_files, "file_path").select("file_path", "file_text", file_format().alias("file_format"))
     return files.mapInArrow(_parse, "file_path string, body string, error string")
 
 

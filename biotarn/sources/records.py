@@ -1,0 +1,61 @@
+"""The place of every line or row in its file, however many tasks have read the file.
+
+The records of a split get consecutive ids as they are scanned. A small table then says where each
+split starts in its file, and a record adds its distance from the split's first id.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from biotarn.runtime.scratch import materialize
+from biotarn.sources.lake import Lake, part_number
+
+
+def scanned_records(scan: DataFrame, record: Column) -> DataFrame:
+    """A batch or streaming file scan as one ``record`` column, with the split that it was read from."""
+    return scan.select(
+        record.alias("record"),
+        F.col("_metadata.file_path").alias("_uri"),
+        F.col("_metadata.file_block_start").alias("_split"),
+    )
+
+
+def _split_starts(lake: Lake, identified: DataFrame, header: Column | None) -> DataFrame:
+    """Per split: its ``file_path``, the first id that counts, and how many records come before it."""
+    first_record = [] if header is None else [F.min_by("record", "_id").alias("record")]
+    splits = (
+        identified.groupBy("_uri", "_split")
+        .agg(F.count("*").alias("_size"), F.min("_id").alias("_first_id"), *first_record)
+        .withColumn("file_path", lake.path_of("_uri"))
+    )
+    whole_file = Window.partitionBy("file_path").orderBy(part_number("_uri"), F.length("_uri"), "_uri", "_split")
+    if header is not None:
+        opens_part = F.col("_split") == 0
+        splits = splits.withColumns(
+            {
+                "header": F.last(F.when(opens_part, header), ignorenulls=True).over(whole_file),
+                "_first_id": F.col("_first_id") + opens_part.cast("int"),
+                "_size": F.col("_size") - opens_part.cast("int"),
+            }
+        )
+    return splits.withColumn("_before", F.sum("_size").over(whole_file) - F.col("_size")).drop("record", "_size")
+
+
+def number_records(lake: Lake, records: DataFrame, name: str, header: Column | None = None) -> DataFrame:
+    """Give records that come straight from :func:`scanned_records` their ``file_path`` and place, from 1.
+
+    With ``header``, the first record of every stored file or part is not numbered. The expression
+    is evaluated on it instead, and becomes the column ``header`` of the others.
+
+    The scan is written down first. Spark cuts files by the number of cores alive, so a second scan
+    could give other splits and ids.
+    """
+    identified = materialize(records.withColumn("_id", F.monotonically_increasing_id()))
+    return (
+        identified.join(materialize(_split_starts(lake, identified, header)), ["_uri", "_split"])
+        .where(F.col("_id") >= F.col("_first_id"))
+        .withColumn(name, F.col("_before") + F.col("_id") - F.col("_first_id") + 1)
+        .drop("_uri", "_split", "_id", "_first_id", "_before")
+    )

@@ -79,7 +79,8 @@ def rules_from_templates(template_files: DataFrame) -> DataFrame:
         "file_path", F.posexplode(F.from_json("file_text", _TEMPLATE)["dynamic_templates"]).alias("position", "named")
     )
     rule = F.get(F.map_values("named"), 0)
-    from_wildcard = F.replace(F.regexp_replace(rule["path_match"], r"[^*\p{L}\p{N}_]", r"\\$0"), F.lit("*"), F.lit(".*"))
+    escaped = F.regexp_replace(rule["path_match"], r"[^*\p{L}\p{N}_]", r"\\$0")
+    from_wildcard = F.replace(escaped, F.lit("*"), F.lit(".*"))
     return listed.select(
         file_name("file_path").alias("mapping_template"),
         (F.col("position") + 1).alias("rule_no"),

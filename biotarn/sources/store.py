@@ -1,8 +1,11 @@
 """The index store: named collections of JSON documents, kept as Parquet.
 
 Every load writes its documents once, to a folder of its own under ``documents/``. A small
-versioned catalog lists the indices and says which loads count for each. So appending, emptying
+versioned catalog lists the indices and says which files count for each. So appending, emptying
 or replacing some indices never rewrites the others, and any change shows all at once.
+
+Most indices are tiny, and a folder for each would mean millions of small files. Small indices of
+a kind therefore share a file, while a large one is spread over as many as it needs.
 """
 
 from __future__ import annotations
@@ -10,45 +13,52 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biotarn.model.indices import index_kind
 from biotarn.operators.joins import lookup
 from biotarn.runtime import filesystem
-from biotarn.runtime.session import empty_frame, task_count
+from biotarn.runtime.session import apply_defaults, empty_frame
+from biotarn.sources.tables import read_table
 from biotarn.sources.versioned import VersionedTable
 
-# Most indices are tiny, so a folder for each would mean millions of small files. They share
-# this many folders per kind, sorted by name, and Parquet's statistics skip the neighbours.
-BUCKETS = 8
-
 DOCUMENTS = "doc_id bigint, index_name string, loaded_at timestamp_ntz, body string, file_path string, new_id string"
 INDICES = "index_name string, mapping_template string"
-MAPPINGS = "index_name string, field string, detected_type string, mapping_template string, rule_no int, field_type string"
 QUARANTINE = "file_path string, line_no bigint, status string, index_name string, action_line string, body string"
+MAPPINGS = """
+    index_name string, field string, detected_type string, mapping_template string, rule_no int, field_type string"""
 
-_CONTENTS = "load string, index_name string, last_doc_id bigint, is_live boolean"
-_FOLDERS = "load string, index_kind string, bucket int"
-
-
-def _folders(index_name: Column) -> dict[str, Column]:
-    return {"index_kind": index_kind(index_name), "bucket": F.pmod(F.hash(index_name), F.lit(BUCKETS))}
+_CONTENTS = "load string, index_name string, file string, n_docs bigint, last_doc_id bigint, is_live boolean"
 
 
 class IndexStore:
     """The store under ``path``; it is empty until something is committed."""
 
     def __init__(self, spark: SparkSession, path: str):
+        apply_defaults(spark)
         self.spark = spark
         self.path = filesystem.qualified(spark, path)
         self.catalog = VersionedTable(spark, posixpath.join(self.path, "catalog"))
         self._documents = posixpath.join(self.path, "documents")
 
+    @classmethod
+    def of_tables(cls, spark: SparkSession, data_dir: str) -> IndexStore:
+        """The store that belongs to a folder of tables."""
+        return cls(spark, posixpath.join(data_dir, "store"))
+
+    def is_new(self) -> bool:
+        """Tell whether nothing has been committed yet."""
+        return self.catalog.next_version() == 0
+
     def indices(self) -> DataFrame:
         """Every index, empty ones too, with its mapping template."""
         return self.catalog.read("indices", INDICES)
 
+    def sizes(self) -> DataFrame:
+        """``n_docs`` of the indices that have any, as counted in their files when those were written."""
+        return self._contents().where("is_live").groupBy("index_name").agg(F.sum("n_docs").alias("n_docs"))
+
     def mappings(self) -> DataFrame:
         """The search type of every field, as of the last reload of its index."""
         return self.catalog.read("mappings", MAPPINGS)
@@ -59,20 +69,24 @@ class IndexStore:
 
     def documents(self) -> DataFrame:
         """The documents of all indices. Every discovery query takes this table."""
-        return self._live(F.lit(True))
+        contents = self._contents()
+        # One row per load, that is per commit, however many indices and documents there are.
+        loads = contents.groupBy("load").agg(F.bool_and("is_live").alias("whole"), F.bool_or("is_live").alias("used"))
+        in_use = loads.where("used").collect()
+        whole = self._read([f"load={row.load}" for row in in_use if row.whole])
+        partial = self._read([f"load={row.load}" for row in in_use if not row.whole])
+        remainder = lookup(partial, contents.where(~F.col("is_live")), ["load", "index_name"], "left_anti")
+        return whole.unionByName(remainder).drop("load", "index_kind")
 
     def read_index(self, name: str) -> DataFrame:
-        """The documents of one index, read from its own folder and row groups only."""
-        here = F.col("index_name") == name
-        for folder, value in _folders(F.lit(name)).items():
-            here &= F.col(folder) == value
-        return self._live(here)
+        """The documents of one index, read from the files that hold it and no others."""
+        is_wanted = F.col("index_name") == name
+        files = self._contents().where(is_wanted & F.col("is_live")).select("file").collect()
+        return self._read([row.file for row in files]).where(is_wanted).drop("load", "index_kind")
 
     def next_doc_id(self) -> int:
         """An id above all that the store has ever given."""
-        if self.catalog.next_version() == 0:
-            return 1
-        return (self._contents().agg(F.max("last_doc_id")).first()[0] or 0) + 1
+        return 1 if self.is_new() else (self._contents().agg(F.max("last_doc_id")).first()[0] or 0) + 1
 
     def commit(
         self,
@@ -97,9 +111,9 @@ class IndexStore:
             emptied = contents.join(empty, "index_name", "left_semi").withColumn("is_live", F.lit(False))
             contents = contents.join(empty, "index_name", "left_anti").unionByName(emptied)
         if add is not None:
-            added = self._write_load(add).groupBy("load", "index_name").agg(F.max("doc_id").alias("last_doc_id"))
-            contents = contents.unionByName(added.withColumn("is_live", F.lit(True)))
-            created = added.select("index_name").join(indices, "index_name", "left_anti")
+            added = self._write_load(add)
+            contents = contents.unionByName(added)
+            created = added.select("index_name").distinct().join(indices, "index_name", "left_anti")
             indices = indices.unionByName(created, allowMissingColumns=True)
         self.catalog.commit(version, receipt, indices=indices, contents=contents, **reports)
 
@@ -112,29 +126,35 @@ class IndexStore:
         return self.catalog.read("contents", _CONTENTS)
 
     def _write_load(self, documents: DataFrame) -> DataFrame:
-        load = f"l{uuid.uuid4().hex}"
+        """Write documents as a new load, and return its rows for the catalog."""
+        folder = f"load=l{uuid.uuid4().hex}"
         template = empty_frame(self.spark, DOCUMENTS)
-        folders = _folders(F.col("index_name"))
-        order = [*folders, "index_name", "doc_id"]
-        rows = template.unionByName(documents, allowMissingColumns=True).select(*template.columns).withColumns(folders)
-        arranged = rows.repartitionByRange(task_count(self.spark), *order).sortWithinPartitions(*order)
-        with filesystem.publishing(self.spark, f"{self._documents}/load={load}") as draft:
-            arranged.write.partitionBy(*folders).parquet(draft)
-        return self._read_loads([load])
-
-    def _read_loads(self, loads: list[str]) -> DataFrame:
-        schema = f"{DOCUMENTS}, {_FOLDERS}"
-        if not loads:
+        rows = template.unionByName(documents, allowMissingColumns=True).select(*template.columns)
+        arranged = (
+            rows.hint("rebalance", "index_name")
+            .withColumn("index_kind", index_kind())
+            .sortWithinPartitions("index_kind", "index_name", "doc_id")
+        )
+        with filesystem.publishing(self.spark, f"{self._documents}/{folder}") as draft:
+            arranged.write.partitionBy("index_kind").parquet(draft)
+        file = F.concat(F.lit(f"{folder}/index_kind="), "index_kind", F.lit("/"), "_metadata.file_name")
+        return (
+            self._read([folder])
+            .groupBy("load", "index_name", file.alias("file"))
+            .agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc_id"), F.lit(True).alias("is_live"))
+        )
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        schema = f"{DOCUMENTS}, load string, index_kind string"
+        if not paths:
             return empty_frame(self.spark, schema)
-        folders = [f"{self._documents}/load={load}" for load in loads]
-        return self.spark.read.load(folders, "parquet", schema, basePath=self._documents)
+        stored = [f"{self._documents}/{path}" for path in paths]
+        return self.spark.read.load(stored, "parquet", schema, basePath=self._documents)
 
-    def _live(self, wanted: Column) -> DataFrame:
-        contents = self._contents()
-        # One row per load, that is per commit, however many indices and documents there are.
-        loads = contents.groupBy("load").agg(F.bool_and("is_live").alias("whole"), F.bool_or("is_live").alias("used"))
-        in_use = loads.where("used").collect()
-        whole = self._read_loads([row.load for row in in_use if row.whole]).where(wanted)
-        partial = self._read_loads([row.load for row in in_use if not row.whole]).where(wanted)
-        remainder = lookup(partial, contents.where(~F.col("is_live")), ["load", "index_name"], "left_anti")
-        return whole.unionByName(remainder).drop("load", "index_kind", "bucket")
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indexed documents of a folder of tables: those of its store or, without one, its table ``index_docs``."""
+    store = IndexStore.of_tables(spark, data_dir)
+    if store.is_new():
+        return read_table(spark, data_dir, "index_docs")
+    return store.documents().drop("file_path", "new_id")

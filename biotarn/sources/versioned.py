@@ -7,19 +7,14 @@ the rows it refused. Earlier versions stay, so a reader or a stopped job always
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from biotarn.operators.joins import upsert
-from biotarn.operators.ranking import latest_per_key
 from biotarn.runtime import filesystem
-from biotarn.runtime.scratch import materialize
 from biotarn.runtime.session import empty_frame, run_together
 
 _PREFIX = "version-"
@@ -36,7 +31,7 @@ class VersionedTable:
         """Folder names, newest first."""
         return filesystem.child_names(self.spark, self.path, f"{_PREFIX}*")[::-1]
 
-    def _holding(self, name: str):
+    def _holding(self, name: str) -> Iterator[str]:
         """Paths of ``name`` in the versions that have it, newest first and looked up on demand."""
         candidates = (posixpath.join(self.path, version, name) for version in self._versions())
         return (path for path in candidates if filesystem.exists(self.spark, path))
@@ -82,49 +77,3 @@ class VersionedTable:
             run_together(self.spark, [partial(rows.write.parquet, f"{draft}/{part}") for part, rows in parts.items()])
             if receipt:
                 filesystem.make_folder(self.spark, posixpath.join(draft, f"receipt-{receipt}"))
-
-
-@dataclass(frozen=True)
-class LatestWins:
-    """How raw rows merge into a table that keeps the latest row per key, in any batches and order.
-
-    ``identity`` tells raw rows apart, so that one seen before is skipped. Rows that are not
-    ``accepted`` go to the quarantine; the others are shaped by ``prepare``. Per ``key`` the row
-    greatest in ``order`` wins, and ``counter`` counts the key's rows.
-    """
-
-    identity: Sequence[str]
-    accepted: Callable[[], Column]
-    prepare: Callable[[DataFrame], DataFrame]
-    key: Sequence[str]
-    order: Sequence[str]
-    counter: str
-
-    def merge(self, table: VersionedTable, batch: DataFrame) -> None:
-        """Commit the batch's new rows to ``table``; a batch without any changes nothing."""
-        version = table.next_version()
-        applied = table.read_all("applied", batch.select(*self.identity).schema)
-        fresh = materialize(batch.dropDuplicates(list(self.identity)).join(applied, list(self.identity), "left_anti"))
-        if version > 0 and fresh.isEmpty():
-            return
-        accepted = F.coalesce(self.accepted(), F.lit(False))
-        updates = self.prepare(fresh.where(accepted)).withColumn(self.counter, F.lit(1).cast("bigint"))
-        table.commit(
-            version,
-            rows=upsert(table.read("rows", updates.schema), updates, self.key, self._combine),
-            applied=fresh.select(*self.identity),
-            quarantine=fresh.where(~accepted),
-        )
-
-    def backfill(self, table: VersionedTable, rows: DataFrame, arrival: Column, batches: int) -> None:
-        """Merge a history in equal spans of the integer ``arrival``, so that a stop costs one span at most."""
-        first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-        if first is None:
-            self.merge(table, rows)
-            return
-        span = (last - first) // batches + 1
-        for start in range(first, last + 1, span):
-            self.merge(table, rows.where(arrival.between(start, min(start + span - 1, last))))
-
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.key, self.order, F.sum(self.counter).alias(self.counter))

@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from biotarn.runtime.session import on_all_cores
+from biotarn.runtime.session import spread
 from biotarn.sources.lake import Lake
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -104,7 +104,8 @@ def _unpack_one(path: str, content: bytes) -> list[pa.RecordBatch]:
     except MemoryError:
         raise
     except Exception as error:
-        return [pa.RecordBatch.from_pylist([{"file_path": path, "error": f"{type(error).__name__}: {error}"}], _ARROW_SCHEMA)]
+        failure = {"file_path": path, "error": f"{type(error).__name__}: {error}"}
+        return [pa.RecordBatch.from_pylist([failure], _ARROW_SCHEMA)]
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,10 +120,12 @@ def unpack(workbook_files: DataFrame) -> DataFrame:
     A cell keeps its own column, and a skipped one is null. An unreadable workbook gives a single
     row with its ``error``, which is null on all other rows.
     """
-    return on_all_cores(workbook_files.select("file_path", "file_bytes"), "file_path").mapInArrow(_unpack, SCHEMA)
+    return spread(workbook_files.select("file_path", "file_bytes"), "file_path").mapInArrow(_unpack, SCHEMA)
 
 
 def read_workbook_files(lake: Lake, zone: str | None = None) -> DataFrame:
     """``file_path`` and ``file_bytes`` of the workbooks, whatever the case of their extension."""
     scan = lake.scan(lake.spark.read.format("binaryFile"), zone, NAME_GLOB)
-    return scan.select(lake.path_of(F.col("_metadata.file_path")).alias("file_path"), F.col("content").alias("file_bytes"))
+    return scan.select(
+        lake.path_of(F.col("_metadata.file_path")).alias("file_path"), F.col("content").alias("file_bytes")
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from biotarn.runtime.scratch import scratch_scope
 from biotarn.runtime.session import apply_defaults
 from biotarn.sources.tables import SCHEMAS
 from biotarn.sources.versioned import VersionedTable
@@ -19,10 +20,12 @@ def arrival_options(files_per_batch: int | None) -> dict[str, object]:
     return {"recursiveFileLookup": True, "maxFileAge": "36500d", **limit}
 
 
-def watch_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive under ``folder``, as a stream in the declared schema of table ``name``."""
+def watch_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files of a table as they arrive, as a stream in the table's declared schema."""
     apply_defaults(spark)
-    return spark.readStream.schema(SCHEMAS[name]).options(**arrival_options(files_per_batch)).parquet(folder)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**arrival_options(files_per_batch))
+    # As a pattern, the path may also be a single file, or not exist yet.
+    return reader.parquet(f"{data_dir}/{name}[.]parquet")
 
 
 def running_groups(stream: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
@@ -50,7 +53,8 @@ def start(
             # The rows are in the table already, but state only advances if the batch is read.
             batch.write.format("noop").mode("append").save()
         else:
-            commit(batch, receipt)
+            with scratch_scope(table.spark):
+                commit(batch, receipt)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/_progress")
@@ -61,4 +65,8 @@ def maintain(
     stream: DataFrame, table: VersionedTable, advance: Callable[[DataFrame], dict[str, DataFrame]], every: str | None
 ) -> StreamingQuery:
     """Commit the tables that ``advance`` makes of each batch as the next version of ``table``."""
-    return start(stream, table, lambda batch, receipt: table.commit(table.next_version(), receipt, **advance(batch)), every)
+
+    def commit(batch: DataFrame, receipt: str) -> None:
+        table.commit(table.next_version(), receipt, **advance(batch))
+
+    return start(stream, table, commit, every)

@@ -22,7 +22,9 @@ def events_per_subject(index_docs: DataFrame) -> DataFrame:
     )
 
 
-def track_refusals(consents: DataFrame, exposure: DataFrame, table: VersionedTable, every: str | None = None) -> StreamingQuery:
+def track_refusals(
+    consents: DataFrame, exposure: DataFrame, table: VersionedTable, every: str | None = None
+) -> StreamingQuery:
     """Keep everyone whose deciding form is a refusal, with their row of :func:`events_per_subject`.
 
     A newer consent takes a person off the list; an older form that arrives late changes nothing.

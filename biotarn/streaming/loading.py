@@ -16,12 +16,16 @@ from biotarn.streaming.batches import arrival_options, maintain, start
 EVENT_TABLES = {"health": health_events, "questionnaire": questionnaire_events}
 
 
-def load_bulk_files(lake: Lake, store: IndexStore, files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
+def load_bulk_files(
+    lake: Lake, store: IndexStore, every: str | None = None, files_per_batch: int | None = None
+) -> StreamingQuery:
     """Append every bulk file that lands under the lake's root to the store, and quarantine its bad pairs."""
+
+    def commit(batch: DataFrame, receipt: str) -> None:
+        append_documents(store, number_lines(lake, batch), receipt)
+
     scanned = scan_lines(lake, lake.spark.readStream.options(**arrival_options(files_per_batch)))
-    return start(
-        scanned, store.catalog, lambda batch, receipt: append_documents(store, number_lines(lake, batch), receipt), every
-    )
+    return start(scanned, store.catalog, commit, every)
 
 
 def derive_register_events(register_rows: DataFrame, table: VersionedTable, every: str | None = None) -> StreamingQuery:

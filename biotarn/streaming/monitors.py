@@ -30,7 +30,9 @@ def _roll_up(
     The state store remembers which values have been seen, one entry each, and passes on only the
     new ones. So a distinct count becomes a sum, and no group's values are ever held together.
     """
-    values = stream.unpivot(list(keys), [F.col(source).alias(name) for name, source in distinct.items()], "counter", "value")
+    values = stream.unpivot(
+        list(keys), [F.col(source).alias(name) for name, source in distinct.items()], "counter", "value"
+    )
     sightings = running_groups(values.where(F.col("value").isNotNull()), [*keys, "counter", "value"]).where("is_new")
     ones = [(F.col("counter") == name).cast("bigint").alias(name) for name in distinct]
     changes = stream.select(*keys, *totals).unionByName(sightings.select(*keys, *ones), allowMissingColumns=True)
@@ -89,12 +91,16 @@ def track_repeat_subjects(index_docs: DataFrame, table: VersionedTable, every: s
     """Keep the subjects with events on several days, and ``repeat_since``, when their second day was loaded."""
     days = running_groups(dated_events(index_docs), [SUBJECT, "event_date"], F.min("loaded_at").alias("known_at"))
     changes = days.select(
-        SUBJECT, F.col("is_new").cast("bigint").alias("n_dates"), F.array(F.struct("known_at", "event_date")).alias("earliest")
+        SUBJECT, F.col("is_new").cast("bigint").alias("n_dates"), F.array(
+            F.struct("known_at", "event_date")
+        ).alias("earliest")
     )
 
     def advance(batch: DataFrame) -> dict[str, DataFrame]:
-        everyone = materialize(upsert(table.read("subjects", batch.schema), materialize(batch), [SUBJECT], _merge_known_days))
+        known = table.read("subjects", batch.schema)
+        everyone = materialize(upsert(known, materialize(batch), [SUBJECT], _merge_known_days))
         repeat_since = F.get("earliest", 1)["known_at"].alias("repeat_since")
-        return {"subjects": everyone, "rows": everyone.where(F.col("n_dates") > 1).select(SUBJECT, "n_dates", repeat_since)}
+        returning = everyone.where(F.col("n_dates") > 1).select(SUBJECT, "n_dates", repeat_since)
+        return {"subjects": everyone, "rows": returning}
 
     return maintain(changes, table, advance, every)
