@@ -34,7 +34,7 @@ def with_fields(documents: DataFrame, *keys: str, names: Sequence[str] = (), tex
 
 def may_be_nested() -> Column:
     """False only for bodies that cannot hold a list or an inner object, judged without parsing."""
-    return F.col("body").contains("[") | F.substr("body", F.lit(2)).contains("{")
+    return F.col("body").contains("[") | F.ltrim("body", F.lit("{")).contains("{")
 
 
 def _children(parents: DataFrame, parent: Column) -> DataFrame:

@@ -73,20 +73,23 @@ class Publisher:
         """Write curated ``rows`` for the pending ``datasets``, and gold for their targets of the product's kind."""
         places = self.pending(product, datasets).select(F.col("file_path").alias("dataset_filename"), "silver_path")
         wanted = targets(datasets).where(F.col("kind") == product.kind).withColumn("silver_path", product.silver_path())
-        self.publish_placed(product, lookup(rows, places, "dataset_filename", "inner"), wanted)
-
-    def publish_placed(self, product: TableProduct, rows: DataFrame, wanted: DataFrame) -> None:
-        """Write ``rows`` to their ``silver_path``, then each ``(silver_path, gold_file, index_name)`` in ``wanted``."""
-        cells = self._unfinished(rows, SILVER, "silver_path").select(
-            F.col("silver_path").alias("file_path"),
-            *product.order,
-            *[F.col(name).alias(header) for name, header in product.headers.items()],
-        )
-        write_delimited(self.lake, cells, SILVER, product.name, TAB, product.order)
-        headers = list(product.headers.values())
-        silver = read_written(self.lake, SILVER, product.name, TAB, headers)
-        in_order = silver.withColumn("position", F.monotonically_increasing_id())
-        self._write_gold(product.name, product.encode(in_order, headers), wanted)
+        documents = self._through_silver(product, lookup(rows, places, "dataset_filename", "inner"))
+        self._write_gold(product.name, documents, wanted)
+
+    def publish_file(self, product: TableProduct, rows: DataFrame, project: str, index_name: str) -> str:
+        """Write all ``rows`` as a project's one silver and one gold file, without a manifest. Returns the gold path."""
+        gold_path = f"/lake/{GOLD}/{project}/index_{product.kind}.ndjson"
+        folders = {"project": F.lit(project), "dataset": F.lit(None).cast("string")}
+        (silver_path,) = self.lake.spark.range(1).withColumns(folders).select(product.silver_path()).first()
+
+        def unless_finished(content: DataFrame, zone: str, path: str) -> DataFrame:
+            return content if self._finished[zone].where(F.col("file_path") == path).isEmpty() else content.limit(0)
+
+        placed = unless_finished(rows, SILVER, silver_path).withColumn("silver_path", F.lit(silver_path))
+        documents = self._through_silver(product, placed).where(F.col("file_path") == silver_path)
+        addressed = documents.withColumns({"file_path": F.lit(gold_path), "index_name": F.lit(index_name)})
+        write_bulk(self.lake, unless_finished(addressed, GOLD, gold_path), product.name, ["position"])
+        return gold_path
 
     def publish_documents(self, name: str, stamped: DataFrame, to_gold: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Store each target's JSON ``body`` at its ``silver_path``, and write what ``to_gold`` makes of it.
@@ -107,6 +110,15 @@ class Publisher:
         table.commit(table.next_version(), rows=findings.select("problem", "path", "detail"))
         warn_about(table.read("rows", "problem string, path string"), "path")
 
+    def _through_silver(self, product: TableProduct, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` to their ``silver_path``, and return the documents of all the product's silver files."""
+        cells = [F.col(name).alias(header) for name, header in product.headers.items()]
+        placed = rows.select(F.col("silver_path").alias("file_path"), *product.order, *cells)
+        write_delimited(self.lake, placed, SILVER, product.name, TAB, product.order)
+        headers = list(product.headers.values())
+        silver = read_written(self.lake, SILVER, product.name, TAB, headers)
+        return product.encode(silver.withColumn("position", F.monotonically_increasing_id()), headers)
+
     @staticmethod
     def _addressed(documents: DataFrame, wanted: DataFrame, *address: str) -> DataFrame:
         from_silver = documents.select(F.col("file_path").alias("silver_path"), "position", "body")

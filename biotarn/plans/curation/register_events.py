@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biotarn.functions.cells import clean, parse_as, parse_number, parse_rounded
-from biotarn.functions.paths import GOLD, SILVER, lake_path
+from biotarn.functions.paths import SILVER, lake_path
 from biotarn.model import register
 from biotarn.model.indices import HEALTH_CHECK, QUESTIONNAIRE
 from biotarn.model.manifest import REGISTER
@@ -106,16 +106,8 @@ def typed_events(events: DataFrame) -> DataFrame:
 
 def _publish_extract(lake: Lake, product: TableProduct, events: DataFrame, project: str, index_name: str) -> DataFrame:
     """Publish one register's events without a manifest, and return its gold documents as typed rows."""
-    gold_file = f"/lake/{GOLD}/{project}/index_{product.kind}.ndjson"
-
-    def placed(rows: DataFrame) -> DataFrame:
-        in_project = rows.withColumns({"project": F.lit(project), "dataset": F.lit(None).cast("string")})
-        return in_project.withColumn("silver_path", product.silver_path())
-
-    target = lake.spark.range(1).select(F.lit(gold_file).alias("gold_file"), F.lit(index_name).alias("index_name"))
-    Publisher(lake).publish_placed(product, placed(events), placed(target))
-
-    lines = read_written_lines(lake, product.name).where(F.col("file_path") == gold_file)
+    gold_path = Publisher(lake).publish_file(product, events, project, index_name)
+    lines = read_written_lines(lake, product.name).where(F.col("file_path") == gold_path)
     documents = lines.select(F.col("line_text").alias("body")).where(F.col("body") != action_for(F.lit(index_name)))
     return typed_events(with_fields(documents, *product.headers.values()).drop("body"))
 

@@ -43,6 +43,11 @@ def append_to_store(spark: SparkSession, data_dir: str, *, lake: str) -> DataFra
     return loading.append_documents(IndexStore.of_tables(spark, data_dir), read_bulk_lines(Lake(spark, lake)))
 
 
+def compact_store(spark: SparkSession, store: str) -> DataFrame:
+    """Rewrite a store's documents as one load, and list the folders that may then be removed."""
+    return spark.createDataFrame(zip(IndexStore(spark, store).compact()), "unused_folder string")
+
+
 def build_load_discover(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Build gold from the raw tables, load it into a new store, and report each dataset's people."""
     folder = output or new_location(spark, "release")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from biotarn.functions.cells import clean, parse_as
 from biotarn.model import register
-from biotarn.operators.columns import require_columns
+from biotarn.operators.columns import require_columns, with_once
 from biotarn.operators.joins import lookup, with_membership
 from biotarn.runtime.scratch import materialize
 from biotarn.sources.merging import LatestWins
@@ -28,7 +28,7 @@ VISITS = LatestWins(
 
 
 def _problem(name: str) -> Column:
-    cell = clean(name)
+    cell = F.col(f"_{name}")
     problem = F.when(cell.isNull(), F.lit("missing" if name in REQUIRED_CELLS else None))
     if name == "subject_id":
         return problem.when(~F.col("_is_known"), "unknown_subject")
@@ -40,20 +40,21 @@ def _problem(name: str) -> Column:
 def with_faults(register_rows: DataFrame, subjects: DataFrame) -> DataFrame:
     """The raw rows with ``faults``: the ``column_name``, ``problem`` and ``raw_value`` of each faulty cell."""
     require_columns(register_rows, register.COLUMNS, "the register")
-    rows = register_rows.withColumns({"_subject": clean("subject_id"), "_visit": clean("pat_code")})
+    checked = [name for name, data_type in register.COLUMNS.items() if name in REQUIRED_CELLS or data_type != "string"]
+    rows = register_rows.withColumns({f"_{name}": clean(name) for name in checked})
     repeated = (
-        rows.groupBy("file_path", "_visit")
+        rows.groupBy("file_path", "_pat_code")
         .agg(F.min("row_no").alias("_first_row_no"), F.count("*").alias("_versions"))
         .where(F.col("_versions") > 1)
     )
-    rows = with_membership(rows, subjects.withColumnRenamed("subject_id", "_subject"), "_subject", "_is_known")
-    checked = [name for name, data_type in register.COLUMNS.items() if name in REQUIRED_CELLS or data_type != "string"]
+    rows = with_membership(rows, subjects.withColumnRenamed("subject_id", "_subject_id"), "_subject_id", "_is_known")
     verdicts = [
         F.struct(F.lit(name).alias("column_name"), _problem(name).alias("problem"), F.col(name).alias("raw_value"))
         for name in checked
     ]
-    faults = F.filter(F.array(*verdicts), lambda verdict: verdict["problem"].isNotNull())
-    return lookup(rows, repeated, ["file_path", "_visit"]).select(*register_rows.columns, faults.alias("faults"))
+    judged = with_once(lookup(rows, repeated, ["file_path", "_pat_code"]), verdicts=F.array(*verdicts))
+    faults = F.filter("verdicts", lambda verdict: verdict["problem"].isNotNull())
+    return judged.select(*register_rows.columns, faults.alias("faults"))
 
 
 def split_by_validity(register_rows: DataFrame, subjects: DataFrame, folder: str) -> DataFrame:

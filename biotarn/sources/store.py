@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biotarn.model.indices import index_kind
-from biotarn.operators.joins import lookup
+from biotarn.operators.joins import lookup, with_membership
 from biotarn.runtime import filesystem
 from biotarn.runtime.session import apply_defaults, empty_frame
 from biotarn.sources.tables import read_table
@@ -32,6 +32,13 @@ MAPPINGS = """
 _CONTENTS = "load string, index_name string, file string, n_docs bigint, last_doc_id bigint, is_live boolean"
 
 
+def _emptied(contents: DataFrame, indices: DataFrame) -> DataFrame:
+    """The catalog's contents without some distinct indices. Loads of which nothing is left are forgotten."""
+    marked = with_membership(contents, indices, "index_name", "goes")
+    marked = marked.withColumn("is_live", F.col("is_live") & ~F.col("goes")).drop("goes")
+    return lookup(marked, marked.where("is_live").select("load").distinct(), "load", "left_semi")
+
+
 class IndexStore:
     """The store under ``path``; it is empty until something is committed."""
 
@@ -85,7 +92,7 @@ class IndexStore:
         return self._read([row.file for row in files]).where(is_wanted).drop("load", "index_kind")
 
     def next_doc_id(self) -> int:
-        """An id above all that the store has ever given."""
+        """An id above those of all documents in the store."""
         return 1 if self.is_new() else (self._contents().agg(F.max("last_doc_id")).first()[0] or 0) + 1
 
     def commit(
@@ -108,8 +115,7 @@ class IndexStore:
         if declare is not None:
             indices = indices.join(declare, "index_name", "left_anti").unionByName(declare.select(*indices.columns))
         if empty is not None:
-            emptied = contents.join(empty, "index_name", "left_semi").withColumn("is_live", F.lit(False))
-            contents = contents.join(empty, "index_name", "left_anti").unionByName(emptied)
+            contents = _emptied(contents, empty)
         if add is not None:
             added = self._write_load(add)
             contents = contents.unionByName(added)
@@ -122,6 +128,15 @@ class IndexStore:
         self.commit(self.catalog.next_version(), add=index_docs)
         return self
 
+    def compact(self) -> list[str]:
+        """Rewrite all documents as one load, and return the folders that only earlier versions need.
+
+        Removing those, once no reader has such a version open, is what finally erases deleted documents.
+        """
+        version, earlier = self.catalog.next_version(), filesystem.child_names(self.spark, self._documents, "load=*")
+        self.commit(version, empty=self.indices(), add=self.documents())
+        return [f"{self._documents}/{folder}" for folder in earlier]
+
     def _contents(self) -> DataFrame:
         return self.catalog.read("contents", _CONTENTS)
 

@@ -56,6 +56,18 @@ def test_an_index_is_read_from_its_own_files_and_emptied_without_a_rewrite(spark
     assert_same_rows(store.sizes(), documents.exceptAll(descriptors).groupBy("index_name").count())
 
 
+def test_after_compaction_the_store_needs_none_of_its_earlier_folders(spark, tmp_path, small_lake):
+    documents = read_table(spark, small_lake, "index_docs")
+    descriptors, others = documents.where("index_name = 'datasets'"), documents.where("index_name <> 'datasets'")
+    store = IndexStore(spark, str(tmp_path)).import_documents(documents)
+    store.commit(1, empty=descriptors.select("index_name").distinct())
+
+    (unused,) = store.compact()
+    assert not any(Path(unused).name in file for file in store.documents().inputFiles())
+    assert_same_rows(store.documents().select(*documents.columns), others)
+    assert store.indices().where("index_name = 'datasets'").count() == 1
+
+
 def test_intermediate_tables_go_to_the_shared_folder_and_leave_with_their_scope(spark):
     shared = Path(spark.conf.get(scratch.SHARED_FOLDER_SETTING))
     with scratch.scratch_scope(spark):

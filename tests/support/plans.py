@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import io
-from contextlib import redirect_stdout
+import re
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+_FORBIDDEN = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+_printing = threading.Lock()
 
 
 def plan(rows: DataFrame) -> str:
     """The physical plan with the details of every operator."""
-    with redirect_stdout(io.StringIO()) as text:
+    with _printing, redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
 
@@ -19,3 +26,19 @@ def executed_plan(rows: DataFrame) -> str:
     """The plan that adaptive execution has settled on."""
     rows.collect()
     return plan(rows)
+
+
+def scalable(rows: DataFrame) -> DataFrame:
+    """The rows, unless their plan has a cross join or runs Python row by row."""
+    assert not _FORBIDDEN.findall(plan(rows))
+    return rows
+
+
+@contextmanager
+def only_scalable_writes(spark: SparkSession) -> Iterator[None]:
+    """Hold everything that the block writes to :func:`scalable`."""
+    frame_class = type(spark.range(0))
+    writer_of = frame_class.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_class, "write", property(lambda rows: writer_of(scalable(rows))))
+        yield
