@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biotarn.functions.cells import parse_date
+from biotarn.functions.cells import column, parse_date
 from biotarn.functions.json_text import parse_keys, parse_object
 from biotarn.operators.columns import with_once
 from biotarn.runtime.scratch import checkpoint
@@ -21,14 +21,20 @@ def column_name(key: str) -> str:
     return key.replace(".", "_")
 
 
+def extracted(key: str) -> str:
+    """The column in which a table may keep a top-level key of its bodies, so that readers need not parse them."""
+    return "body__" + key.replace(".", "__")
+
+
 def with_fields(documents: DataFrame, *keys: str, names: Sequence[str] = (), text: str = "body") -> DataFrame:
-    """Add top-level keys of the JSON in column ``text`` as text columns, parsing each document once.
+    """Add top-level keys of the JSON in column ``text`` as text columns, parsing each document once at most.
 
     A field is null if it is absent, JSON null, or in a document that is no JSON object.
     """
-    if not keys:
-        return documents
     names = names or [column_name(key) for key in keys]
+    at_hand = set(documents.columns) if text == "body" else set()
+    if at_hand.issuperset(map(extracted, keys)):
+        return documents.withColumns({name: column(extracted(key)) for name, key in zip(names, keys)})
     return documents.select("*", F.inline_outer(F.array(parse_keys(text, keys))).alias(*names))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import operator
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from biotarn.functions import text
 from biotarn.functions.json_text import member
-from biotarn.operators.fields import column_name, with_fields
+from biotarn.operators.fields import column_name, extracted, with_fields
 
 
 def keys_of(field: str) -> list[str]:
@@ -44,14 +44,17 @@ class Clause:
     test: Callable[[Column], Column]
     needle: str | None = None
 
-    def worth_parsing(self) -> Column:
-        """False for bodies whose raw text rules a match out.
+    def worth_parsing(self, columns: Collection[str]) -> Column:
+        """False where an extracted column, or else the body's raw text, rules a match out.
 
         Numbers, lists and objects have several spellings, so if the needle could begin one, only
         the key is looked for.
         """
+        key, *inner = keys_of(self.field)
+        if extracted(key) in columns:
+            return self.test(member(extracted(key), *inner))
         spelled_one_way = self.needle and not re.match(r"[-0-9\[{]", self.needle)
-        return may_hold(self.needle if spelled_one_way else keys_of(self.field)[0])
+        return may_hold(self.needle if spelled_one_way else key)
 
 
 def term(field: str, value: str) -> Clause:
@@ -86,10 +89,10 @@ class Search:
     indices: str = "*"
     clauses: Sequence[Clause] = ()
 
-    def worth_parsing(self) -> Column:
-        """False for documents that the index name or the raw text rules out."""
+    def worth_parsing(self, columns: Collection[str]) -> Column:
+        """False for documents that can be ruled out from these columns without parsing."""
         in_scope = text.matches_pattern("index_name", self.indices)
-        return reduce(operator.and_, [clause.worth_parsing() for clause in self.clauses], in_scope)
+        return reduce(operator.and_, [clause.worth_parsing(columns) for clause in self.clauses], in_scope)
 
 
 def with_verdicts(documents: DataFrame, searches: Sequence[Search], fields: Sequence[str] = ()) -> DataFrame:
@@ -116,7 +119,8 @@ def _found_by_any(searches: Sequence[Search]) -> Column:
 
 def matching(documents: DataFrame, *searches: Search, fields: Sequence[str] = ()) -> DataFrame:
     """The documents that any of the searches finds, with ``fields`` as text columns."""
-    likely = documents.where(reduce(operator.or_, [search.worth_parsing() for search in searches], F.lit(False)))
+    chances = [search.worth_parsing(documents.columns) for search in searches]
+    likely = documents.where(reduce(operator.or_, chances, F.lit(False)))
     return with_verdicts(likely, searches, fields).where(_found_by_any(searches)).drop("found_by")
 
 

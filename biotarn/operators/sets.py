@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from biotarn.operators.joins import lookup
+from biotarn.runtime.scratch import materialize
 
 TILE_SIDE = 64
 RARITY_STEPS = 64
@@ -25,8 +26,12 @@ def _side(rows: DataFrame, suffix: str, *shared: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in rows.columns if name not in shared})
 
 
-def intersection_sizes(members: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
-    """``set_id_a`` < ``set_id_b``, ``size_a``, ``size_b`` and ``shared`` for the sets that share a member.
+def _with_both_sides(pairs: DataFrame, per_set: DataFrame) -> DataFrame:
+    return lookup(lookup(pairs, _side(per_set, "a"), "set_id_a"), _side(per_set, "b"), "set_id_b")
+
+
+def _shared_counts(members: DataFrame, tile_side: int) -> DataFrame:
+    """``set_id_a`` < ``set_id_b`` and ``shared`` for the sets that share a member.
 
     Each member adds one to a square of the result matrix. The square of a member of many sets is
     cut into tiles of about ``tile_side`` sets a side, which go to different tasks. Equal tiles,
@@ -59,11 +64,13 @@ def intersection_sizes(members: DataFrame, tile_side: int = TILE_SIDE) -> DataFr
         .select("weight", "diagonal", "x", F.explode("across").alias("y"))
         .where(~F.col("diagonal") | (F.col("x") < F.col("y")))
     )
-    shared = cells.groupBy(F.least("x", "y").alias("set_id_a"), F.greatest("x", "y").alias("set_id_b")).agg(
-        F.sum("weight").alias("shared")
-    )
-    sizes = set_sizes(members)
-    return lookup(lookup(shared, _side(sizes, "a"), "set_id_a"), _side(sizes, "b"), "set_id_b")
+    pairs = cells.groupBy(F.least("x", "y").alias("set_id_a"), F.greatest("x", "y").alias("set_id_b"))
+    return pairs.agg(F.sum("weight").alias("shared"))
+
+
+def intersection_sizes(members: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
+    """``set_id_a`` < ``set_id_b``, ``size_a``, ``size_b`` and ``shared`` for the sets that share a member."""
+    return _with_both_sides(_shared_counts(members, tile_side), set_sizes(members))
 
 
 def representatives(members: DataFrame) -> DataFrame:
@@ -110,11 +117,10 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
 
     rarity = F.count("*") * RARITY_STEPS + F.pmod(F.xxhash64("member"), F.lit(RARITY_STEPS))
     ranked = lookup(members, members.groupBy("member").agg(rarity.alias("rarity")), "member")
-    ends = _rare_ends(ranked, threshold)
+    ends = materialize(_rare_ends(ranked, threshold))
     rare = lookup(ranked, ends, "set_id").where(F.col("rarity") <= F.col("cut")).select("set_id", "member")
 
-    met = intersection_sizes(rare).select("set_id_a", "set_id_b", "shared")
-    met = lookup(lookup(met, _side(ends, "a"), "set_id_a"), _side(ends, "b"), "set_id_b")
+    met = _with_both_sides(_shared_counts(materialize(rare), TILE_SIDE), ends)
     unseen = F.when(F.col("cut_a") <= F.col("cut_b"), F.col("rest_a")).otherwise(F.col("rest_b"))
     pair = ["set_id_a", "set_id_b", "size_a", "size_b"]
     candidates = met.where(similar(F.least(F.col("shared") + unseen, "size_a", "size_b"))).select(*pair)

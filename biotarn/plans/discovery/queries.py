@@ -160,7 +160,7 @@ def term_filter(spark: SparkSession, data_dir: str, *, case_control: str = CASE)
     """The sample events of cases, or of controls, by exact match."""
     wanted = Search(clauses=[term("event_type", SAMPLE), term("case_control", case_control)])
     found = matching(read_documents(spark, data_dir), wanted, fields=[SUBJECT, "icd_o", "data_id", DATASET])
-    return found.drop("loaded_at", "body")
+    return found.select("doc_id", "index_name", SUBJECT, "icd_o", "data_id", "dataset_filename")
 
 
 def search_hits(spark: SparkSession, data_dir: str, *, sample_type: str = "plasma", size: int = 10) -> DataFrame:

@@ -54,7 +54,7 @@ def upsert_events(store: IndexStore, lines: DataFrame) -> DataFrame:
     stored = _keyed_events(lookup(store.documents(), touched, "index_name", "left_semi"))
 
     incoming = latest_per_key(as_documents(mergeable, store.next_doc_id()), EVENT_KEY, place)
-    merged = lookup(stored, keys, EVENT_KEY, "left_anti").unionByName(incoming.select(*stored.columns))
+    merged = lookup(stored, keys, EVENT_KEY, "left_anti").unionByName(incoming, allowMissingColumns=True)
     store.commit(version, empty=touched, add=merged, keyless=_keyless(waiting, *place))
 
     replaced = stored.select(*EVENT_KEY, F.lit("replaced").alias("outcome")).distinct()

@@ -83,6 +83,16 @@ def assemble(subjects: DataFrame, register_rows: DataFrame, seed: int = DEFAULT_
     )
 
 
+def as_extract(assembled: DataFrame, file_path: str) -> DataFrame:
+    """An assembled register as the raw rows of one file, with one sub-cohort after the other."""
+    cohort_no = F.array_position(F.lit(list(register.SUB_COHORTS)), F.col("delproj"))
+    return assembled.select(
+        F.lit(file_path).alias("file_path"),
+        (F.shiftleft(cohort_no, 48) + F.col("slot")).alias("row_no"),
+        *[F.col(name).cast("string") for name in register.COLUMNS],
+    )
+
+
 def invent_subjects(individuals: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """A subject table of drawn values for the distinct numbers in column ``individual``.
 

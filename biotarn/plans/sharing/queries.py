@@ -5,10 +5,8 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from biotarn.functions.paths import BRONZE
-from biotarn.model import register
 from biotarn.model.manifest import DEFAULT_SEED
 from biotarn.plans.intake.landing import land_registers
 from biotarn.plans.sharing import disguise, releases, subsets
@@ -63,12 +61,8 @@ def assemble_register(
 ) -> DataFrame:
     """Write a bronze register whose measurements are paired with subjects by position, and show its main columns."""
     assembled = materialize(disguise.assemble(*read_tables(spark, data_dir, "subjects", "register_rows"), seed))
-    raw_rows = assembled.select(
-        F.lit(SHAREABLE_REGISTER).alias("file_path"),
-        F.struct("delproj", "slot").alias("row_no"),
-        *[F.col(name).cast("string") for name in register.COLUMNS],
-    )
-    land_registers(Lake(spark, output or new_location(spark, "lake")), raw_rows)
+    lake = Lake(spark, output or new_location(spark, "lake"))
+    land_registers(lake, disguise.as_extract(assembled, SHAREABLE_REGISTER))
     identity = ["delproj", "slot", "subject_id", "pat_code", "sex"]
     return assembled.select(*identity, "height", "weight", "bmi", "skol", "blods0", "gap_days", "pdatum", "q_date")
 

@@ -40,7 +40,8 @@ def without_refusers(rows: DataFrame, consents: DataFrame) -> DataFrame:
 
 def releasable_events(index_docs: DataFrame, consents: DataFrame) -> DataFrame:
     """All event documents but those of people who have refused."""
-    return without_refusers(events(index_docs, SUBJECT, "event_type", DATASET), consents)
+    columns = ["doc_id", "index_name", "loaded_at", "body", SUBJECT, "event_type", "dataset_filename"]
+    return without_refusers(events(index_docs, SUBJECT, "event_type", DATASET).select(*columns), consents)
 
 
 def open_datasets(index_docs: DataFrame, day: datetime.date) -> DataFrame:

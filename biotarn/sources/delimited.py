@@ -15,6 +15,7 @@ from biotarn.sources.records import number_records, scanned_records
 
 TAB = "\t"
 SEMICOLON = ";"
+ROWS_PER_BLOCK = 4096
 ROWS_PER_PART = 1_000_000
 
 _EXTENSIONS = {TAB: "tsv", SEMICOLON: "csv"}
@@ -28,10 +29,12 @@ def _dialect(separator: str) -> dict[str, object]:
 def write_delimited(lake: Lake, rows: DataFrame, zone: str, name: str, separator: str, order: Sequence[str]) -> None:
     """Write rows to the files named by their ``file_path``, sorted by the ``order`` columns.
 
-    Rows are spread by range, so a long file becomes consecutive parts, each with the header.
+    ``order`` ends in a row number. Blocks of rows are spread over the tasks by range, so a short
+    file stays in one piece and a long one becomes consecutive parts, each with the header.
     """
     as_text = {field: column(field).cast("string") for field in rows.columns if field not in order}
-    ranged = rows.repartitionByRange(task_count(lake.spark), "file_path", *order).withColumns(as_text)
+    block = F.floor(F.col(order[-1]) / ROWS_PER_BLOCK)
+    ranged = rows.repartitionByRange(task_count(lake.spark), "file_path", *order[:-1], block).withColumns(as_text)
     options = {
         **_dialect(separator),
         "header": True,

@@ -6,6 +6,8 @@ or replacing some indices never rewrites the others, and any change shows all at
 
 Most indices are tiny, and a folder for each would mean millions of small files. Small indices of
 a kind therefore share a file, while a large one is spread over as many as it needs.
+
+The keys that most questions ask about are also stored as columns, so those questions read no body.
 """
 
 from __future__ import annotations
@@ -16,13 +18,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from biotarn.model.indices import index_kind
+from biotarn.model.indices import DATASET, SUBJECT, index_kind
+from biotarn.operators.fields import extracted, with_fields
 from biotarn.operators.joins import lookup, with_membership
 from biotarn.runtime import filesystem
 from biotarn.runtime.session import apply_defaults, empty_frame
 from biotarn.sources.tables import read_table
 from biotarn.sources.versioned import VersionedTable
 
+EXTRACTED_KEYS = (DATASET, SUBJECT, "event_type", "event_date")
+
 DOCUMENTS = "doc_id bigint, index_name string, loaded_at timestamp_ntz, body string, file_path string, new_id string"
 INDICES = "index_name string, mapping_template string"
 QUARANTINE = "file_path string, line_no bigint, status string, index_name string, action_line string, body string"
@@ -148,6 +153,7 @@ class IndexStore:
         arranged = (
             rows.hint("rebalance", "index_name")
             .withColumn("index_kind", index_kind())
+            .transform(with_fields, *EXTRACTED_KEYS, names=[extracted(key) for key in EXTRACTED_KEYS])
             .sortWithinPartitions("index_kind", "index_name", "doc_id")
         )
         with filesystem.publishing(self.spark, f"{self._documents}/{folder}") as draft:
@@ -160,7 +166,8 @@ class IndexStore:
         )
 
     def _read(self, paths: list[str]) -> DataFrame:
-        schema = f"{DOCUMENTS}, load string, index_kind string"
+        texts = [*map(extracted, EXTRACTED_KEYS), "load", "index_kind"]
+        schema = ", ".join([DOCUMENTS, *[f"{name} string" for name in texts]])
         if not paths:
             return empty_frame(self.spark, schema)
         stored = [f"{self._documents}/{path}" for path in paths]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,56 +21,54 @@ def _roll_up(
     stream: DataFrame,
     table: VersionedTable,
     keys: Sequence[str],
-    totals: Mapping[str, Callable[[str], Column]],
+    totals: Mapping[str, Column],
     distinct: Mapping[str, str],
     every: str | None,
 ) -> StreamingQuery:
-    """Keep ``totals`` of columns and exact counts of ``distinct`` values per key.
+    """Keep aggregates, the ``totals``, and exact counts of ``distinct`` values per key.
 
-    The state store remembers which values have been seen, one entry each, and passes on only the
-    new ones. So a distinct count becomes a sum, and no group's values are ever held together.
+    The state has one entry for a key's totals and one for each of its values. A value adds one to
+    its count in the batch that first has it, so no key's values are ever held together.
     """
-    values = stream.unpivot(
-        list(keys), [F.col(source).alias(name) for name, source in distinct.items()], "counter", "value"
+    values = F.posexplode(F.array(F.lit(None), *distinct.values())).alias("slot", "value")
+    aggregates = [total.alias(name) for name, total in totals.items()]
+    entries = running_groups(stream.select("*", values), [*keys, "slot", "value"], *aggregates)
+    is_totals = F.col("slot") == 0
+    changes = entries.where(is_totals | (F.col("is_new") & F.col("value").isNotNull())).select(
+        *keys,
+        *totals,
+        *[(F.col("slot") == slot).cast("bigint").alias(name) for slot, name in enumerate(distinct, 1)],
+        F.when(is_totals, 1).alias("recency"),
     )
-    sightings = running_groups(values.where(F.col("value").isNotNull()), [*keys, "counter", "value"]).where("is_new")
-    ones = [(F.col("counter") == name).cast("bigint").alias(name) for name in distinct]
-    changes = stream.select(*keys, *totals).unionByName(sightings.select(*keys, *ones), allowMissingColumns=True)
-    merges = {**totals, **dict.fromkeys(distinct, F.sum)}
 
     def advance(batch: DataFrame) -> dict[str, DataFrame]:
-        together = table.read("rows", batch.schema).unionByName(batch)
-        summary = together.groupBy(*keys).agg(*[merge(name).alias(name) for name, merge in merges.items()])
-        return {"rows": summary.fillna(0, list(distinct))}
+        so_far = table.read("rows", batch.drop("recency").schema).withColumn("recency", F.lit(0))
+        newest = [F.max_by(name, "recency").alias(name) for name in totals]
+        added = [F.sum(name).alias(name) for name in distinct]
+        return {"rows": so_far.unionByName(batch).groupBy(*keys).agg(*newest, *added)}
 
     return maintain(changes, table, advance, every)
 
 
 def track_datasets(index_docs: DataFrame, table: VersionedTable, every: str | None = None) -> StreamingQuery:
     """Keep each dataset's number of events and people, the span of its dates and its latest load."""
-    rows = (
-        events(index_docs, DATASET, SUBJECT, "event_date")
-        .where(F.col("dataset_filename").isNotNull())
-        .withColumns(
-            {
-                "n_events": F.lit(1).cast("bigint"),
-                "first_date": parse_date("event_date"),
-                "last_date": parse_date("event_date"),
-                "last_loaded_at": F.col("loaded_at"),
-            }
-        )
-    )
-    totals = {"n_events": F.sum, "first_date": F.min, "last_date": F.max, "last_loaded_at": F.max}
-    return _roll_up(rows, table, ["dataset_filename"], totals, {"n_subjects": SUBJECT}, every)
+    rows = events(index_docs, DATASET, SUBJECT, "event_date").where(F.col("dataset_filename").isNotNull())
+    totals = {
+        "n_events": F.count("*"),
+        "first_date": F.min("event_date"),
+        "last_date": F.max("event_date"),
+        "last_loaded_at": F.max("loaded_at"),
+    }
+    dated = rows.withColumn("event_date", parse_date("event_date"))
+    return _roll_up(dated, table, ["dataset_filename"], totals, {"n_subjects": SUBJECT}, every)
 
 
 def track_load_activity(index_docs: DataFrame, table: VersionedTable, every: str | None = None) -> StreamingQuery:
     """Keep the documents, indices and datasets loaded per day and kind of index."""
-    rows = with_fields(index_docs, DATASET).withColumns(
-        {"load_day": F.col("loaded_at").cast("date"), "index_kind": index_kind(), "n_docs": F.lit(1).cast("bigint")}
-    )
+    keys = {"load_day": F.col("loaded_at").cast("date"), "index_kind": index_kind()}
     distinct = {"n_indices": "index_name", "n_datasets": "dataset_filename"}
-    return _roll_up(rows, table, ["load_day", "index_kind"], {"n_docs": F.sum}, distinct, every)
+    rows = with_fields(index_docs, DATASET).withColumns(keys)
+    return _roll_up(rows, table, list(keys), {"n_docs": F.count("*")}, distinct, every)
 
 
 def _merge_known_days(rows: DataFrame) -> DataFrame:

@@ -6,8 +6,32 @@ import re
 
 import pytest
 
+from biotarn.plain_sql import statement
 from biotarn.plans.discovery import queries
+from biotarn.sources.store import IndexStore
+from biotarn.sources.tables import read_table
 from tests.support.plans import executed_plan, plan
+from tests.support.tables import assert_matches_sql
+
+ANSWERED_FROM_KEYS = ["list_datasets", "dataset_overlap", "repeat_subjects", "top_subjects_in_dataset"]
+
+
+@pytest.fixture(scope="module")
+def with_store(spark, odd_lake, tmp_path_factory):
+    """A folder that has the dirty lake's documents in a store, and no table of them."""
+    folder = str(tmp_path_factory.mktemp("stored"))
+    IndexStore.of_tables(spark, folder).import_documents(read_table(spark, odd_lake, "index_docs"))
+    return folder
+
+
+@pytest.mark.parametrize("name", [*ANSWERED_FROM_KEYS, "term_filter", "wildcard_match", "dataset_catalog"])
+def test_a_store_gives_the_same_answers_as_the_table(spark, odd_lake, with_store, name):
+    assert_matches_sql(getattr(queries, name)(spark, with_store), odd_lake, statement(queries.__package__, name))
+
+
+@pytest.mark.parametrize("name", ANSWERED_FROM_KEYS)
+def test_cohort_questions_over_a_store_read_no_body(spark, with_store, name):
+    assert "body:string" not in plan(getattr(queries, name)(spark, with_store))
 
 
 def test_a_view_reaches_the_scan_and_unused_columns_are_not_read(spark, small_lake):

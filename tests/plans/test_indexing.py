@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime
 import json
-import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,7 +89,7 @@ def test_a_reload_replaces_only_the_manifests_indices_and_all_at_once(spark, tmp
 
     with stopped_before_publishing("version-"):
         queries.reload_store(spark, tables, lake=lake)
-    assert_same_rows(store.documents().drop("file_path", "new_id"), old)
+    assert_same_rows(store.documents().select(*old[0]), old)
 
     for before in ((1, 1), (2, 0)):
         sizes = [("a--events", True, before[0], 2, 1, 1), ("unfilled", True, before[1], 0, 0, 0)]
@@ -110,7 +110,7 @@ def test_a_delete_shows_only_when_whole_and_repeats_as_nothing(spark, odd_lake,
     first, second = (records(queries.delete_by_query(spark, odd_lake, output=store.path)) for _ in range(2))
     assert sum(row["n_deleted"] for row in first) > 0
     assert_same_rows(second, [row | {"n_before": row["n_after"], "n_deleted": 0} for row in first])
-    assert all(survivor in everything for survivor in records(store.documents().drop("file_path", "new_id")))
+    assert all(survivor in everything for survivor in records(store.documents().select(*everything[0])))
 
 
 def test_a_stopped_upsert_can_run_again_and_a_second_changes_no_body(spark, odd_lake, tmp_path):
@@ -136,8 +136,11 @@ def test_a_second_export_replaces_the_first(spark, small_lake, tmp_path):
 def _plain_values(values):
     """Values of any type as comparable text; a list counts by its items, also when it has become JSON."""
     for value in values:
-        if isinstance(value, list) or re.fullmatch(r"\[.*\]", str(value), re.DOTALL):
-            yield from _plain_values(value if isinstance(value, list) else json.loads(value))
+        if isinstance(value, str) and value.startswith("["):
+            with contextlib.suppress(ValueError):
+                value = json.loads(value)
+        if isinstance(value, list):
+            yield from _plain_values(value)
         elif value is not None:
             text = by_hand.as_text(value)
             yield text if by_hand.number(text) is None else str(by_hand.number(text))

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from biotarn.functions.paths import SILVER
-from biotarn.sources import bulk
+from biotarn.sources import bulk, delimited
 from biotarn.sources.delimited import SEMICOLON, TAB, read_delimited, read_written, write_delimited
 from biotarn.sources.lake import Lake
 from tests.support import by_hand
@@ -47,7 +47,8 @@ def test_a_mistyped_root_is_no_empty_lake(spark, tmp_path):
 
 
 @pytest.mark.parametrize("separator", [TAB, SEMICOLON])
-def test_odd_cells_and_paths_survive_writing_in_parts(spark, tmp_path, separator):
+def test_odd_cells_and_paths_survive_writing_in_parts(spark, tmp_path, monkeypatch, separator):
+    monkeypatch.setattr(delimited, "ROWS_PER_BLOCK", 5)
     texts = [text for text in map(by_hand.clean, [*ODD_TEXT, "nul\x00", "\x00", 'ends"', "ends\\"]) if text] * 3
     paths = [f"/lake/{SILVER}/{rest}" for rest in ("x 1+/a=b/c/å%20#?.tsv", "007/_[a]{b}*:.tsv")] + ["/else/where"]
     rows = [(path, n, text, texts[-n]) for path in paths for n, text in enumerate(texts, 1)]
