@@ -18,6 +18,7 @@ from biotarn.plans.discovery import queries as discovery
 from biotarn.plans.indexing import queries as indexing
 from biotarn.plans.intake import queries as intake
 from biotarn.plans.sharing import queries as sharing
+from biotarn.runtime.reporting import log
 from biotarn.runtime.session import get_session
 from biotarn.sources.tables import write_table
 from biotarn.streaming import queries as streaming
@@ -65,6 +66,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(_arguments().parse_args(argv))
     job, folder, save, show = (options.pop(name) for name in ("job", "folder", "save", "show"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    log.setLevel(logging.INFO)
     result = job(get_session(), folder, **options)
     if save:
         result = write_table(result, save)

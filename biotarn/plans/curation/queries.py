@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from biotarn.functions.paths import project_of
 from biotarn.model.assays import number_samples, study_samples
-from biotarn.plans.curation import analytes, build, meta_documents, readings, sample_events, subjects
+from biotarn.plans.curation import analytes, build, meta_documents, readings, register_events, sample_events, subjects
 from biotarn.plans.curation.publishing import Publisher
 from biotarn.plans.intake.ingest import read_bronze
+from biotarn.plans.intake.landing import read_proteins, read_registers
 from biotarn.runtime.scratch import materialize, new_location
 from biotarn.sources.lake import Lake
 from biotarn.sources.tables import read_table, read_tables
@@ -31,6 +33,23 @@ def build_from_files(spark: SparkSession, data_dir: str, *, lake: str, subject_h
     return build.build(files, manifest, build.RawData(**read_bronze(files, subject_header), **others))
 
 
+def publish_register(
+    spark: SparkSession, lake_root: str, *, project: str, subject_header: str = "subject_id"
+) -> DataFrame:
+    """Publish the health and questionnaire events of one project's bronze extracts, without a manifest."""
+    lake = Lake(spark, lake_root)
+    rows = read_registers(lake, subject_header=subject_header).where(project_of("file_path") == project)
+    health = register_events.publish_health_events(lake, rows, project)
+    questionnaires = register_events.publish_questionnaire_events(lake, rows, project)
+    return health.unionByName(questionnaires, allowMissingColumns=True)
+
+
+def publish_proteins(spark: SparkSession, data_dir: str, *, lake: str) -> DataFrame:
+    """Publish the distinct proteins of the manifest's semicolon files under a lake root."""
+    files = Lake(spark, lake)
+    return analytes.publish_proteins(files, read_table(spark, data_dir, "manifest"), read_proteins(files))
+
+
 def assay_sample_events(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Publish the sample events of the delivered assay datasets."""
     manifest, members, people, protein_rows, sheet_rows = read_tables(

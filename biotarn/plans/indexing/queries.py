@@ -18,7 +18,7 @@ from biotarn.plans.indexing import audits, end_to_end, loading, maintenance, map
 from biotarn.runtime.scratch import new_location
 from biotarn.sources.bulk import only_bulk_files, read_bulk_lines
 from biotarn.sources.lake import Lake
-from biotarn.sources.store import IndexStore, read_documents
+from biotarn.sources.store import IndexStore, own_store, read_documents
 from biotarn.sources.tables import read_table, read_tables, write_table
 from biotarn.sources.versioned import VersionedTable
 
@@ -35,12 +35,12 @@ def _filled_store(spark: SparkSession, data_dir: str, output: str | None) -> Ind
 def reload_store(spark: SparkSession, data_dir: str, *, lake: str) -> DataFrame:
     """Empty the manifest's indices in the folder's store and refill them from the bulk files under a lake root."""
     manifest, rules = read_tables(spark, data_dir, "manifest", "mapping_rules")
-    return loading.reload(Lake(spark, lake), manifest, rules, IndexStore.of_tables(spark, data_dir))
+    return loading.reload(Lake(spark, lake), manifest, rules, own_store(spark, data_dir))
 
 
 def append_to_store(spark: SparkSession, data_dir: str, *, lake: str) -> DataFrame:
     """Add the documents of the bulk files under a lake root to the folder's store, unless it has them already."""
-    return loading.append_documents(IndexStore.of_tables(spark, data_dir), read_bulk_lines(Lake(spark, lake)))
+    return loading.append_documents(own_store(spark, data_dir), read_bulk_lines(Lake(spark, lake)))
 
 
 def compact_store(spark: SparkSession, store: str) -> DataFrame:

@@ -83,16 +83,12 @@ def subset_protein_files(lake: Lake, manifest: DataFrame, protein_rows: DataFram
 def _reduce_sheets(sheet_rows: DataFrame, kept: DataFrame, analytes: Sequence[str]) -> DataFrame:
     """The five sheets cut down to the ``kept`` samples and the ``analytes``, headers included."""
     by_sample = (assays.SAMPLE_SHEET, *assays.MATRIX_SHEETS)
-    named = named_columns(sheet_rows, by_sample, [assays.SAMPLE_NAME]).withColumnRenamed(
-        "parent_sample_name", "data_id"
-    )
-    annotation = named_columns(sheet_rows, [assays.ANNOTATION_SHEET], ["CHEM_ID"]).where(
-        F.col("chem_id").isin(*analytes)
-    )
+    named = named_columns(sheet_rows, by_sample, [assays.SAMPLE_NAME])
+    annotation = named_columns(sheet_rows, [assays.ANNOTATION_SHEET], ["CHEM_ID"])
     headers = sheet_rows.where((F.col("row_no") == 1) & F.col("sheet").isin(assays.ANNOTATION_SHEET, *by_sample))
     rows = (
-        lookup(named, kept, ["file_path", "data_id"], "inner")
-        .unionByName(annotation.drop("chem_id"), allowMissingColumns=True)
+        lookup(named.withColumnRenamed("parent_sample_name", "data_id"), kept, ["file_path", "data_id"], "inner")
+        .unionByName(annotation.where(F.col("chem_id").isin(*analytes)).drop("chem_id"), allowMissingColumns=True)
         .unionByName(headers, allowMissingColumns=True)
     )
     matrix_columns = (
@@ -130,6 +126,7 @@ def subset_workbooks(
     lake.write_batch(spread, BRONZE, _SHEET_BATCH, ["position"], "parquet")
 
     is_header, is_annotation = F.col("row_no") == 1, F.col("sheet") == assays.ANNOTATION_SHEET
+    is_matrix = F.col("sheet").isin(*assays.MATRIX_SHEETS)
     analyte_columns = F.size(F.filter("cells", lambda cell: clean(cell) != assays.SAMPLE_NAME))
     written = (
         read_workbook_subsets(lake)
@@ -139,9 +136,7 @@ def subset_workbooks(
             F.count_distinct(F.when(F.col("is_qc"), F.col("data_id"))).alias("n_qc"),
             F.count_if(~is_header & ~is_annotation).alias("n_sample_rows"),
             F.count_if(~is_header & is_annotation).alias("n_annotation_rows"),
-            F.sum(
-                F.when(is_header & F.col("sheet").isin(*assays.MATRIX_SHEETS), analyte_columns)
-            ).alias("n_matrix_columns"),
+            F.sum(F.when(is_header & is_matrix, analyte_columns)).alias("n_matrix_columns"),
         )
     )
     return _for_every_dataset(datasets, written).select(

@@ -13,6 +13,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from biotarn.runtime import filesystem
+from biotarn.runtime.reporting import log
 from biotarn.runtime.session import is_local, run_together
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -37,7 +38,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_location(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for output that the caller gave no place for."""
-    return posixpath.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    path = posixpath.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    log.info("writing to %s", path)
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master`` the choice is left to ``spark-submit``."""
@@ -49,6 +51,9 @@ def apply_defaults(spark: SparkSession) -> None:
         defaults["spark.sql.shuffle.partitions"] = str(cores)
         # Local files open fast and JSON packs tenfold, so even small files are worth splitting.
         defaults["spark.sql.files.openCostInBytes"] = "256k"
+    else:
+        # The streams never drop state, so it must be able to outgrow the heap.
+        defaults["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -20,6 +20,7 @@ ROWS_PER_PART = 1_000_000
 
 _EXTENSIONS = {TAB: "tsv", SEMICOLON: "csv"}
 _BYTE_ORDER_MARK = "\ufeff"
+_FILE_SIZE = "_metadata.file_size"
 
 
 def _dialect(separator: str) -> dict[str, object]:
@@ -51,14 +52,15 @@ def read_written(lake: Lake, zone: str, name: str, separator: str, columns: Sequ
     return lake.read_batches(zone, name, dict.fromkeys(columns, "string"), "csv", **options)
 
 
-def _measure(lake: Lake, zone: str | None, name_glob: str, separator: str) -> tuple[int, bool]:
-    """The most cells in any line, and whether any quoted cell runs on past the end of a line."""
+def _measure(lake: Lake, zone: str | None, name_glob: str, separator: str) -> tuple[int, int]:
+    """The most cells in any line, and the size of the largest file in which a quoted cell spans lines, or 0."""
     line = F.col("value")
     bare = F.when(line.contains('"'), F.regexp_replace(line, '"[^"]*"', "")).otherwise(line)
-    lines = lake.scan(lake.spark.read.format("text"), zone, name_glob).select(bare.alias("bare"))
+    lines = lake.scan(lake.spark.read.format("text"), zone, name_glob).select(bare.alias("bare"), _FILE_SIZE)
     separators = F.octet_length("bare") - F.octet_length(F.replace("bare", F.lit(separator)))
-    width, spans_lines = lines.agg(F.max(separators) + 1, F.bool_or(F.col("bare").contains('"'))).first()
-    return width or 1, bool(spans_lines)
+    size_if_open = F.when(F.col("bare").contains('"'), F.col("file_size"))
+    width, size = lines.agg(F.max(separators) + 1, F.max(size_if_open)).first()
+    return width or 1, size or 0
 
 
 def _bind(headers: Mapping[str, str], optional: Collection[str]) -> Column:
@@ -87,12 +89,20 @@ def read_delimited(
 
     ``headers`` maps each wanted column to its header in the files; the column's own name is
     accepted too. Every file is bound by its own header, so files may order their columns
-    differently and have more. Large files are read in parallel unless cells hold line breaks.
+    differently and have more. A file with line breaks in its cells must be read whole, and so are
+    the files no larger than it; all others are split over the tasks.
     """
-    width, spans_lines = _measure(lake, zone, name_glob, separator)
+    width, whole_up_to = _measure(lake, zone, name_glob, separator)
     slots = [f"c{i}" for i in range(width)]
-    reader = lake.spark.read.format("csv").schema(", ".join(f"{slot} string" for slot in slots))
-    scan = lake.scan(reader.options(multiLine=spans_lines, **_dialect(separator)), zone, name_glob)
-    rows = number_records(lake, scanned_records(scan, F.array(*slots)), "row_no", header=_bind(headers, optional))
+
+    def records(of_files: Column, whole: bool) -> DataFrame:
+        reader = lake.spark.read.format("csv").schema(", ".join(f"{slot} string" for slot in slots))
+        scan = lake.scan(reader.options(multiLine=whole, **_dialect(separator)), zone, name_glob)
+        return scanned_records(scan.where(of_files), F.array(*slots))
+
+    scanned = records(F.col(_FILE_SIZE) > whole_up_to, whole=False)
+    if whole_up_to:
+        scanned = scanned.unionByName(records(F.col(_FILE_SIZE) <= whole_up_to, whole=True))
+    rows = number_records(lake, scanned, "row_no", header=_bind(headers, optional))
     cells = [F.get("record", F.get("header", i)).alias(name) for i, name in enumerate(headers)]
     return rows.select("file_path", "row_no", *cells)

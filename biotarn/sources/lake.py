@@ -90,7 +90,7 @@ class Lake:
         mistake pass for an empty lake.
         """
         folder = self.root + (f"/lake/{zone}" if zone else "")
-        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=name_glob)
+        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=name_glob, **filesystem.WITHOUT_SIDE_FILES)
         if not filesystem.exists(self.spark, self.root):
             raise FileNotFoundError(f"there is no lake at {self.root}")
         return reader.load(folder if filesystem.exists(self.spark, folder) else [])

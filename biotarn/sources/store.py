@@ -23,7 +23,7 @@ from biotarn.operators.fields import extracted, with_fields
 from biotarn.operators.joins import lookup, with_membership
 from biotarn.runtime import filesystem
 from biotarn.runtime.session import apply_defaults, empty_frame
-from biotarn.sources.tables import read_table
+from biotarn.sources.tables import read_table, table_path
 from biotarn.sources.versioned import VersionedTable
 
 EXTRACTED_KEYS = (DATASET, SUBJECT, "event_type", "event_date")
@@ -60,8 +60,8 @@ class IndexStore:
         return cls(spark, posixpath.join(data_dir, "store"))
 
     def is_new(self) -> bool:
-        """Tell whether nothing has been committed yet."""
-        return self.catalog.next_version() == 0
+        """Tell whether no load has been committed yet."""
+        return not self.catalog.has("contents")
 
     def indices(self) -> DataFrame:
         """Every index, empty ones too, with its mapping template."""
@@ -126,7 +126,8 @@ class IndexStore:
             contents = contents.unionByName(added)
             created = added.select("index_name").distinct().join(indices, "index_name", "left_anti")
             indices = indices.unionByName(created, allowMissingColumns=True)
-        self.catalog.commit(version, receipt, indices=indices, contents=contents, **reports)
+        changed = {} if add is None and empty is None else {"contents": contents}
+        self.catalog.commit(version, receipt, indices=indices, **changed, **reports)
 
     def import_documents(self, index_docs: DataFrame) -> IndexStore:
         """Take over documents that already have their ids and load times."""
@@ -174,6 +175,14 @@ class IndexStore:
         return self.spark.read.load(stored, "parquet", schema, basePath=self._documents)
 
 
+def own_store(spark: SparkSession, data_dir: str) -> IndexStore:
+    """A folder's store, ready to be changed. A new one first takes over the table ``index_docs``, if there is one."""
+    store = IndexStore.of_tables(spark, data_dir)
+    if store.is_new() and filesystem.exists(spark, table_path(data_dir, "index_docs")):
+        store.import_documents(read_table(spark, data_dir, "index_docs"))
+    return store
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indexed documents of a folder of tables: those of its store or, without one, its table ``index_docs``."""
     store = IndexStore.of_tables(spark, data_dir)

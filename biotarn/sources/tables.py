@@ -45,11 +45,16 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, as one file or a folder of them."""
+    return posixpath.join(data_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table in its declared schema. An absent column is an error, not a column of nulls."""
     apply_defaults(spark)
     schema = StructType.fromDDL(SCHEMAS[name])
-    rows = spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
+    rows = spark.read.parquet(table_path(data_dir, name))
     require_columns(rows, schema.names, f"table {name}")
     return rows.to(schema)
 
@@ -62,7 +67,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def write_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> None:
     """Write tables side by side into the new ``folder``, which appears once all are complete."""
     with publishing(spark, folder) as draft:
-        run_together(spark, [partial(rows.write.parquet, f"{draft}/{name}.parquet") for name, rows in tables.items()])
+        run_together(spark, [partial(rows.write.parquet, table_path(draft, name)) for name, rows in tables.items()])
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -57,9 +57,13 @@ class VersionedTable:
         """``part`` of all versions together, for tables to which each commit only adds."""
         return self._load(part, list(self._holding(part)), schema)
 
+    def has(self, part: str) -> bool:
+        """Tell whether any version has ``part``."""
+        return any(self._holding(part))
+
     def has_receipt(self, receipt: str) -> bool:
         """Tell whether a commit with this receipt has been made."""
-        return any(self._holding(f"receipt-{receipt}"))
+        return self.has(f"receipt-{receipt}")
 
     def location(self, part: str) -> str:
         """The folder of the newest ``part``."""

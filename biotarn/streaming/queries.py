@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from biotarn.plans.indexing.loading import summarise_indices
 from biotarn.sources.lake import Lake
-from biotarn.sources.store import IndexStore, read_documents
+from biotarn.sources.store import own_store, read_documents
 from biotarn.sources.versioned import VersionedTable
 from biotarn.streaming import blocklist, loading, monitors
 from biotarn.streaming.batches import watch_table
@@ -18,7 +18,7 @@ from biotarn.streaming.batches import watch_table
 
 def follow_bulk_files(spark: SparkSession, data_dir: str, *, lake: str, every: str | None = None) -> DataFrame:
     """Load bulk files into the folder's store as they land under a lake root."""
-    store = IndexStore.of_tables(spark, data_dir)
+    store = own_store(spark, data_dir)
     loading.load_bulk_files(Lake(spark, lake), store, every).awaitTermination()
     return summarise_indices(store.documents())
 

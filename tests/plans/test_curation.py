@@ -8,11 +8,12 @@ import json
 import pytest
 import yaml
 
+from biotarn.model import register
 from biotarn.model.indices import VARIABLE_ATTRIBUTES
 from biotarn.plans.curation import queries
 from biotarn.sources.versioned import VersionedTable
 from tests.support import by_hand
-from tests.support.files import lines, snapshot, stopped_before_publishing
+from tests.support.files import lines, put, snapshot, stopped_before_publishing
 from tests.support.tables import assert_same_rows, write_tables
 
 
@@ -175,3 +176,25 @@ def test_a_stopped_build_resumes_without_touching_finished_files(spark, demo, tm
     assert_same_rows(resumed, counts)
     added = snapshot(tmp_path / "lake").items() ^ finished.items()
     assert {file.parent.name for file, _ in added} == {"file=index_events.ndjson"}
+
+
+def test_a_register_is_published_from_its_file_by_header_name_and_only_once(spark, tmp_path):
+    visit = dict.fromkeys(reversed(register.COLUMNS), "NA") | {"pdatum": "1801-05-06", "sambo": " +02", "bmi": "2.675"}
+    extract = "\t".join(visit) + "\n" + "\t".join(visit.values()) + "\n"
+    root = put(tmp_path, {f"/lake/1_bronze/{project}/extract.tsv": extract for project in ("reg", "other")})
+    expected = [("health,sample", datetime.date(1801, 5, 6), 2.68, None), ("questionnaire", None, None, "2")]
+    for _ in range(2):
+        events = queries.publish_register(spark, root, project="reg")
+        assert_same_rows(events.select("event_type", "event_date", "bmi", "sambo"), expected)
+    action, _ = lines(tmp_path, "**/file=index_health_events.ndjson")
+    assert action == '{"index":{"_index":"reg--health--sample--events"}}'
+
+
+def test_proteins_are_published_once_each_under_the_vendors_headers(spark, tmp_path):
+    path = "/lake/1_bronze/x1/data_1/npx.csv"
+    dataset = {"project": "x1", "dataset": "data_1", "data_type": "Olink", "file_name": "npx.csv"}
+    tables = write_tables(tmp_path / "tables", manifest=[dataset | {"targets": [_target("analytes")]}])
+    root = put(tmp_path, {path: "SampleID;OlinkID;UniProt;Assay;Panel\n1;007;NA;IL1;A\nCONTROL; 007;;IL1;A\n"})
+    queries.publish_proteins(spark, tables, lake=root)
+    protein = {"OlinkID": "007", "UniProt": None, "Assay": "IL1", "Panel": "A", "dataset.filename": path}
+    assert _gold(tmp_path, "analytes") == [protein]

@@ -81,13 +81,14 @@ def test_a_reload_replaces_only_the_manifests_indices_and_all_at_once(spark, tmp
         {"kind": "events", "index_file": "f", "index_id": i, "mapping_template": t} for i, t in templates.items()
     ]
     rule = {"mapping_template": "events.json", "rule_no": 1, "match_type": "string", "field_type": "keyword"}
-    tables = write_tables(tmp_path, manifest=[{"project": "x1", "targets": targets}], mapping_rules=[rule])
     old = _documents(("a--events", _event("old")), ("unfilled", _event("old")), ("foreign", _event("stays")))
-    store = IndexStore.of_tables(spark, tables).import_documents(spark.createDataFrame(old, SCHEMAS["index_docs"]))
+    manifest = [{"project": "x1", "targets": targets}]
+    tables = write_tables(tmp_path, manifest=manifest, mapping_rules=[rule], index_docs=old)
+    store = IndexStore.of_tables(spark, tables)
     text = bulk_text("a--events", _event("new"), _event("new")) + bulk_text("foreign", _event("refused"))
     lake = put(tmp_path / "files", {"/lake/3_gold/x1/index_events.ndjson": text})
 
-    with stopped_before_publishing("version-"):
+    with stopped_before_publishing("version-0000000001"):
         queries.reload_store(spark, tables, lake=lake)
     assert_same_rows(store.documents().select(*old[0]), old)
 

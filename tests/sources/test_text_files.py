@@ -28,10 +28,13 @@ def test_each_file_is_bound_by_its_own_header_and_numbered_across_splits(spark,
         "/long.csv": "\ufeffB;extra;A\r\n" + "".join(f'"b;{n}";x; a{n}\r\n' for n in range(1, 301)),
         "/short.csv": "a;B\nonly\n",
         "/header_only.csv": "A;B\n",
+        "/broken_lines.csv": 'A;B\n"two\nlines";"say ""hi"""\n',
     }
     rows = read_delimited(Lake(spark, put(tmp_path, files)), None, "*.csv", SEMICOLON, HEADERS)
     expected = [("/long.csv", n, f" a{n}", f"b;{n}") for n in range(1, 301)]
-    assert_same_rows(rows, [*expected, ("/short.csv", 1, "only", None)])
+    assert_same_rows(
+        rows, [*expected, ("/short.csv", 1, "only", None), ("/broken_lines.csv", 1, "two\nlines", 'say "hi"')]
+    )
 
 
 def test_a_file_without_a_required_column_is_named_in_the_error(spark, tmp_path):

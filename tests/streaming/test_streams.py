@@ -8,6 +8,7 @@ import json
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from biotarn.runtime.session import ROCKSDB_STATE
 from biotarn.sources.store import IndexStore
 from biotarn.sources.tables import SCHEMAS
 from biotarn.sources.versioned import VersionedTable
@@ -53,7 +54,8 @@ def _despite_stops(catch_up):
     return catch_up()
 
 
-def test_a_subject_seen_in_several_batches_counts_once(deliver, follow):
+def test_a_subject_seen_in_several_batches_counts_once(deliver, follow, configure):
+    configure({"spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE})
     deliver("index_docs", _event("p1", "1801-05-06", 5), _event("p1", "06.05.1700", 5), _event(None, None, 5))
     follow(queries.follow_datasets)
     deliver("index_docs", _event("p1", "1800-01-01", 1), _event("p2", None, 2), _event("p3", None, 9, "datasets"))
