@@ -17,12 +17,12 @@ _NUMERIC = {"int", "bigint", "double"}
 def with_once(rows: DataFrame, **values: Column) -> DataFrame:
     """Add or replace costly columns so that each is computed once per row.
 
-    Spark copies a projection into every filter that it pushes down or infers from a join. It does
-    not copy a generator, so the values are generated from a list of one.
+    Spark copies a projection into every filter that it pushes down or infers from a join. No filter
+    passes the generator that makes its column, so the values go through a generator of one row.
     """
     slots = {f"_once_{name}": name for name in values}
-    generated = F.inline_outer(F.array(F.struct(*[value.alias(name) for name, value in values.items()])))
-    return rows.select("*", generated.alias(*slots)).drop(*values).withColumnsRenamed(slots)
+    generated = F.inline_outer(F.array(F.struct(*values))).alias(*slots)
+    return rows.withColumns(values).select("*", generated).drop(*values).withColumnsRenamed(slots)
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:

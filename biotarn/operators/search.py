@@ -82,6 +82,13 @@ def fuzzy(field: str, query: str) -> Clause:
     return Clause(field, lambda found: text.edits_from(found, query).isNotNull())
 
 
+def clauses_of(kind: Callable[[str, str], Clause], conditions: Sequence[str]) -> list[Clause]:
+    """Clauses of one kind from conditions written as ``field=text``, as on a command line."""
+    if malformed := [condition for condition in conditions if "=" not in condition]:
+        raise ValueError(f"conditions are written as field=text, unlike {', '.join(malformed)}")
+    return [kind(*condition.split("=", 1)) for condition in conditions]
+
+
 @dataclass(frozen=True)
 class Search:
     """The documents of the indices that fit a name pattern and pass all clauses; without clauses, all of them."""

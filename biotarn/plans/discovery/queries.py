@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from biotarn.model.assays import CASE
 from biotarn.model.indices import DATASET, DATATYPE, EVENTS, SAMPLE, SAMPLE_EVENTS, SUBJECT
 from biotarn.model.manifest import VENDORS
-from biotarn.operators.search import Search, any_word, fuzzy, matching, prefix, term, word_prefix
+from biotarn.operators.search import Search, any_word, clauses_of, fuzzy, matching, prefix, term, word_prefix
 from biotarn.plans.discovery import catalog, cohorts, samples, search, views
 from biotarn.runtime.scratch import new_location
 from biotarn.sources.store import read_documents
@@ -149,9 +149,7 @@ def find(
     Each condition is written as field=text.
     """
     conditions = {term: equals, prefix: starts_with, any_word: has_word, word_prefix: has_word_start, fuzzy: resembles}
-    if malformed := [item for items in conditions.values() for item in items if "=" not in item]:
-        raise ValueError(f"conditions are written as field=text, unlike {', '.join(malformed)}")
-    wanted = Search(view, [clause(*item.split("=", 1)) for clause, items in conditions.items() for item in items])
+    wanted = Search(view, [clause for kind, items in conditions.items() for clause in clauses_of(kind, items)])
     documents = read_documents(spark, data_dir)
     return views.facets(documents, wanted, count_by, size) if count_by else search.first_page(documents, wanted, size)
 

@@ -7,12 +7,14 @@ change the folder's own.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from biotarn.model.assays import CONTROL
 from biotarn.model.indices import SAMPLE_EVENTS
 from biotarn.model.manifest import wanted_indices
-from biotarn.operators.search import Search, term
+from biotarn.operators.search import Search, clauses_of, term
 from biotarn.plans.curation.build import RawData
 from biotarn.plans.indexing import audits, end_to_end, loading, maintenance, mappings, settings, typed_tables, upserts
 from biotarn.runtime.scratch import new_location
@@ -106,6 +108,11 @@ def delete_by_query(
     return maintenance.delete_documents(_filled_store(spark, data_dir, output), *searches)
 
 
+def delete_matching(spark: SparkSession, store: str, *, view: str, equals: Sequence[str] = ()) -> DataFrame:
+    """Remove from a store the documents of a view that meet all conditions, each written as field=text."""
+    return maintenance.delete_documents(IndexStore(spark, store), Search(view, clauses_of(term, equals)))
+
+
 def remove_copies(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Repair indices into which a file was loaded twice, by keeping one of each set of equal documents."""
     return maintenance.delete_copies(_filled_store(spark, data_dir, output))

@@ -124,7 +124,7 @@ def _leaf_texts(documents: DataFrame, nested: DataFrame) -> DataFrame:
 
 def _typed_rows(documents: DataFrame, columns: list[_Column]) -> DataFrame:
     """The documents of one kind in their stored columns, with each index's rows together."""
-    rows = documents.hint("rebalance", "index_name").sortWithinPartitions(*DOCUMENT_KEY)
+    rows = documents.repartitionByRange(*DOCUMENT_KEY).sortWithinPartitions(*DOCUMENT_KEY)
     rows = rows.withColumn("_flat", F.when(F.col("_leaves").isNull(), F.col("body"))).withColumnRenamed("body", "_body")
     texts = {column.field: f"_text_{column.name}" for column in columns}
     opened = with_fields(rows, *texts, names=list(texts.values()), text="_flat")

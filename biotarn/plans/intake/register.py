@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from biotarn.functions.cells import clean, parse_as
 from biotarn.model import register
-from biotarn.operators.columns import require_columns, with_once
+from biotarn.operators.columns import require_columns
 from biotarn.operators.joins import lookup, with_membership
 from biotarn.runtime.scratch import materialize
 from biotarn.sources.merging import LatestWins
@@ -37,6 +37,12 @@ def _problem(name: str) -> Column:
     return problem.when(parse_as(cell, register.COLUMNS[name]).isNull(), "unparsable")
 
 
+def _fault(name: str) -> Column:
+    problem = F.col(f"_problem_{name}")
+    fault = F.struct(F.lit(name).alias("column_name"), problem.alias("problem"), F.col(name).alias("raw_value"))
+    return F.when(problem.isNotNull(), fault)
+
+
 def with_faults(register_rows: DataFrame, subjects: DataFrame) -> DataFrame:
     """The raw rows with ``faults``: the ``column_name``, ``problem`` and ``raw_value`` of each faulty cell."""
     require_columns(register_rows, register.COLUMNS, "the register")
@@ -48,13 +54,9 @@ def with_faults(register_rows: DataFrame, subjects: DataFrame) -> DataFrame:
         .where(F.col("_versions") > 1)
     )
     rows = with_membership(rows, subjects.withColumnRenamed("subject_id", "_subject_id"), "_subject_id", "_is_known")
-    verdicts = [
-        F.struct(F.lit(name).alias("column_name"), _problem(name).alias("problem"), F.col(name).alias("raw_value"))
-        for name in checked
-    ]
-    judged = with_once(lookup(rows, repeated, ["file_path", "_pat_code"]), verdicts=F.array(*verdicts))
-    faults = F.filter("verdicts", lambda verdict: verdict["problem"].isNotNull())
-    return judged.select(*register_rows.columns, faults.alias("faults"))
+    problems = {f"_problem_{name}": _problem(name) for name in checked}
+    judged = lookup(rows, repeated, ["file_path", "_pat_code"]).withColumns(problems)
+    return judged.select(*register_rows.columns, F.array_compact(F.array(*map(_fault, checked))).alias("faults"))
 
 
 def split_by_validity(register_rows: DataFrame, subjects: DataFrame, folder: str) -> DataFrame:

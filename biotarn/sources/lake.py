@@ -103,7 +103,8 @@ class Lake:
         ``file_path`` and the ``order`` columns, which sort each part, are not written themselves.
         """
         content = [column(field) for field in rows.columns if field not in ("file_path", *order)]
-        arranged = rows.withColumns(_folders_from_path(zone)).sortWithinPartitions(*_FOLDERS, *order)
+        # If Spark could fold a constant path into the folders, the writer would replace this sort by its own.
+        arranged = with_once(rows, **_folders_from_path(zone)).sortWithinPartitions(*_FOLDERS, *order)
         writer = arranged.select(*content, *_FOLDERS).write.options(**filesystem.WITHOUT_SIDE_FILES, **options)
         batch = f"{self.root}/lake/{zone}/batch={name}-{uuid.uuid4().hex}"
         with filesystem.publishing(self.spark, batch, only_with="project=*") as draft:

@@ -151,11 +151,12 @@ class IndexStore:
         folder = f"load=l{uuid.uuid4().hex}"
         template = empty_frame(self.spark, DOCUMENTS)
         rows = template.unionByName(documents, allowMissingColumns=True).select(*template.columns)
+        order = ["index_kind", "index_name", "doc_id"]
         arranged = (
-            rows.hint("rebalance", "index_name")
-            .withColumn("index_kind", index_kind())
+            rows.withColumn("index_kind", index_kind())
+            .repartitionByRange(*order)
             .transform(with_fields, *EXTRACTED_KEYS, names=[extracted(key) for key in EXTRACTED_KEYS])
-            .sortWithinPartitions("index_kind", "index_name", "doc_id")
+            .sortWithinPartitions(*order)
         )
         with filesystem.publishing(self.spark, f"{self._documents}/{folder}") as draft:
             arranged.write.partitionBy("index_kind").parquet(draft)

@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
     }
-    session = get_session("local[4]", settings)
+    # Four cores, and a second attempt for every task, as a cluster would give it.
+    session = get_session("local[4,2]", settings)
     yield session
     session.stop()
 

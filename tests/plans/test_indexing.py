@@ -114,6 +114,15 @@ def test_a_delete_shows_only_when_whole_and_repeats_as_nothing(spark, odd_lake,
     assert all(survivor in everything for survivor in records(store.documents().select(*everything[0])))
 
 
+def test_a_delete_takes_only_documents_of_the_view_that_meet_all_conditions(spark, tmp_path):
+    documents = _documents(
+        *[(name, _event("p1", sex=sex)) for name in ("a--events", "other") for sex in ("f", "F", None)]
+    )
+    store = IndexStore(spark, str(tmp_path)).import_documents(spark.createDataFrame(documents, SCHEMAS["index_docs"]))
+    report = queries.delete_matching(spark, store.path, view="*events", equals=["subject_id=p1", "sex=f"])
+    assert_same_rows(report, [("a--events", 3, 1, 2, 2), ("other", 3, 0, 3, 4)])
+
+
 def test_a_stopped_upsert_can_run_again_and_a_second_changes_no_body(spark, odd_lake, tmp_path):
     store = IndexStore(spark, str(tmp_path))
     with stopped_before_publishing("version-0000000001"):

@@ -135,7 +135,8 @@ def test_the_assembled_register_pairs_rows_and_slots_by_position(spark, data_dir
 
     shown = [name for name in result[0] if name in register.COLUMNS]
     written = register.typed_rows(read_registers(Lake(spark, str(tmp_path))))
-    assert_same_rows(written.select(*shown), [[row[name] for name in shown] for row in result])
+    in_order = sorted(result, key=lambda row: (list(slots).index(row["delproj"]), row["slot"]))
+    assert_same_rows(written.select("row_no", *shown), [[n, *map(row.get, shown)] for n, row in enumerate(in_order, 1)])
 
 
 def test_stand_ins_have_the_subject_tables_columns_and_one_row_per_member(spark, data_dir):
