@@ -58,11 +58,14 @@ def views_of(patterns: tuple[str, ...]) -> Column:
     return F.array_compact(F.array(*[F.when(in_view(pattern), pattern) for pattern in patterns]))
 
 
-def index_kind(index_name: Column | str = "index_name") -> Column:
+def of_kind(kind: str) -> Column:
+    """Whether the row's index is of this kind, as a test that can reach the scan."""
+    return in_view(KINDS[kind]) if kind in KINDS else index_kind() == kind
+
+
+def index_kind() -> Column:
     """``datasets``, ``events``, ``analytes``, ``vardict`` or ``other``."""
-    return F.coalesce(
-        *[F.when(matches_pattern(index_name, pattern), kind) for kind, pattern in KINDS.items()], F.lit(OTHER_KIND)
-    )
+    return F.coalesce(*[F.when(in_view(pattern), kind) for kind, pattern in KINDS.items()], F.lit(OTHER_KIND))
 
 
 def view(index_docs: DataFrame, pattern: str, *fields: str) -> DataFrame:

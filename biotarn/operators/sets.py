@@ -5,16 +5,13 @@ A set may hold most members and a member may be in most sets; neither is gathere
 
 from __future__ import annotations
 
-from fractions import Fraction
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biotarn.operators.joins import lookup
-from biotarn.runtime.scratch import materialize
 
 TILE_SIDE = 64
-RARITY_STEPS = 64
+PAIR = ("set_id_a", "set_id_b")
 
 
 def set_sizes(members: DataFrame) -> DataFrame:
@@ -22,15 +19,17 @@ def set_sizes(members: DataFrame) -> DataFrame:
     return members.groupBy("set_id").agg(F.count("*").alias("size"))
 
 
-def _side(rows: DataFrame, suffix: str, *shared: str) -> DataFrame:
+def as_side(rows: DataFrame, suffix: str, *shared: str) -> DataFrame:
+    """The rows as side ``a`` or ``b`` of a pair: all columns but the ``shared`` ones get the suffix."""
     return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in rows.columns if name not in shared})
 
 
-def _with_both_sides(pairs: DataFrame, per_set: DataFrame) -> DataFrame:
-    return lookup(lookup(pairs, _side(per_set, "a"), "set_id_a"), _side(per_set, "b"), "set_id_b")
+def with_both_sides(pairs: DataFrame, per_set: DataFrame) -> DataFrame:
+    """Add the columns of a table with one row per set, for each of the pair's two sets."""
+    return lookup(lookup(pairs, as_side(per_set, "a"), "set_id_a"), as_side(per_set, "b"), "set_id_b")
 
 
-def _shared_counts(members: DataFrame, tile_side: int) -> DataFrame:
+def shared_counts(members: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
     """``set_id_a`` < ``set_id_b`` and ``shared`` for the sets that share a member.
 
     Each member adds one to a square of the result matrix. The square of a member of many sets is
@@ -70,7 +69,7 @@ def _shared_counts(members: DataFrame, tile_side: int) -> DataFrame:
 
 def intersection_sizes(members: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
     """``set_id_a`` < ``set_id_b``, ``size_a``, ``size_b`` and ``shared`` for the sets that share a member."""
-    return _with_both_sides(_shared_counts(members, tile_side), set_sizes(members))
+    return with_both_sides(shared_counts(members, tile_side), set_sizes(members))
 
 
 def representatives(members: DataFrame) -> DataFrame:
@@ -88,48 +87,6 @@ def representatives(members: DataFrame) -> DataFrame:
     return lookup(digests, least, identity).select("set_id", "representative")
 
 
-def _rare_ends(ranked: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per set: its ``size``, the ``cut`` in rarity up to which a similar set must share a member, and the ``rest``."""
-    steps = ranked.groupBy("set_id", "rarity").agg(F.count("*").alias("n"))
-    whole = Window.partitionBy("set_id")
-    size = F.sum("n").over(whole)
-    rest = size - F.sum("n").over(whole.orderBy("rarity"))
-    return (
-        steps.select("set_id", "rarity", size.alias("size"), rest.alias("rest"))
-        .where(F.col("rest") * threshold.denominator < F.col("size") * threshold.numerator)
-        .groupBy("set_id", "size")
-        .agg(F.min("rarity").alias("cut"), F.max("rest").alias("rest"))
-    )
-
-
-def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """``set_id_a`` and ``set_id_b`` for exactly the pairs whose Jaccard similarity reaches ``threshold``.
-
-    With members ordered from rare to common, two such sets must meet within their rare ends
-    (Chaudhuri, Ganti and Kaushik, 2006), so members of very many sets propose no candidates.
-    A candidate is dropped when even a perfect match of what lies beyond the earlier cut would
-    not suffice; the others are counted in full.
-    """
-
-    def similar(shared: Column) -> Column:
-        either = F.col("size_a") + F.col("size_b") - shared
-        return shared * threshold.denominator >= either * threshold.numerator
-
-    rarity = F.count("*") * RARITY_STEPS + F.pmod(F.xxhash64("member"), F.lit(RARITY_STEPS))
-    ranked = lookup(members, members.groupBy("member").agg(rarity.alias("rarity")), "member")
-    ends = materialize(_rare_ends(ranked, threshold))
-    rare = lookup(ranked, ends, "set_id").where(F.col("rarity") <= F.col("cut")).select("set_id", "member")
-
-    met = _with_both_sides(_shared_counts(materialize(rare), TILE_SIDE), ends)
-    unseen = F.when(F.col("cut_a") <= F.col("cut_b"), F.col("rest_a")).otherwise(F.col("rest_b"))
-    pair = ["set_id_a", "set_id_b", "size_a", "size_b"]
-    candidates = met.where(similar(F.least(F.col("shared") + unseen, "size_a", "size_b"))).select(*pair)
-
-    probes = lookup(_side(members, "a", "member"), candidates, "set_id_a", "inner")
-    hits = lookup(probes, _side(members, "b", "member"), ["set_id_b", "member"], "left_semi")
-    return hits.groupBy(*pair).count().where(similar(F.col("count"))).select("set_id_a", "set_id_b")
-
-
 def union_sizes(labels: DataFrame, members: DataFrame) -> DataFrame:
     """``label``, ``n_sets`` and ``n_members`` in the union of the sets in distinct ``(label, set_id)`` rows.
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from biotarn.model.indices import ANALYTES, VARIABLES, cohorts, view
 from biotarn.operators.components import connected_components, with_component_size
 from biotarn.operators.joins import lookup
-from biotarn.operators.sets import representatives, similar_sets
+from biotarn.operators.sets import representatives
+from biotarn.operators.similarity import similarity_links
 from biotarn.runtime.scratch import materialize
 
 COMPOUND_IDENTIFIERS = ("INCHIKEY", "HMDB", "KEGG", "PUBCHEM")
@@ -55,7 +56,7 @@ def group_datasets(index_docs: DataFrame, min_similarity: Fraction = Fraction(1,
     originals = copies.where(F.col("set_id") == F.col("representative")).select("set_id")
     distinct_cohorts = materialize(lookup(members, originals, "set_id", "left_semi"))
 
-    links = similar_sets(distinct_cohorts, min_similarity).toDF("a", "b")
+    links = similarity_links(distinct_cohorts, min_similarity)
     families = connected_components(copies.withColumnRenamed("representative", "node"), links)
     people = (
         lookup(distinct_cohorts, families, "set_id")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biotarn.functions.cells import parse_as
-from biotarn.model.indices import in_view, index_kind
+from biotarn.model.indices import in_view, index_kind, of_kind
 from biotarn.operators.columns import common_type, union_by_name, widen
 from biotarn.operators.fields import CONTAINERS, may_be_nested, nested_values, top_level_values, with_fields
 from biotarn.operators.joins import lookup
@@ -51,6 +51,7 @@ class _Column(NamedTuple):
 
     @property
     def item_type(self) -> str:
+        """The type of one value, also in a list."""
         return self.data_type.removeprefix("array<").removesuffix(">")
 
     def text(self) -> Column:
@@ -64,6 +65,7 @@ class _Column(NamedTuple):
         return text if self.stored_as == self.name else F.when(F.array_contains("_columns", self.stored_as), text)
 
     def value(self) -> Column:
+        """The typed value; null where the text does not fit."""
         if self.item_type == self.data_type:
             return parse_as(self.text(), self.data_type)
         return F.transform(self.text(), lambda item: parse_as(item, self.item_type))
@@ -76,9 +78,17 @@ class _Column(NamedTuple):
 
 
 def _column_type() -> Column:
-    """The type for a mapped field. Whole numbers widen to doubles if the index holds fractions too."""
+    """The type for a mapped field.
+
+    A mapping goes by the first value, which misleads in two common ways: a measure happened to be
+    a whole number, or a date was written the wrong way.
+    """
     mapped = F.create_map(*[F.lit(text) for pair in COLUMN_TYPES.items() for text in pair])[F.col("field_type")]
-    item = F.coalesce(F.when((mapped == "bigint") & (F.col("n_double") > 0), "double"), mapped, F.lit("string"))
+    item = (
+        F.when((mapped == "bigint") & (F.col("n_double") > 0), "double")
+        .when((F.col("detected_type") == "string") & (F.col("n_date") > F.col("n_string")), "date")
+        .otherwise(F.coalesce(mapped, F.lit("string")))
+    )
     return F.when(F.col("in_list"), F.format_string("array<%s>", item)).otherwise(item)
 
 
@@ -162,7 +172,7 @@ def write_typed_tables(
     some_nested = documents.join(_leaf_texts(index_docs, nested), DOCUMENT_KEY, "left")
 
     def write(folder: str, kind: str, has_nested: bool) -> None:
-        rows = (some_nested if has_nested else all_flat).where(index_kind() == kind)
+        rows = (some_nested if has_nested else all_flat).where(of_kind(kind))
         _typed_rows(rows, [column for column in columns if column.index_kind == kind]).write.parquet(f"{folder}/{kind}")
 
     kinds = layout.groupBy("index_kind").agg(F.bool_or("is_nested")).collect()

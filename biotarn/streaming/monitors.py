@@ -88,11 +88,8 @@ def _merge_known_days(rows: DataFrame) -> DataFrame:
 def track_repeat_subjects(index_docs: DataFrame, table: VersionedTable, every: str | None = None) -> StreamingQuery:
     """Keep the subjects with events on several days, and ``repeat_since``, when their second day was loaded."""
     days = running_groups(dated_events(index_docs), [SUBJECT, "event_date"], F.min("loaded_at").alias("known_at"))
-    changes = days.select(
-        SUBJECT, F.col("is_new").cast("bigint").alias("n_dates"), F.array(
-            F.struct("known_at", "event_date")
-        ).alias("earliest")
-    )
+    one_day = F.array(F.struct("known_at", "event_date"))
+    changes = days.select(SUBJECT, F.col("is_new").cast("bigint").alias("n_dates"), one_day.alias("earliest"))
 
     def advance(batch: DataFrame) -> dict[str, DataFrame]:
         known = table.read("subjects", batch.schema)

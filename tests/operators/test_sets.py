@@ -7,9 +7,11 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from biotarn.operators import sets
 from biotarn.operators.components import connected_components
+from biotarn.operators.similarity import similarity_links
 from biotarn.runtime.scratch import materialize
 from tests.support.tables import assert_same_rows
 
@@ -20,9 +22,8 @@ def families():
     draw = random.Random(2)
     bases = [draw.sample(range(1, 90), size) for size in (1, 2, 3, 8, 30)]
     varied = [{member for member in base if draw.random() < 0.8} for base in bases for _ in range(10)]
-    return {
-        f"s{n:02d}": members | {draw.choice([0, 0, n])} for n, members in enumerate(varied)
-    } | {"all": set(range(90))}
+    named = {f"s{n:02d}": members | {draw.choice([0, 0, n])} for n, members in enumerate(varied)}
+    return named | {"all": set(range(90))}
 
 
 @pytest.fixture(scope="module")
@@ -41,10 +42,34 @@ def test_intersections_are_exact_for_any_tiling(families, members, tile_side):
     assert_same_rows(sizes, [(a, b, len(x), len(y), len(x & y)) for a, b, x, y in _pairs(families) if x & y])
 
 
+def _groups(links):
+    groups = set()
+    for link in links:
+        touched = {group for group in groups if not group.isdisjoint(link)}
+        groups = groups - touched | {frozenset(link).union(*touched)}
+    return groups
+
+
+def _similar_pairs(families, threshold):
+    return [(a, b) for a, b, x, y in _pairs(families) if Fraction(len(x & y), len(x | y)) >= threshold]
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 5), Fraction(1, 2), Fraction(1)])
-def test_similar_sets_are_exactly_those_at_the_threshold_or_above(families, members, threshold):
-    expected = [(a, b) for a, b, x, y in _pairs(families) if Fraction(len(x & y), len(x | y)) >= threshold]
-    assert_same_rows(sets.similar_sets(members, threshold), expected)
+def test_without_crowds_the_links_are_exactly_the_similar_pairs(families, members, threshold):
+    assert_same_rows(similarity_links(members, threshold), _similar_pairs(families, threshold))
+
+
+@pytest.mark.parametrize(("threshold", "crowd"), [(Fraction(1, 2), 3), (Fraction(3, 4), 1)])
+def test_with_crowds_the_links_connect_the_same_sets(families, members, threshold, crowd):
+    links = [tuple(sorted(link)) for link in similarity_links(members, threshold, crowd).collect()]
+    similar = _similar_pairs(families, threshold)
+    assert set(links) <= set(similar) and _groups(links) == _groups(similar)
+
+
+def test_near_copies_are_not_paired_with_each_other(spark):
+    common_and_own = F.explode(F.array_append(F.sequence(F.lit(-20), F.lit(-1)), F.col("id").cast("int")))
+    near_copies = spark.range(3000).select(F.col("id").alias("set_id"), common_and_own.alias("member"))
+    assert_same_rows(similarity_links(near_copies, Fraction(1, 2)), [(n, 0) for n in range(1, 3000)])
 
 
 def test_equal_sets_share_a_representative(families, members):

@@ -47,13 +47,11 @@ def workbook(sheets: Sheets, inline: bool = False) -> bytes:
     }
     for name, rows in sheets.items():
         data = "".join(row(row_no, cells) for row_no, cells in rows.items())
-        parts[
-            f"xl/worksheets/sheet{numbers[name]}.xml"
-        ] = f"<worksheet {_MAIN}><sheetData>{data}</sheetData></worksheet>"
+        sheet = f"<worksheet {_MAIN}><sheetData>{data}</sheetData></worksheet>"
+        parts[f"xl/worksheets/sheet{numbers[name]}.xml"] = sheet
     if shared:
-        parts["xl/sharedStrings.xml"] = f"<sst {_MAIN}>" + "".join(
-            f"<si>{_text(text)}</si>" for text in shared
-        ) + "</sst>"
+        strings = "".join(f"<si>{_text(text)}</si>" for text in shared)
+        parts["xl/sharedStrings.xml"] = f"<sst {_MAIN}>{strings}</sst>"
 
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
