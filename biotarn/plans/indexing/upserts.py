@@ -19,6 +19,8 @@ from biotarn.sources.store import IndexStore
 
 EVENT_KEY = ["index_name", "dataset_filename", "event_key"]
 
+_DOCUMENT = ["doc_id", "index_name", "loaded_at", "body", "file_path", "new_id"]
+
 
 def _keyed_events(documents: DataFrame) -> DataFrame:
     found = events(documents, DATASET, SUBJECT, "pat_code", "data_id")
@@ -29,8 +31,8 @@ def _has_key() -> Column:
     return F.col("dataset_filename").isNotNull() & F.col("event_key").isNotNull()
 
 
-def _keyless(keyed: DataFrame, *origin: str) -> DataFrame:
-    return keyed.where(~_has_key()).select("index_name", "body", F.concat_ws(":", *origin).alias("origin"))
+def _keyless(keyed: DataFrame, *place: str) -> DataFrame:
+    return keyed.where(~_has_key()).select("doc_id", "index_name", "body", F.concat_ws(":", *place).alias("place"))
 
 
 def import_distinct_events(store: IndexStore, index_docs: DataFrame) -> None:
@@ -38,29 +40,31 @@ def import_distinct_events(store: IndexStore, index_docs: DataFrame) -> None:
     keyed = _keyed_events(index_docs)
     latest = latest_per_key(keyed.where(_has_key()), EVENT_KEY, ["doc_id"]).select(*index_docs.columns)
     documents = latest.unionByName(index_docs.where(~in_view(EVENTS)))
-    store.commit(store.catalog.next_version(), add=documents, keyless=_keyless(keyed, "doc_id"))
+    store.commit(store.catalog.next_version(), add=documents, keyless=_keyless(keyed))
 
 
 def upsert_events(store: IndexStore, lines: DataFrame) -> DataFrame:
     """Merge the events among bulk lines into the store, rewriting only the indices that they name.
 
-    An incoming event beats a stored one, and a later file or line beats an earlier. Returns all
-    stored events with the ``outcome`` of this merge: inserted, replaced or kept.
+    An incoming event beats a stored one, and a later file, line or load beats an earlier. Returns
+    all stored events with the ``outcome`` of this merge: inserted, replaced or kept.
     """
-    version, place = store.catalog.next_version(), ["file_path", "pair_no"]
-    waiting = materialize(_keyed_events(identify_pairs(lines).where(F.col("status") == LOADED)))
-    mergeable = waiting.where(_has_key())
-    keys, touched = mergeable.select(*EVENT_KEY).distinct(), mergeable.select("index_name").distinct()
-    stored = _keyed_events(lookup(store.documents(), touched, "index_name", "left_semi"))
-
-    incoming = latest_per_key(as_documents(mergeable, store.next_doc_id()), EVENT_KEY, place)
-    merged = lookup(stored, keys, EVENT_KEY, "left_anti").unionByName(incoming, allowMissingColumns=True)
-    store.commit(version, empty=touched, add=merged, keyless=_keyless(waiting, *place))
-
-    replaced = stored.select(*EVENT_KEY, F.lit("replaced").alias("outcome")).distinct()
-    outcomes = keys.join(replaced, EVENT_KEY, "left").fillna({"outcome": "inserted"})
+    version = store.catalog.next_version()
+    waiting = materialize(identify_pairs(lines).where((F.col("status") == LOADED) & in_view(EVENTS)))
+    touched = waiting.select("index_name").distinct()
+    incoming = as_documents(waiting, store.next_doc_id()).withColumn("place", F.struct("file_path", "pair_no"))
+    stored = lookup(store.documents(), touched, "index_name", "left_semi")
+    both = stored.select(*_DOCUMENT).unionByName(incoming.select(*_DOCUMENT, "place"), allowMissingColumns=True)
+    keyed = _keyed_events(both)
+
+    n_incoming = F.count("place")
+    outcome = F.when(n_incoming == F.count("*"), "inserted").when(n_incoming > 0, "replaced").alias("outcome")
+    merged = materialize(latest_per_key(keyed.where(_has_key()), EVENT_KEY, ["place", "doc_id"], outcome))
+    store.commit(version, empty=touched, add=merged, keyless=_keyless(keyed, "file_path", "place.pair_no"))
+
+    changes = merged.where(F.col("outcome").isNotNull()).select("doc_id", "outcome")
     return (
-        lookup(_keyed_events(store.documents()), outcomes, EVENT_KEY)
-        .fillna({"outcome": "kept"})
-        .select(*EVENT_KEY, SUBJECT, "body", "outcome")
+        _keyed_events(store.documents())
+        .join(changes, "doc_id", "left")
+        .select(*EVENT_KEY, SUBJECT, "body", F.coalesce("outcome", F.lit("kept")).alias("outcome"))
     )

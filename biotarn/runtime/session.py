@@ -49,8 +49,9 @@ def apply_defaults(spark: SparkSession) -> None:
     }
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(cores)
-        # Local files open fast and JSON packs tenfold, so even small files are worth splitting.
+        # Local files open fast and JSON packs tenfold, so even small inputs are worth splitting.
         defaults["spark.sql.files.openCostInBytes"] = "256k"
+        defaults["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "128k"
     else:
         # The streams never drop state, so it must be able to outgrow the heap.
         defaults["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE

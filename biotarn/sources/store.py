@@ -15,7 +15,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from biotarn.model.indices import DATASET, SUBJECT, index_kind
@@ -37,13 +37,6 @@ MAPPINGS = """
 _CONTENTS = "load string, index_name string, file string, n_docs bigint, last_doc_id bigint, is_live boolean"
 
 
-def _emptied(contents: DataFrame, indices: DataFrame) -> DataFrame:
-    """The catalog's contents without some distinct indices. Loads of which nothing is left are forgotten."""
-    marked = with_membership(contents, indices, "index_name", "goes")
-    marked = marked.withColumn("is_live", F.col("is_live") & ~F.col("goes")).drop("goes")
-    return lookup(marked, marked.where("is_live").select("load").distinct(), "load", "left_semi")
-
-
 class IndexStore:
     """The store under ``path``; it is empty until something is committed."""
 
@@ -53,6 +46,7 @@ class IndexStore:
         self.path = filesystem.qualified(spark, path)
         self.catalog = VersionedTable(spark, posixpath.join(self.path, "catalog"))
         self._documents = posixpath.join(self.path, "documents")
+        self._loads_by_version: dict[str, list[Row]] = {}
 
     @classmethod
     def of_tables(cls, spark: SparkSession, data_dir: str) -> IndexStore:
@@ -81,10 +75,7 @@ class IndexStore:
 
     def documents(self) -> DataFrame:
         """The documents of all indices. Every discovery query takes this table."""
-        contents = self._contents()
-        # One row per load, that is per commit, however many indices and documents there are.
-        loads = contents.groupBy("load").agg(F.bool_and("is_live").alias("whole"), F.bool_or("is_live").alias("used"))
-        in_use = loads.where("used").collect()
+        contents, in_use = self._snapshot()
         whole = self._read([f"load={row.load}" for row in in_use if row.whole])
         partial = self._read([f"load={row.load}" for row in in_use if not row.whole])
         remainder = lookup(partial, contents.where(~F.col("is_live")), ["load", "index_name"], "left_anti")
@@ -98,7 +89,8 @@ class IndexStore:
 
     def next_doc_id(self) -> int:
         """An id above those of all documents in the store."""
-        return 1 if self.is_new() else (self._contents().agg(F.max("last_doc_id")).first()[0] or 0) + 1
+        _, in_use = self._snapshot()
+        return max((row.last_doc_id for row in in_use), default=0) + 1
 
     def commit(
         self,
@@ -112,15 +104,17 @@ class IndexStore:
     ) -> None:
         """Change the store in one step, as ``version`` of the catalog.
 
-        The indices named in ``empty`` lose their documents but stay listed. Those in ``declare``
+        The distinct indices in ``empty`` lose their documents but stay listed. Those in ``declare``
         are listed with the given template. The documents in ``add`` are appended, creating their
         indices as needed. ``reports``, such as ``quarantine``, are kept with the commit.
         """
-        indices, contents = self.indices(), self._contents()
+        indices, (contents, in_use) = self.indices(), self._snapshot()
+        contents = contents.where(F.col("load").isin([row.load for row in in_use]))
         if declare is not None:
             indices = indices.join(declare, "index_name", "left_anti").unionByName(declare.select(*indices.columns))
         if empty is not None:
-            contents = _emptied(contents, empty)
+            marked = with_membership(contents, empty, "index_name", "goes")
+            contents = marked.withColumn("is_live", F.col("is_live") & ~F.col("goes")).drop("goes")
         if add is not None:
             added = self._write_load(add)
             contents = contents.unionByName(added)
@@ -146,6 +140,21 @@ class IndexStore:
     def _contents(self) -> DataFrame:
         return self.catalog.read("contents", _CONTENTS)
 
+    def _snapshot(self) -> tuple[DataFrame, list[Row]]:
+        """The newest contents, and a row for each load still in use: at most one per commit since compaction."""
+        if self.is_new():
+            return empty_frame(self.spark, _CONTENTS), []
+        version = self.catalog.location("contents")
+        contents = self.spark.read.schema(_CONTENTS).parquet(version)
+        if version not in self._loads_by_version:
+            loads = contents.groupBy("load").agg(
+                F.bool_or("is_live").alias("used"),
+                F.bool_and("is_live").alias("whole"),
+                F.max("last_doc_id").alias("last_doc_id"),
+            )
+            self._loads_by_version = {version: loads.where("used").collect()}
+        return contents, self._loads_by_version[version]
+
     def _write_load(self, documents: DataFrame) -> DataFrame:
         """Write documents as a new load, and return its rows for the catalog."""
         folder = f"load=l{uuid.uuid4().hex}"

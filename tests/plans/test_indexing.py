@@ -59,7 +59,7 @@ def test_the_whole_run_resumes_at_the_load_and_notices_a_wrong_count(spark, empt
 def test_appending_keeps_what_is_there_and_adds_nothing_twice(spark, tmp_path):
     store = IndexStore.of_tables(spark, str(tmp_path))
     store.import_documents(spark.createDataFrame(_documents(("a", _event("old"))), SCHEMAS["index_docs"]))
-    # The middle pair is corrupted on purpose; the one after it has a document that looks like an action.
+    # Made up for the test: the third pair is corrupted, and the last has a document that looks like an action.
     text = bulk_text("a", _event("twin"), _event("twin")) + '{"index":\n{}\n' + bulk_text(
         "b", {"index": {"_index": "c"}}
     )
@@ -102,6 +102,20 @@ def test_a_reload_replaces_only_the_manifests_indices_and_all_at_once(spark, tmp
     assert "indices without a mapping template: 1, such as unfilled" in caplog.text
 
 
+def test_missing_indices_are_registered_without_changing_earlier_entries(spark, tmp_path):
+    def register(folder, **templates):
+        target = {"kind": "events", "index_file": "f"}
+        targets = [target | {"index_id": name, "mapping_template": template} for name, template in templates.items()]
+        tables = write_tables(
+            folder, manifest=[{"project": "x1", "targets": targets}], index_docs=_documents(("full", {}))
+        )
+        queries.missing_indices(spark, tables, output=f"{tmp_path}/store")
+
+    register(tmp_path / "first", a="old.json", full="old.json")
+    register(tmp_path / "second", a="new.json", b="new.json", left_to_loading=None)
+    assert_same_rows(IndexStore(spark, f"{tmp_path}/store").indices(), [("a", "old.json"), ("b", "new.json")])
+
+
 def test_a_delete_shows_only_when_whole_and_repeats_as_nothing(spark, odd_lake, tmp_path):
     store, everything = IndexStore(spark, str(tmp_path)), load(odd_lake, "index_docs")
     with stopped_before_publishing("version-0000000001"):

@@ -77,7 +77,7 @@ def test_unreadable_workbooks_are_quarantined_and_only_they_are_tried_again(spar
 
     table = VersionedTable(spark, str(tmp_path))
     first, second = (workbook({"Sheet": {2: [text]}}) for text in ("first", "second"))
-    # The second file is cut short on purpose.
+    # Both workbooks are made up for the test, and the second is cut short on purpose.
     assert_same_rows(deliver(whole=first, cut=first[:-40]), [("whole", "first")])
     assert_same_rows(table.read("quarantine"), [("cut", "BadZipFile: File is not a zip file")])
     assert_same_rows(deliver(whole=second, cut=second), [("whole", "first"), ("cut", "second")])

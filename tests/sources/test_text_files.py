@@ -66,7 +66,7 @@ def test_odd_cells_and_paths_survive_writing_in_parts(spark, tmp_path, monkeypat
 
 
 def test_pairs_hold_across_splits_even_if_a_second_scan_would_split_otherwise(spark, tmp_path, configure, tiny_splits):
-    # Every seventh document is blanked on purpose, and the last action has none.
+    # Made up for the test: every seventh document is blank, and the last action has none.
     bodies = {n: "" if n % 7 == 0 else f'{{"index":{{"_index":"decoy"}},"n":{n}}}' for n in range(1, 101)}
     text = "".join(f'{{ "index": {{"_index": "i{n}"}} }}\n{body}\n' for n, body in bodies.items())
     lines = bulk.read_bulk_lines(Lake(spark, put(tmp_path, {"/index_1.ndjson": text + "{}"})))

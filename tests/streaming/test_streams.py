@@ -109,7 +109,7 @@ def test_bulk_files_are_loaded_once_and_bad_pairs_quarantined(spark, tmp_path):
 
     put(tmp_path / "files", {"/x1/index_1.ndjson": bulk_text("a", {}, {}), "/x1/notes.txt": bulk_text("a", {})})
     assert_same_rows(catch_up(), [("a", 2, 1, 0, 4)])
-    # The file is cut short on purpose.
+    # The file is made up for the test, and cut short on purpose.
     put(tmp_path / "files", {"/x 2/index_2.ndjson": bulk_text("a", {"subject_id": "p1"}, {"n": 1})[:-3]})
     assert_same_rows(_despite_stops(catch_up), [("a", 3, 2, 1, 24)])
     refused = IndexStore.of_tables(spark, str(tmp_path)).quarantine().select("file_path", "line_no", "status")
