@@ -100,8 +100,9 @@ def estimate_term_overlap(index_docs: DataFrame) -> DataFrame:
 
 def describe_measures(register_rows: DataFrame) -> DataFrame:
     """Count, range and approximate percentiles of every measure per sub-cohort, leaving out codes."""
-    cells = register_rows.unpivot(cleaned("delproj"), list(register.MEASURES), "measure", "cell")
-    readings = with_once(cells, value=register.reading("cell"))
+    by_measure = F.map_from_arrays(F.lit(list(register.MEASURES)), F.array(*register.MEASURES))
+    cells = register_rows.select(*cleaned("delproj"), F.explode(by_measure).alias("measure", "cell"))
+    readings = with_once(cells, value=register.reading("cell")).where(F.col("value").isNotNull())
     shares = F.lit(list(PERCENTILES.values()))
     spread = readings.groupBy("delproj", "measure").agg(
         F.count("value").alias("n_readings"),
@@ -110,4 +111,4 @@ def describe_measures(register_rows: DataFrame) -> DataFrame:
         F.percentile_approx("value", shares, PERCENTILE_ACCURACY).alias("percentiles"),
     )
     named = {name: F.col("percentiles")[i] for i, name in enumerate(PERCENTILES)}
-    return spread.where(F.col("n_readings") > 0).withColumns(named).drop("percentiles")
+    return spread.withColumns(named).drop("percentiles")

@@ -20,7 +20,7 @@ from biotarn.runtime.scratch import materialize
 from biotarn.runtime.session import task_count
 from biotarn.sources.bulk import write_bulk
 from biotarn.sources.delimited import TAB, read_written, write_delimited
-from biotarn.sources.lake import Lake
+from biotarn.sources.lake import Lake, part_number
 from biotarn.sources.versioned import VersionedTable
 
 
@@ -74,7 +74,7 @@ class Publisher:
         places = self.pending(product, datasets).select(F.col("file_path").alias("dataset_filename"), "silver_path")
         wanted = targets(datasets).where(F.col("kind") == product.kind).withColumn("silver_path", product.silver_path())
         documents = self._through_silver(product, lookup(rows, places, "dataset_filename", "inner"))
-        self._write_gold(product.name, documents, wanted)
+        self._write_in_silver_order(product.name, self._for_gold(documents, wanted))
 
     def publish_file(self, product: TableProduct, rows: DataFrame, project: str, index_name: str) -> str:
         """Write all ``rows`` as a project's one silver and one gold file, without a manifest. Returns the gold path."""
@@ -88,7 +88,7 @@ class Publisher:
         placed = unless_finished(rows, SILVER, silver_path).withColumn("silver_path", F.lit(silver_path))
         documents = self._through_silver(product, placed).where(F.col("file_path") == silver_path)
         addressed = documents.withColumns({"file_path": F.lit(gold_path), "index_name": F.lit(index_name)})
-        write_bulk(self.lake, unless_finished(addressed, GOLD, gold_path), product.name, ["position"])
+        self._write_in_silver_order(product.name, unless_finished(addressed, GOLD, gold_path))
         return gold_path
 
     def publish_documents(self, name: str, stamped: DataFrame, to_gold: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -101,7 +101,7 @@ class Publisher:
         by_project = new.repartitionByRange(task_count(self.lake.spark), "file_path")
         self.lake.write_batch(by_project, SILVER, name, (), "text")
         documents = materialize(to_gold(self.lake.read_batches(SILVER, name, {"body": "string"}, "text")))
-        self._write_gold(name, documents, stamped)
+        write_bulk(self.lake, self._for_gold(documents, stamped), name, ["position"])
         return self._addressed(documents, stamped, "gold_path").select("gold_path", "body")
 
     def report(self, name: str, findings: DataFrame) -> None:
@@ -117,13 +117,21 @@ class Publisher:
         write_delimited(self.lake, placed, SILVER, product.name, TAB, product.order)
         headers = list(product.headers.values())
         silver = read_written(self.lake, SILVER, product.name, TAB, headers)
-        return product.encode(silver.withColumn("position", F.monotonically_increasing_id()), headers)
+        position = F.struct(part_number("part").alias("part_no"), "part", F.monotonically_increasing_id())
+        return product.encode(silver.withColumn("position", position), headers)
 
     @staticmethod
     def _addressed(documents: DataFrame, wanted: DataFrame, *address: str) -> DataFrame:
         from_silver = documents.select(F.col("file_path").alias("silver_path"), "position", "body")
         return lookup(from_silver, wanted.select("silver_path", *address), "silver_path", "inner")
 
-    def _write_gold(self, name: str, documents: DataFrame, wanted: DataFrame) -> None:
+    def _for_gold(self, documents: DataFrame, wanted: DataFrame) -> DataFrame:
+        """The documents once for each unfinished target, with its ``file_path`` and ``index_name``."""
         addressed = self._addressed(documents, self._unfinished(wanted, GOLD, "gold_file"), "gold_file", "index_name")
-        write_bulk(self.lake, addressed.withColumnRenamed("gold_file", "file_path"), name, ["position"])
+        return addressed.withColumnRenamed("gold_file", "file_path")
+
+    def _write_in_silver_order(self, name: str, documents: DataFrame) -> None:
+        """Write each silver part as the gold part of the same number, so that a correction stays after its row."""
+        tasks = task_count(self.lake.spark)
+        task = F.least("position.part_no", F.lit(tasks - 1)).cast("int")
+        write_bulk(self.lake, documents.repartitionById(tasks, task), name, ["position"])

@@ -104,7 +104,7 @@ def _reduce_sheets(sheet_rows: DataFrame, kept: DataFrame, analytes: Sequence[st
 def read_workbook_subsets(lake: Lake) -> DataFrame:
     """The reduced sheets as sheet rows. A sample's rows also tell its ``data_id``, ``is_drawn`` and ``is_qc``."""
     columns = _SHEET_COLUMNS | {"data_id": "string", "is_drawn": "boolean", "is_qc": "boolean"}
-    return lake.read_batches(BRONZE, _SHEET_BATCH, columns, "parquet")
+    return lake.read_batches(BRONZE, _SHEET_BATCH, columns, "parquet").drop("part")
 
 
 def subset_workbooks(

@@ -28,12 +28,12 @@ from biotarn.sources.listing import list_files
 
 _FOLDERS = ("project", "dataset", "file")
 _BATCH_PART = r"^/lake/([^/]+)/batch=[^/]+/project=([^/]+)/dataset=([^/]+)/file=([^/]+)/[^/]+\z"
-_PART_NAME = r"/(?:index_)?part-([0-9]{5,})[^/]*\z"
+_PART_NAME = r"(?:^|/)(?:index_)?part-([0-9]{5,})[^/]*\z"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def part_number(uri: Column | str) -> Column:
-    """The number in the name of a stored part, or null for a plain file."""
+    """The number in the name or URI of a stored part, or null for a plain file."""
     return F.get(F.regexp_extract_all(uri, F.lit(_PART_NAME), 1), 0).try_cast("bigint")
 
 
@@ -113,14 +113,18 @@ class Lake:
     def read_batches(
         self, zone: str, name: str, columns: Mapping[str, str], file_format: str, **options: object
     ) -> DataFrame:
-        """``file_path`` and the ``columns``, given with their types, of all batches written under ``name``."""
+        """``file_path`` and the ``columns``, given with their types, of all batches written under ``name``.
+
+        The last column, ``part``, is the name of the stored part that a row came from.
+        """
         folder = f"{self.root}/lake/{zone}"
         batches = [f"{folder}/{batch}" for batch in filesystem.child_names(self.spark, folder, f"batch={name}-*")]
         stored = {**columns, **dict.fromkeys(("batch", *_FOLDERS), "string")}
         schema = ", ".join(f"`{field}` {data_type}" for field, data_type in stored.items())
         if batches:
-            rows = self.spark.read.load(batches, file_format, schema, basePath=folder, **options)
+            scan = self.spark.read.load(batches, file_format, schema, basePath=folder, **options)
+            rows = scan.withColumn("part", F.col("_metadata.file_name"))
         else:
-            rows = empty_frame(self.spark, schema)
+            rows = empty_frame(self.spark, f"{schema}, part string")
         path = _path_from_folders(F.lit(zone), *map(F.col, _FOLDERS))
-        return with_once(rows, file_path=path).select("file_path", *map(column, columns))
+        return with_once(rows, file_path=path).select("file_path", *map(column, columns), "part")

@@ -7,13 +7,19 @@ import json
 
 import pytest
 import yaml
+from pyspark.sql import functions as F
 
 from biotarn.model import register
 from biotarn.model.indices import VARIABLE_ATTRIBUTES
+from biotarn.model.manifest import of_source
 from biotarn.plans.curation import queries
+from biotarn.plans.curation.publishing import Publisher
+from biotarn.plans.curation.register_events import HEALTH_EVENTS, health_events
+from biotarn.sources.lake import Lake
+from biotarn.sources.tables import read_table
 from biotarn.sources.versioned import VersionedTable
 from tests.support import by_hand
-from tests.support.files import lines, put, snapshot, stopped_before_publishing
+from tests.support.files import lines, parts, put, snapshot, stopped_before_publishing
 from tests.support.tables import assert_same_rows, write_tables
 
 
@@ -198,3 +204,13 @@ def test_proteins_are_published_once_each_under_the_vendors_headers(spark, tmp_p
     queries.publish_proteins(spark, tables, lake=root)
     protein = {"OlinkID": "007", "UniProt": None, "Assay": "IL1", "Panel": "A", "dataset.filename": path}
     assert _gold(tmp_path, "analytes") == [protein]
+
+
+def test_gold_keeps_the_row_order_of_a_long_register_so_that_corrections_come_last(spark, demo, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    cells = dict.fromkeys(register.COLUMNS, F.col("row_no").cast("string"))
+    rows = spark.range(1, 20_001).toDF("row_no").withColumn("file_path", F.lit("/lake/1_bronze/reg/extract.tsv"))
+    registers = of_source(read_table(spark, demo, "manifest"), "register")
+    Publisher(Lake(spark, str(tmp_path))).publish(HEALTH_EVENTS, registers, health_events(rows.withColumns(cells)))
+    assert len(parts(tmp_path, "lake/3_gold/**")) > 1
+    assert [int(event["pat_code"]) for event in _gold(tmp_path, "health_events")] == list(range(1, 20_001))

@@ -61,7 +61,7 @@ def test_odd_cells_and_paths_survive_writing_in_parts(spark, tmp_path, monkeypat
 
     assert len(parts(tmp_path)) > len(paths)
     assert_same_rows(lake.files(), zip(paths))
-    assert_same_rows(read_written(lake, SILVER, "odd", separator, list(HEADERS)), frame.drop("row_no"))
+    assert_same_rows(read_written(lake, SILVER, "odd", separator, list(HEADERS)).drop("part"), frame.drop("row_no"))
     assert_same_rows(read_delimited(lake, SILVER, "*", separator, HEADERS), rows)
 
 
