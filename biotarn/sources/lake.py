@@ -64,9 +64,16 @@ class Lake:
         """Tell whether anything has been written to a zone yet."""
         return filesystem.exists(self.spark, f"{self.root}/lake/{zone}")
 
-    def files(self, zone: str | None = None) -> DataFrame:
-        """The ``file_path`` of every file under the root or in one zone, however it is stored."""
-        listed = list_files(self.spark, self.root, f"/lake/{zone}" if zone else "")
+    def files(self, zone: str) -> DataFrame:
+        """The ``file_path`` of every file that readers find in a zone now, however it is stored. None is opened."""
+        if not self.has_zone(zone):
+            return empty_frame(self.spark, "file_path string")
+        found = self.scan(self.spark.read.format("binaryFile"), zone, "*")
+        return found.select(self.path_of(F.col("_metadata.file_path")).alias("file_path")).distinct()
+
+    def all_files(self) -> DataFrame:
+        """Like :meth:`files`, for everything under the root, empty and hidden files included."""
+        listed = list_files(self.spark, self.root)
         return listed.select(self._lake_path(F.col("path")).alias("file_path")).distinct()
 
     def path_of(self, uri: Column | str) -> Column:

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biotarn.runtime.filesystem import exists, qualified
-from biotarn.runtime.session import empty_frame
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -43,18 +42,17 @@ def _open_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch])
             yield pa.RecordBatch.from_pylist([c for c in children if not _BOOKKEEPING.search(c["path"])], _ENTRY)
 
 
-def list_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
-    """The ``path``, relative to ``root``, of every file under ``root + folder``. No file is opened.
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ``path``, relative to ``root``, of every file under it. No file is opened.
 
     The top levels are opened one at a time, and what they hold is dealt out over the tasks;
     each task then lists its folders to any depth. Drafts, checksums and markers are left out.
     """
-    root = qualified(spark, root)
-    if not exists(spark, root + folder):
-        return empty_frame(spark, "path string")
-    entries = spark.range(1, numPartitions=1).select(F.lit(folder).alias("path"), F.lit(True).alias("is_folder"))
-    schema = "path string, is_folder boolean"
-    for _ in range(SPREAD_LEVELS - folder.count("/")):
-        entries = entries.mapInArrow(partial(_open_folders, root, False), schema)
+    if not exists(spark, root):
+        raise FileNotFoundError(f"there is no folder {root}")
+    open_folders, schema = partial(_open_folders, qualified(spark, root)), "path string, is_folder boolean"
+    entries = spark.range(1, numPartitions=1).select(F.lit("").alias("path"), F.lit(True).alias("is_folder"))
+    for _ in range(SPREAD_LEVELS):
+        entries = entries.mapInArrow(partial(open_folders, False), schema)
         entries = entries.repartition(spark.sparkContext.defaultParallelism, "path")
-    return entries.mapInArrow(partial(_open_folders, root, True), schema).where(~F.col("is_folder")).select("path")
+    return entries.mapInArrow(partial(open_folders, True), schema).where(~F.col("is_folder")).select("path")

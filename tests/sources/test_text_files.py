@@ -60,7 +60,8 @@ def test_odd_cells_and_paths_survive_writing_in_parts(spark, tmp_path, monkeypat
     write_delimited(lake, frame, SILVER, "odd", separator, ["row_no"])
 
     assert len(parts(tmp_path)) > len(paths)
-    assert_same_rows(lake.files(), zip(paths))
+    assert_same_rows(lake.files(SILVER), zip(paths))
+    assert_same_rows(lake.all_files(), zip(paths))
     assert_same_rows(read_written(lake, SILVER, "odd", separator, list(HEADERS)).drop("part"), frame.drop("row_no"))
     assert_same_rows(read_delimited(lake, SILVER, "*", separator, HEADERS), rows)
 
