@@ -7,6 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_ENTRY = 64
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, which may have hot keys, to a table with few rows per key.
@@ -14,7 +17,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     Adaptive execution broadcasts ``table`` if its measured size allows, and otherwise splits the
     partitions of hot keys over many tasks. It only splits a join that has a shuffle of its own on
     each side, though, which is not so when a side was just grouped by the same keys. Adding the
-    keys' hash as one more join key guarantees those shuffles. No broadcast is ever forced.
+    keys' hash as one more join key guarantees those shuffles.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     key_hash = F.hash(*[F.col(key).cast("string") for key in keys])
@@ -24,6 +27,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return joined.drop("_key_hash")
 
 
+def narrowed_if_cheap(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Ahead of costly work, drop the rows whose text ``key`` is not in ``wanted``, if its keys fit a broadcast.
+
+    Otherwise all rows stay, since shuffling them would cost more than it saves. So the caller's
+    result must not depend on whether they were dropped.
+    """
+    keys = wanted.select(key).distinct()
+    (size,) = keys.agg(F.sum(F.octet_length(key) + _BYTES_PER_ENTRY)).first()
+    return rows.join(F.broadcast(keys), key, "left_semi") if (size or 0) <= MAX_BROADCAST_BYTES else rows
+
+
 def with_membership(rows: DataFrame, known: DataFrame, key: str, name: str) -> DataFrame:
     """Add the boolean column ``name``: whether ``known``, which has each key once, has the row's key."""
     flags = known.select(key, F.lit(True).alias(name))

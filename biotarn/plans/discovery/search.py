@@ -12,15 +12,21 @@ from biotarn.operators.columns import with_once
 from biotarn.operators.fields import column_name, with_fields
 from biotarn.operators.ranking import first_rows
 from biotarn.operators.search import Search, fuzzy, matching, may_hold, prefix
+from biotarn.runtime.scratch import materialize
 
 VARIABLE_NAME_FIELDS = ("aliases", "id", "label")
 
 
 def first_page(index_docs: DataFrame, search: Search, size: int) -> DataFrame:
-    """The first ``size`` hits by index and id, each with the exact number of all hits."""
+    """The first ``size`` hits by index and id, each with the exact number of all hits.
+
+    Hits are counted per index first, so the page needs a second look at ``size`` indices at most.
+    """
     hits = matching(index_docs, search).select("index_name", "doc_id", "body")
-    total = hits.agg(F.count("*")).scalar()
-    page = first_rows(hits, ["index_name", "doc_id"], size, "hit_no")
+    counts = materialize(hits.groupBy("index_name").count())
+    first_indices = [row.index_name for row in counts.orderBy("index_name").take(size)]
+    page = first_rows(hits.where(F.col("index_name").isin(first_indices)), ["index_name", "doc_id"], size, "hit_no")
+    total = counts.agg(F.sum("count")).scalar()
     return page.select("hit_no", "index_name", "doc_id", "body", total.alias("total_hits"))
 
 

@@ -10,8 +10,8 @@ from biotarn.model.indices import ANALYTES, DATASET, DESCRIPTORS, EVENTS, SUBJEC
 from biotarn.model.manifest import datasets, wanted_indices
 from biotarn.operators.columns import with_once
 from biotarn.operators.fields import with_fields
-from biotarn.operators.joins import lookup, with_membership
-from biotarn.runtime.scratch import materialize_all
+from biotarn.operators.joins import lookup, narrowed_if_cheap, with_membership
+from biotarn.runtime.scratch import materialize
 from biotarn.sources.bulk import good_pairs, only_bulk_files
 
 
@@ -70,12 +70,16 @@ def preview_reload(bulk_lines: DataFrame, index_docs: DataFrame) -> DataFrame:
     Documents are compared by their exact text, and copies count.
     """
     key = ["index_name", "dataset_filename"]
-    waiting = good_pairs(only_bulk_files(bulk_lines)).select("index_name", "body", F.lit(True).alias("is_waiting"))
-    stored = index_docs.select("index_name", "body", F.lit(False).alias("is_waiting"))
+
+    def digests(documents: DataFrame, is_waiting: bool) -> DataFrame:
+        named = with_fields(documents, DATASET).where(F.col("dataset_filename").isNotNull())
+        return named.select(*key, digest("body").alias("digest"), F.lit(is_waiting).alias("is_waiting"))
+
+    waiting = materialize(digests(good_pairs(only_bulk_files(bulk_lines)), is_waiting=True))
+    stored = digests(narrowed_if_cheap(index_docs, waiting, "index_name"), is_waiting=False)
     texts = (
-        with_fields(waiting.unionByName(stored), DATASET)
-        .where(F.col("dataset_filename").isNotNull())
-        .groupBy(*key, digest("body"))
+        waiting.unionByName(stored)
+        .groupBy(*key, "digest")
         .agg(F.count_if("is_waiting").alias("waiting"), F.count_if(~F.col("is_waiting")).alias("stored"))
     )
     unchanged = F.least("waiting", "stored")
@@ -93,15 +97,16 @@ def preview_reload(bulk_lines: DataFrame, index_docs: DataFrame) -> DataFrame:
 def compare_with_dictionaries(index_docs: DataFrame) -> DataFrame:
     """Which event fields of a dataset its dictionary documents, and which of its variables no event has."""
     key = ["dataset_filename", "variable_name"]
-    fields = (
+    variables = view(index_docs, VARIABLES, DATASET, "id", "aliases").select("dataset_filename", "id", "aliases")
+    variables = materialize(variables.distinct())
+    fields = materialize(
         with_once(index_docs.where(in_view(EVENTS)), fields=parse_map("body"))
         .withColumn("dataset_filename", F.col("fields")[DATASET])
+        .transform(narrowed_if_cheap, variables, "dataset_filename")
         .select("dataset_filename", F.explode("fields").alias("variable_name", "value"))
         .groupBy(*key)
         .agg(F.count("value").alias("n_filled"))
     )
-    variables = view(index_docs, VARIABLES, DATASET, "id", "aliases").select("dataset_filename", "id", "aliases")
-    fields, variables = materialize_all(fields, variables.distinct())
 
     names = variables.withColumn("variable_name", F.explode(F.array("id", "aliases"))).drop("aliases")
     mentions = names.groupBy(*key).agg(F.bool_or(F.col("variable_name").eqNullSafe(F.col("id"))).alias("is_id"))

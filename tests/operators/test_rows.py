@@ -76,6 +76,13 @@ def test_a_lookup_in_an_aggregate_splits_its_hot_key(spark, configure):
     assert joined.where("count = 30000").count() == 30_000
 
 
+@pytest.mark.parametrize(("limit", "kept"), [(1000, ["a"]), (10, ["a", "b"])])
+def test_rows_are_narrowed_only_by_keys_that_fit_a_broadcast(spark, monkeypatch, limit, kept):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    rows, wanted = (spark.createDataFrame(zip(keys), ["key"]) for keys in ("ab", "aac"))
+    assert_same_rows(joins.narrowed_if_cheap(rows, wanted, "key"), zip(kept))
+
+
 def test_a_union_fills_missing_columns_and_widens_clashing_ones(spark):
     tables = [spark.sql("SELECT 1 AS n, 7 AS code"), spark.sql("SELECT 0.5D AS n, 'S-1' AS code, true AS flag")]
     assert_same_rows(union_by_name(tables), [(1.0, "7", None), (0.5, "S-1", True)])
