@@ -27,6 +27,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return joined.drop("_key_hash")
 
 
+def fits_broadcast(table: DataFrame, *texts: str) -> bool:
+    """Measure whether a table is small enough to broadcast. ``texts`` are its columns of varying length."""
+    (size,) = table.agg(F.sum(sum(map(F.octet_length, texts), F.lit(_BYTES_PER_ENTRY)))).first()
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def lookup_measured(
+    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left", texts: Sequence[str] = ()
+) -> DataFrame:
+    """A :func:`lookup` in a written table that does not shuffle ``rows`` at all while it :func:`fits_broadcast`.
+
+    Adaptive execution only learns the table's size once the shuffle of the other side is under way.
+    """
+    if fits_broadcast(table, *texts):
+        return rows.join(F.broadcast(table), keys if isinstance(keys, str) else list(keys), how)
+    return lookup(rows, table, keys, how)
+
+
 def narrowed_if_cheap(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Ahead of costly work, drop the rows whose text ``key`` is not in ``wanted``, if its keys fit a broadcast.
 
@@ -34,8 +52,7 @@ def narrowed_if_cheap(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame
     result must not depend on whether they were dropped.
     """
     keys = wanted.select(key).distinct()
-    (size,) = keys.agg(F.sum(F.octet_length(key) + _BYTES_PER_ENTRY)).first()
-    return rows.join(F.broadcast(keys), key, "left_semi") if (size or 0) <= MAX_BROADCAST_BYTES else rows
+    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys, key) else rows
 
 
 def with_membership(rows: DataFrame, known: DataFrame, key: str, name: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from biotarn.runtime.scratch import materialize
@@ -50,3 +50,16 @@ def with_sorted_position(rows: DataFrame, keys: Sequence[str], order: Sequence[s
     """
     ranged = rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
     return _number_blocks(materialize(ranged), keys, order, name)
+
+
+def with_total_before(rows: DataFrame, order: Sequence[str | Column], amount: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over all earlier rows, in a unique ``order``.
+
+    Each sampled range is summed where it lies; only one total per range meets the others.
+    """
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()))
+    totals = ranged.groupBy("_block").agg(F.sum(amount).alias("_total"))
+    bases = totals.select("_block", (F.sum("_total").over(Window.orderBy("_block")) - F.col("_total")).alias("_base"))
+    so_far = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranged.withColumn(name, F.sum(amount).over(so_far) - F.col(amount)).join(bases, "_block")
+    return summed.withColumn(name, F.col("_base") + F.col(name)).drop("_block", "_base")

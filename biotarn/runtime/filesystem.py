@@ -9,7 +9,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +41,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file under a name that is not taken."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(content)
+
+
 def _children(spark: SparkSession, folder: str, pattern: str):
     filesystem, location = _resolve(spark, folder)
     if not filesystem.exists(location):

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import contextvars
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -42,6 +43,10 @@ def apply_defaults(spark: SparkSession) -> None:
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # The JVM never compiles longer methods, which makes parsing a wide row two to three times slower.
         "spark.sql.codegen.hugeMethodLimit": "8000",
+        # Jobs are chains of written steps; a finished step's shuffle files would only fill the disks.
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        # Python workers live outside the heap, so a batch of long texts must stay small.
+        "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
         # A repeated key does not make a document invalid JSON.
         "spark.sql.variant.allowDuplicateKeys": "true",
         # A lake has a folder per dataset; one listing task for each would mostly be overhead.
@@ -60,6 +65,22 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Hold SQL settings while the block runs. A stream started in it keeps them for its whole life."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Tell whether the whole application runs in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
