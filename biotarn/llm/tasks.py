@@ -1,0 +1,96 @@
+"""Running a function of one row, or of one small group of rows, over Arrow batches in Spark's tasks."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, groupby, islice
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from biotarn.runtime.session import apply_defaults, spread
+from biotarn.runtime.shipping import ship_library
+
+_ROWS_AT_ONCE = 4096
+
+
+def _prepare(spark: SparkSession) -> None:
+    apply_defaults(spark)
+    ship_library(spark)
+
+
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a list of Spark columns."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def _values(column: pa.Array | pa.ChunkedArray) -> list:
+    if pa.types.is_list(column.type) and pa.types.is_primitive(column.type.value_type):
+        return [item.values.to_numpy(zero_copy_only=False) if item.is_valid else None for item in column]
+    return column.to_pylist()
+
+
+def rows_of(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple]:
+    """Rows as tuples of Python values, with lists of numbers as NumPy arrays."""
+    return zip(*map(_values, batch.columns))
+
+
+def batch_of(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """The inverse of :func:`rows_of`."""
+    columns = list(zip(*rows)) or [()] * len(schema)
+    return pa.record_batch([pa.array(values, field.type) for values, field in zip(columns, schema)], schema=schema)
+
+
+def map_partitions(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Iterable[tuple]]], schema: str
+) -> DataFrame:
+    """``work`` turns the batches of a partition into chunks of result rows."""
+    _prepare(rows.sparkSession)
+    layout = arrow_schema(schema)
+    return rows.mapInArrow(lambda batches: (batch_of(chunk, layout) for chunk in work(batches)), schema)
+
+
+def map_rows(rows: DataFrame, work: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """The rows that ``work(*row)`` yields for each row."""
+
+    def each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable[tuple]]:
+        for batch in batches:
+            yield from _chunks(chain.from_iterable(work(*row) for row in rows_of(batch)))
+
+    return map_partitions(rows, each_batch, schema)
+
+
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], work: Callable[[list[tuple]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """The rows that ``work`` yields for each group, given the group's rows without their ``keys``.
+
+    Groups must be bounded. Unlike ``applyInArrow`` this does not pay for a batch per group, so
+    there may be billions of tiny ones.
+    """
+    width = len(keys)
+
+    def each_group(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable[tuple]]:
+        groups = groupby(chain.from_iterable(map(rows_of, batches)), lambda row: row[:width])
+        return _chunks(chain.from_iterable(work([row[width:] for row in group]) for _, group in groups))
+
+    keys_first = rows.select(*keys, *[name for name in rows.columns if name not in keys])
+    return map_partitions(spread(keys_first, *keys).sortWithinPartitions(*keys), each_group, schema)
+
+
+def score_column(score: Callable[..., float], *columns: Column) -> Column:
+    """The double ``score(*values)`` of each row. It is computed once, even if a filter uses it."""
+    _prepare(SparkSession.active())
+
+    def scores(*arrays):
+        return pa.array([score(*values) for values in zip(*map(_values, arrays))], pa.float64())
+
+    return F.arrow_udf(scores, "double").asNondeterministic()(*columns)
+
+
+def _chunks(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
+    while chunk := list(islice(rows, _ROWS_AT_ONCE)):
+        yield chunk
