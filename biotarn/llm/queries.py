@@ -2,17 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biotarn.llm.corpus import read_corpus_table
+from biotarn.llm.encoding import read_vocabulary
 from biotarn.llm.exact_dedup import find_copies_in_files
+from biotarn.llm.jaccard_join import jaccard_join
 from biotarn.llm.mixing import mix_sources, repeating_weights
+from biotarn.llm.neighbours import nearest_neighbours
+from biotarn.llm.pieces import encode_pieces
+from biotarn.llm.quality import train_quality
 from biotarn.llm.substring_dedup import remove_copied_passages
 from biotarn.llm.suffix_dedup import remove_repeated_bytes
+from biotarn.llm.token_files import audit_token_files, write_token_files
+from biotarn.llm.toxicity import TOXIC_FROM, train_toxicity_from_labels
+from biotarn.llm.training import in_fold
+from biotarn.runtime.scratch import new_location
 from biotarn.sources.tables import table_path
 
 SOURCE_WEIGHTS = (1, 2, 3)
+PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
+
+
+def _verdicts(documents: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
+    scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, by a model that has not seen the fifth of them that is held out."""
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = in_fold(0, 5)
+    model = train_toxicity_from_labels(documents.where(~held_out), labels.where(~held_out))
+    return _verdicts(documents, held_out, model.score(), TOXIC_FROM)
+
+
+def shingle_components(spark: SparkSession, data_dir: str, width: int = 4, percent: int = 85) -> DataFrame:
+    """Each document with the first of those that a chain of near-copies connects it to."""
+    return jaccard_join(read_corpus_table(spark, data_dir, "documents"), width, percent / 100).documents
 
 
 def repeated_byte_removal(spark: SparkSession, data_dir: str, length: int = 400) -> DataFrame:
@@ -22,6 +51,23 @@ def repeated_byte_removal(spark: SparkSession, data_dir: str, length: int = 400)
     return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, by a model that has not seen the quarter that is held out."""
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = in_fold(2, 4)
+    model = train_quality(documents, labels.where(~held_out), metadata=["n_chars"])
+    return _verdicts(documents, held_out, model.score(), 0.7)
+
+
+def token_file_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None, end_id: int = 2
+) -> DataFrame:
+    """Write the corpus as flat token files, and report from them each document's place and checksum."""
+    folder, tokenizer = output or new_location(spark, "tokens"), read_vocabulary(WORD_TOKENIZER, tokenizer_dir)
+    write_token_files(read_corpus_table(spark, data_dir, "documents"), folder, tokenizer, end_id)
+    return audit_token_files(spark, folder)
+
+
 def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """How many words of each document a mix takes in which the sources weigh 1, 2, 3, 1, 2, 3 and so on."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -37,3 +83,13 @@ def copied_passage_removal(spark: SparkSession, data_dir: str, window: int = 50)
     """What is left of each document without the passages that an earlier document has."""
     cleaned = remove_copied_passages(read_corpus_table(spark, data_dir, "documents"), window)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str, k: int = 20, every: int = 20) -> DataFrame:
+    """The nearest embeddings, by inner product, of each one whose id is divisible by ``every``."""
+    return nearest_neighbours(read_corpus_table(spark, data_dir, "embeddings"), F.col("vec_id") % every == 0, k)
+
+
+def sentencepiece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, checked against that library and decoded again."""
+    return encode_pieces(read_corpus_table(spark, data_dir, "documents"), read_vocabulary(PIECE_MODEL, tokenizer_dir))
