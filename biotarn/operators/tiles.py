@@ -40,7 +40,9 @@ def search_in_tiles(
     def tiled(rows: DataFrame, own: str, other: str):
         placed = lookup_measured(rows, parts, keys, "inner").withColumn(own, F.pmod(F.xxhash64(row_id), F.col(own)))
         repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return spread(repeated, *keys, *_SIDES).groupBy(*keys, *_SIDES)
+        # Both sides may stem from one table, whose columns the cogroup could not tell apart.
+        renamed = repeated.select(*[F.col(name).alias(name) for name in repeated.columns])
+        return spread(renamed, *keys, *_SIDES).groupBy(*keys, *_SIDES)
 
     both = tiled(stored, *_SIDES).cogroup(tiled(asking, *reversed(_SIDES)))
     return both.applyInArrow(lambda left, right: search(left, right), schema)
