@@ -34,11 +34,11 @@ from xxhash import xxh3_128_digest
 from biotarn.llm.corpus import identified_texts, without_documents
 from biotarn.llm.divide_skip import InvertedLists
 from biotarn.llm.fingerprints import window_prints, word_prints
-from biotarn.llm.tasks import arrow_schema, batch_of, map_groups, map_rows, rows_of
 from biotarn.operators.components import connected_components
 from biotarn.operators.joins import lookup, lookup_measured
 from biotarn.operators.tiles import search_in_tiles
 from biotarn.runtime.scratch import materialize
+from biotarn.runtime.tasks import arrow_schema, batch_of, map_groups, map_rows, rows_of
 
 _LINKS = "a long, b long, overlap long, similarity double"
 # The share of a set by which its prefix is longer than it must be. The longer, the more it rules out.

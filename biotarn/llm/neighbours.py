@@ -23,11 +23,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from biotarn.llm.corpus import one_row_per_id
-from biotarn.llm.tasks import arrow_schema, batch_of, map_partitions
 from biotarn.operators.joins import lookup_measured
 from biotarn.operators.tiles import search_in_tiles
 from biotarn.runtime.reporting import log
 from biotarn.runtime.scratch import materialize
+from biotarn.runtime.tasks import arrow_schema, batch_of, map_partitions
 
 _SHORTLISTS = "query_id long, vec_id array<long>, score array<double>"
 _CELLS_AT_ONCE = 2**20

@@ -22,7 +22,7 @@ from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
 from biotarn.llm.corpus import whole_text
 from biotarn.llm.encoding import WordCache, limit_threads
-from biotarn.llm.tasks import map_partitions, rows_of
+from biotarn.runtime.tasks import map_partitions, rows_of
 
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from biotarn.llm.corpus import text_bytes, word_lists
-from biotarn.llm.tasks import map_rows, rows_of, score_column
 from biotarn.llm.training import Adam, known_labels, sample_texts, sigmoid
+from biotarn.runtime.tasks import map_rows, rows_of, score_column
 
 WORD_BUCKETS = 1024
 

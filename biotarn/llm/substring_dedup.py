@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from biotarn.llm.corpus import identified_texts, word_lists
 from biotarn.llm.fingerprints import equal_runs, minimizers, window_prints, word_prints
 from biotarn.llm.spans import SPANS, covered, gather_spans, unpack_spans
-from biotarn.llm.tasks import map_rows
 from biotarn.operators.joins import lookup
 from biotarn.runtime.scratch import materialize
+from biotarn.runtime.tasks import map_rows
 
 # A row stands for the full windows at ``[start, end)`` that extend one shorter window. ``key`` is
 # that window's fingerprint and ``extensions`` an independent one of all those full windows together.

@@ -27,9 +27,9 @@ from biotarn.llm.corpus import identified_texts
 from biotarn.llm.deep_shallow import prefix_intervals, sort_suffixes
 from biotarn.llm.fingerprints import equal_runs, minimizers, window_prints
 from biotarn.llm.spans import SPANS, gather_spans, merge_spans, unpack_spans
-from biotarn.llm.tasks import map_groups, map_rows
 from biotarn.operators.joins import lookup
 from biotarn.runtime.scratch import materialize
+from biotarn.runtime.tasks import map_groups, map_rows
 
 _WINDOWS_AT_ONCE = 2**15
 # Each pass leaves an anchor this many times fewer places within a window.

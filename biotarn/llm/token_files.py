@@ -28,11 +28,11 @@ from tokenizers import Tokenizer
 
 from biotarn.llm.corpus import identified_texts
 from biotarn.llm.encoding import text_encoder
-from biotarn.llm.tasks import map_partitions, map_rows, rows_of
 from biotarn.operators.ordinals import with_total_before
 from biotarn.runtime import filesystem
 from biotarn.runtime.scratch import materialize
 from biotarn.runtime.session import spread, task_count
+from biotarn.runtime.tasks import map_partitions, map_rows, rows_of
 from biotarn.sources.tables import write_table
 
 _PARTS = "part string, first_doc_id long, n_documents long, n_tokens long, id_bytes int"

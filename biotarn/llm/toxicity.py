@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from biotarn.llm.corpus import text_bytes, whole_text, word_lists
 from biotarn.llm.fingerprints import window_prints, word_prints
-from biotarn.llm.tasks import map_rows, rows_of, score_column
 from biotarn.llm.training import Adam, known_labels, sample_texts, sigmoid
 from biotarn.runtime.scratch import materialize
+from biotarn.runtime.tasks import map_rows, rows_of, score_column
 
 TOXIC_FROM = 0.5
 
