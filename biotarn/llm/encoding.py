@@ -8,32 +8,34 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from tokenizers import Tokenizer
 
-from biotarn.llm.corpus import word_lists
-
-_WORDS_AT_ONCE = 2**16
+_WORDS_AT_ONCE = 2**13
 _CACHE_BYTES = 64 * 2**20
 _BYTES_PER_ENTRY = 160
 
+# A run of Latin-1 letters and then a run of marks, which each of the splits below parts just there.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]*)([!#$%&*,.:;?]*)")
+
 # Normalisers and split patterns after which no token can reach across ASCII white space.
 _WORDWISE_NORMALISERS = [
     {"type": "NFC"},
-    {"type": "NFD"},
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
 _WORDWISE_SPLITS = [
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -61,45 +63,34 @@ class WordCache:
     that come up again are carried over from there.
     """
 
-    def __init__(self, encode: Callable[[list], Iterable[list[int]]], max_bytes: int = _CACHE_BYTES):
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], max_bytes: int = _CACHE_BYTES):
         self._encode, self._max_bytes = encode, max_bytes
         self._young, self._old, self._bytes = {}, {}, 0
 
-    def encode(self, texts: Iterable[Iterable[list]]) -> Iterator[np.ndarray]:
-        """The ids of each text, which is given as consecutive lists of its words."""
-        parts: list[bytes] = []
-        for batch in self._batches(texts):
-            self._learn(set(chain.from_iterable(filter(None, batch))))
-            for words in batch:
-                if words is None:
-                    yield np.frombuffer(b"".join(parts), np.int32)
-                    parts = []
-                else:
-                    parts.append(b"".join(map(self._young.__getitem__, words)))
-
-    @staticmethod
-    def _batches(texts: Iterable[Iterable[list]]) -> Iterator[list[list | None]]:
-        """Lists of words, with ``None`` after each text's last, in batches of a bounded number of words."""
-        batch, n_words = [], 0
-        for words in chain.from_iterable(chain(text, [None]) for text in texts):
-            batch.append(words)
-            n_words += len(words or ())
-            if n_words >= _WORDS_AT_ONCE:
-                yield batch
-                batch, n_words = [], 0
-        yield batch
-
-    def _learn(self, words: set) -> None:
+    def encode(self, texts: pa.ListArray) -> list[np.ndarray]:
+        """The ids of each text, which is given as the list of its words. Python only sees the distinct ones."""
+        words = texts.flatten().dictionary_encode()
+        packed = pa.array(self._look_up(words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
+        _, ends, ids = packed.take(words.indices).buffers()
+        bounds = np.frombuffer(ends, np.int64)[texts.offsets.to_numpy()].tolist()
+        return [np.frombuffer(ids[start:end], np.int32) for start, end in pairwise(bounds)]
+
+    def _look_up(self, words: Sequence[str]) -> list[bytes]:
         if self._bytes > self._max_bytes:
             self._young, self._old, self._bytes = {}, self._young, 0
-        absent, unknown = words.difference(self._young), []
-        for word in absent:
-            if (ids := self._old.pop(word, None)) is None:
-                unknown.append(word)
-            else:
-                self._young[word] = ids
-        self._young.update(zip(unknown, (array("i", ids).tobytes() for ids in self._encode(unknown))))
-        self._bytes += _BYTES_PER_ENTRY * len(absent) + 4 * sum(map(len, absent))
+        found = list(map(self._young.get, words))
+        absent = [at for at, ids in enumerate(found) if ids is None]
+        for at in absent:
+            found[at] = self._old.pop(words[at], None)
+        unknown = [at for at in absent if found[at] is None]
+        for start in range(0, len(unknown), _WORDS_AT_ONCE):
+            places = unknown[start : start + _WORDS_AT_ONCE]
+            for at, ids in zip(places, self._encode([words[at] for at in places])):
+                found[at] = array("i", ids).tobytes()
+        for at in absent:
+            self._young[words[at]] = found[at]
+            self._bytes += _BYTES_PER_ENTRY + len(words[at]) + len(found[at])
+        return found
 
 
 def encodes_wordwise(definition: dict) -> bool:
@@ -112,24 +103,46 @@ def encodes_wordwise(definition: dict) -> bool:
     return (
         all(step in _WORDWISE_NORMALISERS for step in steps(definition["normalizer"], "normalizers"))
         and split in _WORDWISE_SPLITS
-        and all(step["type"] in ("ByteLevel", "Digits", "Punctuation") for step in later)
-        and not any(character.isspace() for token in definition["added_tokens"] for character in token["content"])
+        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] and not step["use_regex"] for step in later)
+        and all(re.fullmatch(r"<\S+>|\[\S+\]", token["content"]) for token in definition["added_tokens"])
     )
 
 
+def _encode_texts(tokenizer: Tokenizer, texts: list[str]) -> Iterator[list[int]]:
+    return (encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], Iterator[list[int]]]:
+    """Encodes plain words with the tokenizer's model alone; normalising and splitting them would cost four times more.
+
+    The tokenizer is asked once what it makes of each of their characters.
+    """
+    normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    plain_characters = filter(_PLAIN_WORD.fullmatch, map(chr, range(256)))
+    spelling = {ord(one): tokenizer.pre_tokenizer.pre_tokenize_str(normalise(one))[0][0] for one in plain_characters}
+    tokenize = tokenizer.model.tokenize
+
+    def run_ids(run: str) -> list[int]:
+        return [token.id for token in tokenize(run.translate(spelling))] if run else []
+
+    mark_ids = lru_cache(maxsize=256)(run_ids)
+
+    def encode(words: list[str]) -> Iterator[list[int]]:
+        plain = list(map(_PLAIN_WORD.fullmatch, words))
+        others = _encode_texts(tokenizer, [word for word, match in zip(words, plain) if not match])
+        return (run_ids(match[1]) + mark_ids(match[2]) if match else next(others) for match in plain)
+
+    return encode
+
+
 @lru_cache(maxsize=1)
-def text_encoder(definition: bytes) -> Callable[[list[bytes]], Iterator[np.ndarray]]:
-    """A function from UTF-8 texts to all their ids, without added special tokens. A worker builds it once."""
+def text_encoder(definition: bytes) -> Callable[[pa.StringArray], Iterable[np.ndarray]]:
+    """A function from texts to all their ids, without added special tokens. A worker builds it once."""
     limit_threads()
-    tokenizer = Tokenizer.from_buffer(definition)
+    tokenizer, settings = Tokenizer.from_buffer(definition), json.loads(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(texts: list[bytes]) -> Iterator[list[int]]:
-        encodings = tokenizer.encode_batch_fast([text.decode(errors="replace") for text in texts], add_special_tokens=False)
-        return (encoding.ids for encoding in encodings)
-
-    if not encodes_wordwise(json.loads(definition)):
-        return lambda texts: (np.array(ids, np.int32) for ids in encode(texts))
-    cache = WordCache(encode)
-    return lambda texts: cache.encode(map(word_lists, texts))
+    if not encodes_wordwise(settings):
+        return lambda texts: (np.array(ids, np.int32) for ids in _encode_texts(tokenizer, texts.to_pylist()))
+    cache = WordCache(_word_encoder(tokenizer))
+    return lambda texts: cache.encode(pc.ascii_split_whitespace(texts))

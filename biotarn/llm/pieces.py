@@ -106,7 +106,8 @@ class PieceCodec:
 
     def encode(self, texts: Iterable[str]) -> Iterator[tuple[np.ndarray, bool]]:
         """The ids of each text, and whether both libraries agree on them. If not, they are SentencePiece's."""
-        for ids in self._cache.encode(self._words(self._normalise(text)) for text in texts):
+        words = [[word for part in self._words(self._normalise(text)) for word in part] for text in texts]
+        for ids in self._cache.encode(pa.array(words, pa.list_(pa.string()))):
             yield np.maximum(ids, ~ids), bool(ids.min(initial=0) >= 0)
 
     def decode(self, encoded: Sequence[np.ndarray]) -> Iterator[str]:

@@ -32,7 +32,7 @@ from biotarn.operators.ordinals import with_total_before
 from biotarn.runtime import filesystem
 from biotarn.runtime.scratch import materialize
 from biotarn.runtime.session import spread, task_count
-from biotarn.runtime.tasks import map_partitions, map_rows, rows_of
+from biotarn.runtime.tasks import map_partitions, map_rows
 from biotarn.sources.tables import write_table
 
 _PARTS = "part string, first_doc_id long, n_documents long, n_tokens long, id_bytes int"
@@ -49,8 +49,7 @@ def _write_parts(
     folder: str, definition: bytes, end_id: int, id_bytes: int, part_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[list[tuple]]:
     def encoded(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        doc_ids, texts = zip(*rows_of(batch))
-        return zip(doc_ids, text_encoder(definition)(texts))
+        return zip(batch["doc_id"].to_pylist(), text_encoder(definition)(batch["text"]))
 
     files, root = _locate(folder)
     documents, end = chain.from_iterable(map(encoded, filter(len, batches))), end_id.to_bytes(id_bytes, "little")
@@ -87,7 +86,8 @@ def write_token_files(
         raise FileExistsError(f"{folder} holds a tokenized corpus already")
     filesystem.make_folder(spark, folder)
     id_bytes = 2 if max(end_id, *Tokenizer.from_buffer(tokenizer).get_vocab().values()) < 2**16 else 4
-    ordered = identified_texts(documents).repartitionByRange(task_count(spark), "doc_id").sortWithinPartitions("doc_id")
+    texts = identified_texts(documents).selectExpr("doc_id", "make_valid_utf8(string(data)) AS text")
+    ordered = texts.repartitionByRange(task_count(spark), "doc_id").sortWithinPartitions("doc_id")
     write = partial(_write_parts, filesystem.qualified(spark, folder), tokenizer, end_id, id_bytes, part_tokens)
     parts = materialize(map_partitions(ordered, write, _PARTS))
     return write_table(with_total_before(parts, ["first_doc_id"], "n_tokens", "base"), posixpath.join(folder, "parts"))

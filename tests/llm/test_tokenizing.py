@@ -8,6 +8,7 @@ import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -54,7 +55,7 @@ def test_the_cache_encodes_a_word_again_only_after_two_generations():
     asked = []
     cache = WordCache(lambda words: asked.extend(words) or [[len(word)] * 2 for word in words], max_bytes=1)
     for words in ["a", "bb", "a"], ["a", "ccc"], ["a"], ["bb"]:
-        (ids,) = cache.encode([[words]])
+        (ids,) = cache.encode(pa.array([words]))
         assert ids.tolist() == [len(word) for word in words for _ in range(2)]
     assert sorted(asked) == ["a", "bb", "bb", "ccc"]
 
@@ -63,7 +64,7 @@ def test_the_cache_encodes_a_word_again_only_after_two_generations():
 @given(any_text)
 def test_encoding_word_by_word_changes_nothing(word_tokenizer, text):
     definition, tokenizer = word_tokenizer
-    (ids,) = text_encoder(definition)([text.encode()])
+    (ids,) = text_encoder(definition)(pa.array([text]))
     assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
