@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -27,9 +28,7 @@ from biotarn.runtime.tasks import map_partitions, rows_of
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 
 _Piece = ModelProto.SentencePiece
-_WORD = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
-_WORD_END = re.compile(f"[^{MARKER}](?={MARKER})")
-_CHARACTERS_AT_ONCE = 2**18
+_WORD_END = re.compile(f"[^{MARKER}]{MARKER}")
 _TEXTS_AT_ONCE = 32
 
 
@@ -106,8 +105,8 @@ class PieceCodec:
 
     def encode(self, texts: Iterable[str]) -> Iterator[tuple[np.ndarray, bool]]:
         """The ids of each text, and whether both libraries agree on them. If not, they are SentencePiece's."""
-        words = [[word for part in self._words(self._normalise(text)) for word in part] for text in texts]
-        for ids in self._cache.encode(pa.array(words, pa.list_(pa.string()))):
+        spaced = pa.array([self._with_gaps(self._normalise(text)) for text in texts], pa.large_string())
+        for ids in self._cache.encode(pc.split_pattern(spaced, " ")):
             yield np.maximum(ids, ~ids), bool(ids.min(initial=0) >= 0)
 
     def decode(self, encoded: Sequence[np.ndarray]) -> Iterator[str]:
@@ -117,12 +116,9 @@ class PieceCodec:
             printable = [ids[self._printable[ids]].tolist() for ids in lists]
             yield from self._tokenizer.decode_batch(printable, skip_special_tokens=False)
 
-    def _words(self, text: str) -> Iterator[list[str]]:
-        start = 0
-        while self._wordwise and (end := _WORD_END.search(text, start + _CHARACTERS_AT_ONCE)):
-            yield _WORD.findall(text, start, end.end())
-            start = end.end()
-        yield _WORD.findall(text, start) if self._wordwise else [text]
+    def _with_gaps(self, normalised: str) -> str:
+        """A normalised text has no space, so one can stand before each run of markers, where no piece goes on."""
+        return normalised.replace(MARKER, f" {MARKER}").replace(f"{MARKER} ", MARKER) if self._wordwise else normalised
 
     def _encode_words(self, words: list[str]) -> Iterator[list[int]]:
         """A disagreement is remembered with the word, as the complements of the right ids."""
