@@ -6,8 +6,6 @@ not depend on partitioning, so reruns and retried tasks draw the same.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,17 +15,6 @@ def lot(*keys: Column | str) -> Column:
     return F.xxhash64(*keys)
 
 
-def uniform(low: float, high: float, *keys: Column | str) -> Column:
-    """A number from ``low`` up to, but not including, ``high``."""
-    return low + F.shiftrightunsigned(lot(*keys), 11) / 2.0**53 * (high - low)
-
-
 def whole_number(low: int, high: int, *keys: Column | str) -> Column:
     """An integer from ``low`` to ``high``, both included, each as likely as any other."""
     return (low + F.pmod(lot(*keys), F.lit(high - low + 1))).cast("int")
-
-
-def normal(mean: float, deviation: float, *keys: Column | str) -> Column:
-    """A normally distributed number, by the Box-Muller transform."""
-    radius = F.sqrt(-2 * F.log(1 - uniform(0, 1, F.lit("radius"), *keys)))
-    return mean + deviation * radius * F.cos(uniform(0, 2 * math.pi, F.lit("angle"), *keys))

@@ -12,6 +12,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from biotarn.functions.cells import column
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A whole JSON string, for patterns that must pass over strings to reach the numbers between them.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def _without_trailing_junk(text: Column | str) -> Column:
@@ -45,6 +47,19 @@ def parse_object(text: Column | str) -> Column:
     return F.when(column(text).rlike(r"^\s*\{"), F.try_parse_json(_without_trailing_junk(text)))
 
 
+def keeping_whole_floats(text: Column | str) -> Column:
+    """JSON text in which a number like ``2.0`` has an exponent, without which a variant would take it for ``2``."""
+    up_to_such_a_number = rf'\G((?:{_STRING}|[^".]++|\.(?!0+[,}}\]])|(?<=[0-9]{{8}})\.)*+\.0+)'
+    return F.regexp_replace(column(text), up_to_such_a_number, "$1e0")
+
+
+def with_short_numbers(text: Column | str) -> Column:
+    """JSON text with each number's runs of digits cut to 18, so that a variant's type tells how it was spelled."""
+    text = column(text)
+    shortened = F.regexp_replace(text, rf"({_STRING}|[0-9]{{18}})[0-9]*", "$1")
+    return F.when(text.rlike("[0-9]{19}"), shortened).otherwise(text)
+
+
 def is_object(text: Column | str) -> Column:
     """Whether the whole text is one JSON object."""
     options = _STANDARD_JSON | {"columnNameOfCorruptRecord": "malformed"}

@@ -13,6 +13,12 @@ GOLD = "3_gold"
 
 BULK_FILE_MARK = "index_"
 
+# A long file is a folder of parts. A part's name repeats its folder's, as in
+# ``events.tsv/part-00000002-of-events.tsv``, so that no delivered file is taken for one.
+PART_NAME = "part-%08d-of-%s"
+# Matches a file's name and the parts after it. A part may be a folder of parts in turn.
+PARTS_OF_FILE = r"/([^/]+)(?:/(?:part-[0-9]{8}-of-)+\1)+$"
+
 
 def lake_path(zone: str, name: Column | str) -> Column:
     """Path of a file of the row's ``project`` and ``dataset``. A null dataset has no folder."""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from fnmatch import fnmatchcase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,9 +71,15 @@ def index_kind() -> Column:
     return F.coalesce(*[F.when(in_view(pattern), kind) for kind, pattern in KINDS.items()], F.lit(OTHER_KIND))
 
 
+def within(pattern: str, columns: Collection[str]) -> Column:
+    """:func:`in_view`, and where the pattern's end settles the kind, a test that skips a store's other partitions."""
+    kinds = [kind for kind, names in KINDS.items() if fnmatchcase(pattern, names)]
+    return in_view(pattern) & (F.col("index_kind") == kinds[0]) if kinds and "index_kind" in columns else in_view(pattern)
+
+
 def view(index_docs: DataFrame, pattern: str, *fields: str) -> DataFrame:
     """The documents of a data view as one table, with the named fields as text columns."""
-    return with_fields(index_docs.where(in_view(pattern)), *fields)
+    return with_fields(index_docs.where(within(pattern, index_docs.columns)), *fields)
 
 
 def events(index_docs: DataFrame, *fields: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biotarn.functions.paths import BRONZE, GOLD, SILVER, lake_path
+from biotarn.functions.paths import BRONZE, GOLD, PART_NAME, SILVER, file_name, lake_path
 from biotarn.functions.people import format_subject_id
 from biotarn.operators.joins import lookup
 from biotarn.operators.ordinals import with_position
@@ -73,29 +73,31 @@ def numbered_after_first(path: Column, place: Column) -> Column:
     return F.when(place == 1, path).otherwise(numbered)
 
 
-def _place_among_targets(attribute: str) -> Column:
-    so_far = F.slice("targets", 1, F.col("target_no") + 1)
-    return F.size(F.filter(so_far, lambda item: is_target(item) & (item[attribute] == F.col(attribute))))
+def _count_alike(items: Column, attribute: str) -> Column:
+    return F.size(F.filter(items, lambda item: is_target(item) & (item[attribute] == F.col(attribute))))
 
 
 def targets(manifest: DataFrame) -> DataFrame:
     """One row per complete target, beside its dataset's columns.
 
-    Adds the target's attributes, with ``index_id`` as ``index_name``; ``kind_no``, its place among
-    the dataset's targets of its kind; ``gold_path``; and ``gold_file``, which is the gold path
-    unless an earlier target has taken that.
+    Adds the target's attributes, with ``index_id`` as ``index_name``; ``kind_no`` and ``file_no``, its
+    place among the dataset's targets of its kind and with its file; ``gold_path``; and ``gold_file``,
+    which is the gold path or, if several targets share that, this target's part of it.
     """
     items = datasets(manifest).select("*", F.posexplode("targets").alias("target_no", "target"))
-    gold_path = lake_path(GOLD, "index_file")
+    so_far, gold_path = F.slice("targets", 1, F.col("target_no") + 1), lake_path(GOLD, "index_file")
+    file_no, is_shared = _count_alike(so_far, "index_file"), _count_alike(F.col("targets"), "index_file") > 1
+    own_part = F.format_string(f"%s/{PART_NAME}", gold_path, file_no, file_name(gold_path))
     return (
         items.where(is_target(F.col("target")))
         .select("*", "target.*")
         .withColumnRenamed("index_id", "index_name")
         .withColumns(
             {
-                "kind_no": _place_among_targets("kind"),
+                "kind_no": _count_alike(so_far, "kind"),
+                "file_no": file_no,
                 "gold_path": gold_path,
-                "gold_file": numbered_after_first(gold_path, _place_among_targets("index_file")),
+                "gold_file": F.when(is_shared, own_part).otherwise(gold_path),
             }
         )
         .drop("targets", "target", "target_no")

@@ -14,20 +14,27 @@ from pyspark.sql import functions as F
 
 from biotarn.runtime.scratch import materialize
 
+# A block spans 2**16 row numbers and a section 2**24 blocks. However far apart the numbers lie, no task
+# adds up more than the 2**24 sizes within a section, or those of a file's sections.
 BLOCK_BITS = 16
+SECTION_BITS = 24
+
+
+def _with_offset(sizes: DataFrame, group: Sequence[str], order: str, name: str) -> DataFrame:
+    return sizes.withColumn(name, F.sum("_size").over(Window.partitionBy(*group).orderBy(order)) - F.col("_size"))
 
 
 def _number_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    block = [*keys, "_block"]
-    so_far = Window.partitionBy(*keys).orderBy("_block")
-    sizes = rows.groupBy(*block).agg(F.count("*").alias("_size"))
-    offsets = sizes.select(*block, (F.sum("_size").over(so_far) - F.col("_size")).alias("_offset"))
+    section, block = [*keys, "_section"], [*keys, "_section", "_block"]
+    sizes = _with_offset(rows.groupBy(*block).agg(F.count("*").alias("_size")), section, "_block", "_within")
+    sections = _with_offset(sizes.groupBy(*section).agg(F.max(F.expr("_within + _size")).alias("_size")), keys, "_section", "_base")
+    offsets = sizes.join(sections.drop("_size"), section).select(*block, F.expr("_base + _within").alias("_offset"))
     within_block = F.row_number().over(Window.partitionBy(*block).orderBy(*order))
     return (
         rows.withColumn(name, within_block)
         .join(offsets, block)
         .withColumn(name, F.col("_offset") + F.col(name))
-        .drop("_block", "_offset")
+        .drop("_section", "_block", "_offset")
     )
 
 
@@ -38,8 +45,8 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], na
     Neither it nor ``keys`` may be null.
     """
     *files, number = order
-    block = F.shiftright(number, BLOCK_BITS)
-    return _number_blocks(rows.withColumn("_block", F.struct(*files, block) if files else block), keys, order, name)
+    section = F.struct(*files, F.shiftright(number, BLOCK_BITS + SECTION_BITS))
+    return _number_blocks(rows.withColumns({"_section": section, "_block": F.shiftright(number, BLOCK_BITS)}), keys, order, name)
 
 
 def with_sorted_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -49,7 +56,7 @@ def with_sorted_position(rows: DataFrame, keys: Sequence[str], order: Sequence[s
     down before they are counted; the positions do not depend on them.
     """
     ranged = rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
-    return _number_blocks(materialize(ranged), keys, order, name)
+    return _number_blocks(materialize(ranged).withColumn("_section", F.lit(0)), keys, order, name)
 
 
 def with_total_before(rows: DataFrame, order: Sequence[str | Column], amount: str, name: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Selecting documents by conditions on their fields.
 
 A field is named by its keys joined with dots, such as ``dataset.filename`` or ``PI.1.name``. The
-suffix ``.keyword``, which search servers want for whole values, is accepted and changes nothing.
+suffix ``.keyword``, which search servers want for whole values, is accepted and changes nothing,
+since a clause says itself how it compares. To let the mappings decide, see ``plans.discovery.mapped``.
 A document that lacks the field never matches.
 """
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from biotarn.functions import text
 from biotarn.functions.json_text import member
+from biotarn.model.indices import within
 from biotarn.operators.fields import column_name, extracted, with_fields
 
 
@@ -62,6 +64,11 @@ def term(field: str, value: str) -> Clause:
     return Clause(field, lambda found: found == value, needle=value)
 
 
+def term_in_any_case(field: str, value: str) -> Clause:
+    """The whole value is ``value`` when both are lower-cased."""
+    return Clause(field, lambda found: F.lower(found) == F.lower(F.lit(value)))
+
+
 def prefix(field: str, start: str) -> Clause:
     """The whole value starts with ``start``; case matters."""
     return Clause(field, lambda found: found.startswith(start), needle=start)
@@ -82,11 +89,16 @@ def fuzzy(field: str, query: str) -> Clause:
     return Clause(field, lambda found: text.edits_from(found, query).isNotNull())
 
 
-def clauses_of(kind: Callable[[str, str], Clause], conditions: Sequence[str]) -> list[Clause]:
-    """Clauses of one kind from conditions written as ``field=text``, as on a command line."""
+def split_conditions(conditions: Sequence[str]) -> list[tuple[str, str]]:
+    """The field and the text of conditions written as ``field=text``, as on a command line."""
     if malformed := [condition for condition in conditions if "=" not in condition]:
         raise ValueError(f"conditions are written as field=text, unlike {', '.join(malformed)}")
-    return [kind(*condition.split("=", 1)) for condition in conditions]
+    return [condition.partition("=")[::2] for condition in conditions]
+
+
+def clauses_of(kind: Callable[[str, str], Clause], conditions: Sequence[str]) -> list[Clause]:
+    """Clauses of one kind from such conditions."""
+    return [kind(field, value) for field, value in split_conditions(conditions)]
 
 
 @dataclass(frozen=True)
@@ -98,7 +110,7 @@ class Search:
 
     def worth_parsing(self, columns: Collection[str]) -> Column:
         """False for documents that can be ruled out from these columns without parsing."""
-        in_scope = text.matches_pattern("index_name", self.indices)
+        in_scope = within(self.indices, columns)
         return reduce(operator.and_, [clause.worth_parsing(columns) for clause in self.clauses], in_scope)
 
 
@@ -124,11 +136,16 @@ def _found_by_any(searches: Sequence[Search]) -> Column:
     return reduce(operator.or_, [F.col("found_by")[i] for i in range(len(searches))], F.lit(False))
 
 
+def worth_judging(documents: DataFrame, searches: Sequence[Search]) -> DataFrame:
+    """Without the documents that every search rules out by tests which reach the scan."""
+    chances = [search.worth_parsing(documents.columns) for search in searches]
+    return documents.where(reduce(operator.or_, chances, F.lit(False)))
+
+
 def matching(documents: DataFrame, *searches: Search, fields: Sequence[str] = ()) -> DataFrame:
     """The documents that any of the searches finds, with ``fields`` as text columns."""
-    chances = [search.worth_parsing(documents.columns) for search in searches]
-    likely = documents.where(reduce(operator.or_, chances, F.lit(False)))
-    return with_verdicts(likely, searches, fields).where(_found_by_any(searches)).drop("found_by")
+    judged = with_verdicts(worth_judging(documents, searches), searches, fields)
+    return judged.where(_found_by_any(searches)).drop("found_by")
 
 
 def not_matching(documents: DataFrame, *searches: Search) -> DataFrame:

@@ -22,7 +22,6 @@ FOLDS = 10
 MAX_DEVIATIONS = 4.0
 # An effect whose squared t statistic is below this is taken for chance and gets no weight.
 NOISE_LEVEL = 2.0
-_MAX_READING = 1e6
 
 SAMPLE_KEY = ["file_path", "data_id"]
 
@@ -36,11 +35,13 @@ def standardised_levels(protein_rows: DataFrame) -> DataFrame:
 
     Centring within the file removes differences between laboratory runs. No label is used.
     """
-    levels = (
-        study_readings(protein_rows)
-        .dropna(subset=["olink_id", "npx"])
+    readings = study_readings(protein_rows).dropna(subset=["olink_id", "npx"])
+    # Measured against the largest reading of their run, no sum or square overflows, whatever the unit.
+    units = readings.groupBy("file_path", "olink_id").agg(F.max(F.abs("npx")).alias("unit")).where("unit > 0")
+    levels = materialize(
+        lookup(readings, units, ["file_path", "olink_id"], "inner")
         .groupBy("file_path", F.col("sample_id").alias("data_id"), "olink_id")
-        .agg(F.avg(_within(F.col("npx"), _MAX_READING)).alias("npx"))
+        .agg(F.avg(F.col("npx") / F.col("unit")).alias("npx"))
     )
     runs = levels.groupBy("file_path", "olink_id").agg(F.avg("npx").alias("centre"), F.stddev("npx").alias("spread"))
     level = _within((F.col("npx") - F.col("centre")) / F.col("spread"), MAX_DEVIATIONS)

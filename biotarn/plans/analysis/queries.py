@@ -26,12 +26,10 @@ def dataset_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.group_datasets(read_documents(spark, data_dir))
 
 
-def approx_subject_counts(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, load_name: str = "initial"
-) -> DataFrame:
+def approx_subject_counts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Estimated people per data type and year, from stored sketches that each new load is merged into."""
     table = VersionedTable(spark, output or new_location(spark, "subject-sketches"))
-    sketches.add_to_subject_sketches(table, read_documents(spark, data_dir), load_name)
+    sketches.update_subject_sketches(table, read_documents(spark, data_dir))
     return sketches.estimate_subjects(table)
 
 

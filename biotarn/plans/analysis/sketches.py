@@ -25,25 +25,35 @@ PERCENTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 # A percentile is off by at most one part in this many of the readings.
 PERCENTILE_ACCURACY = 2000
 
+_SEEN = "last_doc_id bigint, checksum bigint"
 
-def add_to_subject_sketches(table: VersionedTable, index_docs: DataFrame, load_name: str) -> None:
-    """Merge a load's events into the stored sketches per data type and year, once per ``load_name``."""
-    version = table.next_version()
-    if table.has_receipt(load_name):
-        return
+
+def update_subject_sketches(table: VersionedTable, index_docs: DataFrame) -> None:
+    """Bring the stored sketches per data type and year up to date with all indexed documents.
+
+    Only the documents above the last sketched ``doc_id`` are parsed and merged in. A sketch cannot
+    forget, so if any earlier document has gone or been replaced, all are sketched anew.
+    """
+    version, seen = table.next_version(), table.read("seen", _SEEN).first()
+    is_seen = F.col("doc_id") <= seen.last_doc_id if seen and seen.last_doc_id is not None else F.lit(False)
+    mark = F.xxhash64("doc_id", "loaded_at")
+    marks = [F.max("doc_id"), F.bit_xor(mark), F.bit_xor(F.when(is_seen, mark))]
+    now = materialize(index_docs.agg(*marks).toDF("last_doc_id", "checksum", "of_seen"))
+    is_intact = seen is not None and now.first().of_seen == seen.checksum
     sketches = (
-        dated_events(index_docs, "dataset.datatype")
+        dated_events(index_docs.where(~is_seen) if is_intact else index_docs, "dataset.datatype")
         .where(F.col("dataset_datatype").isNotNull())
         .groupBy(F.lower("dataset_datatype").alias("datatype"), F.year("event_date").alias("year"))
         .agg(F.count("*").alias("n_events"), F.hll_sketch_agg(SUBJECT, SKETCH_BITS).alias("subjects"))
     )
     merged = (
         table.read("rows", sketches.schema)
+        .where(F.lit(is_intact))
         .unionByName(sketches)
         .groupBy("datatype", "year")
         .agg(F.sum("n_events").alias("n_events"), F.hll_union_agg("subjects").alias("subjects"))
     )
-    table.commit(version, load_name, rows=merged)
+    table.commit(version, rows=merged, seen=now.drop("of_seen"))
 
 
 def estimate_subjects(table: VersionedTable) -> DataFrame:

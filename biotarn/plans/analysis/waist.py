@@ -15,14 +15,15 @@ from biotarn.functions.cells import cleaned
 from biotarn.functions.draws import whole_number
 from biotarn.model import register
 from biotarn.operators.columns import with_once
+from biotarn.runtime.scratch import materialize
 
 FOLDS = 10
 # Estimated when nobody else has a waist to learn from, in centimetres.
 TYPICAL_WAIST = 90.0
-# Inputs are centred on these and held below these, so that a slipped digit cannot tilt the model.
-CENTRES = {"height": 170.0, "weight": 75.0}
-CEILINGS = {"height": 300.0, "weight": 500.0, "midja": 500.0}
-RIDGE = 1e-3
+MEASURES = ("height", "weight", "midja")
+# A value more than this many times the median counts as that large, so that a slipped digit cannot tilt the model.
+MAX_MULTIPLE = 4.0
+RIDGE = 1e-9
 
 
 def _usable(name: str) -> Column:
@@ -30,22 +31,26 @@ def _usable(name: str) -> Column:
     return F.when(value > 0, value)
 
 
-def _bounded(name: str) -> Column:
-    return F.least(name, F.lit(CEILINGS[name]))
+def _median(name: str) -> Column:
+    return F.percentile_approx(name, 0.5)
 
 
-def _inputs() -> list[Column]:
-    centred = [_bounded(name) - centre for name, centre in CENTRES.items()]
-    return [F.lit(1.0), (F.col("sex") == "m").cast("double"), *centred]
+def _inputs(visits: DataFrame) -> list[Column]:
+    """Height and weight enter relative to their medians, so their units do not matter."""
+    medians = visits.agg(*[F.coalesce(_median(name), F.lit(1.0)).alias(name) for name in MEASURES[:2]]).first()
+    relative = [F.least(F.col(name) / medians[name], F.lit(MAX_MULTIPLE)) - 1 for name in MEASURES[:2]]
+    return [F.lit(1.0), (F.col("sex") == "m").cast("double"), *relative]
 
 
-def _fit_without_each_fold(visits: DataFrame) -> list[list[float]]:
+def _fit_without_each_fold(visits: DataFrame, inputs: list[Column]) -> list[list[float]]:
     """For every fold, the coefficients fitted on the measured visits of all other folds."""
-    inputs = _inputs()
-    width = len(inputs)
-    products = F.array(*[F.sum(left * right) for left in inputs for right in (*inputs, _bounded("midja"))])
+    width, measured = len(inputs), visits.where(F.col("midja").isNotNull())
+    # Each fold's waists are judged by their own median, so that none of them reaches the fold's model.
+    medians = dict(measured.groupBy("fold").agg(_median("midja")).collect())
+    ceiling = F.get(F.lit([MAX_MULTIPLE * medians.get(fold, 0.0) for fold in range(FOLDS)]), "fold")
+    products = F.array(*[F.sum(left * right) for left in inputs for right in (*inputs, F.least("midja", ceiling))])
     sums = np.zeros((FOLDS, width, width + 1))
-    for fold, flat in visits.where(F.col("midja").isNotNull()).groupBy("fold").agg(products).collect():
+    for fold, flat in measured.groupBy("fold").agg(products).collect():
         sums[fold] = np.reshape(flat, (width, width + 1))
 
     penalty = np.diag([0.0] + [RIDGE] * (width - 1))
@@ -62,12 +67,13 @@ def _fit_without_each_fold(visits: DataFrame) -> list[list[float]]:
 def estimate_waists(register_rows: DataFrame) -> DataFrame:
     """The measured ``midja``, if any, and ``midja_estimate`` of every visit with usable sex, height and weight."""
     person = F.coalesce("subject_id", F.concat_ws("#", "file_path", "row_no"))
-    visits = (
-        with_once(register_rows, **{name: _usable(name) for name in CEILINGS})
-        .select("file_path", "row_no", *cleaned("subject_id", "sex"), *CEILINGS)
+    visits = materialize(
+        with_once(register_rows, **{name: _usable(name) for name in MEASURES})
+        .select("file_path", "row_no", *cleaned("subject_id", "sex"), *MEASURES)
         .where(F.col("sex").isin("m", "f") & F.col("height").isNotNull() & F.col("weight").isNotNull())
         .withColumn("fold", whole_number(0, FOLDS - 1, person))
     )
-    model = F.get(F.lit(_fit_without_each_fold(visits)), "fold")
-    estimate = sum(model[i] * value for i, value in enumerate(_inputs()))
+    inputs = _inputs(visits)
+    model = F.get(F.lit(_fit_without_each_fold(visits, inputs)), "fold")
+    estimate = sum(model[i] * value for i, value in enumerate(inputs))
     return visits.select("file_path", "row_no", "midja", estimate.alias("midja_estimate"))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biotarn.functions import json_text
-from biotarn.functions.cells import cleaned, column, parse_number
+from biotarn.functions.cells import cleaned, parse_number
 from biotarn.model.assays import ANNOTATION_HEADERS, ANNOTATION_SHEET, PROTEIN_HEADERS, PROTEIN_IDENTITY
 from biotarn.model.indices import DATASET
 from biotarn.model.manifest import METABOLON, OLINK, analytes_path, of_source
@@ -18,28 +18,35 @@ from biotarn.plans.curation.publishing import Publisher, TableProduct
 from biotarn.runtime.scratch import materialize
 from biotarn.sources.lake import Lake
 
+_METABOLITE_HEADERS = {header.lower(): header for header in ANNOTATION_HEADERS} | {"dataset_filename": DATASET}
 
-def _documents_with_numbers(silver: DataFrame, headers: Sequence[str]) -> DataFrame:
-    """Add a ``body`` in which a column is JSON numbers if its whole file holds nothing else there."""
-    only_numbers = [F.count(parse_number(header)) == F.count(column(header)) for header in headers]
-    layouts = silver.groupBy("file_path").agg(F.array(*only_numbers).alias("is_numeric"))
+
+def _with_numeric_columns(rows: DataFrame) -> DataFrame:
+    """Add ``is_numeric``: for each column, whether the row's whole dataset has nothing but numbers there."""
+    only_numbers = [F.count(parse_number(name)) == F.count(name) for name in _METABOLITE_HEADERS]
+    layouts = rows.groupBy("dataset_filename").agg(F.array(*only_numbers).alias("is_numeric"))
+    return lookup(rows, layouts, "dataset_filename")
+
+
+def _document_with_numbers(cells: Mapping[str, str]) -> Column:
     members = [
         json_text.encode_member(
             F.lit(header),
-            F.when(F.col("is_numeric")[i], json_text.encode_number(header)).otherwise(json_text.encode_value(header)),
+            F.when(F.col("is_numeric")[i], json_text.encode_number(name)).otherwise(json_text.encode_value(name)),
         )
-        for i, header in enumerate(headers)
+        for i, (name, header) in enumerate(cells.items())
     ]
-    return lookup(silver, layouts, "file_path").withColumn("body", json_text.join_members(F.array(*members)))
+    return json_text.join_members(F.array(*members))
 
 
 METABOLITES = TableProduct(
     name="metabolites",
     kind="analytes",
     silver_path=analytes_path,
-    headers={header.lower(): header for header in ANNOTATION_HEADERS} | {"dataset_filename": DATASET},
+    headers=_METABOLITE_HEADERS,
     order=("row_no",),
-    encode=_documents_with_numbers,
+    encode=_document_with_numbers,
+    prepare=_with_numeric_columns,
 )
 PROTEINS = TableProduct(
     name="proteins",
@@ -71,7 +78,7 @@ def publish_metabolites(lake: Lake, manifest: DataFrame, sheet_rows: DataFrame)
     """Write the annotation of every delivered workbook to silver and gold, and return it."""
     datasets = of_source(manifest, METABOLON)
     rows = materialize(metabolites(datasets, sheet_rows))
-    Publisher(lake).publish(METABOLITES, datasets, rows)
+    Publisher(lake).publish_rows(METABOLITES, datasets, rows)
     return rows
 
 
@@ -79,5 +86,5 @@ def publish_proteins(lake: Lake, manifest: DataFrame, protein_rows: DataFrame) -
     """Write the proteins of every delivered protein file to silver and gold, and return them."""
     datasets = of_source(manifest, OLINK)
     rows = materialize(proteins(datasets, protein_rows))
-    Publisher(lake).publish(PROTEINS, datasets, rows)
+    Publisher(lake).publish_rows(PROTEINS, datasets, rows)
     return rows.drop("row_no")

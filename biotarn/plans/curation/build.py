@@ -1,27 +1,34 @@
-"""Building silver and gold for the whole lake.
+"""Building silver and gold for the whole lake, and keeping them up to date.
 
 There is one Spark plan per kind of output, over all datasets at once; the manifest is joined, not
-looped over. Each plan's files appear together or not at all, and a later run only writes the
-files that are missing. To rebuild after inputs have changed, build into a new root.
+looped over. Each dataset has a fingerprint of everything that it is made from. A later run rewrites
+only the datasets whose fingerprint has changed, and leaves the documents of a fresh build.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, fields
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from biotarn.model.manifest import METABOLON, OLINK, REGISTER, VENDORS, delivered, targets
+from biotarn.functions.people import format_subject_id
+from biotarn.model.indices import DATASET, SUBJECT
+from biotarn.model.manifest import METABOLON, OLINK, REGISTER, VENDORS, datasets, of_source, targets
+from biotarn.operators.digests import digest_by, with_fingerprint
+from biotarn.operators.fields import with_fields
+from biotarn.operators.joins import lookup, with_membership
 from biotarn.plans.curation import analytes, meta_documents, register_events, sample_events
-from biotarn.plans.curation.publishing import Publisher, TableProduct
+from biotarn.plans.curation.publishing import Output, Publisher, TableProduct
+from biotarn.plans.intake import landing
 from biotarn.runtime.scratch import materialize
 from biotarn.runtime.session import run_together
-from biotarn.sources.bulk import read_written_lines
+from biotarn.sources.bulk import read_pairs
 from biotarn.sources.lake import Lake
 from biotarn.sources.tables import read_tables
+from biotarn.sources.versioned import VersionedTable
 
 
 @dataclass(frozen=True)
@@ -40,46 +47,112 @@ class RawData:
         """Read a folder of tables in their declared schemas."""
         return cls(*read_tables(spark, data_dir, *[field.name for field in fields(cls)]))
 
+    @classmethod
+    def from_bronze(cls, lake: Lake, manifest: DataFrame, data_dir: str, subject_header: str = "subject_id") -> RawData:
+        """Take the raw rows from the bronze files that the manifest names, and report those that are unreadable."""
 
-def count_gold_documents(lake: Lake) -> DataFrame:
-    """``gold_file`` and ``n_docs`` of every bulk file that a build has written."""
-    files = read_written_lines(lake).groupBy(F.col("file_path").alias("gold_file"))
-    return files.agg(F.floor(F.count("*") / 2).alias("n_docs"))
+        def read(source: str, reader: Callable) -> tuple[DataFrame, DataFrame]:
+            rows, unreadable = reader(lake, of_source(manifest, source))
+            return rows if source == METABOLON else materialize(rows), unreadable
 
+        readers = {
+            REGISTER: partial(landing.read_registers, subject_header=subject_header),
+            OLINK: landing.read_proteins,
+            METABOLON: landing.read_sheets,
+        }
+        raw_rows, unreadable = zip(*run_together(lake.spark, [partial(read, *reader) for reader in readers.items()]))
+        findings = reduce(DataFrame.union, unreadable).toDF("path", "detail")
+        Publisher(lake).report("raw_files", findings.withColumn("problem", F.lit(landing.UNREADABLE)))
+        return cls(*raw_rows, *read_tables(lake.spark, data_dir, "project_members", "subjects", "meta_files"))
 
-def build(lake: Lake, manifest: DataFrame, raw: RawData) -> DataFrame:
-    """Build every delivered dataset, and return each of their targets with its number of documents."""
-    publisher = Publisher(lake)
-    assays = sample_events.delivered_assays(manifest, raw.protein_rows, raw.sheet_rows)
-    datasets = materialize(delivered(manifest, REGISTER, raw.register_rows).unionByName(assays))
 
-    def table(product: TableProduct, sources: tuple[str, ...], curate: Callable[[DataFrame], DataFrame]) -> None:
-        eligible = datasets.where(F.col("source").isin(*sources))
-        publisher.publish(product, eligible, curate(publisher.pending(product, eligible)))
+def fingerprinted_deliveries(manifest: DataFrame, raw: RawData) -> DataFrame:
+    """The delivered datasets, each with a ``fingerprint``.
+
+    It covers the dataset's settings, raw rows and meta files and, for an assay, its members and their subject rows.
+    """
+    tables = {REGISTER: raw.register_rows, OLINK: raw.protein_rows, METABOLON: raw.sheet_rows}
+    files = [digest_by(rows, "file_path").withColumn("source", F.lit(source)) for source, rows in tables.items()]
+    delivered = datasets(manifest).join(reduce(DataFrame.union, files), ["file_path", "source"])
+
+    texts = raw.meta_files.select(F.col("file_path").alias("meta_file"), F.md5("file_text").alias("text"))
+    meta_files = digest_by(lookup(targets(manifest).select("file_path", "meta_file"), texts, "meta_file"), "file_path")
+    people = lookup(raw.project_members.withColumn("subject_id", format_subject_id("individual")), raw.subjects, "subject_id")
+    members = digest_by(people, "project").withColumn("source", F.explode(F.lit(list(VENDORS))))
+    return with_fingerprint(delivered, meta_files, members).drop("digest")
+
+
+def _outputs(publisher: Publisher, delivered: DataFrame, raw: RawData) -> list[Callable[[], Output]]:
+    def table(product: TableProduct, sources: tuple[str, ...], curate: Callable[[DataFrame], DataFrame]):
+        return partial(product.output, delivered.where(F.col("source").isin(*sources)), curate)
 
     def samples(pending: DataFrame) -> DataFrame:
-        return sample_events.sample_events(pending, raw.project_members, raw.subjects, raw.protein_rows, raw.sheet_rows)
-
-    health = register_events.health_events(raw.register_rows)
-    questionnaires = register_events.questionnaire_events(raw.register_rows)
-    metabolites = partial(analytes.metabolites, sheet_rows=raw.sheet_rows)
-    proteins = partial(analytes.proteins, protein_rows=raw.protein_rows)
-    run_together(
-        lake.spark,
-        [
-            partial(table, register_events.HEALTH_EVENTS, (REGISTER,), lambda _: health),
-            partial(table, register_events.QUESTIONNAIRE_EVENTS, (REGISTER,), lambda _: questionnaires),
-            partial(table, sample_events.SAMPLE_EVENTS, VENDORS, samples),
-            partial(table, analytes.METABOLITES, (METABOLON,), metabolites),
-            partial(table, analytes.PROTEINS, (OLINK,), proteins),
-            partial(meta_documents.publish_descriptors, publisher, datasets, raw.meta_files),
-            partial(meta_documents.publish_dictionaries, publisher, datasets, raw.meta_files),
-            partial(publisher.report, "data_types", sample_events.unknown_data_types(manifest)),
-        ],
-    )
+        events = sample_events.sample_events(pending, raw.project_members, raw.subjects, raw.protein_rows, raw.sheet_rows)
+        return materialize(events)
+
+    visits = raw.register_rows
+    return [
+        table(register_events.HEALTH_EVENTS, (REGISTER,), lambda _: materialize(register_events.health_events(visits))),
+        table(register_events.QUESTIONNAIRE_EVENTS, (REGISTER,), lambda _: register_events.questionnaire_events(visits)),
+        table(sample_events.SAMPLE_EVENTS, VENDORS, samples),
+        table(analytes.METABOLITES, (METABOLON,), lambda some: materialize(analytes.metabolites(some, raw.sheet_rows))),
+        table(analytes.PROTEINS, (OLINK,), lambda some: analytes.proteins(some, raw.protein_rows)),
+        lambda: meta_documents.descriptors(publisher, delivered, raw.meta_files).output,
+        lambda: meta_documents.dictionaries(publisher, delivered, raw.meta_files).output,
+    ]
+
+
+def build(lake: Lake, manifest: DataFrame, raw: RawData) -> DataFrame:
+    """Build or update every delivered dataset, and return each of their targets.
+
+    A target has its number of documents, ``n_docs``, and is ``rebuilt`` if its dataset's inputs are
+    not those of the last build that finished.
+    """
+    publisher, builds = Publisher(lake), VersionedTable(lake.spark, f"{lake.root}/records/datasets")
+    version, earlier = builds.next_version(), builds.read("rows", "fingerprint string")
+    report_types = partial(publisher.report, "data_types", sample_events.unknown_data_types(manifest))
+    delivered, _ = run_together(lake.spark, [lambda: materialize(fingerprinted_deliveries(manifest, raw)), report_types])
+    sizes = publisher.publish(*run_together(lake.spark, _outputs(publisher, delivered, raw)), exhaustive=True)
+    builds.commit(version, rows=delivered.select("fingerprint").distinct())
     return (
-        targets(datasets)
-        .join(count_gold_documents(lake), "gold_file", "left")
+        targets(with_membership(delivered, earlier, "fingerprint", "is_unchanged"))
+        .join(sizes.toDF("gold_file", "n_docs"), "gold_file", "left")
         .fillna({"n_docs": 0})
-        .select("gold_path", "kind", "index_name", "n_docs")
+        .select("gold_path", "gold_file", "kind", "index_name", (~F.col("is_unchanged")).alias("rebuilt"), "n_docs")
+    )
+
+
+def _gold_fields(lake: Lake, built: DataFrame, *keys: str) -> DataFrame:
+    """The ``gold_file`` and some fields of every document that lies in the gold files of a build's targets."""
+    pairs = read_pairs(lake, lake.locate(built.select(F.col("gold_file").alias("file_path"))))
+    return with_fields(pairs.select(F.col("file_path").alias("gold_file"), "body"), *keys).drop("body")
+
+
+def list_documents(lake: Lake, built: DataFrame) -> DataFrame:
+    """Each gold document of a build's targets, with what identifies it: an event's person and day, or an analyte."""
+    keys = DATASET, SUBJECT, "event_date", "pat_code", "data_id", "OlinkID", "CHEMICAL_NAME"
+    event = {SUBJECT: F.col(SUBJECT), "event_date": F.col("event_date").try_cast("date")}
+    event |= {code: F.col(code) for code in ("pat_code", "data_id")}
+    return lookup(_gold_fields(lake, built, *keys), built, "gold_file", "inner").select(
+        "gold_path",
+        "index_name",
+        "dataset_filename",
+        *[F.when(F.col("kind").endswith("events"), value).alias(name) for name, value in event.items()],
+        F.when(F.col("kind") == "analytes", F.coalesce("OlinkID", "CHEMICAL_NAME")).alias("analyte"),
+    )
+
+
+def update(lake: Lake, manifest: DataFrame, raw: RawData) -> DataFrame:
+    """:func:`build` on a lake that exists, with figures from each target's gold file by which to check an edit."""
+    built = materialize(build(lake, manifest, raw).drop("n_docs"))
+    figures = (
+        _gold_fields(lake, built, "sample_freezethaw", "dataset.embargo")
+        .groupBy("gold_file")
+        .agg(
+            F.count("*").alias("n_docs"),
+            F.sum(F.col("sample_freezethaw").try_cast("bigint")).alias("freezethaw_sum"),
+            F.max("dataset_embargo").alias("embargo"),
+        )
     )
+    report = built.join(figures, "gold_file", "left").fillna({"n_docs": 0}).drop("gold_file")
+    return report.withColumn("embargo", F.when(F.col("kind") == "dataset", F.col("embargo")))

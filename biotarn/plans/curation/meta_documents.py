@@ -7,20 +7,19 @@ key, even a misspelled one, passes through.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biotarn.functions.json_text import encode_member, encode_value, join_members, parse_object
+from biotarn.functions.json_text import encode_member, encode_value, join_members, keeping_whole_floats, parse_object
 from biotarn.model import manifest as plan
 from biotarn.model.indices import DATASET, VARIABLE_ATTRIBUTES
 from biotarn.operators.columns import with_once
 from biotarn.operators.fields import CONTAINERS, nested_values, top_level_values, with_fields
 from biotarn.operators.joins import lookup
-from biotarn.plans.curation.publishing import Publisher
+from biotarn.plans.curation.publishing import Output, Publisher
 from biotarn.runtime.scratch import materialize
-from biotarn.runtime.session import run_together
 from biotarn.sources.meta_files import parse_meta_files
 
 VARIABLE_KEY = r"^var[0-9]+\z"
@@ -29,12 +28,19 @@ _Encoder = Callable[[Column, Column], Column]
 _Reshaper = Callable[[DataFrame], DataFrame]
 
 
+class MetaDocuments(NamedTuple):
+    """What to publish, and the gold ``documents`` with their ``gold_path``, ``gold_file`` and ``body``."""
+
+    output: Output
+    documents: DataFrame
+
+
 def _as_map(value: Column) -> Column:
     return F.try_variant_get(value, "$", "map<string,variant>")
 
 
 def _content() -> Column:
-    return _as_map(parse_object("body"))
+    return _as_map(parse_object(keeping_whole_floats("body")))
 
 
 def _as_list(value: Column) -> Column:
@@ -90,7 +96,7 @@ def lengthen_dictionaries(dictionaries: DataFrame) -> DataFrame:
 
     All documents of a dictionary have the same keys: the attributes that any of its variables sets.
     """
-    content = F.col("content")
+    content, carried = F.col("content"), [name for name in dictionaries.columns if name != "body"]
 
     def aliases(variable: Column) -> Column:
         return F.coalesce(_as_list(variable["aliases"]), F.array(variable["aliases"]))
@@ -100,21 +106,23 @@ def lengthen_dictionaries(dictionaries: DataFrame) -> DataFrame:
 
     numbered = F.map_values(F.map_filter(content, lambda key, _: key.rlike(VARIABLE_KEY)))
     opened = with_once(dictionaries, content=_content()).select(
-        "file_path",
+        *carried,
         F.try_variant_get(content["dataset"], "$.filename", "string").alias("filename"),
         F.filter(F.transform(numbered, _as_map), lambda variable: F.size(variable) > 0).alias("variables"),
     )
     keys = F.sort_array(F.array_distinct(F.flatten(F.transform("variables", set_attributes))))
     rows = (
         with_once(opened, keys=keys)
-        .select("file_path", "filename", "keys", F.posexplode("variables").alias("variable_no", "variable"))
+        .select(*carried, "filename", "keys", F.posexplode("variables").alias("variable_no", "variable"))
         .select("*", F.posexplode_outer(aliases(F.col("variable"))).alias("alias_no", "alias"))
     )
     attributes = F.transform(
         "keys", lambda key: _member(key, F.when(key == "aliases", F.col("alias")).otherwise(F.col("variable")[key]))
     )
     body = join_members(F.array_append(attributes, encode_member(F.lit(DATASET), encode_value("filename"))))
-    return rows.select("file_path", F.struct("variable_no", "alias_no").alias("position"), body.alias("body"))
+    # One ascending number: each alias lies between its variable and the next.
+    position = F.col("variable_no") + 1 - 1 / (F.coalesce("alias_no", F.lit(0)) + 1)
+    return rows.select(*carried, position.alias("position"), body.alias("body"))
 
 
 def _stamp_meta_files(wanted: DataFrame, meta_files: DataFrame, encode: _Encoder) -> DataFrame:
@@ -131,33 +139,52 @@ def _targets(datasets: DataFrame, kind: str, silver_path: Column) -> DataFrame:
     return of_kind.withColumn("silver_path", plan.numbered_after_first(silver_path, F.col("kind_no")))
 
 
-def _publish(publisher: Publisher, name: str, stamped: DataFrame, to_gold: _Reshaper) -> DataFrame:
-    """Publish the targets that have a readable meta file, and report the others."""
-    findings = stamped.where(F.col("body").isNull()).select(
+def _unusable(stamped: DataFrame) -> DataFrame:
+    return stamped.where(F.col("body").isNull()).select(
         F.when(F.col("error").isNull(), "missing meta files").otherwise("unreadable meta files").alias("problem"),
         F.coalesce("meta_file", "gold_path").alias("path"),
         F.col("error").alias("detail"),
     )
-    publish = partial(publisher.publish_documents, name, stamped.where(F.col("body").isNotNull()), to_gold)
-    documents, _ = run_together(stamped.sparkSession, [publish, partial(publisher.report, name, findings)])
-    return documents
 
 
-def publish_descriptors(publisher: Publisher, datasets: DataFrame, meta_files: DataFrame) -> DataFrame:
-    """Write the datasets' descriptors to silver and gold; return ``gold_path`` and ``body`` of the documents."""
+def _clashes(documents: DataFrame) -> DataFrame:
+    """Findings for keys that flattening gives twice, as ``terms: [a, b]`` beside ``terms1: c`` does."""
+    keys = documents.select("gold_file", F.explode(F.json_object_keys("body")).alias("detail"))
+    repeated = keys.groupBy(F.col("gold_file").alias("path"), "detail").count().where("count > 1")
+    return repeated.select(F.lit("descriptor keys that clash, of which readers see the last").alias("problem"), "path", "detail")
+
+
+def _prepared(name: str, stamped: DataFrame, to_gold: _Reshaper) -> MetaDocuments:
+    """Each stamped ``body`` goes to silver as one line of JSON, which is also YAML, and reshaped to gold."""
+    readable = stamped.where(F.col("body").isNotNull())
+    documents = materialize(to_gold(readable.select("gold_path", "gold_file", "body")))
+    both = F.stack(F.lit(2), "silver_path", F.lit(None), "gold_file", "index_name").alias("file_path", "index_name")
+    files = readable.select(both, F.md5(F.concat_ws(" ", "index_name", "body")).alias("fingerprint"))
+    silver = readable.select(F.col("silver_path").alias("content_key"), F.lit(0).alias("position"), "body")
+    rows, body = silver.union(documents.select("gold_file", "position", "body")), F.col("body")
+    output = Output(name, files.withColumn("content_key", F.col("file_path")), lambda _: rows, ["position"], body, body)
+    return MetaDocuments(output, documents.drop("position"))
+
+
+def descriptors(publisher: Publisher, datasets: DataFrame, meta_files: DataFrame) -> MetaDocuments:
+    """Prepare the datasets' descriptors, and report those that are missing or unreadable or whose keys clash."""
     stamped = _stamp_meta_files(_targets(datasets, "dataset", plan.descriptor_path()), meta_files, _member)
-    return _publish(publisher, "descriptors", stamped, flatten_descriptors)
+    prepared = _prepared("descriptors", stamped, flatten_descriptors)
+    publisher.report("descriptors", _unusable(stamped).union(_clashes(prepared.documents)))
+    return prepared
 
 
-def publish_dictionaries(publisher: Publisher, datasets: DataFrame, meta_files: DataFrame) -> DataFrame:
-    """Write the datasets' dictionaries to silver and gold; return ``gold_path`` and ``body`` of the documents."""
+def dictionaries(publisher: Publisher, datasets: DataFrame, meta_files: DataFrame) -> MetaDocuments:
+    """Prepare the datasets' dictionaries, and report those that are missing or unreadable."""
     wanted = _targets(datasets, "vardict", plan.dictionary_path())
     stamped = _stamp_meta_files(wanted, meta_files, _without_null_attributes)
-    return _publish(publisher, "dictionaries", stamped, lengthen_dictionaries)
+    publisher.report("dictionaries", _unusable(stamped))
+    return _prepared("dictionaries", stamped, lengthen_dictionaries)
 
 
 def descriptor_values(documents: DataFrame) -> DataFrame:
     """Gold descriptors as one row per non-null scalar: its ``field``, the ``subfield`` below it and its ``value``."""
+    documents = documents.withColumn("body", keeping_whole_floats("body"))
     outer = top_level_values(documents, ["gold_path"]).withColumn("steps", F.array("field"))
     values = outer.unionByName(nested_values(documents, ["gold_path"]).drop("list_order"))
     return values.where(~F.col("value_type").isin("null", *CONTAINERS)).select(
@@ -170,5 +197,5 @@ def descriptor_values(documents: DataFrame) -> DataFrame:
 
 def variable_table(documents: DataFrame) -> DataFrame:
     """Gold variable documents as a table with a column for each of the usual attributes."""
-    rows = with_fields(documents, DATASET, *VARIABLE_ATTRIBUTES).drop("body")
+    rows = with_fields(documents, DATASET, *VARIABLE_ATTRIBUTES).drop("gold_file", "body")
     return rows.withColumnsRenamed({"id": "variable_id", "aliases": "alias"})

@@ -1,32 +1,61 @@
-"""The steps that all curated metadata shares: into silver by dataset, and from there into gold by target."""
+"""The steps that all curated metadata shares: into silver by dataset, and into gold by target.
+
+For each kind of output, the table ``records/<name>`` lists the files that are finished, with their
+number of rows and a fingerprint of the inputs that they were made from. That is the one definition
+of "finished": a file is written if it has no such record, was made from other inputs, or is gone.
+A file that is there without a record was put there by someone else. It is left as it is and
+recorded, so that only a later edit of its dataset replaces it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biotarn.functions.cells import column
 from biotarn.functions.json_text import encode_object
 from biotarn.functions.paths import GOLD, SILVER
 from biotarn.model.indices import DATASET, DATATYPE
 from biotarn.model.manifest import targets
+from biotarn.operators.digests import digest_by, with_fingerprint
 from biotarn.operators.fields import column_name
-from biotarn.operators.joins import lookup
+from biotarn.operators.joins import lookup, with_membership
 from biotarn.runtime.reporting import warn_about
 from biotarn.runtime.scratch import materialize
-from biotarn.runtime.session import task_count
-from biotarn.sources.bulk import write_bulk
-from biotarn.sources.delimited import TAB, read_written, write_delimited
-from biotarn.sources.lake import Lake, part_number
+from biotarn.runtime.session import run_together
+from biotarn.sources.bulk import count_pairs, pair_text
+from biotarn.sources.delimited import TAB, line_of
+from biotarn.sources.lake import Lake
 from biotarn.sources.versioned import VersionedTable
 
+_RECORD = "file_path string, fingerprint string, n_rows bigint, staged array<string>"
+_PLACED = "placed"
+
+
+@dataclass(frozen=True)
+class Output:
+    """Files of one kind, with what goes into them.
+
+    ``files`` has each wanted ``file_path`` with its ``fingerprint``, its ``index_name`` if it is a gold
+    file, and the ``content_key`` of its rows. Given those of them that must be written, ``rows`` makes
+    at least their rows. ``order`` sorts a file. A row is a ``line`` in silver and a ``body`` in gold.
+    """
+
+    name: str
+    files: DataFrame
+    rows: Callable[[DataFrame], DataFrame]
+    order: Sequence[str]
+    line: Column
+    body: Column
+    header: str | None = None
+
 
-def text_documents(silver: DataFrame, headers: Sequence[str]) -> DataFrame:
-    """Add a ``body`` in which every cell is a JSON string or null, as codes and ids must be."""
-    return silver.withColumn("body", encode_object({header: column(header) for header in headers}))
+def text_document(cells: Mapping[str, str]) -> Column:
+    """A body in which every cell is a JSON string or null, as codes and ids must be."""
+    return encode_object({header: F.col(name).cast("string") for name, header in cells.items()})
 
 
 @dataclass(frozen=True)
@@ -35,6 +64,7 @@ class TableProduct:
 
     ``headers`` maps the curated columns to their names in silver and gold. ``order`` names further
     columns that sort the file. ``kind`` is the kind of manifest target that takes the documents.
+    ``prepare`` adds any columns that ``encode`` needs beyond the curated ones.
     """
 
     name: str
@@ -42,7 +72,34 @@ class TableProduct:
     silver_path: Callable[[], Column]
     headers: Mapping[str, str]
     order: Sequence[str]
-    encode: Callable[[DataFrame, Sequence[str]], DataFrame] = text_documents
+    encode: Callable[[Mapping[str, str]], Column] = text_document
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def output(self, datasets: DataFrame, curate: Callable[[DataFrame], DataFrame]) -> Output:
+        """The product for fingerprinted datasets. ``curate`` makes the rows of those that it is given."""
+        source = F.col("file_path").alias("content_key"), "fingerprint"
+        silver = datasets.select(self.silver_path().alias("file_path"), *source)
+        gold = targets(datasets).where(F.col("kind") == self.kind)
+        gold = gold.select(F.col("gold_file").alias("file_path"), *source, "index_name")
+
+        def rows(stale: DataFrame) -> DataFrame:
+            pending = datasets.join(stale.select(F.col("content_key").alias("file_path")), "file_path", "left_semi")
+            return curate(pending).withColumn("content_key", F.col("dataset_filename"))
+
+        return self._output(silver.unionByName(gold, allowMissingColumns=True), rows)
+
+    def single_output(self, rows: DataFrame, project: str, gold_path: str, index_name: str) -> Output:
+        """All ``rows`` as a project's one silver and one gold file, without a manifest."""
+        constants = {"project": F.lit(project), "dataset": F.lit(None).cast("string"), "content_key": F.lit(project)}
+        rows = rows.withColumn("content_key", F.lit(project))
+        one = with_fingerprint(rows.sparkSession.range(1).withColumns(constants), digest_by(rows, "content_key"))
+        both = F.stack(F.lit(2), self.silver_path(), F.lit(None), F.lit(gold_path), F.lit(index_name))
+        files = materialize(one.select(both.alias("file_path", "index_name"), "content_key", "fingerprint"))
+        return self._output(files, lambda _: rows)
+
+    def _output(self, files: DataFrame, rows: Callable[[DataFrame], DataFrame]) -> Output:
+        texts = line_of(self.headers, TAB), self.encode(self.headers), TAB.join(self.headers.values())
+        return Output(self.name, files, lambda stale: self.prepare(rows(stale)), self.order, *texts)
 
 
 def with_provenance_headers(*names: str) -> dict[str, str]:
@@ -51,58 +108,28 @@ def with_provenance_headers(*names: str) -> dict[str, str]:
 
 
 class Publisher:
-    """Writes those silver and gold files that the lake did not have when the publisher was made.
-
-    So a run that is repeated, or resumed after a stop, leaves finished files alone.
-    """
+    """Brings silver and gold files up to date. A run that is repeated, or resumed, leaves finished files alone."""
 
     def __init__(self, lake: Lake):
         self.lake = lake
-        self._finished = {
-            zone: materialize(lake.files(zone)) if lake.has_zone(zone) else lake.files(zone) for zone in (SILVER, GOLD)
-        }
-
-    def _unfinished(self, rows: DataFrame, zone: str, path: str) -> DataFrame:
-        return lookup(rows, self._finished[zone].withColumnRenamed("file_path", path), path, "left_anti")
-
-    def pending(self, product: TableProduct, datasets: DataFrame) -> DataFrame:
-        """The datasets that lack the product in silver, with its ``silver_path``."""
-        return self._unfinished(datasets.withColumn("silver_path", product.silver_path()), SILVER, "silver_path")
-
-    def publish(self, product: TableProduct, datasets: DataFrame, rows: DataFrame) -> None:
-        """Write curated ``rows`` for the pending ``datasets``, and gold for their targets of the product's kind."""
-        places = self.pending(product, datasets).select(F.col("file_path").alias("dataset_filename"), "silver_path")
-        wanted = targets(datasets).where(F.col("kind") == product.kind).withColumn("silver_path", product.silver_path())
-        documents = self._through_silver(product, lookup(rows, places, "dataset_filename", "inner"))
-        self._write_in_silver_order(product.name, self._for_gold(documents, wanted))
-
-    def publish_file(self, product: TableProduct, rows: DataFrame, project: str, index_name: str) -> str:
-        """Write all ``rows`` as a project's one silver and one gold file, without a manifest. Returns the gold path."""
-        gold_path = f"/lake/{GOLD}/{project}/index_{product.kind}.ndjson"
-        folders = {"project": F.lit(project), "dataset": F.lit(None).cast("string")}
-        (silver_path,) = self.lake.spark.range(1).withColumns(folders).select(product.silver_path()).first()
-
-        def unless_finished(content: DataFrame, zone: str, path: str) -> DataFrame:
-            return content if self._finished[zone].where(F.col("file_path") == path).isEmpty() else content.limit(0)
-
-        placed = unless_finished(rows, SILVER, silver_path).withColumn("silver_path", F.lit(silver_path))
-        documents = self._through_silver(product, placed).where(F.col("file_path") == silver_path)
-        addressed = documents.withColumns({"file_path": F.lit(gold_path), "index_name": F.lit(index_name)})
-        self._write_in_silver_order(product.name, unless_finished(addressed, GOLD, gold_path))
-        return gold_path
-
-    def publish_documents(self, name: str, stamped: DataFrame, to_gold: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Store each target's JSON ``body`` at its ``silver_path``, and write what ``to_gold`` makes of it.
-
-        One line of JSON is also YAML, so the silver files open like the hand-written ones.
-        Returns the gold documents as ``gold_path`` and ``body``.
+
+    def publish(self, *outputs: Output, exhaustive: bool = False) -> DataFrame:
+        """Write the files that need it, and return the ``n_rows`` of every recorded ``file_path``.
+
+        If the outputs are ``exhaustive``, recorded files of their kinds that they no longer want are superseded.
         """
-        new = self._unfinished(stamped, SILVER, "silver_path").select(F.col("silver_path").alias("file_path"), "body")
-        by_project = new.repartitionByRange(task_count(self.lake.spark), "file_path")
-        self.lake.write_batch(by_project, SILVER, name, (), "text")
-        documents = materialize(to_gold(self.lake.read_batches(SILVER, name, {"body": "string"}, "text")))
-        write_bulk(self.lake, self._for_gold(documents, stamped), name, ["position"])
-        return self._addressed(documents, stamped, "gold_path").select("gold_path", "body")
+        is_blank = not any(map(self.lake.has, ("/records", f"/lake/{SILVER}", f"/lake/{GOLD}")))
+        # One kind may take over a path from another, so all make room before any writes.
+        run_together(self.lake.spark, [partial(self._settle, output, exhaustive) for output in outputs])
+        run_together(self.lake.spark, [partial(self._update, output, is_blank) for output in outputs])
+        records = [self._record(output).read("rows", _RECORD) for output in outputs]
+        return reduce(DataFrame.union, records).select("file_path", "n_rows")
+
+    def publish_rows(self, product: TableProduct, datasets: DataFrame, rows: DataFrame) -> None:
+        """Publish rows that are curated already, and written down, for those of the datasets that have any."""
+        curated = materialize(digest_by(rows.withColumnRenamed("dataset_filename", "file_path"), "file_path"))
+        filled = with_fingerprint(datasets.join(curated, "file_path"))
+        self.publish(product.output(filled, lambda _: rows))
 
     def report(self, name: str, findings: DataFrame) -> None:
         """Keep ``(problem, path, detail)`` rows as the newest version of ``reports/<name>``, and log them."""
@@ -110,28 +137,58 @@ class Publisher:
         table.commit(table.next_version(), rows=findings.select("problem", "path", "detail"))
         warn_about(table.read("rows", "problem string, path string"), "path")
 
-    def _through_silver(self, product: TableProduct, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` to their ``silver_path``, and return the documents of all the product's silver files."""
-        cells = [F.col(name).alias(header) for name, header in product.headers.items()]
-        placed = rows.select(F.col("silver_path").alias("file_path"), *product.order, *cells)
-        write_delimited(self.lake, placed, SILVER, product.name, TAB, product.order)
-        headers = list(product.headers.values())
-        silver = read_written(self.lake, SILVER, product.name, TAB, headers)
-        position = F.struct(part_number("part").alias("part_no"), "part", F.monotonically_increasing_id())
-        return product.encode(silver.withColumn("position", position), headers)
-
-    @staticmethod
-    def _addressed(documents: DataFrame, wanted: DataFrame, *address: str) -> DataFrame:
-        from_silver = documents.select(F.col("file_path").alias("silver_path"), "position", "body")
-        return lookup(from_silver, wanted.select("silver_path", *address), "silver_path", "inner")
-
-    def _for_gold(self, documents: DataFrame, wanted: DataFrame) -> DataFrame:
-        """The documents once for each unfinished target, with its ``file_path`` and ``index_name``."""
-        addressed = self._addressed(documents, self._unfinished(wanted, GOLD, "gold_file"), "gold_file", "index_name")
-        return addressed.withColumnRenamed("gold_file", "file_path")
-
-    def _write_in_silver_order(self, name: str, documents: DataFrame) -> None:
-        """Write each silver part as the gold part of the same number, so that a correction stays after its row."""
-        tasks = task_count(self.lake.spark)
-        task = F.least("position.part_no", F.lit(tasks - 1)).cast("int")
-        write_bulk(self.lake, documents.repartitionById(tasks, task), name, ["position"])
+    def _record(self, output: Output) -> VersionedTable:
+        return VersionedTable(self.lake.spark, f"{self.lake.root}/records/{output.name}")
+
+    def _place_recorded(self, record: VersionedTable) -> None:
+        """Files are recorded before they are placed, so a run that stops in between is finished by the next."""
+        if record.has("rows") and not record.has_receipt(_PLACED):
+            self.lake.place(record.read("rows", _RECORD).where("staged IS NOT NULL"))
+            record.commit(record.next_version(), _PLACED)
+
+    def _settle(self, output: Output, exhaustive: bool) -> None:
+        record = self._record(output)
+        self._place_recorded(record)
+        if exhaustive and record.has("rows"):
+            version, recorded = record.next_version(), record.read("rows", _RECORD)
+            unwanted = recorded.join(output.files, "file_path", "left_anti")
+            if not unwanted.isEmpty():
+                self.lake.place(unwanted.withColumn("staged", F.array().cast("array<string>")))
+                record.commit(version, _PLACED, rows=recorded.join(output.files, "file_path", "left_semi"))
+
+    def _judged(self, files: DataFrame, recorded: DataFrame) -> DataFrame:
+        """The files that are not finished, with whether each ``is_foreign``: there, but never recorded."""
+        known = files.join(recorded.withColumnRenamed("fingerprint", "made_from"), "file_path", "left")
+        known = with_membership(known, self.lake.locate(files).select("file_path").distinct(), "file_path", "is_there")
+        is_finished = F.col("made_from").eqNullSafe(F.col("fingerprint")) & F.expr("is_there OR n_rows <=> 0")
+        is_foreign = F.col("is_there") & F.col("made_from").isNull()
+        return materialize(known.where(~is_finished).select(*files.columns, is_foreign.alias("is_foreign")))
+
+    def _update(self, output: Output, is_blank: bool) -> None:
+        record = self._record(output)
+        version, stale = record.next_version(), output.files
+        finished = record.read("rows", _RECORD).drop("staged")
+        if not is_blank:
+            unfinished = self._judged(output.files, finished)
+            if unfinished.isEmpty():
+                return
+            stale, foreign = unfinished.where("NOT is_foreign"), unfinished.where("is_foreign")
+            counts = count_pairs(self.lake, self.lake.locate(foreign.where("index_name IS NOT NULL")))
+            adopted = foreign.join(counts, "file_path", "left").select("file_path", "fingerprint", "n_pairs")
+            finished = finished.join(unfinished, "file_path", "left_anti").union(adopted)
+        with self.lake.draft() as draft:
+            written = stale.join(self._stage(output, stale, draft), "file_path", "left").select(
+                "file_path",
+                "fingerprint",
+                F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+                F.coalesce("staged", F.array()).alias("staged"),
+            )
+            record.commit(version, rows=written.unionByName(finished, allowMissingColumns=True))
+            self._place_recorded(record)
+
+    def _stage(self, output: Output, stale: DataFrame, draft: str) -> DataFrame:
+        """Silver and gold are made from the same rows in one shuffle, so a correction stays after its row in both."""
+        rows = lookup(output.rows(stale), stale.select("file_path", "index_name", "content_key"), "content_key", "inner")
+        in_silver = F.col("index_name").isNull()
+        text = F.when(in_silver, output.line).otherwise(pair_text(F.col("index_name"), output.body))
+        return self.lake.stage(draft, rows, output.order, text, F.when(in_silver, F.lit(output.header).cast("string")))

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from biotarn.functions.paths import project_of
+from biotarn.functions.paths import BRONZE
 from biotarn.model.assays import number_samples, study_samples
+from biotarn.model.manifest import OLINK, of_source
 from biotarn.plans.curation import analytes, build, meta_documents, readings, register_events, sample_events, subjects
 from biotarn.plans.curation.publishing import Publisher
-from biotarn.plans.intake.ingest import read_bronze
-from biotarn.plans.intake.landing import read_proteins, read_registers
+from biotarn.plans.intake.landing import read_proteins, read_registers, readable
 from biotarn.runtime.scratch import materialize, new_location
 from biotarn.sources.lake import Lake
 from biotarn.sources.tables import read_table, read_tables
@@ -23,14 +25,19 @@ def _lake(spark: SparkSession, output: str | None) -> Lake:
 def build_lake(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Build silver and gold for every delivered dataset, and count the documents written."""
     manifest, raw = read_table(spark, data_dir, "manifest"), build.RawData.read(spark, data_dir)
-    return build.build(_lake(spark, output), manifest, raw)
+    return build.build(_lake(spark, output), manifest, raw).drop("gold_file", "rebuilt")
+
+
+def update_lake(spark: SparkSession, data_dir: str, *, lake: str) -> DataFrame:
+    """Rebuild the datasets under a lake root whose inputs have been edited, and sum up every target's documents."""
+    return build.update(Lake(spark, lake), read_table(spark, data_dir, "manifest"), build.RawData.read(spark, data_dir))
 
 
 def build_from_files(spark: SparkSession, data_dir: str, *, lake: str, subject_header: str = "subject_id") -> DataFrame:
-    """Build silver and gold under a lake root, straight from the bronze files that lie there."""
+    """Build or update silver and gold straight from the bronze files under a lake root, and list the documents."""
     files, manifest = Lake(spark, lake), read_table(spark, data_dir, "manifest")
-    others = {name: read_table(spark, data_dir, name) for name in ("project_members", "subjects", "meta_files")}
-    return build.build(files, manifest, build.RawData(**read_bronze(files, subject_header), **others))
+    built = build.build(files, manifest, build.RawData.from_bronze(files, manifest, data_dir, subject_header))
+    return build.list_documents(files, built)
 
 
 def publish_register(
@@ -38,7 +45,8 @@ def publish_register(
 ) -> DataFrame:
     """Publish the health and questionnaire events of one project's bronze extracts, without a manifest."""
     lake = Lake(spark, lake_root)
-    rows = read_registers(lake, subject_header=subject_header).where(project_of("file_path") == project)
+    extracts = lake.list_files(f"{BRONZE}/{project}").where(F.lower("file_path").endswith(".tsv"))
+    rows = readable(read_registers(lake, extracts, subject_header))
     health = register_events.publish_health_events(lake, rows, project)
     questionnaires = register_events.publish_questionnaire_events(lake, rows, project)
     return health.unionByName(questionnaires, allowMissingColumns=True)
@@ -46,8 +54,8 @@ def publish_register(
 
 def publish_proteins(spark: SparkSession, data_dir: str, *, lake: str) -> DataFrame:
     """Publish the distinct proteins of the manifest's semicolon files under a lake root."""
-    files = Lake(spark, lake)
-    return analytes.publish_proteins(files, read_table(spark, data_dir, "manifest"), read_proteins(files))
+    files, manifest = Lake(spark, lake), read_table(spark, data_dir, "manifest")
+    return analytes.publish_proteins(files, manifest, readable(read_proteins(files, of_source(manifest, OLINK))))
 
 
 def assay_sample_events(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -59,7 +67,7 @@ def assay_sample_events(spark: SparkSession, data_dir: str, *, output: str | Non
     events = materialize(sample_events.sample_events(datasets, members, people, protein_rows, sheet_rows))
     publisher = Publisher(_lake(spark, output))
     publisher.report("data_types", sample_events.unknown_data_types(manifest))
-    publisher.publish(sample_events.SAMPLE_EVENTS, datasets, events)
+    publisher.publish_rows(sample_events.SAMPLE_EVENTS, datasets, events)
     return events
 
 
@@ -68,18 +76,21 @@ def metabolite_analytes(spark: SparkSession, data_dir: str, *, output: str | Non
     return analytes.publish_metabolites(_lake(spark, output), *read_tables(spark, data_dir, "manifest", "sheet_rows"))
 
 
+def _publish_meta(spark: SparkSession, data_dir: str, output: str | None, prepare: Callable) -> DataFrame:
+    publisher = Publisher(_lake(spark, output))
+    prepared = prepare(publisher, *read_tables(spark, data_dir, "manifest", "meta_files"))
+    publisher.publish(prepared.output)
+    return prepared.documents
+
+
 def descriptor_documents(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Publish every dataset's descriptor as a search document, and list its values."""
-    manifest, meta_files = read_tables(spark, data_dir, "manifest", "meta_files")
-    documents = meta_documents.publish_descriptors(Publisher(_lake(spark, output)), manifest, meta_files)
-    return meta_documents.descriptor_values(documents)
+    return meta_documents.descriptor_values(_publish_meta(spark, data_dir, output, meta_documents.descriptors))
 
 
 def vardict_documents(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Publish every variable dictionary as search documents, one per variable and alias."""
-    manifest, meta_files = read_tables(spark, data_dir, "manifest", "meta_files")
-    documents = meta_documents.publish_dictionaries(Publisher(_lake(spark, output)), manifest, meta_files)
-    return meta_documents.variable_table(documents)
+    return meta_documents.variable_table(_publish_meta(spark, data_dir, output, meta_documents.dictionaries))
 
 
 def study_sample_ids(spark: SparkSession, data_dir: str) -> DataFrame:

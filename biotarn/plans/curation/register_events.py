@@ -6,20 +6,22 @@ have been answered on another day. Every row gives both, however incomplete it i
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biotarn.functions.cells import clean, parse_as, parse_number, parse_rounded
-from biotarn.functions.paths import SILVER, lake_path
+from biotarn.functions.json_text import encode_object
+from biotarn.functions.paths import GOLD, SILVER, lake_path
 from biotarn.model import register
 from biotarn.model.indices import HEALTH_CHECK, QUESTIONNAIRE
 from biotarn.model.manifest import REGISTER
 from biotarn.operators.fields import with_fields
-from biotarn.plans.curation.publishing import Publisher, TableProduct, text_documents, with_provenance_headers
+from biotarn.plans.curation.publishing import Publisher, TableProduct, with_provenance_headers
 from biotarn.plans.curation.sample_events import BLOOD_SAMPLE
-from biotarn.sources.bulk import action_for, read_written_lines
+from biotarn.runtime.scratch import materialize
+from biotarn.sources.bulk import read_pairs
 from biotarn.sources.lake import Lake
 
 GOLD_DECIMALS = 2
@@ -48,9 +50,9 @@ QUESTIONNAIRE_SOURCES = {
 }
 
 
-def _rounded_documents(silver: DataFrame, headers: Sequence[str]) -> DataFrame:
+def _rounded_document(cells: Mapping[str, str]) -> Column:
     rounded = {measure: parse_rounded(measure, GOLD_DECIMALS) for measure in register.MEASURES}
-    return text_documents(silver.withColumns(rounded), headers)
+    return encode_object({header: rounded.get(name, F.col(name)) for name, header in cells.items()})
 
 
 HEALTH_EVENTS = TableProduct(
@@ -59,7 +61,7 @@ HEALTH_EVENTS = TableProduct(
     silver_path=lambda: lake_path(SILVER, F.lit("meta_event_health.tsv")),
     headers=with_provenance_headers(*HEALTH_SOURCES, "event_type", *BLOOD_SAMPLE),
     order=("row_no",),
-    encode=_rounded_documents,
+    encode=_rounded_document,
 )
 QUESTIONNAIRE_EVENTS = TableProduct(
     name="questionnaire_events",
@@ -106,9 +108,9 @@ def typed_events(events: DataFrame) -> DataFrame:
 
 def _publish_extract(lake: Lake, product: TableProduct, events: DataFrame, project: str, index_name: str) -> DataFrame:
     """Publish one register's events without a manifest, and return its gold documents as typed rows."""
-    gold_path = Publisher(lake).publish_file(product, events, project, index_name)
-    lines = read_written_lines(lake, product.name).where(F.col("file_path") == gold_path)
-    documents = lines.select(F.col("line_text").alias("body")).where(F.col("body") != action_for(F.lit(index_name)))
+    output = product.single_output(materialize(events), project, f"/lake/{GOLD}/{project}/index_{product.kind}.ndjson", index_name)
+    Publisher(lake).publish(output)
+    documents = read_pairs(lake, lake.locate(output.files.where("index_name IS NOT NULL"))).select("body")
     return typed_events(with_fields(documents, *product.headers.values()).drop("body"))
 
 

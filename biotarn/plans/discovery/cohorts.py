@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from biotarn.model.indices import DATASET, SUBJECT, cohorts, dated_events
 from biotarn.operators.fields import with_fields
 from biotarn.operators.ranking import first_rows
-from biotarn.operators.search import Search, matching, term, with_verdicts
+from biotarn.operators.search import Search, matching, term, with_verdicts, worth_judging
 from biotarn.operators.sets import intersection_sizes
 
 
@@ -68,7 +68,7 @@ def subjects_meeting(index_docs: DataFrame, required: Sequence[Search], excluded
     searches = [*required, *excluded]
     is_evidence = F.array_contains(F.slice("found_by", 1, len(required)), True)
     return (
-        with_verdicts(index_docs, searches, [SUBJECT, DATASET])
+        with_verdicts(worth_judging(index_docs, searches), searches, [SUBJECT, DATASET])
         .where(F.col(SUBJECT).isNotNull())
         .groupBy(SUBJECT)
         .agg(

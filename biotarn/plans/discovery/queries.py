@@ -9,10 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from biotarn.model.assays import CASE
 from biotarn.model.indices import DATASET, DATATYPE, EVENTS, SAMPLE, SAMPLE_EVENTS, SUBJECT
 from biotarn.model.manifest import VENDORS
-from biotarn.operators.search import Search, any_word, clauses_of, fuzzy, matching, prefix, term, word_prefix
-from biotarn.plans.discovery import catalog, cohorts, samples, search, views
+from biotarn.operators.search import (
+    Search,
+    any_word,
+    clauses_of,
+    fuzzy,
+    matching,
+    prefix,
+    split_conditions,
+    term,
+    term_in_any_case,
+    word_prefix,
+)
+from biotarn.plans.discovery import catalog, cohorts, mapped, samples, search, views
 from biotarn.runtime.scratch import new_location
-from biotarn.sources.store import read_documents
+from biotarn.sources.store import IndexStore, read_documents
 from biotarn.sources.tables import read_table, write_table
 
 SAMPLES_BY_PLATFORM_YEAR_AND_SEX = """
@@ -83,7 +94,7 @@ def select_cohort(
     spark: SparkSession, data_dir: str, *, vendors: Sequence[str] = VENDORS, never_as: Sequence[str] = (CASE,)
 ) -> DataFrame:
     """People measured by all of some vendors who never had a label: by default, controls for a study of both kinds."""
-    required = [Search(EVENTS, [any_word(DATATYPE, vendor)]) for vendor in vendors]
+    required = [Search(EVENTS, [term_in_any_case(DATATYPE, vendor)]) for vendor in vendors]
     excluded = [Search(EVENTS, [term("case_control", label)]) for label in never_as]
     return cohorts.subjects_meeting(read_documents(spark, data_dir), required, excluded)
 
@@ -215,3 +226,8 @@ def sql_over_indices(
 ) -> DataFrame:
     """Answer SQL over the views events, descriptors, analytes, variables and subjects."""
     return views.answer_sql(read_documents(spark, data_dir), read_table(spark, data_dir, "subjects"), question)
+
+
+def mapped_search(spark: SparkSession, store: str, *, conditions: Sequence[str] = (f"case_control={CASE}",)) -> DataFrame:
+    """Count a store's matches of each field=text per index, whole or by token as that index's mapping says."""
+    return mapped.search_as_mapped(IndexStore(spark, store), split_conditions(conditions))

@@ -10,13 +10,11 @@ from biotarn.model.indices import DATASET, SUBJECT, events
 from biotarn.operators.joins import with_membership
 from biotarn.plans.curation.build import RawData, build
 from biotarn.plans.indexing.loading import append_documents
-from biotarn.sources.bulk import read_bulk_lines
+from biotarn.sources.bulk import find_bulk_files, read_pairs
 from biotarn.sources.lake import Lake
 from biotarn.sources.store import IndexStore
 from biotarn.sources.versioned import VersionedTable
 
-LOAD_RECEIPT = "first-load"
-
 
 class DocumentsLostError(RuntimeError):
     """The store does not hold as many documents as the build wrote."""
@@ -51,10 +49,10 @@ def build_and_load(lake: Lake, manifest: DataFrame, raw: RawData, store: IndexSt
     if built.next_version() == 0:
         built.commit(0, rows=build(lake, manifest, raw))
 
-    if not store.catalog.has_receipt(LOAD_RECEIPT):
+    if not store.catalog.has("build"):
         if not store.is_new():
             raise ValueError(f"the store at {store.path} is not empty; reload it instead")
-        append_documents(store, read_bulk_lines(lake, GOLD), LOAD_RECEIPT)
+        append_documents(store, read_pairs(lake, find_bulk_files(lake, GOLD)), build=built.read())
 
     documents = store.documents()
     written, loaded = built.read().agg(F.sum("n_docs")).first()[0] or 0, documents.count()

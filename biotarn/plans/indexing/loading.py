@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from biotarn.model.indices import SUBJECT
 from biotarn.model.manifest import wanted_indices
 from biotarn.operators.fields import with_fields
-from biotarn.operators.joins import lookup, with_membership
-from biotarn.plans.indexing.mappings import map_fields, warn_about_default_mappings
+from biotarn.operators.joins import lookup, lookup_measured, with_membership
+from biotarn.plans.indexing.mappings import FIELD_KEY, map_fields, warn_about_default_mappings
 from biotarn.runtime.reporting import warn_about
 from biotarn.runtime.scratch import materialize
-from biotarn.sources.bulk import LOADED, checked_pairs, read_bulk_lines
+from biotarn.runtime.session import run_together
+from biotarn.sources.bulk import LOADED, checked, find_bulk_files, read_pairs
 from biotarn.sources.lake import Lake
 from biotarn.sources.store import IndexStore
 
@@ -20,10 +21,10 @@ UNKNOWN_INDEX = "unknown_index"
 ID_LANES = 1024
 
 
-def identify_pairs(lines: DataFrame) -> DataFrame:
-    """Pair the lines, and give each good pair a ``new_id`` that depends only on its place and content."""
+def identify_pairs(pairs: DataFrame) -> DataFrame:
+    """Check the pairs, and give each good pair a ``new_id`` that depends only on its place and content."""
     digest = F.sha2(F.concat_ws("\n", "file_path", "pair_no", "index_name", "body"), 256)
-    return checked_pairs(lines).withColumn("new_id", F.when(F.col("status") == LOADED, F.left(digest, F.lit(32))))
+    return checked(pairs).withColumn("new_id", F.when(F.col("status") == LOADED, F.left(digest, F.lit(32))))
 
 
 def as_documents(pairs: DataFrame, first_id: int) -> DataFrame:
@@ -47,19 +48,38 @@ def _refused(pairs: DataFrame) -> DataFrame:
     return refused.select("file_path", line_no.alias("line_no"), "status", "index_name", "action_line", "body")
 
 
-def append_documents(store: IndexStore, lines: DataFrame, receipt: str | None = None) -> DataFrame:
+def extended_mappings(store: IndexStore, added: DataFrame) -> DataFrame:
+    """The store's mappings with the fields that some added documents are the first to bring."""
+    if not store.catalog.has("mappings"):
+        added = added.unionByName(store.documents(), allowMissingColumns=True)
+    known = store.mappings()
+    return known.unionByName(map_fields(added, *store.typing()).join(known, FIELD_KEY, "left_anti"))
+
+
+def map_store(store: IndexStore, manifest: DataFrame, mapping_rules: DataFrame) -> DataFrame:
+    """Map all stored fields anew by the manifest's templates, which later appends then follow too."""
+    version, templates = store.catalog.next_version(), materialize(wanted_indices(manifest).drop("n_targets"))
+    mappings = map_fields(store.documents(), templates, mapping_rules)
+    store.catalog.commit(version, mappings=mappings, templates=templates, rules=mapping_rules)
+    return store.mappings()
+
+
+def append_documents(store: IndexStore, pairs: DataFrame, are_new: bool = False, **records: DataFrame) -> DataFrame:
     """Append each good pair to the index that it names, quarantine the others, and return all pairs.
 
-    Equal documents are all loaded. Without a ``receipt``, pairs that the store already has from
-    the same place in the same file are skipped, so a rerun adds nothing. A caller that passes a
-    receipt guards against reruns with it and spares that look at the store.
+    Equal documents are all loaded, and new fields get a mapping. Pairs that the store already has from
+    the same place in the same file are skipped, so a rerun adds nothing. A caller that knows that they
+    ``are_new`` spares that look at the store, and can commit its own ``records`` in the same step.
+
+    Bodies are written down once, and shuffled once, on their way into the store.
     """
-    version = store.catalog.next_version()
-    pairs = materialize(identify_pairs(lines))
+    version, pairs = store.catalog.next_version(), materialize(identify_pairs(pairs))
     documents = as_documents(pairs, store.next_doc_id())
-    if receipt is None:
-        documents = documents.join(store.documents().select("new_id"), "new_id", "left_anti")
-    store.commit(version, add=documents, receipt=receipt, quarantine=_refused(pairs))
+    if not are_new and not store.is_new():
+        present = materialize(pairs.select("new_id").join(store.documents().select("new_id"), "new_id", "left_semi"))
+        documents = lookup_measured(documents, present, "new_id", "left_anti", texts=["new_id"])
+    mappings, refused = run_together(store.spark, [lambda: extended_mappings(store, documents), lambda: _refused(pairs)])
+    store.commit(version, add=documents, quarantine=refused, mappings=mappings, **records)
     return pairs.select("file_path", "pair_no", "index_name", "status", "body", "new_id")
 
 
@@ -88,13 +108,15 @@ def reload(lake: Lake, manifest: DataFrame, mapping_rules: DataFrame, store: Ind
     wanted = materialize(wanted_indices(manifest).select("index_name", "mapping_template"))
     warn_about_default_mappings(wanted)
 
-    pairs = with_membership(identify_pairs(read_bulk_lines(lake)), wanted, "index_name", "in_manifest")
+    pairs = identify_pairs(read_pairs(lake, find_bulk_files(lake)))
+    pairs = with_membership(pairs, wanted, "index_name", "in_manifest")
     stray = (F.col("status") == LOADED) & ~F.col("in_manifest")
     pairs = materialize(pairs.withColumn("status", F.when(stray, UNKNOWN_INDEX).otherwise(F.col("status"))))
     documents = as_documents(pairs, store.next_doc_id())
     of_other_indices = store.mappings().join(wanted, "index_name", "left_anti")
     mappings = of_other_indices.unionByName(map_fields(documents, wanted, mapping_rules))
-    store.commit(version, empty=wanted, declare=wanted, add=documents, quarantine=_refused(pairs), mappings=mappings)
+    typing = {"mappings": mappings, "templates": wanted, "rules": mapping_rules}
+    store.commit(version, empty=wanted, declare=wanted, add=documents, quarantine=_refused(pairs), **typing)
 
     return (
         with_membership(store.indices(), wanted, "index_name", "in_manifest")

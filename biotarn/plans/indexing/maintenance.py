@@ -22,14 +22,15 @@ from biotarn.sources.versioned import VersionedTable
 _Selection = Callable[[DataFrame], DataFrame]
 
 
-def _thin_out(store: IndexStore, hits: _Selection, survivors: _Selection) -> DataFrame:
+def _thin_out(store: IndexStore, hits: _Selection, survivors: _Selection, **restated: DataFrame) -> DataFrame:
     """Rewrite the indices that have any of the ``hits``, in one commit, and return every index's size before and after.
 
-    An emptied index stays listed.
+    An emptied index stays listed. The ``restated`` reports are replaced in the same commit.
     """
     version, before, sizes_before = store.catalog.next_version(), store.documents(), store.sizes()
     touched = materialize(hits(before).select("index_name").distinct())
-    store.commit(version, empty=touched, add=survivors(lookup(before, touched, "index_name", "left_semi")))
+    remaining = survivors(lookup(before, touched, "index_name", "left_semi"))
+    store.commit(version, empty=touched, add=remaining, restated=restated, **restated)
 
     per_index = store.documents().groupBy("index_name")
     return (
@@ -61,24 +62,34 @@ def delete_copies(store: IndexStore) -> DataFrame:
     )
 
 
+def _not_mentioning(report: DataFrame, people: DataFrame) -> DataFrame:
+    """Refused lines need not be JSON, so a person's id is looked for anywhere in them."""
+    text = F.concat_ws(" ", *[name for name in report.columns if name in ("action_line", "body")])
+    words = report.select(digest(text).alias("text"), F.explode(F.split(text, r"[^\p{L}\p{N}_-]+")).alias(SUBJECT))
+    mentions = lookup(words, people, SUBJECT, "left_semi").select("text").distinct()
+    return lookup(report.withColumn("text", digest(text)), mentions, "text", "left_anti").select(*report.columns)
+
+
 def delete_refusers(store: IndexStore, consents: DataFrame) -> DataFrame:
-    """Remove the documents, of any index, of everyone whose deciding form is a refusal."""
+    """Remove the documents, of any index or set aside, of everyone whose deciding form is a refusal."""
     people = materialize(refusers(consents))
     return _thin_out(
         store,
         lambda rows: lookup(with_fields(rows, SUBJECT), people, SUBJECT, "left_semi"),
         lambda rows: lookup(with_fields(rows, SUBJECT), people, SUBJECT, "left_anti"),
+        **{name: _not_mentioning(report, people) for name, report in store.set_aside().items()},
     )
 
 
 def export_documents(index_docs: DataFrame, exports: VersionedTable) -> None:
     """Write all documents as bulk files, as a new version that replaces the previous export once it is whole."""
     pairs = index_docs.where(is_object("body")).select(bulk.pair_text(F.col("index_name"), F.col("body")))
-    with exports.writing(exports.next_version()) as folder:
-        pairs.write.options(**bulk.WRITE_OPTIONS).text(f"{folder}/bulk")
+    with exports.writing(exports.next_version(), "bulk") as folder:
+        pairs.write.options(**bulk.WRITE_OPTIONS).text(folder)
 
 
 def read_export(exports: VersionedTable) -> DataFrame:
     """The pairs of the current export, as a search server would receive them."""
-    pairs = bulk.pair_lines(bulk.read_bulk_lines(Lake(exports.spark, exports.location("bulk"))))
-    return pairs.select("index_name", "action_line", F.col("body").alias("document_line"))
+    files = Lake(exports.spark, exports.location("bulk"))
+    pairs = bulk.read_pairs(files, bulk.find_bulk_files(files))
+    return pairs.select(bulk.named_index("action_line").alias("index_name"), "action_line", F.col("body").alias("document_line"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from biotarn.functions.json_text import with_short_numbers
 from biotarn.model.indices import ANALYTES, EVENTS, VARIABLES, views_of
 from biotarn.operators.fields import CONTAINERS, nested_values, top_level_values
 from biotarn.operators.joins import lookup
@@ -31,6 +32,7 @@ def profile(index_docs: DataFrame, nested: DataFrame | None = None) -> DataFrame
         kinds = values.groupBy(*FIELD_KEY, "value_type", *also)
         return kinds.agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
 
+    index_docs = index_docs.withColumn("body", with_short_numbers("body")) if nested is None else index_docs
     outer = tally(top_level_values(index_docs, DOCUMENT_KEY).where(~F.col("value_type").isin(*CONTAINERS)))
     inner = tally(nested_values(index_docs, DOCUMENT_KEY) if nested is None else nested, "list_order")
     value_type = F.col("value_type")

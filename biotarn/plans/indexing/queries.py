@@ -18,7 +18,7 @@ from biotarn.operators.search import Search, clauses_of, term
 from biotarn.plans.curation.build import RawData
 from biotarn.plans.indexing import audits, end_to_end, loading, maintenance, mappings, settings, typed_tables, upserts
 from biotarn.runtime.scratch import new_location
-from biotarn.sources.bulk import only_bulk_files, read_bulk_lines
+from biotarn.sources.bulk import find_bulk_files, only_bulk_files, read_pairs
 from biotarn.sources.lake import Lake
 from biotarn.sources.store import IndexStore, own_store, read_documents
 from biotarn.sources.tables import read_table, read_tables, write_table
@@ -42,7 +42,13 @@ def reload_store(spark: SparkSession, data_dir: str, *, lake: str) -> DataFrame:
 
 def append_to_store(spark: SparkSession, data_dir: str, *, lake: str) -> DataFrame:
     """Add the documents of the bulk files under a lake root to the folder's store, unless it has them already."""
-    return loading.append_documents(own_store(spark, data_dir), read_bulk_lines(Lake(spark, lake)))
+    files = Lake(spark, lake)
+    return loading.append_documents(own_store(spark, data_dir), read_pairs(files, find_bulk_files(files)))
+
+
+def map_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every field in the folder's store its search type, and keep the templates for later appends."""
+    return loading.map_store(own_store(spark, data_dir), *read_tables(spark, data_dir, "manifest", "mapping_rules"))
 
 
 def compact_store(spark: SparkSession, store: str) -> DataFrame:
@@ -113,14 +119,14 @@ def delete_matching(spark: SparkSession, store: str, *, view: str, equals: Seque
     return maintenance.delete_documents(IndexStore(spark, store), Search(view, clauses_of(term, equals)))
 
 
-def remove_copies(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Repair indices into which a file was loaded twice, by keeping one of each set of equal documents."""
-    return maintenance.delete_copies(_filled_store(spark, data_dir, output))
+def remove_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the folder's store where a file was loaded twice, by keeping one of an index's equal documents."""
+    return maintenance.delete_copies(own_store(spark, data_dir))
 
 
-def erase_refusers(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Take the documents of people who have refused out of the indices."""
-    return maintenance.delete_refusers(_filled_store(spark, data_dir, output), read_table(spark, data_dir, "consents"))
+def erase_refusers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the documents of people who have refused out of the folder's store and its quarantine."""
+    return maintenance.delete_refusers(own_store(spark, data_dir), read_table(spark, data_dir, "consents"))
 
 
 def upsert_event_documents(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

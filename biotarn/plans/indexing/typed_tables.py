@@ -30,9 +30,6 @@ from biotarn.runtime.filesystem import publishing
 from biotarn.runtime.scratch import materialize
 from biotarn.runtime.session import empty_frame, run_together
 
-# Fields beyond this many, the least used first, get no column.
-MAX_COLUMNS = 1000
-
 # Column types of the search types that are not text.
 COLUMN_TYPES = {"long": "bigint", "float": "double", "double": "double", "date": "date", "boolean": "boolean"}
 
@@ -106,9 +103,9 @@ def _unique_names(fields: Iterable[str]) -> dict[str, str]:
     return names
 
 
-def _choose_columns(fields: DataFrame, max_columns: int) -> list[_Column]:
-    uses = fields.groupBy(*_COLUMN_KEY).count()
-    chosen = uses.orderBy(F.desc("count"), *_COLUMN_KEY).limit(max_columns).drop("count").collect()
+def _columns_for(fields: DataFrame) -> list[_Column]:
+    """A column for every field. They are the tables' schemas, which a Spark plan has to spell out."""
+    chosen = sorted(fields.select(*_COLUMN_KEY).distinct().collect())
     names = _unique_names(row.field for row in chosen)
     n_types = Counter((row.index_kind, row.field) for row in chosen)
     columns = []
@@ -142,21 +139,19 @@ def _typed_rows(documents: DataFrame, columns: list[_Column]) -> DataFrame:
 
     misfits = [column.misfits() for column in columns if column.item_type != "string"]
     gave_nothing = ~F.array_contains(F.array(F.lit(False), *[F.col(c.stored_as).isNotNull() for c in columns]), True)
-    incomplete = F.greatest(F.col("_lacks_columns"), gave_nothing, *misfits)
+    incomplete = F.array_contains(F.array(gave_nothing, *misfits), True)
     kept = typed.withColumn("unparsed_body", F.when(incomplete, F.col("_body")))
     return kept.select(*_COMMON, *[column.stored_as for column in columns])
 
 
-def write_typed_tables(
-    index_docs: DataFrame, templates: DataFrame, mapping_rules: DataFrame, path: str, max_columns: int = MAX_COLUMNS
-) -> None:
+def write_typed_tables(index_docs: DataFrame, templates: DataFrame, mapping_rules: DataFrame, path: str) -> None:
     """Write the indices of each kind to ``<path>/<kind>``, and each index's columns to ``<path>/layout``."""
     spark = index_docs.sparkSession
     nested = nested_values(index_docs, DOCUMENT_KEY)
     mapped = apply_rules(profile(index_docs, nested), templates, mapping_rules)
     typed = mapped.withColumns({"index_kind": index_kind(), "data_type": _column_type()})
     fields = materialize(typed.select("index_name", *_COLUMN_KEY, "is_nested"))
-    columns = _choose_columns(fields, max_columns)
+    columns = _columns_for(fields)
 
     schema = ", ".join(f"{name} string" for name in _Column._fields)
     placed = lookup(fields, spark.createDataFrame(columns, schema), _COLUMN_KEY)
@@ -164,8 +159,7 @@ def write_typed_tables(
     layout = materialize(indices.join(placed, ["index_name", "index_kind"], "left"))
 
     per_index = layout.groupBy("index_name").agg(
-        F.collect_list(F.when(F.col("stored_as") != F.col("name"), F.col("stored_as"))).alias("_columns"),
-        (F.count("field") > F.count("stored_as")).alias("_lacks_columns"),
+        F.collect_list(F.when(F.col("stored_as") != F.col("name"), F.col("stored_as"))).alias("_columns")
     )
     documents = lookup(index_docs.select(*DOCUMENT_KEY, "loaded_at", "body"), per_index, "index_name")
     all_flat = documents.withColumn("_leaves", F.lit(None).cast("map<string,array<string>>"))

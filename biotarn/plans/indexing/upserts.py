@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from biotarn.model.indices import DATASET, EVENTS, SUBJECT, events, in_view
 from biotarn.operators.joins import lookup
 from biotarn.operators.ranking import latest_per_key
-from biotarn.plans.indexing.loading import as_documents, identify_pairs
+from biotarn.plans.indexing.loading import as_documents, extended_mappings, identify_pairs
 from biotarn.runtime.scratch import materialize
-from biotarn.sources.bulk import LOADED
+from biotarn.sources.bulk import LOADED, pair_lines
 from biotarn.sources.store import IndexStore
 
 EVENT_KEY = ["index_name", "dataset_filename", "event_key"]
@@ -50,7 +50,7 @@ def upsert_events(store: IndexStore, lines: DataFrame) -> DataFrame:
     all stored events with the ``outcome`` of this merge: inserted, replaced or kept.
     """
     version = store.catalog.next_version()
-    waiting = materialize(identify_pairs(lines).where((F.col("status") == LOADED) & in_view(EVENTS)))
+    waiting = materialize(identify_pairs(pair_lines(lines)).where((F.col("status") == LOADED) & in_view(EVENTS)))
     touched = waiting.select("index_name").distinct()
     incoming = as_documents(waiting, store.next_doc_id()).withColumn("place", F.struct("file_path", "pair_no"))
     stored = lookup(store.documents(), touched, "index_name", "left_semi")
@@ -60,7 +60,8 @@ def upsert_events(store: IndexStore, lines: DataFrame) -> DataFrame:
     n_incoming = F.count("place")
     outcome = F.when(n_incoming == F.count("*"), "inserted").when(n_incoming > 0, "replaced").alias("outcome")
     merged = materialize(latest_per_key(keyed.where(_has_key()), EVENT_KEY, ["place", "doc_id"], outcome))
-    store.commit(version, empty=touched, add=merged, keyless=_keyless(keyed, "file_path", "place.pair_no"))
+    typing = {"mappings": extended_mappings(store, incoming)} if store.catalog.has("mappings") else {}
+    store.commit(version, empty=touched, add=merged, keyless=_keyless(keyed, "file_path", "place.pair_no"), **typing)
 
     changes = merged.where(F.col("outcome").isNotNull()).select("doc_id", "outcome")
     return (

@@ -96,7 +96,7 @@ def check_meta_files(meta_files: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def take_inventory(lake: Lake) -> DataFrame:
     """Every file under the lake's root with its place in the lake, and whether it waits to be loaded."""
-    return lake.all_files().select(
+    return lake.list_files().select("file_path").distinct().select(
         "file_path",
         paths.zone_of("file_path").alias("zone"),
         paths.project_of("file_path").alias("project"),

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from biotarn.functions.cells import clean, parse_as
-from biotarn.functions.paths import BRONZE, SILVER
+from biotarn.functions.paths import SILVER
 from biotarn.operators.columns import require_columns
-from biotarn.plans.intake.landing import read_proteins, read_registers
-from biotarn.runtime.reporting import warn_about
+from biotarn.plans.intake.landing import read_proteins, read_registers, read_sheets, readable
 from biotarn.runtime.scratch import materialize
-from biotarn.sources import settings, workbooks
-from biotarn.sources.bulk import read_bulk_lines
+from biotarn.sources.bulk import only_bulk_files, read_pairs
 from biotarn.sources.delimited import TAB
 from biotarn.sources.lake import Lake
-from biotarn.sources.meta_files import read_text_files
+from biotarn.sources.settings import Settings
 from biotarn.sources.tables import SCHEMAS
 
 
@@ -30,38 +28,38 @@ def read_subjects(spark: SparkSession, path: str, subject_header: str = "subject
     )
 
 
-def read_sheets(lake: Lake) -> DataFrame:
-    """The rows of all readable bronze workbooks; the others are reported."""
-    rows = materialize(workbooks.unpack(workbooks.read_workbook_files(lake, BRONZE)))
-    failed = F.col("error").isNotNull()
-    warn_about(rows.where(failed).withColumn("problem", F.lit("unreadable workbooks")), "file_path")
-    return rows.where(~failed).drop("error")
+def _texts(lake: Lake, stored_files: DataFrame) -> DataFrame:
+    return lake.contents(stored_files).select("file_path", F.make_valid_utf8(F.expr("string(file_bytes)")).alias("file_text"))
 
 
-def read_bronze(lake: Lake, subject_header: str) -> dict[str, DataFrame]:
-    """The rows of all register extracts, protein files and workbooks, by table name."""
-    return {
-        "register_rows": read_registers(lake, subject_header=subject_header),
-        "protein_rows": read_proteins(lake),
-        "sheet_rows": read_sheets(lake),
-    }
+def _bulk_lines(lake: Lake, stored_files: DataFrame) -> DataFrame:
+    halves = read_pairs(lake, stored_files).select("*", F.posexplode(F.array("action_line", "body")).alias("at", "line_text"))
+    return halves.select("file_path", (2 * F.col("pair_no") - 1 + F.col("at")).alias("line_no"), "line_text").dropna()
+
+
+def _from_root(target: Column) -> Column:
+    return target.withField("meta_file", F.regexp_replace(target["meta_file"], "^/*", "/"))
 
 
 def read_lake(lake: Lake, settings_path: str, subjects_path: str, subject_header: str) -> dict[str, DataFrame]:
     """The lake's settings, raw files, hand-written files and waiting bulk files, by table name.
 
-    ``subject_header`` is what the subject table and the registers call the subject id.
+    ``subject_header`` is what the subject table and the registers call the subject id. Unreadable raw
+    files are left out with a warning, but unreadable settings or templates stop the job.
     """
-    spark = lake.spark
-    settings_files = spark.read.text(settings_path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("file_text")
-    )
+    spark, files, path = lake.spark, materialize(lake.list_files()), F.col("file_path")
+    settings_files = spark.read.text(settings_path, wholetext=True).select("_metadata.file_path", "value")
+    settings = Settings(_texts(lake, files.where(path.rlike(r"/mapping[^/]*\.json$"))).union(settings_files))
+    if broken := settings.unreadable().first():
+        raise ValueError(f"cannot read the settings in {broken.file_path}: {broken.error}")
     return {
-        "manifest": settings.manifest_from_settings(settings_files),
-        "project_members": settings.members_from_settings(settings_files),
-        "mapping_rules": settings.rules_from_templates(read_text_files(lake, "mapping*.json")),
+        "manifest": settings.manifest().withColumn("targets", F.transform("targets", _from_root)),
+        "project_members": settings.members(),
+        "mapping_rules": settings.rules(wildcards=True),
         "subjects": read_subjects(spark, subjects_path, subject_header),
-        **read_bronze(lake, subject_header),
-        "meta_files": read_text_files(lake).where(~F.col("file_path").startswith(f"/lake/{SILVER}/")),
-        "bulk_lines": read_bulk_lines(lake),
+        "register_rows": readable(read_registers(lake, subject_header=subject_header)),
+        "protein_rows": readable(read_proteins(lake)),
+        "sheet_rows": readable(read_sheets(lake)),
+        "meta_files": _texts(lake, files.where(path.rlike(r"\.(ya?ml|toml)$") & ~path.startswith(f"/lake/{SILVER}/"))),
+        "bulk_lines": _bulk_lines(lake, only_bulk_files(files)),
     }

@@ -1,48 +1,72 @@
-"""Raw rows to and from the delimited files of the bronze zone."""
+"""Raw rows to and from the files of the bronze zone."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from biotarn.functions.cells import cleaned
 from biotarn.functions.paths import BRONZE
 from biotarn.model import register
 from biotarn.model.assays import PROTEIN_HEADERS
 from biotarn.operators.joins import lookup
-from biotarn.sources.delimited import SEMICOLON, TAB, read_delimited, write_delimited
+from biotarn.runtime.reporting import warn_about
+from biotarn.runtime.scratch import materialize
+from biotarn.sources import workbooks
+from biotarn.sources.delimited import SEMICOLON, TAB, FileRows, Layout, read_delimited, write_delimited
 from biotarn.sources.lake import Lake
 
-PROTEIN_BATCH = "proteins"
-REGISTER_BATCH = "registers"
+UNREADABLE = "unreadable raw files"
+
+# A protein file is usable as metadata without its last four columns.
+PROTEIN_FILE = Layout(SEMICOLON, PROTEIN_HEADERS, optional=("plate_id", "qc_warning", "lod", "npx"))
+
 
-# A protein file is usable as metadata without these.
-_OPTIONAL_PROTEIN_COLUMNS = ("plate_id", "qc_warning", "lod", "npx")
+def register_file(subject_header: str = "subject_id") -> Layout:
+    """The layout of a register extract that has ``subject_header`` above the subject id."""
+    return Layout(TAB, {name: name for name in register.COLUMNS} | {"subject_id": subject_header})
 
 
-def _land(lake: Lake, raw_rows: DataFrame, batch: str, separator: str, columns: Iterable[str]) -> None:
-    new_rows = lookup(raw_rows, lake.files(BRONZE), "file_path", "left_anti")
-    cells = new_rows.select("file_path", "row_no", *cleaned(*columns))
-    write_delimited(lake, cells, BRONZE, batch, separator, ["row_no"])
+def _land(lake: Lake, raw_rows: DataFrame, layout: Layout) -> None:
+    new_rows = lookup(raw_rows, lake.locate(raw_rows), "file_path", "left_anti") if lake.has("") else raw_rows
+    cells = new_rows.select("file_path", "row_no", *cleaned(*layout.headers))
+    write_delimited(lake, cells, layout.separator, list(layout.headers))
 
 
 def land_proteins(lake: Lake, protein_rows: DataFrame) -> None:
     """Write each ``file_path`` as a semicolon file. Bronze is the record, so a path that exists is left alone."""
-    _land(lake, protein_rows, PROTEIN_BATCH, SEMICOLON, PROTEIN_HEADERS)
+    _land(lake, protein_rows, PROTEIN_FILE)
 
 
 def land_registers(lake: Lake, register_rows: DataFrame) -> None:
     """Write each ``file_path`` as a tab-separated extract, unless it exists."""
-    _land(lake, register_rows, REGISTER_BATCH, TAB, register.COLUMNS)
+    _land(lake, register_rows, register_file())
+
+
+def _found(lake: Lake, paths: DataFrame | None, extension: str) -> DataFrame:
+    """The stored files of the given ``file_path`` values or else, by their extension, of all bronze."""
+    if paths is not None:
+        return lake.locate(paths)
+    return lake.list_files(BRONZE).where(F.lower("file_path").endswith(extension))
+
+
+def read_proteins(lake: Lake, paths: DataFrame | None = None) -> FileRows:
+    """The protein files at ``paths``, or all that end in ``.csv``, as raw rows of text."""
+    return read_delimited(lake, _found(lake, paths, ".csv"), PROTEIN_FILE)
+
+
+def read_registers(lake: Lake, paths: DataFrame | None = None, subject_header: str = "subject_id") -> FileRows:
+    """The register extracts at ``paths``, or all that end in ``.tsv``, as raw rows of text."""
+    return read_delimited(lake, _found(lake, paths, ".tsv"), register_file(subject_header))
 
 
-def read_proteins(lake: Lake, name_glob: str = "*.[cC][sS][vV]") -> DataFrame:
-    """The lake's protein files as raw rows of text."""
-    return read_delimited(lake, BRONZE, name_glob, SEMICOLON, PROTEIN_HEADERS, _OPTIONAL_PROTEIN_COLUMNS)
+def read_sheets(lake: Lake, paths: DataFrame | None = None) -> FileRows:
+    """The workbooks at ``paths``, or all that end in ``.xlsx``, as sheet rows."""
+    rows = materialize(workbooks.unpack(lake.contents(_found(lake, paths, ".xlsx"))))
+    return FileRows(rows.where("error IS NULL").drop("error"), rows.select("file_path", "error").dropna())
 
 
-def read_registers(lake: Lake, name_glob: str = "*.[tT][sS][vV]", subject_header: str = "subject_id") -> DataFrame:
-    """The lake's register extracts as raw rows of text. ``subject_header`` is their name for the subject id."""
-    headers = {name: name for name in register.COLUMNS} | {"subject_id": subject_header}
-    return read_delimited(lake, BRONZE, name_glob, TAB, headers)
+def readable(files: FileRows) -> DataFrame:
+    """The rows of some files, after a warning about those that gave none."""
+    warn_about(files.unreadable.withColumn("problem", F.lit(UNREADABLE)), "file_path")
+    return files.rows

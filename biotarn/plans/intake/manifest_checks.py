@@ -42,6 +42,6 @@ def check_manifest(manifest: DataFrame, project_members: DataFrame, mapping_rule
         with_membership(lookup(plan.targets(manifest), in_force, "index_name"), known, "mapping_template", "has_rules"),
         unknown_template=(template.isNotNull() & ~F.col("has_rules"), template),
         overruled_template=(template != F.col("in_force"), F.col("index_name")),
-        repeated_index_file=(F.col("gold_file") != F.col("gold_path"), F.col("index_file")),
+        repeated_index_file=(F.col("file_no") > 1, F.col("index_file")),
     )
     return of_datasets.union(of_sample_sets).union(of_targets).distinct()

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from biotarn.functions.cells import cleaned
 from biotarn.model.assays import PROTEIN_HEADERS
 from biotarn.plans.intake import deliveries, ingest, landing, manifest_checks, register, workbooks
+from biotarn.runtime.reporting import warn_about
 from biotarn.runtime.scratch import new_location
 from biotarn.sources.lake import Lake
-from biotarn.sources.tables import read_table, read_tables, write_tables
+from biotarn.sources.settings import Settings, as_records
+from biotarn.sources.tables import read_table, read_tables, table_path, write_tables
 from biotarn.sources.versioned import VersionedTable
 
 
@@ -22,6 +24,16 @@ def ingest_lake(
     return read_table(spark, data_dir, "manifest").select("project", "dataset", "data_type", "file_name")
 
 
+def read_lake_settings(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Write hand-written settings and mapping templates as manifest, member and rule tables, and list their records."""
+    settings, folder = Settings(read_table(spark, data_dir, "settings_files")), output or new_location(spark, "settings")
+    tables = {"manifest": settings.manifest(), "project_members": settings.members(), "mapping_rules": settings.rules()}
+    write_tables(spark, folder, tables)
+    warn_about(settings.unreadable().withColumn("problem", F.lit("unreadable settings files")), "file_path")
+    written = [spark.read.schema(rows.schema).parquet(table_path(folder, name)) for name, rows in tables.items()]
+    return as_records(*written, settings.unreadable())
+
+
 def list_lake_files(spark: SparkSession, lake_root: str) -> DataFrame:
     """Every file under a lake root with its zone, project and dataset, and whether it waits to be loaded."""
     return deliveries.take_inventory(Lake(spark, lake_root))
@@ -30,8 +42,10 @@ def list_lake_files(spark: SparkSession, lake_root: str) -> DataFrame:
 def land_protein_files(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Land protein deliveries in bronze without overwriting any, and read them back."""
     lake = Lake(spark, output or new_location(spark, "lake"))
-    landing.land_proteins(lake, read_table(spark, data_dir, "protein_rows"))
-    return landing.read_proteins(lake).select("file_path", F.col("row_no").alias("row_pos"), *cleaned(*PROTEIN_HEADERS))
+    protein_rows = read_table(spark, data_dir, "protein_rows")
+    landing.land_proteins(lake, protein_rows)
+    landed = landing.read_proteins(lake, protein_rows).rows
+    return landed.select("file_path", F.col("row_no").alias("row_pos"), *cleaned(*PROTEIN_HEADERS))
 
 
 def unpack_workbooks(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Stand-ins for the register and the subject table that look real but describe no real visit."""
+"""Copies of the register that look real but describe no real visit."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from biotarn.functions import draws
 from biotarn.functions.cells import add_days
-from biotarn.functions.people import body_mass_index, cyclic_label, format_subject_id
+from biotarn.functions.people import body_mass_index
 from biotarn.model import register
 from biotarn.model.manifest import DEFAULT_SEED
 from biotarn.operators.ordinals import with_position, with_sorted_position
@@ -17,17 +17,6 @@ from biotarn.operators.ordinals import with_position, with_sorted_position
 # Sub-cohorts without visits at set ages are dated at random: the first possible day, and how many there are.
 VISIT_PERIODS = {"MO": (datetime.date(1805, 1, 1), 365), "MA": (datetime.date(1805, 1, 1), 1825)}
 
-# Invented subjects are born long ago, so that nobody takes them for real. The order of sexes makes
-# neighbours matched pairs. Heights and the first weight are normal (mean, deviation); each later
-# visit adds a uniform weight change. Per visit age: years of spread around it, most freeze-thaw cycles.
-BIRTH_CENTRE = datetime.date(1755, 1, 1)
-BIRTH_SPREAD_DAYS = 1826
-SEXES = ("m", "m", "f", "f")
-HEIGHTS = {"f": (165, 5), "m": (178, 6)}
-FIRST_WEIGHT = (70, 7)
-WEIGHT_CHANGE = (-2, 10)
-VISITS = {40: (1, 1), 50: (2, 2), 60: (1, 1)}
-
 
 def jitter_dates(register_rows: DataFrame, max_days: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Move each visit by up to ``max_days`` either way, keeping the gap between its sample and questionnaire."""
@@ -91,31 +80,3 @@ def as_extract(assembled: DataFrame, file_path: str) -> DataFrame:
         (F.shiftleft(cohort_no, 48) + F.col("slot")).alias("row_no"),
         *[F.col(name).cast("string") for name in register.COLUMNS],
     )
-
-
-def invent_subjects(individuals: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A subject table of drawn values for the distinct numbers in column ``individual``.
-
-    A person's values depend only on their number and the seed, so they stay the same as the list grows.
-    """
-
-    def keys(purpose: str) -> tuple[Column, ...]:
-        return F.lit(seed), F.lit(purpose), F.col("individual")
-
-    birth_offset = draws.whole_number(-BIRTH_SPREAD_DAYS, BIRTH_SPREAD_DAYS, *keys("birth"))
-    birth_date = F.date_add(F.lit(BIRTH_CENTRE), birth_offset)
-    sex = cyclic_label("individual", SEXES)
-    height = F.coalesce(
-        *[F.when(sex == name, draws.normal(*shape, *keys("height"))) for name, shape in HEIGHTS.items()]
-    )
-    columns = {"subject_id": format_subject_id("individual"), "birth_date": birth_date, "sex": sex, "height": height}
-
-    weight = draws.normal(*FIRST_WEIGHT, *keys("weight"))
-    for age, (spread_years, most_cycles) in VISITS.items():
-        days = draws.whole_number((age - spread_years) * 365, (age + spread_years) * 365, *keys(f"date at {age}"))
-        columns[f"vip{age}_date"] = F.date_add(birth_date, days)
-        columns[f"vip{age}_freezethaw"] = draws.whole_number(0, most_cycles, *keys(f"cycles at {age}"))
-        columns[f"vip{age}_weight"] = weight
-        weight = weight + draws.uniform(*WEIGHT_CHANGE, *keys(f"change after {age}"))
-    people = individuals.select("individual").dropna().distinct()
-    return people.select(*[value.alias(name) for name, value in columns.items()])

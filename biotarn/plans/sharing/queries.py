@@ -65,8 +65,3 @@ def assemble_register(
     land_registers(lake, disguise.as_extract(assembled, SHAREABLE_REGISTER))
     identity = ["delproj", "slot", "subject_id", "pat_code", "sex"]
     return assembled.select(*identity, "height", "weight", "bmi", "skol", "blods0", "gap_days", "pdatum", "q_date")
-
-
-def stand_in_subjects(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A subject table of invented values for all project members, to rehearse a build without personal data."""
-    return disguise.invent_subjects(read_table(spark, data_dir, "project_members"), seed)

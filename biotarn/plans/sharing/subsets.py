@@ -12,27 +12,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biotarn.functions.cells import clean
-from biotarn.functions.paths import BRONZE
 from biotarn.model import assays
 from biotarn.model.manifest import DEFAULT_SEED, METABOLON, OLINK, delivered
 from biotarn.operators.joins import lookup
 from biotarn.operators.ranking import draw_per_group
 from biotarn.operators.sheets import SHEET_KEY, header_columns, named_columns
-from biotarn.plans.intake.landing import PROTEIN_BATCH, land_proteins
+from biotarn.plans.intake.landing import land_proteins, read_proteins
 from biotarn.runtime.scratch import materialize
-from biotarn.runtime.session import task_count
-from biotarn.sources.delimited import SEMICOLON, read_written
 from biotarn.sources.lake import Lake
+from biotarn.sources.versioned import VersionedTable
 
 # The metabolites that a workbook subset keeps: five fully annotated, five partly annotated, five unnamed.
 LISTED_ANALYTES = (
-    *("35", "50", "55", "62", "71"),
-    *("100001987", "100001988", "100001989", "100001990", "100001992"),
-    *("999926107", "999926108", "999926109", "999926111", "999926119"),
+    "35",
+    "50",
+    "55",
+    "62",
+    "71",
+    "100001987",
+    "100001988",
+    "100001989",
+    "100001990",
+    "100001992",
+    "999926107",
+    "999926108",
+    "999926109",
+    "999926111",
+    "999926119",
 )
 
-_SHEET_BATCH = "workbooks"
-_SHEET_COLUMNS = {"sheet": "string", "row_no": "bigint", "cells": "array<string>"}
+_SHEETS = """
+    file_path string, sheet string, row_no bigint, cells array<string>, data_id string, is_drawn boolean, is_qc boolean"""
 
 
 def _draw(datasets: DataFrame, study_samples: DataFrame, n: int) -> DataFrame:
@@ -66,7 +76,8 @@ def subset_protein_files(lake: Lake, manifest: DataFrame, protein_rows: DataFram
     land_proteins(lake, rows.where(assays.is_control() | F.array_contains("drawn_ids", F.col("sample_id"))))
 
     written = (
-        read_written(lake, BRONZE, PROTEIN_BATCH, SEMICOLON, list(assays.PROTEIN_HEADERS))
+        read_proteins(lake, datasets)
+        .rows.withColumn("sample_id", clean("sample_id"))
         .groupBy("file_path")
         .agg(
             _drawn_ids(F.when(~assays.is_control(), F.col("sample_id"))),
@@ -101,10 +112,13 @@ def _reduce_sheets(sheet_rows: DataFrame, kept: DataFrame, analytes: Sequence[st
     return lookup(rows, matrix_columns, SHEET_KEY).withColumn("cells", F.coalesce(narrowed, "cells")).drop("positions")
 
 
+def _workbook_subsets(lake: Lake) -> VersionedTable:
+    return VersionedTable(lake.spark, f"{lake.root}/workbook_subsets")
+
+
 def read_workbook_subsets(lake: Lake) -> DataFrame:
     """The reduced sheets as sheet rows. A sample's rows also tell its ``data_id``, ``is_drawn`` and ``is_qc``."""
-    columns = _SHEET_COLUMNS | {"data_id": "string", "is_drawn": "boolean", "is_qc": "boolean"}
-    return lake.read_batches(BRONZE, _SHEET_BATCH, columns, "parquet").drop("part")
+    return _workbook_subsets(lake).read_all("sheets", _SHEETS)
 
 
 def subset_workbooks(
@@ -112,7 +126,9 @@ def subset_workbooks(
 ) -> DataFrame:
     """Write every delivered workbook as a table with ``n`` study samples, and report on the tables written."""
     datasets = materialize(delivered(manifest, METABOLON, sheet_rows))
-    pending = datasets.join(lake.files(BRONZE), "file_path", "left_anti")
+    table = _workbook_subsets(lake)
+    version = table.next_version()
+    pending = datasets.join(read_workbook_subsets(lake).select("file_path").distinct(), "file_path", "left_anti")
     samples = assays.workbook_samples(sheet_rows).where(F.col("data_id").isNotNull())
     drawn = _draw(pending, samples.where("is_study"), n).withColumn("is_study", F.lit(True))
     kept = (
@@ -121,9 +137,8 @@ def subset_workbooks(
         .agg(F.bool_or("is_study").alias("is_drawn"), F.bool_or(~F.col("is_study")).alias("is_qc"))
     )
     reduced = lookup(_reduce_sheets(sheet_rows, kept, analytes), pending.select("file_path"), "file_path", "left_semi")
-    in_order = materialize(reduced).withColumn("position", F.struct("sheet", "row_no"))
-    spread = in_order.repartitionByRange(task_count(lake.spark), "file_path", "position")
-    lake.write_batch(spread, BRONZE, _SHEET_BATCH, ["position"], "parquet")
+    if not pending.isEmpty():
+        table.commit(version, sheets=reduced)
 
     is_header, is_annotation = F.col("row_no") == 1, F.col("sheet") == assays.ANNOTATION_SHEET
     is_matrix = F.col("sheet").isin(*assays.MATRIX_SHEETS)

@@ -48,6 +48,13 @@ def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def _children(spark: SparkSession, folder: str, pattern: str):
     filesystem, location = _resolve(spark, folder)
     if not filesystem.exists(location):
@@ -76,14 +83,17 @@ def rename_folder(spark: SparkSession, source: str, target: str) -> None:
 
 
 @contextmanager
-def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+def draft_folder(spark: SparkSession, parent: str, keep_on_failure: bool = False) -> Iterator[str]:
     """Yield a new hidden path under ``parent``. Whatever is still there when the block ends is removed."""
     draft = posixpath.join(parent, f"_draft-{uuid.uuid4().hex}")
     filesystem, location = _resolve(spark, draft)
+    stays = keep_on_failure
     try:
         yield draft
+        stays = False
     finally:
-        filesystem.delete(location, True)
+        if not stays:
+            filesystem.delete(location, True)
 
 
 @contextmanager

@@ -6,23 +6,25 @@ broken line spoils its own pair and no other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from functools import partial
+from itertools import islice, takewhile
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from biotarn.functions import paths
 from biotarn.functions.json_text import encode_object, is_object, member
 from biotarn.operators.columns import with_once
-from biotarn.sources.lake import Lake
-from biotarn.sources.records import number_records, scanned_records
+from biotarn.runtime.session import spread
+from biotarn.runtime.tasks import map_rows
+from biotarn.sources.lake import Lake, splits
+from biotarn.sources.stored import Root
 
 LOADED = "loaded"
 BAD_ACTION = "bad_action"
 BAD_DOCUMENT = "bad_document"
 
-NAME_GLOB = f"*{paths.BULK_FILE_MARK}*"
 WRITE_OPTIONS = {"mapreduce.output.basename": f"{paths.BULK_FILE_MARK}part", "maxRecordsPerFile": 100_000}
 
 # The spelling of nearly all actions, which needs no JSON parser.
@@ -46,53 +48,72 @@ def named_index(action_line: Column | str) -> Column:
     return F.coalesce(usual, member(action_line, "index", "_index"))
 
 
-def write_bulk(lake: Lake, documents: DataFrame, name: str, order: Sequence[str] = ()) -> None:
-    """Write ``(file_path, index_name, body)`` rows as gold bulk files."""
-    pairs = documents.select("file_path", *order, pair_text(F.col("index_name"), F.col("body")).alias("value"))
-    lake.write_batch(pairs, paths.GOLD, name, order, "text", **WRITE_OPTIONS)
+def only_bulk_files(rows: DataFrame) -> DataFrame:
+    """Drop the rows whose ``file_path`` is that of a note, a draft or another file among the bulk files."""
+    return rows.where(paths.is_bulk_file("file_path"))
 
 
-def read_written_lines(lake: Lake, name: str = "*") -> DataFrame:
-    """``file_path`` and ``line_text``, without numbers, of what :func:`write_bulk` wrote under ``name``."""
-    return lake.read_batches(paths.GOLD, name, {"line_text": "string"}, "text", lineSep="\n")
+def find_bulk_files(lake: Lake, zone: str | None = None) -> DataFrame:
+    """The stored bulk files anywhere under the root or in a zone, whatever their names or folders start with."""
+    return only_bulk_files(lake.list_files(zone))
 
 
-def scan_lines(lake: Lake, reader: DataFrameReader | DataStreamReader, zone: str | None = None) -> DataFrame:
-    """The lines of the bulk files anywhere under the root or in a zone, for :func:`number_lines`."""
-    return scanned_records(lake.scan(reader.format("text").option("lineSep", "\n"), zone, NAME_GLOB), F.col("value"))
+def _count_lines(root: Root, file_path: str, stored: str, start: int, end: int) -> Iterator[tuple]:
+    yield file_path, stored, start, sum(1 for _ in takewhile(lambda placed: placed[0] < end, root.lines(stored, start)))
 
 
-def number_lines(lake: Lake, scanned: DataFrame) -> DataFrame:
-    """``file_path``, ``line_no`` and ``line_text`` of a scan, or of one batch of a stream."""
-    return number_records(lake, scanned, "line_no").select("file_path", "line_no", F.col("record").alias("line_text"))
+def _counted_splits(lake: Lake, stored_files: DataFrame) -> DataFrame:
+    """Per split, the ``n_pairs`` whose action it holds, and whether it ``opens_with_body``, a line of an earlier pair."""
+    schema = "file_path string, stored string, start bigint, n_lines bigint"
+    counted = map_rows(splits(stored_files), partial(_count_lines, lake.files), schema).repartition("file_path")
+    so_far = F.sum("n_lines").over(Window.partitionBy("file_path", "stored").orderBy("start"))
+    odd = (so_far - F.col("n_lines")) % 2
+    return counted.withColumns({"opens_with_body": odd == 1, "n_pairs": F.shiftright(F.col("n_lines") - odd + 1, 1)})
 
 
-def read_bulk_lines(lake: Lake, zone: str | None = None) -> DataFrame:
-    """The numbered lines of the bulk files anywhere under the root or in a zone."""
-    return number_lines(lake, scan_lines(lake, lake.spark.read, zone))
+def count_pairs(lake: Lake, stored_files: DataFrame) -> DataFrame:
+    """The ``n_pairs`` of each ``file_path``."""
+    return _counted_splits(lake, stored_files).groupBy("file_path").agg(F.sum("n_pairs").alias("n_pairs"))
 
 
-def only_bulk_files(lines: DataFrame) -> DataFrame:
-    """Drop the lines of notes, drafts and other files that lie among the bulk files."""
-    return lines.where(paths.is_bulk_file("file_path"))
+def _read_split(
+    root: Root, file_path: str, stored: str, start: int, opens_with_body: bool, first: int, last: int
+) -> Iterator[tuple]:
+    lines = (line.removesuffix(b"\n") for _, line in islice(root.lines(stored, start), opens_with_body, None))
+    for pair_no in range(first, last + 1):
+        yield file_path, pair_no, next(lines), next(lines, None)
+
+
+def read_pairs(lake: Lake, stored_files: DataFrame) -> DataFrame:
+    """``file_path``, ``pair_no``, ``action_line`` and ``body`` of each pair in some files.
+
+    A first pass counts the lines of each split. With those counts, each task pairs and numbers its own
+    lines, reading one more if its last pair runs over. So no line is shuffled.
+    """
+    last = F.sum("n_pairs").over(Window.partitionBy("file_path").orderBy("stored", "start"))
+    numbered = _counted_splits(lake, stored_files).select(
+        "file_path", "stored", "start", "opens_with_body", (last - F.col("n_pairs") + 1).alias("first"), last.alias("last")
+    )
+    schema = "file_path string, pair_no bigint, action_line binary, body binary"
+    pairs = map_rows(spread(numbered, "stored", "start"), partial(_read_split, lake.files), schema)
+    return pairs.withColumns({name: F.col(name).cast("string") for name in ("action_line", "body")})
 
 
 def pair_lines(lines: DataFrame) -> DataFrame:
-    """``file_path``, ``pair_no``, ``action_line``, ``body`` and ``index_name`` of each pair with at least one line."""
+    """The same as :func:`read_pairs` for a table of numbered lines, in which either line of a pair may be absent."""
     is_action = F.pmod("line_no", F.lit(2)) == 1
-    pairs = lines.groupBy(F.shiftright(F.col("line_no") + 1, 1).alias("pair_no"), "file_path").agg(
+    return lines.groupBy("file_path", F.shiftright(F.col("line_no") + 1, 1).alias("pair_no")).agg(
         F.max(F.when(is_action, F.col("line_text"))).alias("action_line"),
         F.max(F.when(~is_action, F.col("line_text"))).alias("body"),
     )
-    return with_once(pairs, index_name=named_index("action_line"))
 
 
-def checked_pairs(lines: DataFrame) -> DataFrame:
-    """The pairs with their ``status``. A good one names an index and has a JSON object as its document."""
+def checked(pairs: DataFrame) -> DataFrame:
+    """Add the ``index_name`` and ``status``. A good pair names an index and has a JSON object as its document."""
     status = F.when(F.col("index_name").isNull(), BAD_ACTION).when(is_object("body"), LOADED).otherwise(BAD_DOCUMENT)
-    return with_once(pair_lines(lines), status=status)
+    return with_once(with_once(pairs, index_name=named_index("action_line")), status=status)
 
 
 def good_pairs(lines: DataFrame) -> DataFrame:
-    """Only the pairs that can be loaded."""
-    return checked_pairs(lines).where(F.col("status") == LOADED).drop("status")
+    """The pairs of a table of lines that can be loaded."""
+    return checked(pair_lines(lines)).where(F.col("status") == LOADED).drop("status")

@@ -1,108 +1,123 @@
-"""Tab- and semicolon-separated text: a header, ``NA`` for null, ISO dates and doubled quotes."""
+"""Tab- and semicolon-separated text: a header, ``NA`` for null, ISO dates and doubled quotes.
+
+How a file is read depends on that file alone. Any line ending ends a row, and a quote is special
+only at the start of a cell. Files are split over the tasks; only one in which a quoted cell runs
+across the end of a split is read by a single task.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+import csv
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import chain, islice, takewhile
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from biotarn.functions.cells import MISSING, column, let
-from biotarn.operators.sheets import positions_in
-from biotarn.runtime.session import task_count
-from biotarn.sources.lake import Lake
-from biotarn.sources.records import number_records, scanned_records
+from biotarn.functions.cells import MISSING, column
+from biotarn.runtime.scratch import materialize
+from biotarn.runtime.session import spread
+from biotarn.runtime.tasks import map_rows
+from biotarn.sources.lake import END_OF_FILE, Lake, splits
+from biotarn.sources.stored import Root
 
 TAB = "\t"
 SEMICOLON = ";"
-ROWS_PER_BLOCK = 4096
-ROWS_PER_PART = 1_000_000
 
-_EXTENSIONS = {TAB: "tsv", SEMICOLON: "csv"}
-_BYTE_ORDER_MARK = "\ufeff"
-_FILE_SIZE = "_metadata.file_size"
+_OPEN_QUOTE = "a quoted cell is never closed"
+_SURVEY = "file_path string, stored string, start bigint, end bigint, n_rows bigint, error string"
 
 
-def _dialect(separator: str) -> dict[str, object]:
-    return {"sep": separator, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+@dataclass(frozen=True)
+class Layout:
+    """A kind of file. ``headers`` maps each wanted column to its header; the column's own name is accepted too."""
 
+    separator: str
+    headers: Mapping[str, str]
+    optional: Collection[str] = ()
 
-def write_delimited(lake: Lake, rows: DataFrame, zone: str, name: str, separator: str, order: Sequence[str]) -> None:
-    """Write rows to the files named by their ``file_path``, sorted by the ``order`` columns.
 
-    ``order`` ends in a row number. Blocks of rows are spread over the tasks by range, so a short
-    file stays in one piece and a long one becomes consecutive parts, each with the header.
-    """
-    as_text = {field: column(field).cast("string") for field in rows.columns if field not in order}
-    block = F.floor(F.col(order[-1]) / ROWS_PER_BLOCK)
-    ranged = rows.repartitionByRange(task_count(lake.spark), "file_path", *order[:-1], block).withColumns(as_text)
-    options = {
-        **_dialect(separator),
-        "header": True,
-        "nullValue": MISSING,
-        "extension": _EXTENSIONS[separator],
-        "maxRecordsPerFile": ROWS_PER_PART,
+class FileRows(NamedTuple):
+    """The ``rows`` of the files that could be read, and the ``file_path`` and ``error`` of the ``unreadable`` ones."""
+
+    rows: DataFrame
+    unreadable: DataFrame
+
+
+def line_of(columns: Iterable[str], separator: str) -> Column:
+    """A row's cells as one line."""
+    dialect = {"sep": separator, "escape": '"', "nullValue": MISSING}
+    untrimmed = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    return F.to_csv(F.struct(*[column(name).cast("string") for name in columns]), dialect | untrimmed)
+
+
+def write_delimited(lake: Lake, rows: DataFrame, separator: str, columns: Sequence[str]) -> None:
+    """Write the ``columns`` of rows to the files named by their ``file_path``, in the order of ``row_no``."""
+    lake.write(rows, ["row_no"], line_of(columns, separator), F.lit(separator.join(columns)))
+
+
+def _records(root: Root, separator: str, stored: str, start: int, end: int) -> Iterator[list[str]]:
+    """The records of a split, but for blank lines. It must end where a record does."""
+    csv.field_size_limit(2**31 - 1)
+    own = takewhile(lambda placed: placed[0] < end, root.lines(stored, start))
+    lines = (piece.decode(errors="replace") for _, line in own for piece in line.splitlines(keepends=True))
+    # One more blank line is a record of its own, unless an open cell swallows it.
+    for record in csv.reader(chain(lines, ["\n"]), delimiter=separator):
+        if record:
+            yield record
+    if record:
+        raise csv.Error(_OPEN_QUOTE)
+
+
+def _positions(root: Root, layout: Layout, stored: str) -> list[int | None]:
+    """Where a file's own header has each wanted column."""
+    cells = [cell.strip(" ") for cell in next(_records(root, layout.separator, stored, 0, END_OF_FILE), [])]
+    found = {
+        name: next((cells.index(title) for title in (header, name) if title in cells), None)
+        for name, header in layout.headers.items()
     }
-    lake.write_batch(ranged, zone, name, order, "csv", **options)
-
-
-def read_written(lake: Lake, zone: str, name: str, separator: str, columns: Sequence[str]) -> DataFrame:
-    """Read back, in one pass and as text, what :func:`write_delimited` wrote under ``name``."""
-    options = {**_dialect(separator), "header": True, "enforceSchema": False, "nullValue": MISSING, "multiLine": True}
-    return lake.read_batches(zone, name, dict.fromkeys(columns, "string"), "csv", **options)
-
-
-def _measure(lake: Lake, zone: str | None, name_glob: str, separator: str) -> tuple[int, int]:
-    """The most cells in any line, and the size of the largest file in which a quoted cell spans lines, or 0."""
-    line = F.col("value")
-    bare = F.when(line.contains('"'), F.regexp_replace(line, '"[^"]*"', "")).otherwise(line)
-    lines = lake.scan(lake.spark.read.format("text"), zone, name_glob).select(bare.alias("bare"), _FILE_SIZE)
-    separators = F.octet_length("bare") - F.octet_length(F.replace("bare", F.lit(separator)))
-    size_if_open = F.when(F.col("bare").contains('"'), F.col("file_size"))
-    width, size = lines.agg(F.max(separators) + 1, F.max(size_if_open)).first()
-    return width or 1, size or 0
-
-
-def _bind(headers: Mapping[str, str], optional: Collection[str]) -> Column:
-    """From a header record, the position of each wanted column; an error if a required one is absent."""
-    cells = F.transform("record", lambda cell: F.btrim(cell, F.lit(_BYTE_ORDER_MARK)))
-    by_name, by_header = positions_in(cells, list(headers)), positions_in(cells, list(headers.values()))
-    required = F.lit([None if name in optional else header for name, header in headers.items()])
-
-    def checked(positions: Column) -> Column:
-        absent = F.array_join(F.zip_with(required, positions, lambda header, at: F.when(at < 0, header)), ", ")
-        complaint = F.format_string("%s lacks the declared columns %s", "file_path", absent)
-        return F.when(absent == "", positions).otherwise(F.raise_error(complaint))
-
-    return let(F.zip_with(by_name, by_header, lambda a, b: F.greatest(a, b)), checked)
-
-
-def read_delimited(
-    lake: Lake,
-    zone: str | None,
-    name_glob: str,
-    separator: str,
-    headers: Mapping[str, str],
-    optional: Collection[str] = (),
-) -> DataFrame:
-    """Read delivered files into ``file_path``, ``row_no`` and raw text cells.
-
-    ``headers`` maps each wanted column to its header in the files; the column's own name is
-    accepted too. Every file is bound by its own header, so files may order their columns
-    differently and have more. A file with line breaks in its cells must be read whole, and so are
-    the files no larger than it; all others are split over the tasks.
+    if absent := [layout.headers[name] for name, at in found.items() if at is None and name not in layout.optional]:
+        raise csv.Error(f"it lacks the declared columns {', '.join(absent)}")
+    return list(found.values())
+
+
+def _survey(root: Root, layout: Layout, file_path: str, stored: str, start: int, end: int) -> Iterator[tuple]:
+    try:
+        _positions(root, layout, stored)
+        outcome = sum(1 for _ in _records(root, layout.separator, stored, start, end)) - (start == 0), None
+    except csv.Error as error:
+        outcome = None, str(error)
+    yield file_path, stored, start, end, *outcome
+
+
+def _read(root: Root, layout: Layout, file_path: str, stored: str, start: int, end: int, before: int) -> Iterator[tuple]:
+    positions = [END_OF_FILE if at is None else at for at in _positions(root, layout, stored)]
+    records = islice(_records(root, layout.separator, stored, start, end), start == 0, None)
+    for row_no, record in enumerate(records, before + 1):
+        width = len(record)
+        yield file_path, row_no, *[record[at] or None if at < width else None for at in positions]
+
+
+def read_delimited(lake: Lake, stored_files: DataFrame, layout: Layout) -> FileRows:
+    """Read files into ``file_path``, ``row_no`` from 1, and raw text cells.
+
+    Every file is bound by its own header, so files may order their columns differently and have
+    more. One that lacks a required column, or ends inside quotes, gives no row and is unreadable.
+    A first pass counts the rows of each split, so that the second numbers them without a shuffle.
     """
-    width, whole_up_to = _measure(lake, zone, name_glob, separator)
-    slots = [f"c{i}" for i in range(width)]
-
-    def records(of_files: Column, whole: bool) -> DataFrame:
-        reader = lake.spark.read.format("csv").schema(", ".join(f"{slot} string" for slot in slots))
-        scan = lake.scan(reader.options(multiLine=whole, **_dialect(separator)), zone, name_glob)
-        return scanned_records(scan.where(of_files), F.array(*slots))
-
-    scanned = records(F.col(_FILE_SIZE) > whole_up_to, whole=False)
-    if whole_up_to:
-        scanned = scanned.unionByName(records(F.col(_FILE_SIZE) <= whole_up_to, whole=True))
-    rows = number_records(lake, scanned, "row_no", header=_bind(headers, optional))
-    cells = [F.get("record", F.get("header", i)).alias(name) for i, name in enumerate(headers)]
-    return rows.select("file_path", "row_no", *cells)
+    survey = partial(map_rows, work=partial(_survey, lake.files, layout), schema=_SURVEY)
+    cut_in_a_cell = F.col("error").eqNullSafe(_OPEN_QUOTE) & (F.col("end") < END_OF_FILE)
+    surveyed = survey(splits(stored_files)).withColumn("whole", F.max(cut_in_a_cell).over(Window.partitionBy("stored")))
+    surveyed = materialize(surveyed)
+    again = surveyed.where("whole AND start = 0").select("file_path", "stored", "start", F.lit(END_OF_FILE))
+    counted = surveyed.where("NOT whole").drop("whole").union(survey(spread(again, "stored")))
+
+    whole_file = Window.partitionBy("file_path")
+    before = F.sum("n_rows").over(whole_file.orderBy("stored", "start")) - F.col("n_rows")
+    placed = counted.withColumns({"before": before, "error": F.min("error").over(whole_file)}).where("error IS NULL")
+    schema = ", ".join(["file_path string, row_no bigint", *[f"`{name}` string" for name in layout.headers]])
+    rows = map_rows(spread(placed.drop("n_rows", "error"), "stored", "start"), partial(_read, lake.files, layout), schema)
+    return FileRows(rows, counted.groupBy("file_path").agg(F.min("error").alias("error")).dropna())

@@ -1,137 +1,144 @@
-"""A lake on a file system, and the link between its paths and the files that hold them.
+"""A lake on a file system: finding, splitting and writing its files, all in Spark's tasks.
 
-A lake path such as ``/lake/2_silver/x1/data_1/events.tsv`` names a file below the root, stored
-in one of three ways:
-
-* as a plain file at that path, which is how deliveries arrive;
-* as a folder of numbered parts at that path;
-* as parts under ``/lake/2_silver/batch=<name>-<id>/project=x1/dataset=data_1/file=events.tsv/``.
-  Jobs write this way: one Spark write serves any number of datasets, a large dataset is written
-  by many tasks, and the batch appears whole or not at all.
+A lake path such as ``/lake/2_silver/x1/data_1/events.tsv`` names a plain file or a folder of parts
+below the root. Tables of *stored files* have that ``file_path``, the ``stored`` path of the file or
+part, and its ``size``. No list of files is ever held in one process.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
+from itertools import chain, count, groupby
+
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from biotarn.functions import paths
-from biotarn.functions.cells import column
-from biotarn.operators.columns import with_once
+from biotarn.functions.paths import PARTS_OF_FILE
 from biotarn.runtime import filesystem
-from biotarn.runtime.session import apply_defaults, empty_frame
-from biotarn.sources.listing import list_files
+from biotarn.runtime.scratch import materialize
+from biotarn.runtime.session import apply_defaults, spread, task_count
+from biotarn.runtime.tasks import map_partitions, map_rows, rows_of
+from biotarn.sources.stored import COMPRESSED, Root
 
-_FOLDERS = ("project", "dataset", "file")
-_BATCH_PART = r"^/lake/([^/]+)/batch=[^/]+/project=([^/]+)/dataset=([^/]+)/file=([^/]+)/[^/]+\z"
-_PART_NAME = r"(?:^|/)(?:index_)?part-([0-9]{5,})[^/]*\z"
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+SPLIT_BYTES = 2**23
+PART_BYTES = 2**27
+ROWS_PER_BLOCK = 4096
+END_OF_FILE = 2**62
 
+STORED_FILES = "file_path string, stored string, size bigint"
 
-def part_number(uri: Column | str) -> Column:
-    """The number in the name or URI of a stored part, or null for a plain file."""
-    return F.get(F.regexp_extract_all(uri, F.lit(_PART_NAME), 1), 0).try_cast("bigint")
+# How many folders a task opens below each that it is given, before the rest are dealt out again.
+_LISTING_STEPS = (8, 256, math.inf)
 
 
-def _path_from_folders(zone: Column, project: Column, dataset: Column, file: Column) -> Column:
-    return F.when(project.isNull(), file).otherwise(F.concat_ws("/", F.lit("/lake"), zone, project, dataset, file))
+def splits(stored_files: DataFrame) -> DataFrame:
+    """Stored files cut into the byte ranges ``[start, end)`` and dealt out over the tasks."""
+    last = F.when(F.col("stored").rlike(COMPRESSED), 0).otherwise(F.greatest(F.col("size") - 1, F.lit(0)))
+    cut = stored_files.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(SPLIT_BYTES))))
+    end = F.when(F.col("start") + SPLIT_BYTES <= last, F.col("start") + SPLIT_BYTES).otherwise(END_OF_FILE)
+    return spread(cut.select("file_path", "stored", "start", end.alias("end")), "stored", "start")
 
 
-def _folders_from_path(zone: str) -> dict[str, Column]:
-    """The batch folders for ``file_path``. A path of another shape is kept whole, as ``file``."""
-    path = F.col("file_path")
-    regular = path.rlike(rf"^/lake/{zone}(/[^/]+){{2,}}\z")
-    return {
-        "project": F.when(regular, paths.project_of(path)),
-        "dataset": F.when(regular, paths.dataset_of(path)),
-        "file": F.when(regular, paths.file_name(path)).otherwise(path),
-    }
+def _stage(root: Root, draft: str, part_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    task, serial = TaskContext.get().partitionId(), count()
+    for (path, header), rows in groupby(chain.from_iterable(map(rows_of, batches)), lambda row: row[:2]):
+        written = root.stage(draft, path, header or b"", (row[2] for row in rows), part_bytes)
+        yield [(path, task, next(serial), staged, n_rows) for staged, n_rows in written]
 
 
 class Lake:
-    """The files under ``root``, on any file system that renames folders atomically."""
+    """The files under ``root``, on any file system that PyArrow reaches and that renames atomically."""
 
     def __init__(self, spark: SparkSession, root: str):
         apply_defaults(spark)
         self.spark = spark
         self.root = filesystem.qualified(spark, root)
+        self.files = Root(self.root)
 
-    def has_zone(self, zone: str) -> bool:
-        """Tell whether anything has been written to a zone yet."""
-        return filesystem.exists(self.spark, f"{self.root}/lake/{zone}")
-
-    def files(self, zone: str) -> DataFrame:
-        """The ``file_path`` of every file that readers find in a zone now, however it is stored. None is opened."""
-        if not self.has_zone(zone):
-            return empty_frame(self.spark, "file_path string")
-        found = self.scan(self.spark.read.format("binaryFile"), zone, "*")
-        return found.select(self.path_of(F.col("_metadata.file_path")).alias("file_path")).distinct()
-
-    def all_files(self) -> DataFrame:
-        """Like :meth:`files`, for everything under the root, empty and hidden files included."""
-        listed = list_files(self.spark, self.root)
-        return listed.select(self._lake_path(F.col("path")).alias("file_path")).distinct()
-
-    def path_of(self, uri: Column | str) -> Column:
-        """The lake path that a file URI, as in ``_metadata.file_path``, belongs to."""
-        return self._lake_path(paths.relative_path(uri, self.root))
-
-    @staticmethod
-    def _lake_path(stored: Column) -> Column:
-        folders = [
-            F.nullif(paths.percent_decode(F.regexp_extract(stored, _BATCH_PART, i)), F.lit(_NULL_FOLDER))
-            for i in (1, 2, 3, 4)
-        ]
-        return F.when(stored.rlike(_BATCH_PART), _path_from_folders(*folders)).otherwise(
-            F.regexp_replace(stored, _PART_NAME, "")
-        )
+    def has(self, folder: str) -> bool:
+        """Tell whether a folder, such as ``/lake/3_gold``, exists yet."""
+        return filesystem.exists(self.spark, self.root + folder)
 
-    def scan(self, reader: DataFrameReader | DataStreamReader, zone: str | None, name_glob: str) -> DataFrame:
-        """Read the files whose names match, at any depth under the root or in one zone.
+    def list_files(self, zone: str | None = None) -> DataFrame:
+        """All stored files, at any depth under the root or in a zone, empty and hidden ones included.
 
         A zone that is not there yet is empty. A root that is not there is an error, lest a typing
         mistake pass for an empty lake.
         """
-        folder = self.root + (f"/lake/{zone}" if zone else "")
-        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=name_glob, **filesystem.WITHOUT_SIDE_FILES)
-        if not filesystem.exists(self.spark, self.root):
+        if not self.has(""):
             raise FileNotFoundError(f"there is no lake at {self.root}")
-        return reader.load(folder if filesystem.exists(self.spark, folder) else [])
+        files = self.files
+
+        def descend(most_folders: float, path: str, size: int | None):
+            return files.walk(path, most_folders) if size is None else [(path, size)]
+
+        top = F.lit(f"/lake/{zone}" if zone else "")
+        entries = self.spark.range(1, numPartitions=1).select(top, F.lit(None).cast("bigint"))
+        for step, most_folders in enumerate(_LISTING_STEPS):
+            dealt = spread(entries, "stored") if step else entries
+            entries = map_rows(dealt, partial(descend, most_folders), "stored string, size bigint")
+        return entries.select(F.regexp_replace("stored", PARTS_OF_FILE, "/$1").alias("file_path"), "stored", "size")
+
+    def locate(self, wanted: DataFrame) -> DataFrame:
+        """The stored files of each ``file_path`` in ``wanted`` that exists. Nothing else is listed."""
+        files, paths = self.files, spread(wanted.select("file_path").dropna().distinct(), "file_path")
+        return map_rows(paths, lambda path: [(path, *part) for part in files.parts(path)], STORED_FILES)
+
+    def contents(self, stored_files: DataFrame) -> DataFrame:
+        """``file_path`` and all ``file_bytes`` of files that can only be read whole."""
+        files = self.files
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+            for path, stored in chain.from_iterable(map(rows_of, batches)):
+                yield [(path, files.content(stored).to_pybytes())]
+
+        dealt = spread(stored_files.select("file_path", "stored"), "stored")
+        return map_partitions(dealt, read, "file_path string, file_bytes binary")
+
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """A new hidden folder to :meth:`stage` files in. It stays if the block fails, for a later run to place them."""
+        with filesystem.draft_folder(self.spark, self.root, keep_on_failure=True) as folder:
+            yield folder.removeprefix(self.root)
+
+    def stage(self, draft: str, rows: DataFrame, order: Sequence[str], text: Column, header: Column) -> DataFrame:
+        """Write each row's ``text`` as a line for its ``file_path``; return each file's ``n_rows`` and ``staged`` parts.
+
+        ``order`` sorts a file and ends in a row number. Blocks of rows are spread over the tasks by
+        range, so a short file mostly stays whole and a long one becomes consecutive parts, each
+        starting with the ``header`` unless that is null. Only the files of successful tasks are named.
+        """
+        block = F.floor(F.col(order[-1]) / ROWS_PER_BLOCK)
+        ranged = rows.repartitionByRange(task_count(self.spark), "file_path", *order[:-1], block)
+        lines = ranged.sortWithinPartitions("file_path", *order).select(
+            "file_path", *[F.concat(line, F.lit("\n")).cast("binary") for line in (header, text)]
+        )
+        schema = "file_path string, task int, serial bigint, staged string, n_rows bigint"
+        parts = map_partitions(lines.toDF("path", "header", "text"), partial(_stage, self.files, draft, PART_BYTES), schema)
+        in_order = F.sort_array(F.collect_list(F.struct("task", "serial", "staged")))
+        return parts.groupBy("file_path").agg(F.sum("n_rows").alias("n_rows"), in_order["staged"].alias("staged"))
 
-    def write_batch(
-        self, rows: DataFrame, zone: str, name: str, order: Sequence[str], file_format: str, **options: object
-    ) -> None:
-        """Write each row to the file named by its ``file_path``, in one new batch.
+    def place(self, staged: DataFrame) -> None:
+        """Put each file's ``staged`` parts at its ``file_path``, whole or not at all. Doing so again changes nothing.
 
-        ``file_path`` and the ``order`` columns, which sort each part, are not written themselves.
+        Nothing is overwritten: a file that is in the way moves to a new folder ``_superseded-<id>`` of the root.
         """
-        content = [column(field) for field in rows.columns if field not in ("file_path", *order)]
-        # If Spark could fold a constant path into the folders, the writer would replace this sort by its own.
-        arranged = with_once(rows, **_folders_from_path(zone)).sortWithinPartitions(*_FOLDERS, *order)
-        writer = arranged.select(*content, *_FOLDERS).write.options(**filesystem.WITHOUT_SIDE_FILES, **options)
-        batch = f"{self.root}/lake/{zone}/batch={name}-{uuid.uuid4().hex}"
-        with filesystem.publishing(self.spark, batch, only_with="project=*") as draft:
-            writer.partitionBy(*_FOLDERS).save(draft, file_format)
-
-    def read_batches(
-        self, zone: str, name: str, columns: Mapping[str, str], file_format: str, **options: object
-    ) -> DataFrame:
-        """``file_path`` and the ``columns``, given with their types, of all batches written under ``name``.
-
-        The last column, ``part``, is the name of the stored part that a row came from.
-        """
-        folder = f"{self.root}/lake/{zone}"
-        batches = [f"{folder}/{batch}" for batch in filesystem.child_names(self.spark, folder, f"batch={name}-*")]
-        stored = {**columns, **dict.fromkeys(("batch", *_FOLDERS), "string")}
-        schema = ", ".join(f"`{field}` {data_type}" for field, data_type in stored.items())
-        if batches:
-            scan = self.spark.read.load(batches, file_format, schema, basePath=folder, **options)
-            rows = scan.withColumn("part", F.col("_metadata.file_name"))
-        else:
-            rows = empty_frame(self.spark, f"{schema}, part string")
-        path = _path_from_folders(F.lit(zone), *map(F.col, _FOLDERS))
-        return with_once(rows, file_path=path).select("file_path", *map(column, columns), "part")
+        files, archive = self.files, f"/_superseded-{uuid.uuid4().hex}"
+
+        def place_one(path: str, parts: list[str]) -> list[tuple]:
+            files.place(path, parts, archive)
+            return []
+
+        placed = map_rows(spread(staged.select("file_path", "staged"), "file_path"), place_one, "file_path string")
+        placed.write.format("noop").mode("append").save()
+
+    def write(self, rows: DataFrame, order: Sequence[str], text: Column, header: Column) -> None:
+        """:meth:`stage` and :meth:`place` in one go."""
+        with self.draft() as draft:
+            self.place(materialize(self.stage(draft, rows, order, text, header)))

@@ -31,19 +31,24 @@ class LatestWins:
     counter: str
 
     def merge(self, table: VersionedTable, batch: DataFrame) -> None:
-        """Commit the batch's new rows to ``table``; a batch without any changes nothing."""
-        version = table.next_version()
-        applied = table.read_all("applied", batch.select(*self.identity).schema)
+        """Commit the batch's new rows to ``table``; a batch without any changes nothing.
+
+        The rows and the identities applied so far are both kept in buckets, of which a batch reads and
+        writes only its own.
+        """
+        version, seen_in = table.next_version(), table.touched_by(batch, self.identity)
+        applied = table.read("applied", batch.select(*self.identity).schema, seen_in)
         once_each = latest_per_key(batch, self.identity, self.identity)
         fresh = materialize(once_each.join(applied, list(self.identity), "left_anti"))
         if version > 0 and fresh.isEmpty():
             return
         accepted = F.coalesce(self.accepted(), F.lit(False))
         updates = self.prepare(fresh.where(accepted)).withColumn(self.counter, F.lit(1).cast("bigint"))
+        touched = table.touched_by(updates, self.key)
         table.commit(
             version,
-            rows=upsert(table.read("rows", updates.schema), updates, self.key, self._combine),
-            applied=fresh.select(*self.identity),
+            rows=(upsert(table.read("rows", updates.schema, touched), updates, self.key, self._combine), touched),
+            applied=(applied.union(fresh.select(*self.identity)), seen_in),
             quarantine=fresh.where(~accepted),
         )
 

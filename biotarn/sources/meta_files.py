@@ -5,33 +5,32 @@ from __future__ import annotations
 import datetime
 import json
 import math
-import sys
 import tomllib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache, partial
 
-import pyarrow as pa
 import yaml
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biotarn.runtime.session import spread
-from biotarn.sources.lake import Lake
+from biotarn.runtime.tasks import map_rows
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Starts every scalar of a parsed settings file, so that no text can be taken for a map or a list.
+SCALAR_MARK = "="
 
-NAME_GLOB = "*.{yaml,yml,toml}"
+_PARSED = "file_path string, body string, error string"
 
-_ARROW_SCHEMA = pa.schema([("file_path", pa.string()), ("body", pa.string()), ("error", pa.string())])
 
-
-def _yaml_loader() -> type:
-    """A safe loader that keeps keys and dates as written: ``no:`` is not ``False``, nor 30 February an error."""
+@cache
+def _yaml_loader(parses_keys: bool) -> type:
+    """A safe loader for which 30 February is no error and, unless it ``parses_keys``, ``no:`` is not ``False``."""
 
     class Loader(getattr(yaml, "CSafeLoader", yaml.SafeLoader)):
         def construct_mapping(self, node, deep=False):
             self.flatten_mapping(node)
-            return {self.construct_scalar(key): self.construct_object(value, deep) for key, value in node.value}
+            as_key = self.construct_object if parses_keys else self.construct_scalar
+            return {_as_text(as_key(key)): self.construct_object(value, deep) for key, value in node.value}
 
     Loader.add_constructor("tag:yaml.org,2002:timestamp", Loader.construct_scalar)
     Loader.add_constructor("tag:yaml.org,2002:value", Loader.construct_scalar)
@@ -50,24 +49,38 @@ def _plain(value):
     return value if fits else str(value)
 
 
-def _parse_one(text: str, file_format: str, loader: type) -> dict[str, str]:
+def _as_text(scalar) -> str:
+    plain = _plain(scalar)
+    if isinstance(plain, dict | list):
+        raise TypeError("a key must be a scalar")
+    return plain if isinstance(plain, str) else json.dumps(plain)
+
+
+def _marked(value):
+    if isinstance(value, dict):
+        return {key: _marked(child) for key, child in value.items()}
+    if isinstance(value, list | tuple):
+        return [_marked(item) for item in value]
+    return None if value is None else SCALAR_MARK + _as_text(value)
+
+
+def _meta_content(path: str, text: str):
+    return _plain(tomllib.loads(text) if path.endswith(".toml") else yaml.load(text, _yaml_loader(False)))
+
+
+def _settings_content(path: str, text: str):
+    return _marked(json.loads(text) if path.endswith(".json") else yaml.load(text, _yaml_loader(True)))
+
+
+def _parse(content_of: Callable[[str, str], object], path: str, text: str | None) -> Iterator[tuple]:
     try:
-        content = tomllib.loads(text.removeprefix("\ufeff")) if file_format == "toml" else yaml.load(text, loader)
+        content = content_of(path, (text or "").removeprefix("\ufeff"))
         if not isinstance(content, dict) or not content:
-            return {"error": "the file holds no keys"}
-        return {"body": json.dumps(_plain(content), separators=(",", ":"))}
+            raise ValueError("the file holds no keys")
+        outcome = json.dumps(content, separators=(",", ":")), None
     except (yaml.YAMLError, ValueError, TypeError, LookupError, AttributeError, RecursionError) as error:
-        return {"error": f"{type(error).__name__}: {error}"}
-
-
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    loader = _yaml_loader()
-    for batch in batches:
-        parsed = [
-            {"file_path": file["file_path"], **_parse_one(file["file_text"], file["file_format"], loader)}
-            for file in batch.to_pylist()
-        ]
-        yield pa.RecordBatch.from_pylist(parsed, _ARROW_SCHEMA)
+        outcome = None, f"{type(error).__name__}: {error}"
+    yield path, *outcome
 
 
 def file_format(path: str = "file_path") -> Column:
@@ -80,11 +93,11 @@ def parse_meta_files(meta_files: DataFrame) -> DataFrame:
 
     A file is readable if it parses to a map with at least one key.
     """
-    files = spread(meta_files, "file_path").select("file_path", "file_text", file_format().alias("file_format"))
-    return files.mapInArrow(_parse, "file_path string, body string, error string")
+    files = spread(meta_files.select("file_path", "file_text"), "file_path")
+    return map_rows(files, partial(_parse, _meta_content), _PARSED)
 
 
-def read_text_files(lake: Lake, name_glob: str = NAME_GLOB) -> DataFrame:
-    """``file_path`` and the whole ``file_text`` of the matching files anywhere under the root."""
-    scan = lake.scan(lake.spark.read.format("text").option("wholetext", True), None, name_glob)
-    return scan.select(lake.path_of(F.col("_metadata.file_path")).alias("file_path"), F.col("value").alias("file_text"))
+def parse_settings_files(settings_files: DataFrame) -> DataFrame:
+    """The same for YAML settings and JSON templates, with keys in written order and each scalar as marked text."""
+    files = spread(settings_files.select("file_path", "file_text"), "file_path")
+    return map_rows(files, partial(_parse, _settings_content), _PARSED)

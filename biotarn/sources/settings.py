@@ -1,90 +1,145 @@
-"""The lake's hand-kept configuration files as tables: manifest, member lists and mapping rules."""
+"""The lake's hand-kept configuration files as tables: manifest, member lists and mapping rules.
+
+A file that ends in ``.json`` is a mapping template and any other holds YAML settings. Each is read
+alone. A value of the wrong shape, such as a list where a name belongs, counts as null.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biotarn.functions.cells import parse_integer
-from biotarn.functions.json_text import parse_map
+from biotarn.functions.cells import column, let, parse_integer
 from biotarn.functions.paths import file_name
-from biotarn.sources.meta_files import parse_meta_files
+from biotarn.model.manifest import REGISTER
+from biotarn.operators.columns import union_by_name, with_once
+from biotarn.runtime.scratch import materialize
+from biotarn.sources.meta_files import SCALAR_MARK, parse_settings_files
 
-_NAMED_BLOCKS = "map<string, map<string, string>>"
-_TEMPLATE = """dynamic_templates array<map<string, struct<
-    match_mapping_type: string, match_pattern: string, path_match: string, mapping: struct<type: string>>>>"""
+_RECORD_COLUMNS = """
+    file_path record project dataset item_no data_type file_name draw_salt set_name vip_age add_freeze_thaw
+    kind index_file index_id mapping_template meta_file individual match_type path_regex field_type""".split()
 
 
-def _projects(settings_files: DataFrame) -> DataFrame:
-    """``project`` and its ``block`` of settings. Unlike a descriptor, a broken settings file stops the job."""
-    complaint = F.format_string("cannot read the settings in %s: %s", "file_path", "error")
-    body = F.coalesce("body", F.raise_error(complaint))
-    blocks = parse_meta_files(settings_files).select(F.explode(parse_map(body)).alias("project", "block"))
-    return blocks.withColumn("block", parse_map("block"))
+def _text(value: Column | str) -> Column:
+    return F.when(column(value).startswith(SCALAR_MARK), F.substr(column(value), F.lit(2)))
 
 
-def _sample_set(entry: Column) -> Column:
-    return F.struct(
-        entry["key"].alias("set_name"),
-        entry["value"]["vip_age"].alias("vip_age"),
-        parse_integer(entry["value"]["add_freeze_thaw"]).alias("add_freeze_thaw"),
-    )
+def _map(value: Column | str) -> Column:
+    return F.when(column(value).startswith("{"), F.from_json(column(value), "map<string, string>"))
 
 
-def _target(entry: Column) -> Column:
-    """``index_health_vardict`` is of kind ``vardict`` and made from ``meta_vardict_health_template``."""
-    name = F.regexp_replace(entry["key"], "^index_", "")
-    meta_key = F.format_string("meta_%s_template", F.regexp_replace(name, "^(.+)_vardict$", "vardict_$1"))
-    return F.struct(
-        F.when(name.endswith("vardict"), "vardict").otherwise(name).alias("kind"),
-        entry["value"]["index_file"].alias("index_file"),
-        entry["value"]["index_id"].alias("index_id"),
-        file_name(entry["value"]["index_mapping_template"]).alias("mapping_template"),
-        F.regexp_replace(F.col("block")[meta_key], "^/*", "/").alias("meta_file"),
-    )
+def _list(value: Column) -> Column:
+    return F.when(value.startswith("["), F.from_json(value, "array<string>"))
 
 
-def manifest_from_settings(settings_files: DataFrame) -> DataFrame:
-    """One manifest row per dataset. A project with a ``filename`` of its own is a register."""
-    block = F.col("block")
-    projects = _projects(settings_files)
-    assays = projects.select("project", F.explode(parse_map(block["datasets"])).alias("dataset", "block"))
-    registers = projects.where(block["filename"].isNotNull())
-    datasets = assays.withColumn("block", parse_map("block")).unionByName(registers, allowMissingColumns=True)
-    return datasets.select(
-        "project",
-        "dataset",
-        F.coalesce(block["data_type"], F.when(F.col("dataset").isNull(), "register")).alias("data_type"),
-        block["filename"].alias("file_name"),
-        parse_integer(block["seed"]).alias("draw_salt"),
-        F.transform(F.map_entries(F.from_json(block["samplesets"], _NAMED_BLOCKS)), _sample_set).alias("sample_sets"),
-        F.transform(F.map_entries(F.from_json(block["es_indices"], _NAMED_BLOCKS)), _target).alias("targets"),
-    )
+def _numbered(rows: DataFrame, items: Column, *carried: str) -> DataFrame:
+    """A row for each ``item``, null ones too, with its ``item_no`` from 1."""
+    listed = rows.select(*carried, F.posexplode(items).alias("item_no", "item"))
+    return listed.withColumn("item_no", (F.col("item_no") + 1).cast("bigint"))
 
 
-def members_from_settings(settings_files: DataFrame) -> DataFrame:
-    """Each project's ``individuals``, numbered in the order listed."""
-    individuals = F.from_json(F.col("block")["individuals"], "array<string>")
-    listed = _projects(settings_files).select("project", F.posexplode(individuals).alias("position", "individual"))
-    return listed.select(
-        "project",
-        (F.col("position") + 1).cast("bigint").alias("member_no"),
-        parse_integer("individual", "bigint").alias("individual"),
-    )
+def _sample_set(entry: Column) -> Column:
+    def described(keys: Column) -> Column:
+        cycles = parse_integer(_text(keys["add_freeze_thaw"])).alias("add_freeze_thaw")
+        return F.struct(entry["key"].alias("set_name"), _text(keys["vip_age"]).alias("vip_age"), cycles)
 
+    return let(_map(entry["value"]), described)
 
-def rules_from_templates(template_files: DataFrame) -> DataFrame:
-    """The ``dynamic_templates`` of JSON mapping files as ordered rules. Wildcard paths become patterns."""
-    listed = template_files.select(
-        "file_path", F.posexplode(F.from_json("file_text", _TEMPLATE)["dynamic_templates"]).alias("position", "named")
-    )
-    rule = F.get(F.map_values("named"), 0)
-    escaped = F.regexp_replace(rule["path_match"], r"[^*\p{L}\p{N}_]", r"\\$0")
-    from_wildcard = F.replace(escaped, F.lit("*"), F.lit(".*"))
-    return listed.select(
-        file_name("file_path").alias("mapping_template"),
-        (F.col("position") + 1).alias("rule_no"),
-        rule["match_mapping_type"].alias("match_type"),
-        F.when(rule["match_pattern"] == "regex", rule["path_match"]).otherwise(from_wildcard).alias("path_regex"),
-        rule["mapping"]["type"].alias("field_type"),
+
+def _target(entry: Column) -> Column:
+    """``index_health_vardict`` is of kind ``vardict`` and made from ``meta_vardict_health_template``."""
+    name = entry["key"]
+    meta_key = F.when(name.isin("index_dataset", "index_vardict"), F.substr(name, F.lit(7))).when(
+        name.rlike(r"(?s)^index_.*_vardict\z"), F.regexp_replace(name, r"(?s)^index_(.*)_vardict\z", "vardict_$1")
     )
+
+    def described(keys: Column) -> Column:
+        return F.struct(
+            F.when(name.endswith("vardict"), "vardict").otherwise(F.regexp_replace(name, "^index_", "")).alias("kind"),
+            _text(keys["index_file"]).alias("index_file"),
+            _text(keys["index_id"]).alias("index_id"),
+            file_name(_text(keys["index_mapping_template"])).alias("mapping_template"),
+            _text(F.col("block")[F.concat(F.lit("meta_"), meta_key, F.lit("_template"))]).alias("meta_file"),
+        )
+
+    return let(_map(entry["value"]), described)
+
+
+class Settings:
+    """What some ``(file_path, file_text)`` files say. Every row names the ``file_path`` that it came from."""
+
+    def __init__(self, files: DataFrame):
+        self._files = materialize(parse_settings_files(files))
+
+    def unreadable(self) -> DataFrame:
+        """The files that do not parse to a map with keys, each with its ``error``."""
+        return self._files.where(F.col("body").isNull()).drop("body")
+
+    def manifest(self) -> DataFrame:
+        """One manifest row per dataset. A project with neither ``datasets`` nor ``individuals`` is a register."""
+        block, projects = F.col("block"), self._projects()
+        assays = projects.select("file_path", "project", F.explode(_map(block["datasets"])).alias("dataset", "block"))
+        assays = with_once(assays.where(block.startswith("{")), block=_map("block"))
+        registers = projects.where(~F.arrays_overlap(F.map_keys(block), F.lit(["datasets", "individuals"])))
+        return assays.unionByName(registers, allowMissingColumns=True).select(
+            "file_path",
+            "project",
+            "dataset",
+            F.when(F.col("dataset").isNull(), REGISTER).otherwise(_text(block["data_type"])).alias("data_type"),
+            _text(block["filename"]).alias("file_name"),
+            parse_integer(_text(block["seed"])).alias("draw_salt"),
+            F.transform(F.map_entries(_map(block["samplesets"])), _sample_set).alias("sample_sets"),
+            F.transform(F.map_entries(_map(block["es_indices"])), _target).alias("targets"),
+        )
+
+    def members(self) -> DataFrame:
+        """Each project's ``individuals``, numbered in the order listed. A lone value is a list of one."""
+        given = F.col("block")["individuals"]
+        items = F.coalesce(_list(given), F.when(_text(given).isNotNull(), F.array(given)))
+        return _numbered(self._projects(), items, "file_path", "project").select(
+            "file_path",
+            "project",
+            F.col("item_no").alias("member_no"),
+            parse_integer(_text("item"), "bigint").alias("individual"),
+        )
+
+    def rules(self, wildcards: bool = False) -> DataFrame:
+        """The templates' ``dynamic_templates`` as ordered rules.
+
+        A ``path_match`` is a regular expression. With ``wildcards``, it is one only where the rule's
+        ``match_pattern`` says ``regex``, as on a search server, and otherwise just ``*`` is special.
+        """
+        templates = self._files.where(F.col("file_path").endswith(".json"))
+        listed = _numbered(templates, _list(_map("body")["dynamic_templates"]), "file_path")
+        rule, path = F.col("rule"), _text(F.col("rule")["path_match"])
+        if wildcards:
+            literal = F.replace(F.regexp_replace(path, r"[^*\p{L}\p{N}_]", r"\\$0"), F.lit("*"), F.lit(".*"))
+            path = F.when(_text(rule["match_pattern"]) == "regex", path).otherwise(literal)
+        return with_once(listed, rule=_map(F.get(F.map_values(_map("item")), 0))).select(
+            "file_path",
+            file_name("file_path").alias("mapping_template"),
+            F.col("item_no").cast("int").alias("rule_no"),
+            _text(rule["match_mapping_type"]).alias("match_type"),
+            path.alias("path_regex"),
+            _text(_map(rule["mapping"])["type"]).alias("field_type"),
+        )
+
+    def _projects(self) -> DataFrame:
+        files = self._files.where(~F.col("file_path").endswith(".json"))
+        blocks = files.select("file_path", F.explode(_map("body")).alias("project", "block"))
+        return with_once(blocks.where("project != 'settings' AND startswith(block, '{')"), block=_map("block"))
+
+
+def as_records(manifest: DataFrame, members: DataFrame, rules: DataFrame, unreadable: DataFrame) -> DataFrame:
+    """The tables of :class:`Settings` as one flat list, in which ``record`` tells what a row is."""
+    place = "file_path", "project", "dataset"
+    records = {
+        "dataset": manifest.drop("sample_sets", "targets"),
+        "sample_set": _numbered(manifest, F.col("sample_sets"), *place).select(*place, "item_no", "item.*"),
+        "target": _numbered(manifest, F.col("targets"), *place).select(*place, "item_no", "item.*"),
+        "member": members.withColumnRenamed("member_no", "item_no"),
+        "rule": rules.withColumnRenamed("rule_no", "item_no"),
+        "unreadable": unreadable.select("file_path"),
+    }
+    return union_by_name([rows.withColumn("record", F.lit(kind)) for kind, rows in records.items()]).select(*_RECORD_COLUMNS)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from biotarn.operators.fields import extracted, with_fields
 from biotarn.operators.joins import lookup, with_membership
 from biotarn.runtime import filesystem
 from biotarn.runtime.session import apply_defaults, empty_frame
-from biotarn.sources.tables import read_table, table_path
+from biotarn.sources.tables import SCHEMAS, read_table, table_path
 from biotarn.sources.versioned import VersionedTable
 
 EXTRACTED_KEYS = (DATASET, SUBJECT, "event_type", "event_date")
@@ -66,26 +67,34 @@ class IndexStore:
         return self._contents().where("is_live").groupBy("index_name").agg(F.sum("n_docs").alias("n_docs"))
 
     def mappings(self) -> DataFrame:
-        """The search type of every field, as of the last reload of its index."""
+        """The search type of every field, which it keeps from its first load until its index is reloaded."""
         return self.catalog.read("mappings", MAPPINGS)
 
+    def typing(self) -> tuple[DataFrame, DataFrame]:
+        """The template of each index, also of those to come, and the rules by which new fields get their type."""
+        return self.catalog.read("templates", INDICES), self.catalog.read("rules", SCHEMAS["mapping_rules"])
+
     def quarantine(self) -> DataFrame:
         """The pairs that any load has refused, with their file and first line."""
         return self.catalog.read_all("quarantine", QUARANTINE).distinct()
 
+    def set_aside(self) -> dict[str, DataFrame]:
+        """By name, the reports that hold the ``body`` of documents which are in no index."""
+        return {name: self.catalog.read_all(name) for name in ("quarantine", "keyless") if self.catalog.has(name)}
+
     def documents(self) -> DataFrame:
         """The documents of all indices. Every discovery query takes this table."""
         contents, in_use = self._snapshot()
         whole = self._read([f"load={row.load}" for row in in_use if row.whole])
         partial = self._read([f"load={row.load}" for row in in_use if not row.whole])
         remainder = lookup(partial, contents.where(~F.col("is_live")), ["load", "index_name"], "left_anti")
-        return whole.unionByName(remainder).drop("load", "index_kind")
+        return whole.unionByName(remainder).drop("load")
 
     def read_index(self, name: str) -> DataFrame:
         """The documents of one index, read from the files that hold it and no others."""
         is_wanted = F.col("index_name") == name
         files = self._contents().where(is_wanted & F.col("is_live")).select("file").collect()
-        return self._read([row.file for row in files]).where(is_wanted).drop("load", "index_kind")
+        return self._read([row.file for row in files]).where(is_wanted).drop("load")
 
     def next_doc_id(self) -> int:
         """An id above those of all documents in the store."""
@@ -99,14 +108,15 @@ class IndexStore:
         add: DataFrame | None = None,
         empty: DataFrame | None = None,
         declare: DataFrame | None = None,
-        receipt: str | None = None,
+        restated: Collection[str] = (),
         **reports: DataFrame,
     ) -> None:
         """Change the store in one step, as ``version`` of the catalog.
 
         The distinct indices in ``empty`` lose their documents but stay listed. Those in ``declare``
         are listed with the given template. The documents in ``add`` are appended, creating their
-        indices as needed. ``reports``, such as ``quarantine``, are kept with the commit.
+        indices as needed. ``reports``, such as ``quarantine``, are kept with the commit; those that
+        are ``restated`` replace what earlier commits reported.
         """
         indices, (contents, in_use) = self.indices(), self._snapshot()
         contents = contents.where(F.col("load").isin([row.load for row in in_use]))
@@ -121,7 +131,7 @@ class IndexStore:
             created = added.select("index_name").distinct().join(indices, "index_name", "left_anti")
             indices = indices.unionByName(created, allowMissingColumns=True)
         changed = {} if add is None and empty is None else {"contents": contents}
-        self.catalog.commit(version, receipt, indices=indices, **changed, **reports)
+        self.catalog.commit(version, restated=restated, indices=indices, **changed, **reports)
 
     def import_documents(self, index_docs: DataFrame) -> IndexStore:
         """Take over documents that already have their ids and load times."""
@@ -134,8 +144,10 @@ class IndexStore:
         Removing those, once no reader has such a version open, is what finally erases deleted documents.
         """
         version, earlier = self.catalog.next_version(), filesystem.child_names(self.spark, self._documents, "load=*")
-        self.commit(version, empty=self.indices(), add=self.documents())
-        return [f"{self._documents}/{folder}" for folder in earlier]
+        aside = self.set_aside()
+        self.commit(version, empty=self.indices(), add=self.documents(), restated=aside, **aside)
+        reports = [folder for name in aside for folder in self.catalog.unused(name)]
+        return [f"{self._documents}/{folder}" for folder in earlier] + reports
 
     def _contents(self) -> DataFrame:
         return self.catalog.read("contents", _CONTENTS)

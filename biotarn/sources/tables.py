@@ -37,6 +37,7 @@ SCHEMAS = {
     "sheet_rows": "file_path string, sheet string, row_no bigint, cells array<string>",
     "workbook_files": "file_path string, file_bytes binary",
     "meta_files": "file_path string, file_text string",
+    "settings_files": "file_path string, file_text string",
     "mapping_rules": "mapping_template string, rule_no int, match_type string, path_regex string, field_type string",
     "bulk_lines": "file_path string, line_no bigint, line_text string",
     "index_docs": "doc_id bigint, index_name string, loaded_at timestamp_ntz, body string",

@@ -2,22 +2,44 @@
 
 Each step writes a folder ``version-<n>`` with one or more named tables, such as the new rows and
 the rows it refused. Earlier versions stay, so a reader or a stopped job always finds a whole one.
+
+A version's small file ``contents.json`` says where the current data of every table lies, so nothing
+has to look through the history. A table that is changed by key is kept in hash buckets, and a step
+writes only the buckets that it touches.
 """
 
 from __future__ import annotations
 
+import json
 import posixpath
-from collections.abc import Iterator
-from contextlib import AbstractContextManager
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from copy import deepcopy
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from biotarn.runtime import filesystem
-from biotarn.runtime.session import empty_frame, run_together
+from biotarn.runtime.session import empty_frame, run_together, task_count
 
 _PREFIX = "version-"
+_CONTENTS = "contents.json"
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """The ``touched`` ones among the ``count`` buckets into which a table's rows are hashed by their ``keys``."""
+
+    keys: Sequence[str]
+    count: int
+    touched: Collection[int] = ()
+
+    def number(self) -> Column:
+        """The bucket of a row."""
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.count)).cast("int").alias("bucket")
 
 
 class VersionedTable:
@@ -26,58 +48,126 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = filesystem.qualified(spark, path)
-
-    def _versions(self) -> list[str]:
-        """Folder names, newest first."""
-        return filesystem.child_names(self.spark, self.path, f"{_PREFIX}*")[::-1]
-
-    def _holding(self, name: str) -> Iterator[str]:
-        """Paths of ``name`` in the versions that have it, newest first and looked up on demand."""
-        candidates = (posixpath.join(self.path, version, name) for version in self._versions())
-        return (path for path in candidates if filesystem.exists(self.spark, path))
+        self._known: tuple[int, dict] | None = None
+
+    def _folder(self, version: int, *below: str) -> str:
+        return posixpath.join(self.path, f"{_PREFIX}{version:010d}", *below)
+
+    def _newest(self) -> tuple[int, dict]:
+        """The last version, or -1, and its contents. The folder is listed once; after that only the next is probed.
+
+        ``parts`` has for each table the ``runs`` of consecutive versions that wrote it or, if it is
+        bucketed, the version of each of its ``buckets`` that has rows.
+        """
+        if self._known is None:
+            last = max(filesystem.child_names(self.spark, self.path, f"{_PREFIX}*"), default=f"{_PREFIX}-1")
+            version, contents = int(last.removeprefix(_PREFIX)), None
+        else:
+            version, contents = self._known
+        while filesystem.exists(self.spark, self._folder(version + 1)):
+            version, contents = version + 1, None
+        if version < 0:
+            contents = {"receipt": None, "parts": {}}
+        self._known = version, contents or json.loads(filesystem.read_file(self.spark, self._folder(version, _CONTENTS)))
+        return self._known
+
+    def _entry(self, part: str) -> dict:
+        return self._newest()[1]["parts"].get(part, {})
 
     def _load(self, part: str, paths: list[str], schema: StructType | str | None) -> DataFrame:
-        if paths:
-            return self.spark.read.load(paths, "parquet", schema)
         if schema is None:
-            raise FileNotFoundError(f"{self.path} has no table {part} yet")
-        return empty_frame(self.spark, schema)
+            if not self.has(part):
+                raise FileNotFoundError(f"{self.path} has no table {part} yet")
+            schema = self._entry(part)["schema"]
+        return self.spark.read.load(paths, "parquet", schema) if paths else empty_frame(self.spark, schema)
 
     def next_version(self) -> int:
         """The number for the next commit. Take it before reading what the commit builds on."""
-        versions = self._versions()
-        return int(versions[0].removeprefix(_PREFIX)) + 1 if versions else 0
+        return self._newest()[0] + 1
 
-    def read(self, part: str = "rows", schema: StructType | str | None = None) -> DataFrame:
-        """The newest ``part``. With a ``schema``, one that was never written reads as empty."""
-        newest = next(self._holding(part), None)
-        return self._load(part, [newest] if newest else [], schema)
+    def read(self, part: str = "rows", schema: StructType | str | None = None, only: Buckets | None = None) -> DataFrame:
+        """The current ``part``, or ``only`` some buckets of it. With a ``schema``, one never written reads as empty."""
+        entry = self._entry(part)
+        if "buckets" not in entry:
+            return self._load(part, [self.location(part)] if entry else [], schema)
+        wanted = entry["buckets"].keys() & map(str, only.touched) if only else entry["buckets"]
+        return self._load(part, [self._folder(entry["buckets"][n], part, f"bucket={n}") for n in wanted], schema)
 
     def read_all(self, part: str, schema: StructType | str | None = None) -> DataFrame:
         """``part`` of all versions together, for tables to which each commit only adds."""
-        return self._load(part, list(self._holding(part)), schema)
+        entry = self._entry(part)
+        added = [version for first, last in entry.get("runs", []) for version in range(first, last + 1)]
+        return self._load(part, [self._folder(version, part) for version in added], schema)
+
+    def touched_by(self, changes: DataFrame, keys: Sequence[str]) -> Buckets:
+        """The buckets that hold the keys of ``changes``. Their number is that of the tasks when first asked."""
+        everything = Buckets(keys, self._newest()[1].get("n_buckets") or task_count(self.spark))
+        touched = changes.select(everything.number()).distinct().collect()
+        return Buckets(keys, everything.count, [row.bucket for row in touched])
 
     def has(self, part: str) -> bool:
         """Tell whether any version has ``part``."""
-        return any(self._holding(part))
+        return bool(self._entry(part))
 
     def has_receipt(self, receipt: str) -> bool:
-        """Tell whether a commit with this receipt has been made."""
-        return self.has(f"receipt-{receipt}")
+        """Tell whether the last commit was made with this receipt."""
+        return self._newest()[1]["receipt"] == receipt
 
     def location(self, part: str) -> str:
         """The folder of the newest ``part``."""
-        for path in self._holding(part):
-            return path
-        raise FileNotFoundError(f"{self.path} has no {part} yet")
-
-    def writing(self, version: int) -> AbstractContextManager[str]:
-        """A draft folder that becomes ``version`` when the ``with`` block succeeds."""
-        return filesystem.publishing(self.spark, posixpath.join(self.path, f"{_PREFIX}{version:010d}"))
-
-    def commit(self, version: int, receipt: str | None = None, **parts: DataFrame) -> None:
-        """Write the named tables as ``version``. A ``receipt`` lets a retried job see that it has."""
-        with self.writing(version) as draft:
-            run_together(self.spark, [partial(rows.write.parquet, f"{draft}/{part}") for part, rows in parts.items()])
-            if receipt:
-                filesystem.make_folder(self.spark, posixpath.join(draft, f"receipt-{receipt}"))
+        if not self.has(part):
+            raise FileNotFoundError(f"{self.path} has no {part} yet")
+        return self._folder(self._entry(part)["runs"][-1][1], part)
+
+    def unused(self, part: str) -> list[str]:
+        """The folders of ``part`` from before it was last restated."""
+        earlier = range(self._entry(part)["runs"][0][0] if self.has(part) else 0)
+        return [path for version in earlier if filesystem.exists(self.spark, path := self._folder(version, part))]
+
+    @contextmanager
+    def writing(self, version: int, part: str) -> Iterator[str]:
+        """A folder for files of any format that becomes ``part`` of ``version`` when the ``with`` block succeeds."""
+        with self._committing(version, None) as (draft, contents):
+            yield posixpath.join(draft, part)
+            contents["parts"][part] = {"runs": [[version, version]]}
+
+    def commit(
+        self,
+        version: int,
+        receipt: str | None = None,
+        restated: Collection[str] = (),
+        **parts: DataFrame | tuple[DataFrame, Buckets],
+    ) -> None:
+        """Write the named tables as ``version``. A ``receipt`` lets a retried job see that it has.
+
+        Rows that come with :class:`Buckets` replace just those. For a ``restated`` table, :meth:`read_all`
+        no longer includes earlier versions.
+        """
+        with self._committing(version, receipt) as (draft, contents):
+
+            def write(part: str, rows: DataFrame, buckets: Buckets | None = None) -> None:
+                entry, folder = contents["parts"].setdefault(part, {}), posixpath.join(draft, part)
+                entry["schema"] = rows.schema.toNullable().toDDL()
+                if buckets:
+                    contents["n_buckets"] = buckets.count
+                    kept = {n: at for n, at in entry.get("buckets", {}).items() if int(n) not in buckets.touched}
+                    entry["buckets"] = kept | dict.fromkeys(self._write_buckets(rows, buckets, folder), version)
+                    return
+                rows.write.options(**filesystem.WITHOUT_SIDE_FILES).parquet(folder)
+                runs = entry["runs"] = [] if part in restated else entry.get("runs", [])
+                runs.append([runs.pop()[0] if runs and runs[-1][1] == version - 1 else version, version])
+
+            given = {part: rows if isinstance(rows, tuple) else (rows,) for part, rows in parts.items()}
+            run_together(self.spark, [partial(write, part, *arguments) for part, arguments in given.items()])
+
+    def _write_buckets(self, rows: DataFrame, buckets: Buckets, folder: str) -> list[str]:
+        dealt = rows.select("*", buckets.number()).repartitionById(buckets.count, "bucket")
+        dealt.write.options(**filesystem.WITHOUT_SIDE_FILES).partitionBy("bucket").parquet(folder)
+        return [name.removeprefix("bucket=") for name in filesystem.child_names(self.spark, folder, "bucket=*")]
+
+    @contextmanager
+    def _committing(self, version: int, receipt: str | None) -> Iterator[tuple[str, dict]]:
+        contents = deepcopy(self._newest()[1]) | {"receipt": receipt}
+        with filesystem.publishing(self.spark, self._folder(version)) as draft:
+            yield draft, contents
+            filesystem.write_new_file(self.spark, posixpath.join(draft, _CONTENTS), json.dumps(contents).encode())

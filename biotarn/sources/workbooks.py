@@ -20,11 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biotarn.runtime.session import spread
-from biotarn.sources.lake import Lake
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-NAME_GLOB = "*.[xX][lL][sS][xX]"
 SCHEMA = "file_path string, sheet string, row_no bigint, cells array<string>, error string"
 
 _ARROW_SCHEMA = pa.schema(
@@ -121,11 +119,3 @@ def unpack(workbook_files: DataFrame) -> DataFrame:
     row with its ``error``, which is null on all other rows.
     """
     return spread(workbook_files.select("file_path", "file_bytes"), "file_path").mapInArrow(_unpack, SCHEMA)
-
-
-def read_workbook_files(lake: Lake, zone: str | None = None) -> DataFrame:
-    """``file_path`` and ``file_bytes`` of the workbooks, whatever the case of their extension."""
-    scan = lake.scan(lake.spark.read.format("binaryFile"), zone, NAME_GLOB)
-    return scan.select(
-        lake.path_of(F.col("_metadata.file_path")).alias("file_path"), F.col("content").alias("file_bytes")
-    )

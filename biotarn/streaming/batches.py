@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from biotarn.runtime.scratch import scratch_scope
+from biotarn.runtime import filesystem
+from biotarn.runtime.scratch import scratch_scope, shared_folder
 from biotarn.runtime.session import apply_defaults
 from biotarn.sources.tables import SCHEMAS
 from biotarn.sources.versioned import VersionedTable
@@ -38,13 +39,20 @@ def running_groups(stream: DataFrame, keys: Sequence[str], *totals: Column) -> D
     return stamped.groupBy(*keys).agg((F.min("_batch_time") == F.max("_batch_time")).alias("is_new"), *totals)
 
 
-def start(
-    stream: DataFrame, table: VersionedTable, commit: Callable[[DataFrame, str], object], every: str | None
+def _start(stream: DataFrame, progress: str, apply: Callable[[DataFrame, int], None], every: str | None) -> StreamingQuery:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress)
+    return writer.trigger(**trigger).foreachBatch(apply).start()
+
+
+def maintain(
+    stream: DataFrame, table: VersionedTable, advance: Callable[[DataFrame], dict], every: str | None
 ) -> StreamingQuery:
-    """Call ``commit(batch, receipt)`` for each batch that ``table`` has no receipt for.
+    """Commit the tables that ``advance`` makes of each batch as the next version of ``table``.
 
     Progress is saved beside the table. With an interval such as ``"1 minute"`` the stream keeps
-    running; without one it stops when it has caught up.
+    running; without one it stops when it has caught up. Spark only ever repeats the last batch, so
+    the newest version's receipt is enough to notice that.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -54,19 +62,17 @@ def start(
             batch.write.format("noop").mode("append").save()
         else:
             with scratch_scope(table.spark):
-                commit(batch, receipt)
+                table.commit(table.next_version(), receipt, **advance(batch))
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/_progress")
-    return writer.trigger(**trigger).foreachBatch(apply).start()
+    return _start(stream, f"{table.path}/_progress", apply, every)
 
 
-def maintain(
-    stream: DataFrame, table: VersionedTable, advance: Callable[[DataFrame], dict[str, DataFrame]], every: str | None
-) -> StreamingQuery:
-    """Commit the tables that ``advance`` makes of each batch as the next version of ``table``."""
+def repeat(spark: SparkSession, step: Callable[[], None], every: str | None) -> StreamingQuery:
+    """Run a ``step`` that saves its own progress as a stream: at every interval, or once."""
 
-    def commit(batch: DataFrame, receipt: str) -> None:
-        table.commit(table.next_version(), receipt, **advance(batch))
+    def apply(_tick: DataFrame, _batch_id: int) -> None:
+        with scratch_scope(spark):
+            step()
 
-    return start(stream, table, commit, every)
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return _start(ticks, filesystem.folder_until_exit(spark, shared_folder(spark)), apply, every)

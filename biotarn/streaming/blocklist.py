@@ -30,7 +30,7 @@ def track_refusals(
     A newer consent takes a person off the list; an older form that arrives late changes nothing.
     """
 
-    def advance(batch: DataFrame) -> dict[str, DataFrame]:
+    def advance(batch: DataFrame) -> dict:
         decided = materialize(batch)
         refusals = (
             decided.where(F.col("decision") == REFUSAL)
@@ -38,7 +38,8 @@ def track_refusals(
             .join(exposure, SUBJECT, "left")
             .fillna(0)
         )
-        unchanged = table.read("rows", refusals.schema).join(decided, SUBJECT, "left_anti")
-        return {"rows": unchanged.unionByName(refusals)}
+        touched = table.touched_by(decided, [SUBJECT])
+        unchanged = table.read("rows", refusals.schema, touched).join(decided, SUBJECT, "left_anti")
+        return {"rows": (unchanged.unionByName(refusals), touched)}
 
     return maintain(deciding_forms(consents), table, advance, every)

@@ -7,11 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from biotarn.plans.curation.register_events import health_events, questionnaire_events, typed_events
 from biotarn.plans.indexing.loading import append_documents
-from biotarn.sources.bulk import number_lines, scan_lines
-from biotarn.sources.lake import Lake
+from biotarn.runtime.scratch import materialize
+from biotarn.sources.bulk import find_bulk_files, read_pairs
+from biotarn.sources.lake import STORED_FILES, Lake
 from biotarn.sources.store import IndexStore
 from biotarn.sources.versioned import VersionedTable
-from biotarn.streaming.batches import arrival_options, maintain, start
+from biotarn.streaming.batches import maintain, repeat
 
 EVENT_TABLES = {"health": health_events, "questionnaire": questionnaire_events}
 
@@ -19,13 +20,24 @@ EVENT_TABLES = {"health": health_events, "questionnaire": questionnaire_events}
 def load_bulk_files(
     lake: Lake, store: IndexStore, every: str | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Append every bulk file that lands under the lake's root to the store, and quarantine its bad pairs."""
+    """Append every bulk file that lands under the lake's root to the store, and quarantine its bad pairs.
 
-    def commit(batch: DataFrame, receipt: str) -> None:
-        append_documents(store, number_lines(lake, batch), receipt)
+    Spark's file source would pass over names that start with an underscore or a dot. So each batch
+    lists the lake itself, and commits which files it has loaded together with their documents.
+    """
 
-    scanned = scan_lines(lake, lake.spark.readStream.options(**arrival_options(files_per_batch)))
-    return start(scanned, store.catalog, commit, every)
+    def catch_up() -> None:
+        listed = materialize(find_bulk_files(lake))
+        while True:
+            waiting = listed.join(store.catalog.read_all("followed", STORED_FILES), "file_path", "left_anti")
+            if waiting.isEmpty():
+                return
+            if files_per_batch:
+                first = waiting.select("file_path").distinct().orderBy("file_path").limit(files_per_batch)
+                waiting = waiting.join(first, "file_path", "left_semi")
+            append_documents(store, read_pairs(lake, waiting), are_new=True, followed=waiting)
+
+    return repeat(lake.spark, catch_up, every)
 
 
 def derive_register_events(register_rows: DataFrame, table: VersionedTable, every: str | None = None) -> StreamingQuery:

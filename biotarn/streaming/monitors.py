@@ -41,11 +41,13 @@ def _roll_up(
         F.when(is_totals, 1).alias("recency"),
     )
 
-    def advance(batch: DataFrame) -> dict[str, DataFrame]:
-        so_far = table.read("rows", batch.drop("recency").schema).withColumn("recency", F.lit(0))
+    def advance(batch: DataFrame) -> dict:
+        batch = materialize(batch)
+        touched = table.touched_by(batch, keys)
+        so_far = table.read("rows", batch.drop("recency").schema, touched).withColumn("recency", F.lit(0))
         newest = [F.max_by(name, "recency").alias(name) for name in totals]
         added = [F.sum(name).alias(name) for name in distinct]
-        return {"rows": so_far.unionByName(batch).groupBy(*keys).agg(*newest, *added)}
+        return {"rows": (so_far.unionByName(batch).groupBy(*keys).agg(*newest, *added), touched)}
 
     return maintain(changes, table, advance, every)
 
@@ -91,11 +93,13 @@ def track_repeat_subjects(index_docs: DataFrame, table: VersionedTable, every: s
     one_day = F.array(F.struct("known_at", "event_date"))
     changes = days.select(SUBJECT, F.col("is_new").cast("bigint").alias("n_dates"), one_day.alias("earliest"))
 
-    def advance(batch: DataFrame) -> dict[str, DataFrame]:
-        known = table.read("subjects", batch.schema)
-        everyone = materialize(upsert(known, materialize(batch), [SUBJECT], _merge_known_days))
+    def advance(batch: DataFrame) -> dict:
+        batch = materialize(batch)
+        touched = table.touched_by(batch, [SUBJECT])
+        known = table.read("subjects", batch.schema, touched)
+        everyone = materialize(upsert(known, batch, [SUBJECT], _merge_known_days))
         repeat_since = F.get("earliest", 1)["known_at"].alias("repeat_since")
         returning = everyone.where(F.col("n_dates") > 1).select(SUBJECT, "n_dates", repeat_since)
-        return {"subjects": everyone, "rows": returning}
+        return {"subjects": (everyone, touched), "rows": (returning, touched)}
 
     return maintain(changes, table, advance, every)

@@ -26,14 +26,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _sample_lake(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample lakes")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_lake() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_lake("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_lake() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_lake("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from biotarn.model.register import MEASURES
 from biotarn.plain_sql import statement
 from biotarn.plans.analysis import case_scores, queries, sketches, waist
-from biotarn.sources.tables import read_table
+from biotarn.sources.tables import read_table, read_tables
 from biotarn.sources.versioned import VersionedTable
 from tests.support import by_hand
 from tests.support.tables import assert_same_rows, records, run_sql
@@ -37,11 +37,13 @@ def test_subject_counts_are_close(spark, data_dir):
     _assert_subject_counts(queries.approx_subject_counts(spark, data_dir), data_dir)
 
 
-def test_later_loads_merge_into_the_sketches_once(spark, medium_lake, tmp_path):
-    table, documents = VersionedTable(spark, str(tmp_path)), read_table(spark, medium_lake, "index_docs")
-    for half in (0, 1, 0):
-        sketches.add_to_subject_sketches(table, documents.where(F.col("doc_id") % 2 == half), f"half-{half}")
-    _assert_subject_counts(sketches.estimate_subjects(table), medium_lake)
+def test_sketches_follow_a_store_that_grows_stays_and_shrinks(spark, small_lake, tmp_path):
+    table, documents = VersionedTable(spark, str(tmp_path)), read_table(spark, small_lake, "index_docs")
+    extra = documents.withColumn("doc_id", F.col("doc_id") + 10**9)
+    for history in [documents.where("doc_id < 500"), documents, documents], [documents.union(extra), extra]:
+        for now in history:
+            sketches.update_subject_sketches(table, now)
+        _assert_subject_counts(sketches.estimate_subjects(table), small_lake)
 
 
 def test_term_overlap_is_close_for_every_two_terms(spark, data_dir):
@@ -91,7 +93,7 @@ def _visits_with_build(data_dir):
         return value if (value := by_hand.reading(text)) and value > 0 else None
 
     return {
-        (row["file_path"], row["row_no"]): [1, row["sex"] == "m", *map(usable, (row[name] for name in waist.CEILINGS))]
+        (row["file_path"], row["row_no"]): [1, row["sex"] == "m", *map(usable, (row[name] for name in waist.MEASURES))]
         for row in by_hand.cleaned_rows(data_dir, "register_rows")
         if row["sex"] in ("m", "f") and usable(row["height"]) and usable(row["weight"])
     }
@@ -142,3 +144,20 @@ def test_a_fold_learns_nothing_from_its_own_labels(spark):
     telling = [("OID1", 3, is_case, 2.0 if is_case else -2.0) for is_case in (True, False) * 10]
     weights = case_scores.held_out_weights(spark.createDataFrame(telling, ["olink_id", "fold", "is_case", "level"]))
     assert {row["fold"] for row in records(weights) if row["weight"] > 0} == set(range(case_scores.FOLDS)) - {3}
+
+
+def _times(rows, factor, *names):
+    scaled = {name: F.col(name).try_cast("double") * factor for name in names}
+    return rows.withColumns({name: F.when(F.col(name).rlike(r"^-?\d{1,3}\.\d+$"), value).cast("string") for name, value in scaled.items()})
+
+
+def test_scores_and_estimates_do_not_depend_on_units(spark, medium_lake):
+    manifest, members, proteins, visits = read_tables(spark, medium_lake, "manifest", "project_members", "protein_rows", "register_rows")
+
+    def outcome(factor):
+        scores = case_scores.score_samples(manifest, members, _times(proteins, factor, "npx")).sort(*case_scores.SAMPLE_KEY)
+        waists = waist.estimate_waists(_times(visits, factor, *waist.MEASURES)).sort("row_no")
+        return [row["score"] for row in records(scores)], [row["midja_estimate"] / factor for row in records(waists)]
+
+    for plain, scaled in zip(outcome(1), outcome(1e7)):
+        assert len(set(plain)) > 100 and scaled == pytest.approx(plain)

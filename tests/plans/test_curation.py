@@ -16,11 +16,11 @@ from biotarn.plans.curation import queries
 from biotarn.plans.curation.publishing import Publisher
 from biotarn.plans.curation.register_events import HEALTH_EVENTS, health_events
 from biotarn.sources.lake import Lake
-from biotarn.sources.tables import read_table
+from biotarn.sources.tables import SCHEMAS, read_table
 from biotarn.sources.versioned import VersionedTable
 from tests.support import by_hand
-from tests.support.files import lines, parts, put, snapshot, stopped_before_publishing
-from tests.support.tables import assert_same_rows, write_tables
+from tests.support.files import bulk_text, lines, parts, put, snapshot, stopped_before_placing
+from tests.support.tables import assert_same_rows, load, write_tables
 
 
 def test_build_writes_the_expected_number_of_documents_for_every_target(spark, data_dir):
@@ -111,13 +111,13 @@ def built(spark, demo, tmp_path_factory):
 
 
 def _gold(root, kind):
-    text = lines(root, f"lake/3_gold/**/file=index_{kind}.ndjson")
+    text = lines(root, f"lake/3_gold/**/index_{kind}.ndjson")
     assert set(text[::2]) == {f'{{"index":{{"_index":"demo--{kind}"}}}}'}
     return [json.loads(line) for line in text[1::2]]
 
 
 def _silver(root, name):
-    header, *rows = [line.split("\t") for line in lines(root, f"lake/2_silver/**/file={name}")]
+    header, *rows = [line.split("\t") for line in lines(root, f"lake/2_silver/**/{name}")]
     return [dict(zip(header, row, strict=True)) for row in rows if row != header]
 
 
@@ -155,7 +155,7 @@ def test_gold_descriptor_has_dotted_keys_and_keeps_inner_objects(built):
 
 
 def test_null_attributes_leave_silver_but_are_explicit_in_gold_unless_null_throughout(built):
-    (text,) = lines(built, "lake/2_silver/**/file=meta_vardict_register.yaml")
+    (text,) = lines(built, "lake/2_silver/**/meta_vardict_register.yaml")
     silver, stamp = yaml.safe_load(text), "/lake/1_bronze/reg/extract.tsv"
     assert (silver["var2"], silver["dataset"]) == ({"id": "sex"}, {"filename": stamp})
     assert _gold(built, "vardict") == [
@@ -173,7 +173,7 @@ def test_unknown_vendors_and_unreadable_files_are_reported(spark, built):
 
 
 def test_a_stopped_build_resumes_without_touching_finished_files(spark, demo, tmp_path):
-    with stopped_before_publishing("3_gold/batch=sample_events"):
+    with stopped_before_placing("index_events"):
         queries.build_lake(spark, demo, output=str(tmp_path))
     finished = snapshot(tmp_path / "lake")
 
@@ -181,7 +181,57 @@ def test_a_stopped_build_resumes_without_touching_finished_files(spark, demo, tm
     counts = [("events", 6), ("analytes", 2), ("dataset", 1), ("health_events", 1), ("vardict", 3), ("dataset", 0)]
     assert_same_rows(resumed, counts)
     added = snapshot(tmp_path / "lake").items() ^ finished.items()
-    assert {file.parent.name for file, _ in added} == {"file=index_events.ndjson"}
+    assert added and all(file.name.endswith("index_events.ndjson") for file, _ in added)
+
+
+def test_files_that_others_put_in_the_lake_are_kept_and_counted(spark, demo, tmp_path):
+    theirs = {
+        "/lake/2_silver/reg/meta_event_health.tsv": "subject_id\np0000001\n",
+        "/lake/3_gold/x1/data_1/index_events.ndjson": bulk_text("demo--events", {}, {}, {}, {}),
+    }
+    put(tmp_path, theirs)
+    for _ in range(2):
+        sizes = queries.build_lake(spark, demo, output=str(tmp_path)).where("kind LIKE '%events'").select("kind", "n_docs")
+        assert_same_rows(sizes, [("health_events", 1), ("events", 4)])
+    assert {path: (tmp_path / path[1:]).read_text() for path in theirs} == theirs
+
+
+def test_an_edit_rebuilds_only_its_dataset_and_leaves_what_a_fresh_build_would(spark, demo, tmp_path):
+    def contents(root):
+        return {file.relative_to(root): file.read_text() for file in parts(root, "lake")}
+
+    def update(folder):
+        return queries.update_lake(spark, folder, lake=str(root)).select("kind", "rebuilt", "n_docs", "freezethaw_sum")
+
+    root, tables = tmp_path / "root", {name: load(demo, name) for name in SCHEMAS}
+    queries.build_lake(spark, demo, output=str(root))
+    register_files = {file: written for file, written in snapshot(root / "lake").items() if "/reg/" in str(file)}
+    # A subject's sample is thawed again, the descriptor is dropped, and the analytes move into the events' file.
+    tables["subjects"][0]["vip40_freezethaw"] = 5
+    tables["manifest"][0]["targets"] = [_target("events"), _target("analytes") | {"index_file": "index_events.ndjson"}]
+    edited = write_tables(tmp_path / "edited", **tables)
+    with stopped_before_placing("part-00000002"):
+        update(edited)
+
+    sizes = [("events", 6, 6), ("analytes", 2, None), ("health_events", 1, None), ("vardict", 3, None), ("dataset", 0, None)]
+    assert_same_rows(update(edited), [(kind, place < 2, *figures) for place, (kind, *figures) in enumerate(sizes)])
+    assert register_files and register_files.items() <= snapshot(root / "lake").items()
+    queries.build_lake(spark, edited, output=str(tmp_path / "fresh"))
+    assert contents(root) == contents(tmp_path / "fresh")
+
+    finished = snapshot(root / "lake")
+    reordered = write_tables(tmp_path / "reordered", **{name: rows[::-1] for name, rows in tables.items()})
+    assert update(reordered).where("rebuilt").isEmpty() and snapshot(root / "lake") == finished
+
+
+def test_scalars_read_as_yaml_parses_them_and_clashing_keys_are_reported(spark, tmp_path):
+    text = "version: 2.0\nnote: 'v 1.0, or so'\nopen: NO\ncode: 010\nterms: [a, b]\nterms1: c\nPI: {1: {share: [1.0, 0.5]}}"
+    dataset = {"project": "x1", "targets": [_target("dataset", "/about.yaml")]}
+    tables = write_tables(tmp_path / "tables", manifest=[dataset], meta_files=[{"file_path": "/about.yaml", "file_text": text}])
+    values = queries.descriptor_documents(spark, tables, output=str(tmp_path)).select("field", "value")
+    scalars = [("version", "2.0"), ("note", "v 1.0, or so"), ("open", "false"), ("code", "8")]
+    assert_same_rows(values, [*scalars, ("terms1", "c"), ("terms2", "b"), ("PI.1", "1.0"), ("PI.1", "0.5")])
+    assert_same_rows(VersionedTable(spark, f"{tmp_path}/reports/descriptors").read().select("detail"), [("terms1",)])
 
 
 def test_a_register_is_published_from_its_file_by_header_name_and_only_once(spark, tmp_path):
@@ -192,7 +242,7 @@ def test_a_register_is_published_from_its_file_by_header_name_and_only_once(spar
     for _ in range(2):
         events = queries.publish_register(spark, root, project="reg")
         assert_same_rows(events.select("event_type", "event_date", "bmi", "sambo"), expected)
-    action, _ = lines(tmp_path, "**/file=index_health_events.ndjson")
+    action, _ = lines(tmp_path, "**/index_health_events.ndjson")
     assert action == '{"index":{"_index":"reg--health--sample--events"}}'
 
 
@@ -211,6 +261,6 @@ def test_gold_keeps_the_row_order_of_a_long_register_so_that_corrections_come_la
     cells = dict.fromkeys(register.COLUMNS, F.col("row_no").cast("string"))
     rows = spark.range(1, 20_001).toDF("row_no").withColumn("file_path", F.lit("/lake/1_bronze/reg/extract.tsv"))
     registers = of_source(read_table(spark, demo, "manifest"), "register")
-    Publisher(Lake(spark, str(tmp_path))).publish(HEALTH_EVENTS, registers, health_events(rows.withColumns(cells)))
+    Publisher(Lake(spark, str(tmp_path))).publish_rows(HEALTH_EVENTS, registers, health_events(rows.withColumns(cells)))
     assert len(parts(tmp_path, "lake/3_gold/**")) > 1
     assert [int(event["pat_code"]) for event in _gold(tmp_path, "health_events")] == list(range(1, 20_001))

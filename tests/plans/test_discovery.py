@@ -60,3 +60,8 @@ def test_malformed_questions_are_refused_before_any_work(spark, small_lake):
         queries.wildcard_match(spark, small_lake, word="insul")
     with pytest.raises(ValueError, match="field=text"):
         queries.find(spark, small_lake, equals=["plasma"])
+
+
+@pytest.mark.parametrize("query", [queries.repeat_subjects, queries.select_cohort])
+def test_questions_about_events_open_only_a_stores_event_partitions(spark, with_store, query):
+    assert re.search(r"PartitionFilters: \[.*index_kind#\d+ = events", plan(query(spark, with_store)))

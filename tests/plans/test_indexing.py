@@ -6,17 +6,19 @@ import contextlib
 import datetime
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from biotarn.plain_sql import statement
-from biotarn.plans.discovery.queries import dataset_members
+from biotarn.plans.discovery.queries import dataset_members, mapped_search
 from biotarn.plans.indexing import queries, typed_tables
 from biotarn.plans.indexing.end_to_end import DocumentsLostError
 from biotarn.sources.store import INDICES, IndexStore
 from biotarn.sources.tables import SCHEMAS
 from tests.support import by_hand
 from tests.support.files import bulk_text, parts, put, snapshot, stopped_before_publishing
+from tests.support.plans import shuffles_of, watching_writes
 from tests.support.tables import assert_matches_sql, assert_same_rows, load, records, write_tables
 
 NOW = datetime.datetime(2024, 1, 1)
@@ -49,8 +51,8 @@ def test_the_whole_run_counts_each_datasets_people(spark, data_dir):
 def test_the_whole_run_resumes_at_the_load_and_notices_a_wrong_count(spark, empty_lake, tmp_path):
     with stopped_before_publishing("store/catalog"):
         queries.build_load_discover(spark, empty_lake, output=str(tmp_path))
-    built = snapshot(tmp_path / "files")
     put(tmp_path / "files", {"/lake/3_gold/x1/index_stray.ndjson": bulk_text("a--events", _event("p1"))})
+    built = snapshot(tmp_path / "files")
     with pytest.raises(DocumentsLostError, match="0 documents were written .* but 1 were loaded"):
         queries.build_load_discover(spark, empty_lake, output=str(tmp_path))
     assert snapshot(tmp_path / "files") == built
@@ -154,7 +156,7 @@ def test_a_second_export_replaces_the_first(spark, small_lake, tmp_path):
     queries.export_bulk_files(spark, small_lake, output=f"{tmp_path}/out")
     pairs = queries.export_bulk_files(spark, other, output=f"{tmp_path}/out")
     assert_same_rows(pairs, [("å", '{"index":{"_index":"å"}}', '{"a":  1.50}')])
-    assert all("index_" in file.name and file.read_bytes().count(b"\n") % 2 == 0 for file in parts(tmp_path / "out"))
+    assert all("index_" in file.name and file.read_bytes().count(b"\n") % 2 == 0 for file in parts(tmp_path, "out/*/bulk"))
 
 
 def _plain_values(values):
@@ -181,9 +183,9 @@ def test_typed_tables_lose_no_value(spark, data_dir):
     assert not typed
 
 
-def _write_typed(spark, path, documents, **limits):
+def _write_typed(spark, path, documents):
     nothing = [spark.createDataFrame([], schema) for schema in (INDICES, SCHEMAS["mapping_rules"])]
-    typed_tables.write_typed_tables(spark.createDataFrame(documents, SCHEMAS["index_docs"]), *nothing, path, **limits)
+    typed_tables.write_typed_tables(spark.createDataFrame(documents, SCHEMAS["index_docs"]), *nothing, path)
 
 
 def test_each_index_has_its_own_typed_columns_and_a_union_widens_them(spark, tmp_path):
@@ -207,8 +209,56 @@ def test_each_index_has_its_own_typed_columns_and_a_union_widens_them(spark, tmp
     assert read("none").isEmpty()
 
 
-def test_fields_beyond_the_column_limit_stay_in_the_body(spark, tmp_path):
-    documents = _documents(("a", {"common": 1}), ("b", {"common": 2, "rare": 3}))
-    _write_typed(spark, f"{tmp_path}/typed", documents, max_columns=1)
-    rows = typed_tables.read_typed_tables(spark, f"{tmp_path}/typed", "*").drop("index_name", "doc_id", "loaded_at")
-    assert_same_rows(rows, [(None, 1), (documents[1]["body"], 2)])
+def test_every_one_of_over_a_thousand_fields_has_its_column(spark, tmp_path):
+    wide = {f"field_{n:04d}": f"v{n}" for n in range(1100)}
+    _write_typed(spark, f"{tmp_path}/typed", _documents(("a--analytes", wide), ("b--analytes", wide), ("datasets", _event("p"))))
+    rows = records(typed_tables.read_typed_tables(spark, f"{tmp_path}/typed", "*").drop("index_name", "loaded_at"))
+    filled = {row.pop("doc_id"): {name: value for name, value in row.items() if value} for row in rows}
+    assert filled == {1: wide, 2: wide, 3: {"subject_id": "p", "dataset_filename": "f"}}
+
+
+def test_a_numbers_type_is_told_by_its_spelling(spark, tmp_path):
+    body = f'{{"a": 1{"0" * 19}.0, "b": [{"9" * 40}, -{"9" * 19}], "c": "{"9" * 40}", "d": 1e2}}'
+    fields = queries.profile_fields(spark, write_tables(tmp_path, index_docs=_documents(("i", body))))
+    expected = [("a", 0, 0, 1), ("b", 0, 2, 0), ("c", 1, 0, 0), ("d", 0, 0, 1)]
+    assert_same_rows(fields.select("field", "n_string", "n_long", "n_double"), expected)
+
+
+def test_a_load_writes_bodies_down_once_and_shuffles_them_once(spark, tmp_path):
+    lake, writes = put(tmp_path / "files", {"/_pilot/index_1": bulk_text("a", _event("p1"))}), []
+    with watching_writes(spark, lambda rows: "new_id" in rows.columns and writes.append(shuffles_of(rows, "body"))):
+        queries.append_to_store(spark, str(tmp_path), lake=lake)
+    assert writes == [0, 1]
+
+
+def test_erasure_and_repair_change_the_folders_own_store(spark, tmp_path):
+    refusal = {"consent_id": 1, "subject_id": "p1", "decision": "refusal", "received_at": NOW}
+    tables = write_tables(tmp_path, consents=[refusal], index_docs=_documents(*[("a", _event(name)) for name in ("p1", "p2", "p2")]))
+    # Made up for the test: both documents are cut short.
+    cut_short = {f"/index_{name}": bulk_text("a", _event(name))[:-5] for name in ("p1", "p11")}
+    queries.append_to_store(spark, tables, lake=put(tmp_path / "files", cut_short))
+
+    assert_same_rows(queries.erase_refusers(spark, tables), [("a", 3, 1, 2, 2)])
+    assert_same_rows(queries.remove_copies(spark, tables), [("a", 2, 1, 1, 3)])
+    assert_same_rows(dataset_members(spark, tables), [("f", "p2", 1)])
+    store = IndexStore.of_tables(spark, tables)
+    unused = store.compact()
+    assert_same_rows(store.quarantine().select("file_path"), [("/index_p11",)])
+    in_use = [str(file) for file in tmp_path.glob("store/**/*.parquet") if not f"file:{file}".startswith(tuple(unused))]
+    assert in_use and not any('"p1"' in str(pq.ParquetFile(file).read().to_pylist()) for file in in_use)
+
+
+def test_each_index_is_searched_as_the_mapping_of_its_first_load_says(spark, tmp_path):
+    targets = [{"kind": "events", "index_file": "f", "index_id": name, "mapping_template": name} for name in ("keyword", "text")]
+    rules = [{"mapping_template": name, "rule_no": 1, "match_type": "string", "field_type": name} for name in ("keyword", "text")]
+    first = _documents(("number", {"a.b": 7}))
+    tables = write_tables(tmp_path, manifest=[{"project": "x1", "targets": targets}], mapping_rules=rules, index_docs=first)
+    queries.map_store(spark, tables)
+    documents = _event("p1", **{"a.b": "Red Fox"}), _event("p1", a={"b": [None, "fox", "FOX den"]}), {"a.b": "foxes"}
+    text = "".join(bulk_text(name, *documents) for name in ("keyword", "text", "plain", "number"))
+    queries.append_to_store(spark, tables, lake=put(tmp_path / "files", {"/index_1": text}))
+
+    found = mapped_search(spark, f"{tables}/store", conditions=["a.b=Red Fox", "a.b.keyword=Red Fox"]).drop("first_doc_id")
+    by_token = [(1, "text", "text", 2, 1), (1, "plain", "text+keyword", 2, 1)]
+    whole = [(1, "keyword", "keyword", 1, 1), (2, "keyword", "keyword", 1, 1), (2, "plain", "text+keyword", 1, 1)]
+    assert_same_rows(found, by_token + whole)

@@ -16,7 +16,7 @@ from biotarn.sources.lake import Lake
 from biotarn.sources.tables import SCHEMAS, read_table, read_tables
 from biotarn.sources.versioned import VersionedTable
 from tests.support import by_hand
-from tests.support.files import lines, put, stopped_before_publishing
+from tests.support.files import lines, put, stopped_before_placing, stopped_before_publishing
 from tests.support.odd_lake import ODD_NUMBERS, ODD_TEXT
 from tests.support.tables import assert_matches_sql, assert_same_rows, load, records
 from tests.support.xlsx import workbook
@@ -30,7 +30,7 @@ def _protein_rows(spark, *files_and_samples):
 
 
 def _samples_by_file(lake):
-    return landing.read_proteins(lake).select(F.regexp_extract("file_path", r"(\w+)\.csv", 1), "sample_id")
+    return landing.read_proteins(lake).rows.select(F.regexp_extract("file_path", r"(\w+)\.csv", 1), "sample_id")
 
 
 def test_landing_never_overwrites_a_file_however_it_came(spark, tmp_path):
@@ -41,12 +41,12 @@ def test_landing_never_overwrites_a_file_however_it_came(spark, tmp_path):
 
     assert_same_rows(_samples_by_file(lake), [("plain", "first"), ("a", "fi;rst"), ("b", "second")])
     header = "sample_id;olink_id;uniprot;assay;panel;plate_id;qc_warning;lod;npx"
-    assert lines(tmp_path, "**/file=a.csv") == [header, '"fi;rst"' + ";NA" * 8]
+    assert lines(tmp_path, "lake/1_bronze/x1/a.csv") == [header, '"fi;rst"' + ";NA" * 8]
 
 
 def test_a_half_landed_file_does_not_count_as_landed(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
-    with stopped_before_publishing("batch=proteins"):
+    with stopped_before_placing("a.csv"):
         landing.land_proteins(lake, _protein_rows(spark, ("a", "lost")))
     landing.land_proteins(lake, _protein_rows(spark, ("a", "landed")))
     assert_same_rows(_samples_by_file(lake), [("a", "landed")])

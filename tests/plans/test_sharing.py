@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime
 import itertools
-import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,7 +56,7 @@ def test_protein_subsets_hold_the_drawn_samples_and_controls_in_order(spark, dat
             sum(row["sample_id"] in drawn for row in kept), len(kept) - n_drawn_rows
         )
         expected += [(path, place, row["sample_id"], row["npx"]) for place, row in enumerate(kept, 1)]
-    written = records(read_proteins(Lake(spark, str(tmp_path))))
+    written = records(read_proteins(Lake(spark, str(tmp_path)), read_table(spark, data_dir, "protein_rows")).rows)
     cells = [(row["file_path"], row["row_no"], row["sample_id"], by_hand.clean(row["npx"])) for row in written]
     assert_same_rows(cells, expected)
 
@@ -87,7 +86,7 @@ def test_workbook_subsets_agree_across_their_sheets(spark, data_dir):
 def test_an_existing_subset_is_left_alone(spark, small_lake, tmp_path, cut):
     first, written = records(cut(spark, small_lake, output=str(tmp_path), size=3)), snapshot(tmp_path)
     assert_same_rows(cut(spark, small_lake, output=str(tmp_path), size=6), first)
-    assert snapshot(tmp_path) == written
+    assert written and snapshot(tmp_path) == written
 
 
 def test_jitter_keeps_the_gap_and_its_sign(spark, data_dir):
@@ -134,28 +133,16 @@ def test_the_assembled_register_pairs_rows_and_slots_by_position(spark, data_dir
     assert_same_rows(result, expected)
 
     shown = [name for name in result[0] if name in register.COLUMNS]
-    written = register.typed_rows(read_registers(Lake(spark, str(tmp_path))))
+    written = register.typed_rows(read_registers(Lake(spark, str(tmp_path))).rows)
     in_order = sorted(result, key=lambda row: (list(slots).index(row["delproj"]), row["slot"]))
     assert_same_rows(written.select("row_no", *shown), [[n, *map(row.get, shown)] for n, row in enumerate(in_order, 1)])
 
 
-def test_stand_ins_have_the_subject_tables_columns_and_one_row_per_member(spark, data_dir):
-    stand_ins = queries.stand_in_subjects(spark, data_dir)
-    numbers = {row["individual"] for row in load(data_dir, "project_members")} - {None}
-    assert stand_ins.dtypes == read_table(spark, data_dir, "subjects").dtypes
-    assert_same_rows(stand_ins.select("subject_id"), [("p" + str(n).rjust(7, "0"),) for n in numbers])
-
-
-def test_stand_ins_follow_their_distributions_and_stay_as_the_list_grows(spark):
-    def invent(n):
-        return records(disguise.invent_subjects(spark.range(1, n + 1).toDF("individual")).orderBy("subject_id"))
-
-    people = invent(4000)
-    assert people[:10] == invent(10)
-    assert [person["sex"] for person in people[:5]] == ["m", "m", "f", "f", "m"]
-    for sex, shape in disguise.HEIGHTS.items():
-        heights = [person["height"] for person in people if person["sex"] == sex]
-        assert (statistics.mean(heights), statistics.stdev(heights)) == pytest.approx(shape, abs=0.5)
-    assert all(-2 <= person["vip60_weight"] - person["vip50_weight"] <= 10 for person in people)
-    assert all(48 <= (person["vip50_date"] - person["birth_date"]).days / 365 <= 52 for person in people)
-    assert {person["vip50_freezethaw"] for person in people} == {0, 1, 2}
+def test_one_new_form_rewrites_one_bucket_of_the_index(spark, small_lake, tmp_path):
+    table, forms = VersionedTable(spark, str(tmp_path)), read_table(spark, small_lake, "consents")
+    before = set(releases.merge_forms(table, forms).inputFiles())
+    form = spark.createDataFrame([(-1, "p0000001", "refusal", None, datetime.datetime(2030, 1, 1))], forms.schema)
+    after = releases.merge_forms(table, form)
+    assert len(before) > 2 and len(before - set(after.inputFiles())) == 1
+    assert len(list(tmp_path.glob("version-*1/*/bucket=*"))) == 2
+    assert_same_rows(after.where("subject_id = 'p0000001'").select("consent_id"), [(-1,)])

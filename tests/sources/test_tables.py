@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from biotarn.runtime import scratch
+from biotarn.runtime import filesystem, scratch
 from biotarn.sources.store import IndexStore
 from biotarn.sources.tables import read_table, write_table
 from biotarn.sources.versioned import VersionedTable
@@ -30,8 +30,8 @@ def test_output_never_replaces_what_is_there(spark, tmp_path):
 
 def test_of_two_writers_of_a_version_the_slower_fails(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
-    with pytest.raises(FileExistsError), table.writing(0) as slower:
-        spark.range(9).write.parquet(f"{slower}/rows")
+    with pytest.raises(FileExistsError), table.writing(0, "rows") as slower:
+        spark.range(9).write.parquet(slower)
         table.commit(0, "faster", rows=spark.range(1))
     assert (table.read().count(), table.has_receipt("faster"), table.has_receipt("fast")) == (1, True, False)
 
@@ -43,6 +43,17 @@ def test_a_failed_commit_leaves_nothing_behind(spark, tmp_path):
     assert table.next_version() == 0 and table.read("rows", "id bigint").isEmpty()
 
 
+def test_looking_at_a_table_costs_the_same_however_long_its_history(spark, tmp_path, monkeypatch):
+    table, looks = VersionedTable(spark, str(tmp_path)), []
+    table.commit(0, rows=spark.range(2))
+    for version in range(1, 30):
+        table.commit(version, f"batch-{version}")
+    monkeypatch.setattr(filesystem, "child_names", None)
+    monkeypatch.setattr(filesystem, "exists", lambda *place, exists=filesystem.exists: looks.append(place) or exists(*place))
+    assert (table.has_receipt("batch-29"), table.has_receipt("batch-30"), table.read().count()) == (True, False, 2)
+    assert len(looks) < 10
+
+
 def test_an_index_is_read_from_its_own_files_and_emptied_without_a_rewrite(spark, tmp_path, small_lake):
     documents = read_table(spark, small_lake, "index_docs")
     store = IndexStore(spark, str(tmp_path)).import_documents(documents)

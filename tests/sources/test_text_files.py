@@ -1,85 +1,117 @@
-"""Delimited and bulk files, read in many splits and written in many parts."""
+"""Delimited and bulk files, read in many splits and written in many parts. The damaged ones are made up."""
 
 from __future__ import annotations
 
+import gzip
+
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from biotarn.functions.paths import SILVER
-from biotarn.sources import bulk, delimited
-from biotarn.sources.delimited import SEMICOLON, TAB, read_delimited, read_written, write_delimited
+from biotarn.sources import bulk
+from biotarn.sources import lake as lake_module
+from biotarn.sources.delimited import SEMICOLON, TAB, Layout, read_delimited, write_delimited
 from biotarn.sources.lake import Lake
 from tests.support import by_hand
-from tests.support.files import parts, put
+from tests.support.files import bulk_text, parts, put
 from tests.support.odd_lake import ODD_TEXT
+from tests.support.plans import shuffles_of
 from tests.support.tables import assert_same_rows
 
 HEADERS = {"a": "A", "b": "B"}
 
 
 @pytest.fixture
-def tiny_splits(configure):
-    configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
+def tiny_splits(monkeypatch):
+    monkeypatch.setattr(lake_module, "SPLIT_BYTES", 37)
+
+
+def _read(spark, root, separator=SEMICOLON, optional=()):
+    lake = Lake(spark, root)
+    return read_delimited(lake, lake.list_files(), Layout(separator, HEADERS, optional))
 
 
-def test_each_file_is_bound_by_its_own_header_and_numbered_across_splits(spark, tmp_path, tiny_splits):
+@pytest.mark.parametrize("split_bytes", [5, 37, 2**23])
+def test_a_file_gives_the_same_rows_however_it_is_split_and_whatever_lies_beside_it(spark, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr(lake_module, "SPLIT_BYTES", split_bytes)
     files = {
-        "/long.csv": "\ufeffB;extra;A\r\n" + "".join(f'"b;{n}";x; a{n}\r\n' for n in range(1, 301)),
-        "/short.csv": "a;B\nonly\n",
-        "/header_only.csv": "A;B\n",
-        "/broken_lines.csv": 'A;B\n"two\nlines";"say ""hi"""\n',
+        "/long.csv": ("﻿B;extra;A\r\n" + '"b;1";x; a\r\n' * 30, [(" a", "b;1")] * 30),
+        "/_short.csv": ("a;B\nonly\n", [("only", None)]),
+        "/header_only.csv": ("A;B\n", []),
+        "/mixed.csv": ("A;B\r\n1;P\n2;Q\r\n\n3;R\r4;S", [("1", "P"), ("2", "Q"), ("3", "R"), ("4", "S")]),
+        "/stray.csv": ('A;B\n5" plate;x\n' + "next;row\n" * 9, [('5" plate', "x"), *[("next", "row")] * 9]),
+        "/feeds.csv": ('A;B\r\n' + '"two\n\nlong;lines";"say ""hi"""\n' * 3, [("two\n\nlong;lines", 'say "hi"')] * 3),
+        "/packed.csv.gz": (gzip.compress(b"A;B\n" + b"1;2\n" * 20), [("1", "2")] * 20),
     }
-    rows = read_delimited(Lake(spark, put(tmp_path, files)), None, "*.csv", SEMICOLON, HEADERS)
-    expected = [("/long.csv", n, f" a{n}", f"b;{n}") for n in range(1, 301)]
-    assert_same_rows(
-        rows, [*expected, ("/short.csv", 1, "only", None), ("/broken_lines.csv", 1, "two\nlines", 'say "hi"')]
-    )
+    rows, unreadable = _read(spark, put(tmp_path, {path: content for path, (content, _) in files.items()}))
+    assert_same_rows(rows, [(path, n, *row) for path, (_, cells) in files.items() for n, row in enumerate(cells, 1)])
+    assert unreadable.isEmpty()
+
 
+def test_a_stray_quote_does_not_keep_a_file_from_being_split(spark, tmp_path, tiny_splits):
+    rows, _ = _read(spark, put(tmp_path, {"/stray.csv": 'A;B\n5" plate;x\n' + "next;row\n" * 200}))
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
 
-def test_a_file_without_a_required_column_is_named_in_the_error(spark, tmp_path):
-    lake = Lake(spark, put(tmp_path, {"/poor.csv": "A;C\n1;2\n"}))
-    assert_same_rows(read_delimited(lake, None, "*", SEMICOLON, HEADERS, optional=["b"]), [("/poor.csv", 1, "1", None)])
-    with pytest.raises(PySparkException, match="/poor.csv lacks the declared columns B"):
-        read_delimited(lake, None, "*", SEMICOLON, HEADERS).collect()
+
+def test_unreadable_files_are_named_and_stop_no_other(spark, tmp_path, tiny_splits):
+    root = put(tmp_path, {"/poor.csv": "A;C\n1;2\n", "/open.csv": 'A;B\n"1;2\n' + "3;4\n" * 20, "/good.csv": "A;B\n1;2"})
+    rows, unreadable = _read(spark, root)
+    assert_same_rows(rows, [("/good.csv", 1, "1", "2")])
+    errors = [("/poor.csv", "it lacks the declared columns B"), ("/open.csv", "a quoted cell is never closed")]
+    assert_same_rows(unreadable, errors)
+    assert_same_rows(_read(spark, root, optional=["b"]).rows.drop("row_no"), [("/good.csv", "1", "2"), ("/poor.csv", "1", None)])
 
 
 def test_a_mistyped_root_is_no_empty_lake(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        bulk.read_bulk_lines(Lake(spark, f"{tmp_path}/nowhere"))
+        bulk.find_bulk_files(Lake(spark, f"{tmp_path}/nowhere"))
 
 
 @pytest.mark.parametrize("separator", [TAB, SEMICOLON])
 def test_odd_cells_and_paths_survive_writing_in_parts(spark, tmp_path, monkeypatch, separator):
-    monkeypatch.setattr(delimited, "ROWS_PER_BLOCK", 5)
+    monkeypatch.setattr(lake_module, "ROWS_PER_BLOCK", 5)
     texts = [text for text in map(by_hand.clean, [*ODD_TEXT, "nul\x00", "\x00", 'ends"', "ends\\"]) if text] * 3
-    paths = [f"/lake/{SILVER}/{rest}" for rest in ("x 1+/a=b/c/å%20#?.tsv", "007/_[a]{b}*:.tsv")] + ["/else/where"]
+    paths = ["/lake/x 1+/a=b/c/å%20#?.tsv", "/lake/007/_[a]{b}*:.tsv", "/.else/where.gz"]
     rows = [(path, n, text, texts[-n]) for path in paths for n, text in enumerate(texts, 1)]
-    lake = Lake(spark, f"{tmp_path}/a root")
     frame = spark.createDataFrame(rows, ["file_path", "row_no", *HEADERS])
-    write_delimited(lake, frame, SILVER, "odd", separator, ["row_no"])
+    write_delimited(Lake(spark, f"{tmp_path}/a root"), frame, separator, list(HEADERS))
+
+    assert len(parts(tmp_path)) > len(paths) and all((tmp_path / f"a root{path}").exists() for path in paths)
+    assert_same_rows(_read(spark, f"{tmp_path}/a root", separator).rows, rows)
+
 
-    assert len(parts(tmp_path)) > len(paths)
-    assert_same_rows(lake.files(SILVER), zip(paths))
-    assert_same_rows(lake.all_files(), zip(paths))
-    assert_same_rows(read_written(lake, SILVER, "odd", separator, list(HEADERS)).drop("part"), frame.drop("row_no"))
-    assert_same_rows(read_delimited(lake, SILVER, "*", separator, HEADERS), rows)
+def test_placing_can_be_repeated_keeps_what_it_replaces_and_stays_in_the_lake(spark, tmp_path):
+    files = Lake(spark, put(tmp_path, {"/x/a": "old", "/new/1": "first", "/new/2": "second", "/new/3": "other"})).files
+    for _ in range(2):
+        files.place("/x/a", ["/new/1", "/new/2"], "/archive")
+    assert [part.read_text() for part in parts(tmp_path, "x/a")] == ["first", "second"]
+    assert (tmp_path / "archive/x/a").read_text() == "old"
+    with pytest.raises(ValueError, match="leads out"):
+        files.place("/../a", ["/new/3"], "/archive")
+    with pytest.raises(IsADirectoryError):
+        files.place("/archive", ["/new/3"], "/elsewhere")
 
 
-def test_pairs_hold_across_splits_even_if_a_second_scan_would_split_otherwise(spark, tmp_path, configure, tiny_splits):
-    # Made up for the test: every seventh document is blank, and the last action has none.
+def test_pairs_hold_across_splits_without_a_shuffle_of_lines(spark, tmp_path, tiny_splits):
+    # Every seventh document is blank, and the last action has none.
     bodies = {n: "" if n % 7 == 0 else f'{{"index":{{"_index":"decoy"}},"n":{n}}}' for n in range(1, 101)}
     text = "".join(f'{{ "index": {{"_index": "i{n}"}} }}\n{body}\n' for n, body in bodies.items())
-    lines = bulk.read_bulk_lines(Lake(spark, put(tmp_path, {"/index_1.ndjson": text + "{}"})))
-    configure({"spark.sql.files.maxPartitionBytes": "1900"})
+    lake = Lake(spark, put(tmp_path, {"/index_1.ndjson": text + "{}", "/index_empty": ""}))
 
     expected = [(n, f"i{n}", body, "loaded" if body else "bad_document") for n, body in bodies.items()]
-    pairs = bulk.checked_pairs(lines).select("pair_no", "index_name", "body", "status")
+    pairs = bulk.checked(bulk.read_pairs(lake, bulk.find_bulk_files(lake))).select("pair_no", "index_name", "body", "status")
+    assert shuffles_of(pairs, "body") == 0
     assert_same_rows(pairs, [*expected, (101, None, None, "bad_action")])
 
 
+def test_exactly_the_files_with_the_mark_in_their_name_are_bulk_files(spark, tmp_path):
+    wanted = ["/_pilot/index_e", "/x1/_index_x", "/x1/.index_x", "/x2/index_part-00001.ndjson", "/a/b/c/d/e/f/old_index_"]
+    others = ["/index_folder/notes.txt", "/x1/.index_x.crc", "/x1/Index_e"]
+    lake = Lake(spark, put(tmp_path, dict.fromkeys(wanted + others, bulk_text("a", {}))))
+    assert_same_rows(bulk.read_pairs(lake, bulk.find_bulk_files(lake)).select("file_path"), zip(wanted))
+
+
 def test_a_pair_is_never_parted_when_a_file_rolls_over(spark, tmp_path, monkeypatch):
-    monkeypatch.setitem(bulk.WRITE_OPTIONS, "maxRecordsPerFile", 3)
+    monkeypatch.setattr(lake_module, "PART_BYTES", 100)
     documents = spark.range(1, 41).withColumns(
         {
             "file_path": F.lit("/lake/3_gold/x1/index_a.ndjson"),
@@ -88,7 +120,7 @@ def test_a_pair_is_never_parted_when_a_file_rolls_over(spark, tmp_path, monkeypa
         }
     )
     lake = Lake(spark, str(tmp_path))
-    bulk.write_bulk(lake, documents, "rolled", ["id"])
-    pairs = bulk.good_pairs(bulk.read_bulk_lines(lake)).select("pair_no", "file_path", "index_name", "body")
+    lake.write(documents, ["id"], bulk.pair_text(F.col("index_name"), F.col("body")), F.lit(None))
+    pairs = bulk.checked(bulk.read_pairs(lake, bulk.find_bulk_files(lake)))
     assert len(parts(tmp_path)) >= 14
-    assert_same_rows(pairs, documents)
+    assert_same_rows(pairs.select("pair_no", "file_path", "index_name", "body"), documents)

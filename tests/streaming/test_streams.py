@@ -107,10 +107,19 @@ def test_bulk_files_are_loaded_once_and_bad_pairs_quarantined(spark, tmp_path):
     def catch_up():
         return queries.follow_bulk_files(spark, str(tmp_path), lake=f"{tmp_path}/files")
 
-    put(tmp_path / "files", {"/x1/index_1.ndjson": bulk_text("a", {}, {}), "/x1/notes.txt": bulk_text("a", {})})
+    put(tmp_path / "files", {"/_pilot/.index_1.ndjson": bulk_text("a", {}, {}), "/x1/notes.txt": bulk_text("a", {})})
     assert_same_rows(catch_up(), [("a", 2, 1, 0, 4)])
     # The file is made up for the test, and cut short on purpose.
     put(tmp_path / "files", {"/x 2/index_2.ndjson": bulk_text("a", {"subject_id": "p1"}, {"n": 1})[:-3]})
     assert_same_rows(_despite_stops(catch_up), [("a", 3, 2, 1, 24)])
     refused = IndexStore.of_tables(spark, str(tmp_path)).quarantine().select("file_path", "line_no", "status")
     assert_same_rows(refused, [("/x 2/index_2.ndjson", 3, "bad_document")])
+
+
+def test_a_batch_about_one_person_leaves_the_other_buckets_alone(deliver, follow):
+    deliver("index_docs", *[_event(f"p{n}", day, 1) for n in range(40) for day in ("1801-01-01", "1802-01-01")])
+    before = set(follow(queries.follow_repeat_subjects).inputFiles())
+    deliver("index_docs", _event("p7", "1803-01-01", 2))
+    after = follow(queries.follow_repeat_subjects)
+    assert len(before) > 2 and len(before ^ set(after.inputFiles())) == 2
+    assert_same_rows(after.groupBy("n_dates").count(), [(2, 39), (3, 1)])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from biotarn.plain_sql import statement
-from tests.support.plans import only_scalable_writes, scalable
+from tests.support.plans import scalable, watching_writes
 from tests.support.tables import assert_matches_sql
 
 
@@ -25,8 +25,11 @@ def compare_selected_queries(spark: SparkSession, request: pytest.FixtureRequest
 
     selected = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
     cases = [(case["package"], case["name"], case["lake"]) for case in selected]
-    folders = {lake: request.getfixturevalue(lake) for _, _, lake in cases}
-    with only_scalable_writes(spark), ThreadPoolExecutor(4) as pool:
-        return {
-            (package, name, lake): pool.submit(compare, package, name, folders[lake]) for package, name, lake in cases
-        }
+    comparisons = {}
+    with watching_writes(spark, scalable), ThreadPoolExecutor(4) as pool:
+        for package, name, lake in cases:
+            try:
+                comparisons[package, name, lake] = pool.submit(compare, package, name, request.getfixturevalue(lake))
+            except pytest.skip.Exception as absent:
+                comparisons[package, name, lake] = pool.submit(pytest.skip, absent.msg)
+    return comparisons

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from biotarn.runtime import filesystem
+from biotarn.sources.lake import Lake
 
 
 class Stopped(Exception):
@@ -34,6 +37,21 @@ def stopped_before_publishing(name: str) -> Iterator[None]:
     assert stop.type is Stopped or "Stopped" in str(stop.value)
 
 
+@contextmanager
+def stopped_before_placing(name: str) -> Iterator[None]:
+    """Expect the block to be stopped when all its staged files are in place but those whose path holds ``name``."""
+
+    def place_or_stop(lake: Lake, staged, place=Lake.place) -> None:
+        held_back = F.col("file_path").contains(name)
+        place(lake, staged.where(~held_back))
+        if not staged.where(held_back).isEmpty():
+            raise Stopped(name)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Lake, "place", place_or_stop)
+        yield
+
+
 def put(root: Path, files: Mapping[str, str | bytes]) -> str:
     """Write files, given by their path below ``root``."""
     for path, content in files.items():
@@ -48,17 +66,17 @@ def bulk_text(index_name: str, *documents: dict) -> str:
     return "".join(f'{{"index":{{"_index":"{index_name}"}}}}\n{json.dumps(document)}\n' for document in documents)
 
 
-def parts(root: Path, pattern: str = "**") -> list[Path]:
-    """The published parts in the folders that match, in order."""
-    found = root.glob(f"{pattern}/*part-*")
-    return sorted(file for file in found if "_draft-" not in str(file) and not file.name.startswith("."))
+def parts(root: Path, pattern: str = "*") -> list[Path]:
+    """The published files that match or lie in folders that do, in order."""
+    found = {file for match in root.glob(pattern) for file in [match, *match.rglob("*")] if file.is_file()}
+    return sorted(file for file in found if not re.search(r"/_(draft|superseded)-|\.crc$|/_SUCCESS$", str(file)))
 
 
 def lines(root: Path, pattern: str) -> list[str]:
-    """The lines of the published parts in the folders that match."""
+    """The lines of those files."""
     return [line for file in parts(root, pattern) for line in file.read_bytes().decode().split("\n")[:-1]]
 
 
 def snapshot(root: Path) -> dict[Path, int]:
-    """When each published part was written."""
+    """When each published file was written."""
     return {file: file.stat().st_mtime_ns for file in parts(root)}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import re
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
 
 import pytest
@@ -28,6 +28,11 @@ def executed_plan(rows: DataFrame) -> str:
     return plan(rows)
 
 
+def shuffles_of(rows: DataFrame, column: str) -> int:
+    """How many shuffles of the plan carry a column."""
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan(rows)))
+
+
 def scalable(rows: DataFrame) -> DataFrame:
     """The rows, unless their plan has a cross join or runs Python row by row."""
     assert not _FORBIDDEN.findall(plan(rows))
@@ -35,10 +40,15 @@ def scalable(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def only_scalable_writes(spark: SparkSession) -> Iterator[None]:
-    """Hold everything that the block writes to :func:`scalable`."""
+def watching_writes(spark: SparkSession, watch: Callable[[DataFrame], object]) -> Iterator[None]:
+    """Show ``watch`` every table that the block writes."""
     frame_class = type(spark.range(0))
     writer_of = frame_class.write.fget
+
+    def watched(rows: DataFrame):
+        watch(rows)
+        return writer_of(rows)
+
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(frame_class, "write", property(lambda rows: writer_of(scalable(rows))))
+        patch.setattr(frame_class, "write", property(watched))
         yield

@@ -67,8 +67,8 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         answer = database.sql(statement)
         return answer.columns, answer.fetchall()
 

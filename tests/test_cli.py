@@ -10,7 +10,6 @@ import yaml
 
 from biotarn import cli
 from biotarn.model import register
-from biotarn.plans.sharing.disguise import invent_subjects
 from tests.support.files import put
 from tests.support.tables import assert_same_rows, records
 from tests.support.xlsx import workbook
@@ -53,6 +52,13 @@ def _metabolite_workbook(n_samples):
     )
 
 
+def _person(number):
+    person = {"subject_id": f"p{number:07d}", "birth_date": "1755-01-01", "sex": "f", "height": 165}
+    for age in register.WAVES:
+        person |= {f"vip{age}_date": f"{1755 + age}-01-{number:02d}", f"vip{age}_freezethaw": 1, f"vip{age}_weight": 70}
+    return person
+
+
 def _files(people):
     """Thirty people in the register, the first twenty in both assays of x1, and 25 at two ages in x2."""
     visits = [
@@ -82,6 +88,7 @@ def _files(people):
         REGISTER: _delimited(visits, "\t").replace("subject_id", "person"),
         X1_METABOLITES: _metabolite_workbook(20),
         X1_PROTEINS: _delimited([{"SampleID": name} | protein for name in ["CONTROL_1", *range(20)]], ";"),
+        "/lake/1_bronze/x1/data_2/doc/plate_map.csv": "well;sample\nA1;1\n",
         X2_METABOLITES: _metabolite_workbook(50),
     }
 
@@ -89,7 +96,7 @@ def _files(people):
 @pytest.fixture(scope="module")
 def ask(spark, tmp_path_factory):
     """Ingest, build and load the lake, and return a way to run further commands on it."""
-    people = records(invent_subjects(spark.range(1, 31).toDF("individual")))
+    people = [_person(number) for number in range(1, 31)]
     root, tables = put(tmp_path_factory.mktemp("root"), _files(people)), f"{tmp_path_factory.mktemp('work')}/tables"
 
     def run(job, *options):

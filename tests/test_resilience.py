@@ -36,6 +36,11 @@ def test_one_huge_file_is_numbered_by_many_tasks(spark, many_tasks):
     assert _largest_share(placed, F.spark_partition_id()) < 0.2
 
 
+def test_rows_are_numbered_across_any_gaps(spark, many_tasks):
+    rows = spark.range(-500, 500).select(F.sign(F.abs("id") + 1).alias("file"), "id", (F.col("id") * 2**38).alias("row_no"))
+    assert with_position(rows, ["file"], ["row_no"], "place").where("place = id + 501").count() == 1000
+
+
 def test_one_huge_index_is_stored_by_many_tasks(spark, tmp_path, many_tasks):
     documents = spark.range(50_000).toDF("doc_id").withColumns({"index_name": F.lit("hot"), "body": F.lit("{}")})
     stored = IndexStore(spark, str(tmp_path)).import_documents(documents).read_index("hot")
@@ -49,7 +54,7 @@ def test_one_huge_file_is_landed_in_parts_and_read_back_in_order(spark, tmp_path
     lake = Lake(spark, str(tmp_path))
     landing.land_proteins(lake, rows.repartition(5))
     assert len(parts(tmp_path)) > 8
-    assert landing.read_proteins(lake).where(F.col("row_no") == F.col("sample_id")).count() == 100_000
+    assert landing.read_proteins(lake).rows.where(F.col("row_no") == F.col("sample_id")).count() == 100_000
 
 
 def test_tasks_that_die_after_writing_leave_nothing_in_an_export(spark, small_lake, tmp_path):
