@@ -4,7 +4,7 @@ Reports confirm some toxic documents, but nobody has cleared the rest. Unlabelle
 with a known share of toxic documents, the *prior*. So the risk on clean text can be estimated as
 the risk on unlabelled text less the prior times the risk on confirmed text. A model that memorises
 its examples drives that estimate below zero; non-negative PU learning (Kiryo et al., 2017) steps
-back whenever a batch shows this.
+back whenever that happens.
 
 The model is linear in the *cues* that a text has: its words and their stems. Spark counts all cues
 of the sample and picks those that lean toxic; NumPy fits their weights; Spark scores every text.
@@ -14,7 +14,7 @@ Weights are never negative, so an insult cannot be hidden by padding it with har
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,7 +31,10 @@ TOXIC_FROM = 0.5
 
 _LETTERS = re.compile(r"\w+")
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
-_BATCH = 512
+# A unit of weight costs as much as missing this share of a confirmed text, so a cue must explain what no other does.
+_WEIGHT_PRICE = 0.15
+# Keeps the bias out of the sigmoid's flat tail, where no cue could be learnt any more.
+_BIAS_DECAY = 0.005
 
 
 @dataclass(frozen=True)
@@ -73,33 +76,30 @@ def _leaning_cues(examples: DataFrame, n_confirmed: int, n_unlabelled: int, prio
     return [row.cue for row in chosen.collect()]
 
 
-def _mean_score(weights: np.ndarray, examples: Sequence[np.ndarray]) -> tuple[float, np.ndarray]:
-    """The mean score of examples, each the places of its cues in ``weights``, and its gradient."""
+def _mean_score(examples: Sequence[np.ndarray]) -> Callable[[np.ndarray], tuple[float, np.ndarray]]:
+    """From weights to the mean score of some examples, each given as the places of its cues, and its gradient."""
     cues, owner = np.concatenate(examples), np.repeat(np.arange(len(examples)), [len(item) for item in examples])
-    scores = sigmoid(weights[-1] + np.bincount(owner, weights[cues], len(examples)))
-    slopes = scores * (1 - scores) / len(examples)
-    return scores.mean(), np.append(np.bincount(cues, slopes[owner], len(weights) - 1), slopes.sum())
+
+    def at(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        scores = sigmoid(weights[-1] + np.bincount(owner, weights[cues], len(examples)))
+        slopes = scores * (1 - scores) / len(examples)
+        return scores.mean(), np.append(np.bincount(cues, slopes[owner], len(weights) - 1), slopes.sum())
+
+    return at
 
 
 def fit_non_negative_risk(
-    confirmed: Sequence[np.ndarray], unlabelled: Sequence[np.ndarray], n_cues: int, prior: float, steps: int = 1500
+    confirmed: Sequence[np.ndarray], unlabelled: Sequence[np.ndarray], n_cues: int, prior: float, steps: int = 500
 ) -> np.ndarray:
     """The cues' weights and, last, the bias that minimise the non-negative PU risk under the sigmoid loss."""
-    random = np.random.default_rng(0)
     weights = np.append(np.zeros(n_cues), np.log(prior / (1 - prior)))
-    # A cue must pay for its weight by explaining confirmed texts that no other cue explains.
-    price = np.append(np.full(n_cues, 0.15 * prior / len(confirmed)), -0.02)
-    optimizer = Adam(weights)
-
-    def batch(examples: Sequence[np.ndarray], size: int) -> list[np.ndarray]:
-        return [examples[at] for at in random.permutation(len(examples))[:size]]
-
+    prices = np.full(n_cues, _WEIGHT_PRICE * prior / len(confirmed))
+    optimizer, mean_scores = Adam(weights), (_mean_score(confirmed), _mean_score(unlabelled))
     for step in range(steps):
-        on_confirmed, confirmed_slope = _mean_score(weights, batch(confirmed, _BATCH))
-        on_unlabelled, unlabelled_slope = _mean_score(weights, batch(unlabelled, 4 * _BATCH))
+        (on_confirmed, confirmed_slope), (on_unlabelled, unlabelled_slope) = (at(weights) for at in mean_scores)
         clean_risk, clean_slope = on_unlabelled - prior * on_confirmed, unlabelled_slope - prior * confirmed_slope
         gradient = clean_slope - prior * confirmed_slope if clean_risk >= 0 else -clean_slope
-        optimizer.step(0.1 * (1 - step / steps), gradient + price * np.append(np.ones(n_cues), weights[-1] < 0))
+        optimizer.step(0.1 * (1 - step / steps), gradient + np.append(prices, _BIAS_DECAY * weights[-1]))
         np.maximum(weights[:-1], 0, out=weights[:-1])
     return weights
 
