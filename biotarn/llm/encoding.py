@@ -103,7 +103,9 @@ def encodes_wordwise(definition: dict) -> bool:
     return (
         all(step in _WORDWISE_NORMALISERS for step in steps(definition["normalizer"], "normalizers"))
         and split in _WORDWISE_SPLITS
-        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] and not step["use_regex"] for step in later)
+        and all(
+            step["type"] == "ByteLevel" and not step["add_prefix_space"] and not step["use_regex"] for step in later
+        )
         and all(re.fullmatch(r"<\S+>|\[\S+\]", token["content"]) for token in definition["added_tokens"])
     )
 

@@ -170,7 +170,8 @@ def _links(sets: DataFrame, threshold: Fraction, every_link: bool, part_shingles
     outside = materialize(lookup(grouped, largest, "group", "left_anti"))
     stored, asking = (lookup_measured(sets, side, "doc_id", "inner") for side in (grouped, outside))
     search = partial(_search_tile, threshold, every_link, arrow_schema(_LINKS))
-    return materialize(within.union(search_in_tiles(stored, asking, ["family"], "doc_id", share, search, _LINKS)).distinct())
+    across = search_in_tiles(stored, asking, ["family"], "doc_id", share, search, _LINKS)
+    return materialize(within.union(across).distinct())
 
 
 def jaccard_join(

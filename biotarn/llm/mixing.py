@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from biotarn.llm.corpus import SPACE, WORD, one_row_per_id, whole_text
-from biotarn.operators.joins import lookup, lookup_measured
+from biotarn.operators.joins import lookup_measured
 from biotarn.operators.ordinals import with_total_before
 from biotarn.runtime.scratch import materialize
 from biotarn.runtime.session import apply_defaults, spread
@@ -62,7 +62,8 @@ class Mix:
         white space after it, and ``n_chars``, if there is such a column, is the length of that.
         """
         epochs = self.pieces.groupBy("doc_id", "epoch").agg(
-            F.sum("n_words").alias("taken"), F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("cuts")
+            F.sum("n_words").alias("taken"),
+            F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("cuts"),
         )
         uses = epochs.join(self.documents, "doc_id").select("doc_id", F.when(F.expr("taken < size"), F.col("cuts")))
         rows = one_row_per_id(documents).select("doc_id", F.struct("*").alias("row"))
@@ -110,7 +111,8 @@ def repeating_weights(documents: DataFrame, pattern: Sequence[float]) -> DataFra
     """A ``weight`` for each ``source``: the pattern repeated over the sources by code point, null last."""
     sources = documents.select(F.col("source").cast("string")).distinct().withColumn("one", F.lit(1))
     ranked = with_total_before(sources, [F.asc_nulls_last("source")], "one", "rank")
-    return ranked.select("source", F.lit([float(weight) for weight in pattern])[F.col("rank") % len(pattern)].alias("weight"))
+    weights = F.lit([float(weight) for weight in pattern])
+    return ranked.select("source", weights[F.col("rank") % len(pattern)].alias("weight"))
 
 
 def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
@@ -120,7 +122,8 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
     while True:
         full = F.col("weight") * per_weight >= most
         budget = share * F.sum("source_size") - F.sum(F.when(full, most).otherwise(0))
-        now_full, left, open_weight = sources.agg(F.count_if(full), budget, F.sum(F.when(~full, F.col("weight")))).first()
+        sharing = F.sum(F.when(~full, F.col("weight")))
+        now_full, left, open_weight = sources.agg(F.count_if(full), budget, sharing).first()
         if now_full <= n_full or not open_weight:
             return sources.withColumn("target", F.least(F.col("weight") * per_weight, most))
         per_weight, n_full = left / open_weight, now_full

@@ -58,7 +58,9 @@ class CrossPolytopeTables:
 
     def _probe(self, vectors: np.ndarray, n_probes: int) -> np.ndarray:
         random = np.random.default_rng(self.seed)
-        unit = np.pad(vectors / np.abs(vectors).max(axis=1, keepdims=True), [(0, 0), (0, self.width - vectors.shape[1])])
+        unit = np.pad(
+            vectors / np.abs(vectors).max(axis=1, keepdims=True), [(0, 0), (0, self.width - vectors.shape[1])]
+        )
         unit = (unit / np.linalg.norm(unit, axis=1, keepdims=True)).astype(np.float32)
         shape = (len(vectors), self.n_tables, -1)
         numbers = np.tile(np.arange(self.n_tables), len(vectors)).reshape(shape)
@@ -112,7 +114,9 @@ def _merged(shortlists: DataFrame, k: int, copies: int = 1) -> DataFrame:
 
 def _ranked(merged: DataFrame) -> DataFrame:
     found = merged.select("query_id", F.posexplode("best"))
-    return found.select("query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", (0 - F.col("col.far")).alias("score"))
+    return found.select(
+        "query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", (0 - F.col("col.far")).alias("score")
+    )
 
 
 def _usable(embeddings: DataFrame, is_query: Column) -> tuple[DataFrame, int]:

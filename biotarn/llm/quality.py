@@ -149,4 +149,5 @@ def train_quality(
         return QualityModel(tuple(metadata), cuts, FactorisationMachine(np.zeros(()), nothing[:, 0], nothing))
     known, hashed, statistics = (np.array(column, np.float32) for column in zip(*rows))
     cuts = np.quantile(np.nan_to_num(statistics), _QUANTILES, axis=0, method="nearest").T
-    return QualityModel(tuple(metadata), cuts, FactorisationMachine.fit(_features(hashed, statistics, cuts), known, rank))
+    machine = FactorisationMachine.fit(_features(hashed, statistics, cuts), known, rank)
+    return QualityModel(tuple(metadata), cuts, machine)

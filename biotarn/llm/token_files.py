@@ -22,7 +22,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
@@ -33,29 +32,22 @@ from biotarn.runtime import filesystem
 from biotarn.runtime.scratch import materialize
 from biotarn.runtime.session import spread, task_count
 from biotarn.runtime.tasks import map_partitions, map_rows
+from biotarn.sources.stored import Root
 from biotarn.sources.tables import write_table
 
 _PARTS = "part string, first_doc_id long, n_documents long, n_tokens long, id_bytes int"
 
 
-def _locate(folder: str) -> tuple[FileSystem, str]:
-    """The file system and path by which a task reaches a folder that Spark names."""
-    if folder.startswith("file:"):
-        return LocalFileSystem(), folder.removeprefix("file:")
-    return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-
-
 def _write_parts(
-    folder: str, definition: bytes, end_id: int, id_bytes: int, part_tokens: int, batches: Iterator[pa.RecordBatch]
+    folder: Root, definition: bytes, end_id: int, id_bytes: int, part_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[list[tuple]]:
     def encoded(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         return zip(batch["doc_id"].to_pylist(), text_encoder(definition)(batch["text"]))
 
-    files, root = _locate(folder)
     documents, end = chain.from_iterable(map(encoded, filter(len, batches))), end_id.to_bytes(id_bytes, "little")
     for first in documents:
         part, doc_ids, offsets = f"{first[0]:019d}-{uuid.uuid4().hex[:12]}", [], [0]
-        with files.open_output_stream(f"{root}/{part}.tokens", buffer_size=2**20) as stream:
+        with folder.create(f"{part}.tokens") as stream:
             for doc_id, ids in chain([first], documents):
                 stream.write(ids.astype(f"<u{id_bytes}").tobytes() + end)
                 doc_ids.append(doc_id)
@@ -63,7 +55,7 @@ def _write_parts(
                 if offsets[-1] >= part_tokens or len(doc_ids) * 256 >= part_tokens:
                     break
         for suffix, numbers in ("offsets", np.array(offsets, "<u8")), ("ids", np.array(doc_ids, "<i8")):
-            with files.open_output_stream(f"{root}/{part}.{suffix}") as stream:
+            with folder.create(f"{part}.{suffix}") as stream:
                 stream.write(numbers.tobytes())
         yield [(part, first[0], len(doc_ids), offsets[-1], id_bytes)]
 
@@ -88,25 +80,19 @@ def write_token_files(
     id_bytes = 2 if max(end_id, *Tokenizer.from_buffer(tokenizer).get_vocab().values()) < 2**16 else 4
     texts = identified_texts(documents).selectExpr("doc_id", "make_valid_utf8(string(data)) AS text")
     ordered = texts.repartitionByRange(task_count(spark), "doc_id").sortWithinPartitions("doc_id")
-    write = partial(_write_parts, filesystem.qualified(spark, folder), tokenizer, end_id, id_bytes, part_tokens)
+    write = partial(_write_parts, Root(filesystem.qualified(spark, folder)), tokenizer, end_id, id_bytes, part_tokens)
     parts = materialize(map_partitions(ordered, write, _PARTS))
     return write_table(with_total_before(parts, ["first_doc_id"], "n_tokens", "base"), posixpath.join(folder, "parts"))
 
 
-def open_part(folder: str, part: str, id_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def open_part(folder: Root, part: str, id_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A part's document ids, offsets and tokens: memory-mapped if the folder is mounted, and otherwise read."""
-    files, root = _locate(folder)
-
-    def numbers(suffix: str, layout: str) -> np.ndarray:
-        opener = pa.memory_map if isinstance(files, LocalFileSystem) else files.open_input_file
-        with opener(f"{root}/{part}.{suffix}") as file:
-            return np.frombuffer(file.read_buffer(), layout)
-
-    return numbers("ids", "<i8"), numbers("offsets", "<u8"), numbers("tokens", f"<u{id_bytes}")
+    layouts = {"ids": "<i8", "offsets": "<u8", "tokens": f"<u{id_bytes}"}
+    return tuple(np.frombuffer(folder.content(f"{part}.{suffix}"), layout) for suffix, layout in layouts.items())
 
 
 def _read(spark: SparkSession, folder: str, convert: Callable[[np.ndarray], object], column: str) -> DataFrame:
-    place = filesystem.qualified(spark, folder)
+    place = Root(filesystem.qualified(spark, folder))
 
     def documents(part: str, id_bytes: int, base: int) -> Iterator[tuple]:
         doc_ids, offsets, tokens = open_part(place, part, id_bytes)

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from biotarn.llm.encoding import read_vocabulary
 
 # Names that the operators use for their own columns.
-CLASHING = ("data", "row", "count", "score", "label", "size", "start", "key", "node", "digest", "content", "part", "a.b")
+CLASHING = (
+    "data", "row", "count", "score", "label", "size", "start", "key", "node", "digest", "content", "part", "a.b"
+)
 
 AWKWARD_TEXTS = [
     None,

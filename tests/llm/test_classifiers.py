@@ -27,7 +27,9 @@ def scores(model, documents) -> list[float]:
 def chatter(n_texts: int) -> list[str]:
     """Every fifth text has an insult."""
     draw = random.Random(n_texts)
-    return [" ".join(prose(draw, draw.randrange(5, 60)) + [draw.choice(INSULTS)] * (at % 5 == 0)) for at in range(n_texts)]
+    return [
+        " ".join(prose(draw, draw.randrange(5, 60)) + [draw.choice(INSULTS)] * (at % 5 == 0)) for at in range(n_texts)
+    ]
 
 
 def test_toxicity_is_learnt_without_a_single_clean_label(spark):

@@ -61,7 +61,9 @@ def test_excess_is_reshared_and_every_target_is_met(documents, mix):
 def test_blocks_and_documents_hold_exactly_the_words_taken(documents, mix):
     blocks = records(mix.blocks(documents))
     assert sorted(20 * block["shard"] + block["slot"] for block in blocks) == list(range(len(blocks)))
-    assert Counter(block["source"] for block in blocks if len(block["words"]) != 16) == {"B": 1, "b": 3, "é": 3, None: 1}
+    assert Counter(block["source"] for block in blocks if len(block["words"]) != 16) == {
+        "B": 1, "b": 3, "é": 3, None: 1
+    }
     assert len({block["source"] for block in blocks if block["shard"] == 0}) > 2
     words = Counter(word for block in blocks for word in block["words"])
     by_document = Counter(int(word.partition(":")[0]) for word in words.elements())

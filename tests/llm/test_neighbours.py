@@ -34,7 +34,9 @@ def test_recall_with_unequal_norms_a_hot_vector_and_small_tiles(spark):
     vectors = (draw.normal(size=(3000, 24)) * draw.uniform(0.5, 2, (3000, 1))).astype(np.float32)
     vectors[::3] = vectors[0]
     rows = embeddings(spark, vectors.tolist())
-    found = records(nearest_neighbours(rows, F.col("vec_id") % 20 == 0, 10, bucket_rows=12, tile_rows=16, sample_size=80))
+    found = records(
+        nearest_neighbours(rows, F.col("vec_id") % 20 == 0, 10, bucket_rows=12, tile_rows=16, sample_size=80)
+    )
     exact, hits = vectors.astype(np.float64), 0
     for query in range(0, 3000, 20):
         scores = (exact * exact[query]).sum(axis=1)

@@ -54,7 +54,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     clean, distinct, unlike = ({row["doc_id"] for row in rows} for rows in kept[:3])
     assert {*range(312), None} - clean == set(range(0, 300, 5))
     assert clean - distinct == {300, 303, 304, None} and distinct - unlike == {302}
-    words = {source: sum(len(row["text"].encode().split()) for row in kept[3] if row["source"] == source) for source in "ab"}
+    words = {
+        source: sum(len(row["text"].encode().split()) for row in kept[3] if row["source"] == source) for source in "ab"
+    }
     assert words["a"] == 3 * sum(len(row["text"].encode().split()) for row in kept[2] if row["source"] == "a")
     assert len(kept[4]) == len(kept[3]) and all(row["parity"] and row["round_trip"] for row in kept[4])
 

@@ -46,5 +46,7 @@ def test_the_end_of_a_very_long_text_counts_and_49_words_do_not(spark):
 
 
 def test_faulty_ids_and_an_empty_table(spark):
-    assert_same_rows(remove_copied_passages(with_faulty_ids(spark), 3).select("doc_id", "text"), [(1, "b b b"), (2, "")])
+    assert_same_rows(
+        remove_copied_passages(with_faulty_ids(spark), 3).select("doc_id", "text"), [(1, "b b b"), (2, "")]
+    )
     assert remove_copied_passages(corpus(spark, [])).isEmpty()

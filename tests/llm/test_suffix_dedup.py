@@ -49,7 +49,9 @@ def test_repeats_are_removed_however_hot_anchors_are_shared_out(spark, length, s
 
 def test_long_and_periodic_texts_and_the_exact_length(spark):
     long = " ".join(prose(random.Random(1), 30_000))
-    texts = [long, "#" + long[32_600:33_000] + "#", "#" + long[70_000:70_399] + "#", "=" * 100_000, "-" * 400, "é" * 201]
+    texts = [
+        long, "#" + long[32_600:33_000] + "#", "#" + long[70_000:70_399] + "#", "=" * 100_000, "-" * 400, "é" * 201
+    ]
     expected = list(by_brute_force(texts, 400))
     assert [row[2] for row in expected] == [400, 400, 0, 100_000, 0, 402]
     assert_same_rows(remove_repeated_bytes(corpus(spark, texts)), expected)

@@ -68,7 +68,9 @@ def test_encoding_word_by_word_changes_nothing(word_tokenizer, text):
     assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
-@pytest.mark.parametrize(("name", "end_id", "layout"), [(WORD_TOKENIZER, 2, "<u2"), ("byte_bpe_50k.json", 70_000, "<u4")])
+@pytest.mark.parametrize(
+    ("name", "end_id", "layout"), [(WORD_TOKENIZER, 2, "<u2"), ("byte_bpe_50k.json", 70_000, "<u4")]
+)
 def test_files_hold_all_ids_in_order(spark, tmp_path, name, end_id, layout):
     texts, definition, folder = [*overlapping_texts(seed=1), "very long " * 120_000], vocabulary(name), tmp_path / "a b"
     assert encodes_wordwise(json.loads(definition)) == (name == WORD_TOKENIZER)
@@ -76,7 +78,9 @@ def test_files_hold_all_ids_in_order(spark, tmp_path, name, end_id, layout):
     ids, doc_ids = [[*encoding.ids, end_id] for encoding in encodings], range(-50, 3 * len(texts) - 50, 3)
     places = list(zip(doc_ids, accumulate(map(len, ids), initial=0), map(len, ids)))
 
-    parts = records(write_token_files(corpus(spark, texts, doc_ids), str(folder), definition, end_id, 5000).sort("base"))
+    parts = records(
+        write_token_files(corpus(spark, texts, doc_ids), str(folder), definition, end_id, 5000).sort("base")
+    )
     (folder / "left-by-a-lost-task.tokens").write_bytes(b"\1\2\3")
     mapped = [np.memmap(folder / f"{part['part']}.tokens", layout, "r") for part in parts]
     assert len(parts) > 4 and np.concatenate(mapped).tolist() == [number for some in ids for number in some]
