@@ -9,6 +9,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -23,12 +24,14 @@ from biotarn.runtime.session import get_session
 from biotarn.sources.tables import write_table
 from biotarn.streaming import queries as streaming
 
+STAGES = (intake, curation, indexing, discovery, analysis, sharing, streaming)
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def jobs(modules: Sequence[ModuleType] = STAGES) -> dict[str, Callable[..., DataFrame]]:
     """All jobs by command name, in the order of the lake's stages."""
     return {
         name.replace("_", "-"): job
-        for module in (intake, curation, indexing, discovery, analysis, sharing, streaming)
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -45,10 +48,10 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
         command.add_argument(flag, type=kind, default=option.default, help="default: %(default)s")
 
 
-def _arguments() -> argparse.ArgumentParser:
+def _arguments(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("biotarn", description="Curate, index and search a biobank's metadata lake.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _, folder, *options = inspect.signature(job).parameters.values()
@@ -61,9 +64,9 @@ def _arguments() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = STAGES) -> None:
     """Run the job that the arguments name, and print the first rows of its result."""
-    options = vars(_arguments().parse_args(argv))
+    options = vars(_arguments(modules).parse_args(argv))
     job, folder, save, show = (options.pop(name) for name in ("job", "folder", "save", "show"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)

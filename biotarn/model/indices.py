@@ -74,7 +74,9 @@ def index_kind() -> Column:
 def within(pattern: str, columns: Collection[str]) -> Column:
     """:func:`in_view`, and where the pattern's end settles the kind, a test that skips a store's other partitions."""
     kinds = [kind for kind, names in KINDS.items() if fnmatchcase(pattern, names)]
-    return in_view(pattern) & (F.col("index_kind") == kinds[0]) if kinds and "index_kind" in columns else in_view(pattern)
+    if kinds and "index_kind" in columns:
+        return in_view(pattern) & (F.col("index_kind") == kinds[0])
+    return in_view(pattern)
 
 
 def view(index_docs: DataFrame, pattern: str, *fields: str) -> DataFrame:

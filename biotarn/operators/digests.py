@@ -18,7 +18,7 @@ def digest_by(rows: DataFrame, key: str) -> DataFrame:
 
 
 def with_fingerprint(rows: DataFrame, *digests: DataFrame) -> DataFrame:
-    """Add a ``fingerprint`` of each row and of its ``digest`` in some tables, whose other columns are its keys there."""
+    """Add a ``fingerprint`` of each row and of its ``digest`` in some tables, which their other columns key."""
     joined = rows
     for number, table in enumerate(digests):
         keys = [name for name in table.columns if name != "digest"]

@@ -27,7 +27,8 @@ def _with_offset(sizes: DataFrame, group: Sequence[str], order: str, name: str)
 def _number_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     section, block = [*keys, "_section"], [*keys, "_section", "_block"]
     sizes = _with_offset(rows.groupBy(*block).agg(F.count("*").alias("_size")), section, "_block", "_within")
-    sections = _with_offset(sizes.groupBy(*section).agg(F.max(F.expr("_within + _size")).alias("_size")), keys, "_section", "_base")
+    totals = sizes.groupBy(*section).agg(F.max(F.expr("_within + _size")).alias("_size"))
+    sections = _with_offset(totals, keys, "_section", "_base")
     offsets = sizes.join(sections.drop("_size"), section).select(*block, F.expr("_base + _within").alias("_offset"))
     within_block = F.row_number().over(Window.partitionBy(*block).orderBy(*order))
     return (
@@ -46,7 +47,8 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], na
     """
     *files, number = order
     section = F.struct(*files, F.shiftright(number, BLOCK_BITS + SECTION_BITS))
-    return _number_blocks(rows.withColumns({"_section": section, "_block": F.shiftright(number, BLOCK_BITS)}), keys, order, name)
+    blocks = rows.withColumns({"_section": section, "_block": F.shiftright(number, BLOCK_BITS)})
+    return _number_blocks(blocks, keys, order, name)
 
 
 def with_sorted_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

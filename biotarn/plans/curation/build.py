@@ -77,7 +77,9 @@ def fingerprinted_deliveries(manifest: DataFrame, raw: RawData) -> DataFrame:
 
     texts = raw.meta_files.select(F.col("file_path").alias("meta_file"), F.md5("file_text").alias("text"))
     meta_files = digest_by(lookup(targets(manifest).select("file_path", "meta_file"), texts, "meta_file"), "file_path")
-    people = lookup(raw.project_members.withColumn("subject_id", format_subject_id("individual")), raw.subjects, "subject_id")
+    people = lookup(
+        raw.project_members.withColumn("subject_id", format_subject_id("individual")), raw.subjects, "subject_id"
+    )
     members = digest_by(people, "project").withColumn("source", F.explode(F.lit(list(VENDORS))))
     return with_fingerprint(delivered, meta_files, members).drop("digest")
 
@@ -87,13 +89,17 @@ def _outputs(publisher: Publisher, delivered: DataFrame, raw: RawData) -> list[C
         return partial(product.output, delivered.where(F.col("source").isin(*sources)), curate)
 
     def samples(pending: DataFrame) -> DataFrame:
-        events = sample_events.sample_events(pending, raw.project_members, raw.subjects, raw.protein_rows, raw.sheet_rows)
+        events = sample_events.sample_events(
+            pending, raw.project_members, raw.subjects, raw.protein_rows, raw.sheet_rows
+        )
         return materialize(events)
 
     visits = raw.register_rows
     return [
         table(register_events.HEALTH_EVENTS, (REGISTER,), lambda _: materialize(register_events.health_events(visits))),
-        table(register_events.QUESTIONNAIRE_EVENTS, (REGISTER,), lambda _: register_events.questionnaire_events(visits)),
+        table(
+            register_events.QUESTIONNAIRE_EVENTS, (REGISTER,), lambda _: register_events.questionnaire_events(visits)
+        ),
         table(sample_events.SAMPLE_EVENTS, VENDORS, samples),
         table(analytes.METABOLITES, (METABOLON,), lambda some: materialize(analytes.metabolites(some, raw.sheet_rows))),
         table(analytes.PROTEINS, (OLINK,), lambda some: analytes.proteins(some, raw.protein_rows)),
@@ -111,7 +117,9 @@ def build(lake: Lake, manifest: DataFrame, raw: RawData) -> DataFrame:
     publisher, builds = Publisher(lake), VersionedTable(lake.spark, f"{lake.root}/records/datasets")
     version, earlier = builds.next_version(), builds.read("rows", "fingerprint string")
     report_types = partial(publisher.report, "data_types", sample_events.unknown_data_types(manifest))
-    delivered, _ = run_together(lake.spark, [lambda: materialize(fingerprinted_deliveries(manifest, raw)), report_types])
+    delivered, _ = run_together(
+        lake.spark, [lambda: materialize(fingerprinted_deliveries(manifest, raw)), report_types]
+    )
     sizes = publisher.publish(*run_together(lake.spark, _outputs(publisher, delivered, raw)), exhaustive=True)
     builds.commit(version, rows=delivered.select("fingerprint").distinct())
     return (

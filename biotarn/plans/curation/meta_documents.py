@@ -151,7 +151,9 @@ def _clashes(documents: DataFrame) -> DataFrame:
     """Findings for keys that flattening gives twice, as ``terms: [a, b]`` beside ``terms1: c`` does."""
     keys = documents.select("gold_file", F.explode(F.json_object_keys("body")).alias("detail"))
     repeated = keys.groupBy(F.col("gold_file").alias("path"), "detail").count().where("count > 1")
-    return repeated.select(F.lit("descriptor keys that clash, of which readers see the last").alias("problem"), "path", "detail")
+    return repeated.select(
+        F.lit("descriptor keys that clash, of which readers see the last").alias("problem"), "path", "detail"
+    )
 
 
 def _prepared(name: str, stamped: DataFrame, to_gold: _Reshaper) -> MetaDocuments:

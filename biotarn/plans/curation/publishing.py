@@ -188,7 +188,9 @@ class Publisher:
 
     def _stage(self, output: Output, stale: DataFrame, draft: str) -> DataFrame:
         """Silver and gold are made from the same rows in one shuffle, so a correction stays after its row in both."""
-        rows = lookup(output.rows(stale), stale.select("file_path", "index_name", "content_key"), "content_key", "inner")
+        rows = lookup(
+            output.rows(stale), stale.select("file_path", "index_name", "content_key"), "content_key", "inner"
+        )
         in_silver = F.col("index_name").isNull()
         text = F.when(in_silver, output.line).otherwise(pair_text(F.col("index_name"), output.body))
         return self.lake.stage(draft, rows, output.order, text, F.when(in_silver, F.lit(output.header).cast("string")))

@@ -228,6 +228,8 @@ def sql_over_indices(
     return views.answer_sql(read_documents(spark, data_dir), read_table(spark, data_dir, "subjects"), question)
 
 
-def mapped_search(spark: SparkSession, store: str, *, conditions: Sequence[str] = (f"case_control={CASE}",)) -> DataFrame:
+def mapped_search(
+    spark: SparkSession, store: str, *, conditions: Sequence[str] = (f"case_control={CASE}",)
+) -> DataFrame:
     """Count a store's matches of each field=text per index, whole or by token as that index's mapping says."""
     return mapped.search_as_mapped(IndexStore(spark, store), split_conditions(conditions))

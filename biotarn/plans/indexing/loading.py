@@ -78,7 +78,9 @@ def append_documents(store: IndexStore, pairs: DataFrame, are_new: bool = False,
     if not are_new and not store.is_new():
         present = materialize(pairs.select("new_id").join(store.documents().select("new_id"), "new_id", "left_semi"))
         documents = lookup_measured(documents, present, "new_id", "left_anti", texts=["new_id"])
-    mappings, refused = run_together(store.spark, [lambda: extended_mappings(store, documents), lambda: _refused(pairs)])
+    mappings, refused = run_together(
+        store.spark, [lambda: extended_mappings(store, documents), lambda: _refused(pairs)]
+    )
     store.commit(version, add=documents, quarantine=refused, mappings=mappings, **records)
     return pairs.select("file_path", "pair_no", "index_name", "status", "body", "new_id")
 

@@ -92,4 +92,6 @@ def read_export(exports: VersionedTable) -> DataFrame:
     """The pairs of the current export, as a search server would receive them."""
     files = Lake(exports.spark, exports.location("bulk"))
     pairs = bulk.read_pairs(files, bulk.find_bulk_files(files))
-    return pairs.select(bulk.named_index("action_line").alias("index_name"), "action_line", F.col("body").alias("document_line"))
+    return pairs.select(
+        bulk.named_index("action_line").alias("index_name"), "action_line", F.col("body").alias("document_line")
+    )

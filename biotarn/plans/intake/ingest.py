@@ -29,11 +29,15 @@ def read_subjects(spark: SparkSession, path: str, subject_header: str = "subject
 
 
 def _texts(lake: Lake, stored_files: DataFrame) -> DataFrame:
-    return lake.contents(stored_files).select("file_path", F.make_valid_utf8(F.expr("string(file_bytes)")).alias("file_text"))
+    return lake.contents(stored_files).select(
+        "file_path", F.make_valid_utf8(F.expr("string(file_bytes)")).alias("file_text")
+    )
 
 
 def _bulk_lines(lake: Lake, stored_files: DataFrame) -> DataFrame:
-    halves = read_pairs(lake, stored_files).select("*", F.posexplode(F.array("action_line", "body")).alias("at", "line_text"))
+    halves = read_pairs(lake, stored_files).select(
+        "*", F.posexplode(F.array("action_line", "body")).alias("at", "line_text")
+    )
     return halves.select("file_path", (2 * F.col("pair_no") - 1 + F.col("at")).alias("line_no"), "line_text").dropna()
 
 

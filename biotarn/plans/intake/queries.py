@@ -26,7 +26,8 @@ def ingest_lake(
 
 def read_lake_settings(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write hand-written settings and mapping templates as manifest, member and rule tables, and list their records."""
-    settings, folder = Settings(read_table(spark, data_dir, "settings_files")), output or new_location(spark, "settings")
+    settings = Settings(read_table(spark, data_dir, "settings_files"))
+    folder = output or new_location(spark, "settings")
     tables = {"manifest": settings.manifest(), "project_members": settings.members(), "mapping_rules": settings.rules()}
     write_tables(spark, folder, tables)
     warn_about(settings.unreadable().withColumn("problem", F.lit("unreadable settings files")), "file_path")

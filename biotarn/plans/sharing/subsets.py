@@ -41,8 +41,8 @@ LISTED_ANALYTES = (
     "999926119",
 )
 
-_SHEETS = """
-    file_path string, sheet string, row_no bigint, cells array<string>, data_id string, is_drawn boolean, is_qc boolean"""
+_SHEETS = """file_path string, sheet string, row_no bigint, cells array<string>,
+    data_id string, is_drawn boolean, is_qc boolean"""
 
 
 def _draw(datasets: DataFrame, study_samples: DataFrame, n: int) -> DataFrame:

@@ -63,7 +63,7 @@ def _count_lines(root: Root, file_path: str, stored: str, start: int, end: int)
 
 
 def _counted_splits(lake: Lake, stored_files: DataFrame) -> DataFrame:
-    """Per split, the ``n_pairs`` whose action it holds, and whether it ``opens_with_body``, a line of an earlier pair."""
+    """Per split, the ``n_pairs`` whose action it holds, and whether it ``opens_with_body`` of an earlier pair."""
     schema = "file_path string, stored string, start bigint, n_lines bigint"
     counted = map_rows(splits(stored_files), partial(_count_lines, lake.files), schema).repartition("file_path")
     so_far = F.sum("n_lines").over(Window.partitionBy("file_path", "stored").orderBy("start"))
@@ -91,9 +91,8 @@ def read_pairs(lake: Lake, stored_files: DataFrame) -> DataFrame:
     lines, reading one more if its last pair runs over. So no line is shuffled.
     """
     last = F.sum("n_pairs").over(Window.partitionBy("file_path").orderBy("stored", "start"))
-    numbered = _counted_splits(lake, stored_files).select(
-        "file_path", "stored", "start", "opens_with_body", (last - F.col("n_pairs") + 1).alias("first"), last.alias("last")
-    )
+    numbers = (last - F.col("n_pairs") + 1).alias("first"), last.alias("last")
+    numbered = _counted_splits(lake, stored_files).select("file_path", "stored", "start", "opens_with_body", *numbers)
     schema = "file_path string, pair_no bigint, action_line binary, body binary"
     pairs = map_rows(spread(numbered, "stored", "start"), partial(_read_split, lake.files), schema)
     return pairs.withColumns({name: F.col(name).cast("string") for name in ("action_line", "body")})

@@ -93,7 +93,9 @@ def _survey(root: Root, layout: Layout, file_path: str, stored: str, start: int,
     yield file_path, stored, start, end, *outcome
 
 
-def _read(root: Root, layout: Layout, file_path: str, stored: str, start: int, end: int, before: int) -> Iterator[tuple]:
+def _read(
+    root: Root, layout: Layout, file_path: str, stored: str, start: int, end: int, before: int
+) -> Iterator[tuple]:
     positions = [END_OF_FILE if at is None else at for at in _positions(root, layout, stored)]
     records = islice(_records(root, layout.separator, stored, start, end), start == 0, None)
     for row_no, record in enumerate(records, before + 1):
@@ -119,5 +121,7 @@ def read_delimited(lake: Lake, stored_files: DataFrame, layout: Layout) -> FileR
     before = F.sum("n_rows").over(whole_file.orderBy("stored", "start")) - F.col("n_rows")
     placed = counted.withColumns({"before": before, "error": F.min("error").over(whole_file)}).where("error IS NULL")
     schema = ", ".join(["file_path string, row_no bigint", *[f"`{name}` string" for name in layout.headers]])
-    rows = map_rows(spread(placed.drop("n_rows", "error"), "stored", "start"), partial(_read, lake.files, layout), schema)
+    rows = map_rows(
+        spread(placed.drop("n_rows", "error"), "stored", "start"), partial(_read, lake.files, layout), schema
+    )
     return FileRows(rows, counted.groupBy("file_path").agg(F.min("error").alias("error")).dropna())

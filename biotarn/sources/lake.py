@@ -108,7 +108,7 @@ class Lake:
             yield folder.removeprefix(self.root)
 
     def stage(self, draft: str, rows: DataFrame, order: Sequence[str], text: Column, header: Column) -> DataFrame:
-        """Write each row's ``text`` as a line for its ``file_path``; return each file's ``n_rows`` and ``staged`` parts.
+        """Write each row's ``text`` as a line for its ``file_path``; give a file's ``n_rows`` and ``staged`` parts.
 
         ``order`` sorts a file and ends in a row number. Blocks of rows are spread over the tasks by
         range, so a short file mostly stays whole and a long one becomes consecutive parts, each
@@ -120,7 +120,9 @@ class Lake:
             "file_path", *[F.concat(line, F.lit("\n")).cast("binary") for line in (header, text)]
         )
         schema = "file_path string, task int, serial bigint, staged string, n_rows bigint"
-        parts = map_partitions(lines.toDF("path", "header", "text"), partial(_stage, self.files, draft, PART_BYTES), schema)
+        parts = map_partitions(
+            lines.toDF("path", "header", "text"), partial(_stage, self.files, draft, PART_BYTES), schema
+        )
         in_order = F.sort_array(F.collect_list(F.struct("task", "serial", "staged")))
         return parts.groupBy("file_path").agg(F.sum("n_rows").alias("n_rows"), in_order["staged"].alias("staged"))
 

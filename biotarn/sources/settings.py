@@ -142,4 +142,5 @@ def as_records(manifest: DataFrame, members: DataFrame, rules: DataFrame, unread
         "rule": rules.withColumnRenamed("rule_no", "item_no"),
         "unreadable": unreadable.select("file_path"),
     }
-    return union_by_name([rows.withColumn("record", F.lit(kind)) for kind, rows in records.items()]).select(*_RECORD_COLUMNS)
+    labelled = [rows.withColumn("record", F.lit(kind)) for kind, rows in records.items()]
+    return union_by_name(labelled).select(*_RECORD_COLUMNS)

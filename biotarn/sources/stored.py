@@ -26,7 +26,7 @@ COMPRESSED = r"\.(gz|bz2|zst)$"
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _BOOKKEEPING = re.compile(r"/_(draft|superseded)-[0-9a-f]{32}(/|$)|/_SUCCESS$|/\.[^/]+\.crc$")
-_BYTE_ORDER_MARK = "﻿".encode()
+_BYTE_ORDER_MARK = "\ufeff".encode()
 _BUFFER_BYTES = 2**16
 
 

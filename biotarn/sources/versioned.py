@@ -68,7 +68,9 @@ class VersionedTable:
             version, contents = version + 1, None
         if version < 0:
             contents = {"receipt": None, "parts": {}}
-        self._known = version, contents or json.loads(filesystem.read_file(self.spark, self._folder(version, _CONTENTS)))
+        elif contents is None:
+            contents = json.loads(filesystem.read_file(self.spark, self._folder(version, _CONTENTS)))
+        self._known = version, contents
         return self._known
 
     def _entry(self, part: str) -> dict:
@@ -85,7 +87,9 @@ class VersionedTable:
         """The number for the next commit. Take it before reading what the commit builds on."""
         return self._newest()[0] + 1
 
-    def read(self, part: str = "rows", schema: StructType | str | None = None, only: Buckets | None = None) -> DataFrame:
+    def read(
+        self, part: str = "rows", schema: StructType | str | None = None, only: Buckets | None = None
+    ) -> DataFrame:
         """The current ``part``, or ``only`` some buckets of it. With a ``schema``, one never written reads as empty."""
         entry = self._entry(part)
         if "buckets" not in entry:

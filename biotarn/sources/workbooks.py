@@ -17,7 +17,6 @@ from zipfile import ZipFile
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from biotarn.runtime.session import spread
 

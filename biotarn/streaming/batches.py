@@ -39,7 +39,9 @@ def running_groups(stream: DataFrame, keys: Sequence[str], *totals: Column) -> D
     return stamped.groupBy(*keys).agg((F.min("_batch_time") == F.max("_batch_time")).alias("is_new"), *totals)
 
 
-def _start(stream: DataFrame, progress: str, apply: Callable[[DataFrame, int], None], every: str | None) -> StreamingQuery:
+def _start(
+    stream: DataFrame, progress: str, apply: Callable[[DataFrame, int], None], every: str | None
+) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress)
     return writer.trigger(**trigger).foreachBatch(apply).start()

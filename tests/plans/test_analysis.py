@@ -148,14 +148,20 @@ def test_a_fold_learns_nothing_from_its_own_labels(spark):
 
 def _times(rows, factor, *names):
     scaled = {name: F.col(name).try_cast("double") * factor for name in names}
-    return rows.withColumns({name: F.when(F.col(name).rlike(r"^-?\d{1,3}\.\d+$"), value).cast("string") for name, value in scaled.items()})
+    return rows.withColumns(
+        {name: F.when(F.col(name).rlike(r"^-?\d{1,3}\.\d+$"), value).cast("string") for name, value in scaled.items()}
+    )
 
 
 def test_scores_and_estimates_do_not_depend_on_units(spark, medium_lake):
-    manifest, members, proteins, visits = read_tables(spark, medium_lake, "manifest", "project_members", "protein_rows", "register_rows")
+    manifest, members, proteins, visits = read_tables(
+        spark, medium_lake, "manifest", "project_members", "protein_rows", "register_rows"
+    )
 
     def outcome(factor):
-        scores = case_scores.score_samples(manifest, members, _times(proteins, factor, "npx")).sort(*case_scores.SAMPLE_KEY)
+        scores = case_scores.score_samples(
+            manifest, members, _times(proteins, factor, "npx")
+        ).sort(*case_scores.SAMPLE_KEY)
         waists = waist.estimate_waists(_times(visits, factor, *waist.MEASURES)).sort("row_no")
         return [row["score"] for row in records(scores)], [row["midja_estimate"] / factor for row in records(waists)]
 

@@ -191,7 +191,9 @@ def test_files_that_others_put_in_the_lake_are_kept_and_counted(spark, demo, tmp
     }
     put(tmp_path, theirs)
     for _ in range(2):
-        sizes = queries.build_lake(spark, demo, output=str(tmp_path)).where("kind LIKE '%events'").select("kind", "n_docs")
+        sizes = queries.build_lake(
+            spark, demo, output=str(tmp_path)
+        ).where("kind LIKE '%events'").select("kind", "n_docs")
         assert_same_rows(sizes, [("health_events", 1), ("events", 4)])
     assert {path: (tmp_path / path[1:]).read_text() for path in theirs} == theirs
 
@@ -213,7 +215,9 @@ def test_an_edit_rebuilds_only_its_dataset_and_leaves_what_a_fresh_build_would(s
     with stopped_before_placing("part-00000002"):
         update(edited)
 
-    sizes = [("events", 6, 6), ("analytes", 2, None), ("health_events", 1, None), ("vardict", 3, None), ("dataset", 0, None)]
+    sizes = [
+        ("events", 6, 6), ("analytes", 2, None), ("health_events", 1, None), ("vardict", 3, None), ("dataset", 0, None)
+    ]
     assert_same_rows(update(edited), [(kind, place < 2, *figures) for place, (kind, *figures) in enumerate(sizes)])
     assert register_files and register_files.items() <= snapshot(root / "lake").items()
     queries.build_lake(spark, edited, output=str(tmp_path / "fresh"))
@@ -225,11 +229,13 @@ def test_an_edit_rebuilds_only_its_dataset_and_leaves_what_a_fresh_build_would(s
 
 
 def test_scalars_read_as_yaml_parses_them_and_clashing_keys_are_reported(spark, tmp_path):
-    text = "version: 2.0\nnote: 'v 1.0, or so'\nopen: NO\ncode: 010\nterms: [a, b]\nterms1: c\nPI: {1: {share: [1.0, 0.5]}}"
+    text = "version: 2.0\nnote: '1.0, or'\nopen: NO\ncode: 010\nterms: [a, b]\nterms1: c\nPI: {1: {share: [1.0, 0.5]}}"
     dataset = {"project": "x1", "targets": [_target("dataset", "/about.yaml")]}
-    tables = write_tables(tmp_path / "tables", manifest=[dataset], meta_files=[{"file_path": "/about.yaml", "file_text": text}])
+    tables = write_tables(
+        tmp_path / "tables", manifest=[dataset], meta_files=[{"file_path": "/about.yaml", "file_text": text}]
+    )
     values = queries.descriptor_documents(spark, tables, output=str(tmp_path)).select("field", "value")
-    scalars = [("version", "2.0"), ("note", "v 1.0, or so"), ("open", "false"), ("code", "8")]
+    scalars = [("version", "2.0"), ("note", "1.0, or"), ("open", "false"), ("code", "8")]
     assert_same_rows(values, [*scalars, ("terms1", "c"), ("terms2", "b"), ("PI.1", "1.0"), ("PI.1", "0.5")])
     assert_same_rows(VersionedTable(spark, f"{tmp_path}/reports/descriptors").read().select("detail"), [("terms1",)])
 

@@ -156,7 +156,9 @@ def test_a_second_export_replaces_the_first(spark, small_lake, tmp_path):
     queries.export_bulk_files(spark, small_lake, output=f"{tmp_path}/out")
     pairs = queries.export_bulk_files(spark, other, output=f"{tmp_path}/out")
     assert_same_rows(pairs, [("å", '{"index":{"_index":"å"}}', '{"a":  1.50}')])
-    assert all("index_" in file.name and file.read_bytes().count(b"\n") % 2 == 0 for file in parts(tmp_path, "out/*/bulk"))
+    assert all(
+        "index_" in file.name and file.read_bytes().count(b"\n") % 2 == 0 for file in parts(tmp_path, "out/*/bulk")
+    )
 
 
 def _plain_values(values):
@@ -211,7 +213,9 @@ def test_each_index_has_its_own_typed_columns_and_a_union_widens_them(spark, tmp
 
 def test_every_one_of_over_a_thousand_fields_has_its_column(spark, tmp_path):
     wide = {f"field_{n:04d}": f"v{n}" for n in range(1100)}
-    _write_typed(spark, f"{tmp_path}/typed", _documents(("a--analytes", wide), ("b--analytes", wide), ("datasets", _event("p"))))
+    _write_typed(
+        spark, f"{tmp_path}/typed", _documents(("a--analytes", wide), ("b--analytes", wide), ("datasets", _event("p")))
+    )
     rows = records(typed_tables.read_typed_tables(spark, f"{tmp_path}/typed", "*").drop("index_name", "loaded_at"))
     filled = {row.pop("doc_id"): {name: value for name, value in row.items() if value} for row in rows}
     assert filled == {1: wide, 2: wide, 3: {"subject_id": "p", "dataset_filename": "f"}}
@@ -233,7 +237,9 @@ def test_a_load_writes_bodies_down_once_and_shuffles_them_once(spark, tmp_path):
 
 def test_erasure_and_repair_change_the_folders_own_store(spark, tmp_path):
     refusal = {"consent_id": 1, "subject_id": "p1", "decision": "refusal", "received_at": NOW}
-    tables = write_tables(tmp_path, consents=[refusal], index_docs=_documents(*[("a", _event(name)) for name in ("p1", "p2", "p2")]))
+    tables = write_tables(
+        tmp_path, consents=[refusal], index_docs=_documents(*[("a", _event(name)) for name in ("p1", "p2", "p2")])
+    )
     # Made up for the test: both documents are cut short.
     cut_short = {f"/index_{name}": bulk_text("a", _event(name))[:-5] for name in ("p1", "p11")}
     queries.append_to_store(spark, tables, lake=put(tmp_path / "files", cut_short))
@@ -249,16 +255,26 @@ def test_erasure_and_repair_change_the_folders_own_store(spark, tmp_path):
 
 
 def test_each_index_is_searched_as_the_mapping_of_its_first_load_says(spark, tmp_path):
-    targets = [{"kind": "events", "index_file": "f", "index_id": name, "mapping_template": name} for name in ("keyword", "text")]
-    rules = [{"mapping_template": name, "rule_no": 1, "match_type": "string", "field_type": name} for name in ("keyword", "text")]
+    targets = [
+        {"kind": "events", "index_file": "f", "index_id": name, "mapping_template": name}
+        for name in ("keyword", "text")
+    ]
+    rules = [
+        {"mapping_template": name, "rule_no": 1, "match_type": "string", "field_type": name}
+        for name in ("keyword", "text")
+    ]
     first = _documents(("number", {"a.b": 7}))
-    tables = write_tables(tmp_path, manifest=[{"project": "x1", "targets": targets}], mapping_rules=rules, index_docs=first)
+    tables = write_tables(
+        tmp_path, manifest=[{"project": "x1", "targets": targets}], mapping_rules=rules, index_docs=first
+    )
     queries.map_store(spark, tables)
     documents = _event("p1", **{"a.b": "Red Fox"}), _event("p1", a={"b": [None, "fox", "FOX den"]}), {"a.b": "foxes"}
     text = "".join(bulk_text(name, *documents) for name in ("keyword", "text", "plain", "number"))
     queries.append_to_store(spark, tables, lake=put(tmp_path / "files", {"/index_1": text}))
 
-    found = mapped_search(spark, f"{tables}/store", conditions=["a.b=Red Fox", "a.b.keyword=Red Fox"]).drop("first_doc_id")
+    found = mapped_search(
+        spark, f"{tables}/store", conditions=["a.b=Red Fox", "a.b.keyword=Red Fox"]
+    ).drop("first_doc_id")
     by_token = [(1, "text", "text", 2, 1), (1, "plain", "text+keyword", 2, 1)]
     whole = [(1, "keyword", "keyword", 1, 1), (2, "keyword", "keyword", 1, 1), (2, "plain", "text+keyword", 1, 1)]
     assert_same_rows(found, by_token + whole)

@@ -35,7 +35,9 @@ def _sample(dataset, subject_id, event_date, vendor, **fields):
     return SAMPLES, _event(dataset, subject_id, "sample", event_date, **{"dataset.datatype": vendor}, **fields)
 
 
-CASE = _sample(A, P1, "1801-01-06", "Metabolon", case_control="case", data_id=238, sample_type="plasma", sample_freezethaw=2)
+CASE = _sample(
+    A, P1, "1801-01-06", "Metabolon", case_control="case", data_id=238, sample_type="plasma", sample_freezethaw=2
+)
 OLD_DESCRIPTOR = {
     "dataset.analytics_platform": "Metabolon",
     "PI.1": {"name": "Ilvara Tessmnud"},
@@ -95,7 +97,9 @@ def _sheet(name, *rows):
 ACTION = json.dumps({"index": {"_index": SAMPLES}})
 TABLES = {
     "index_docs": _rows(
-        "doc_id index_name loaded_at body", *[(n, name, LATE, json.dumps(body)) for n, (name, body) in DOCUMENTS.items()]
+        "doc_id index_name loaded_at body", *[
+            (n, name, LATE, json.dumps(body)) for n, (name, body) in DOCUMENTS.items()
+        ]
     ),
     "manifest": _rows(
         "project dataset data_type file_name sample_sets targets",
@@ -140,7 +144,9 @@ TABLES = {
     ),
     "sheet_rows": _rows(
         "file_path sheet row_no cells",
-        *_sheet("Sample Meta Data", ["GROUP_NAME", "PARENT_SAMPLE_NAME"], ["QC", "pool"], ["Block 1", "m1"], ["Block 2"]),
+        *_sheet(
+            "Sample Meta Data", ["GROUP_NAME", "PARENT_SAMPLE_NAME"], ["QC", "pool"], ["Block 1", "m1"], ["Block 2"]
+        ),
         *_sheet("Peak Area Data", ["PARENT_SAMPLE_NAME", "35"], ["m1", "1e3"], ["pool"]),
         *_sheet("Chemical Annotation", ["CHEM_ID", "CHEMICAL_NAME"], ["35", "first"], ["35", "second"]),
     ),
@@ -165,7 +171,9 @@ answer(
     "dataset_a string, dataset_b string, n_a bigint, n_b bigint, n_shared bigint, jaccard double",
     (R, A, 2, 2, 2, 1.0), (R, B, 2, 3, 2, 2 / 3), (A, B, 2, 3, 2, 2 / 3),
 )
-answer("dataset-combinations", "datasets array<string>, n_datasets int, n_subjects bigint", ([R, A, B], 3, 2), ([B], 1, 1))
+answer(
+    "dataset-combinations", "datasets array<string>, n_datasets int, n_subjects bigint", ([R, A, B], 3, 2), ([B], 1, 1)
+)
 answer(
     "repeat-subjects",
     "subject_id string, n_dates bigint, first_date date, last_date date",
@@ -190,7 +198,8 @@ answer(
 )
 answer(
     "dataset-catalog",
-    "platform string, embargo date, subject_terms array<string>, n_approvals int, last_approval date, n_publications int",
+    """platform string, embargo date, subject_terms array<string>, n_approvals int, last_approval date,
+    n_publications int""",
     ("Other", None, ["age", "diet"], 1, day("1990-01-02"), 0), (None, day("2026-01-01"), ["diet"], 0, None, 1),
 )
 answer("subject-term-facets", "term string, n_datasets bigint, n_subjects bigint", ("diet", 2, 3), ("age", 1, 2))
@@ -208,9 +217,16 @@ answer("term-filter", "doc_id bigint, icd_o string, data_id string", (4, None, "
 answer("search-hits", "hit_no int, doc_id bigint, total_hits bigint", (1, 4, 2), (2, 5, 2))
 answer("path-text-match", "dataset_filename string, n_tokens int, doc_count bigint, n_subjects bigint", (A, 2, 8, 2))
 answer("abstract-search", "doc_id bigint, pmid string, matched array<string>, n_hits int", (11, "7", ["insulin"], 2))
-answer("variable-search", "variable_id string, matched_fields array<string>", ("bmi", ["label"]), ("Kroppshöjd", ["id"]))
+answer(
+    "variable-search", "variable_id string, matched_fields array<string>", ("bmi", ["label"]), ("Kroppshöjd", ["id"])
+)
 answer("fuzzy-investigator-search", "doc_id bigint, pi_name string, edits int", (11, "Ilvara Tessmnud", 1))
-answer("wildcard-match", "search_text string, doc_id bigint", ("insul*", 11), *[("/lake/1_bronze/x2*", n) for n in range(4, 17)])
+answer(
+    "wildcard-match",
+    "search_text string, doc_id bigint",
+    ("insul*", 11),
+    *[("/lake/1_bronze/x2*", n) for n in range(4, 17)],
+)
 answer(
     "events-view",
     "doc_id bigint, event_date date, data_id string, bmi double",
@@ -240,7 +256,8 @@ answer(
     "index-link-audit",
     """dataset_filename string, in_manifest boolean, n_descriptors bigint, n_events bigint, n_analytes bigint,
     n_without_subject bigint, n_unknown_subjects bigint, n_extra_copies bigint""",
-    (R, True, 0, 3, 0, 0, 0, 0), (A, True, 2, 4, 2, 1, 0, 1), (B, True, 1, 3, 1, 0, 1, 0), (None, False, 0, 0, 0, 0, 0, 0),
+    (R, True, 0, 3, 0, 0, 0, 0), (A, True, 2, 4, 2, 1, 0, 1), (B, True, 1, 3, 1, 0, 1, 0),
+    (None, False, 0, 0, 0, 0, 0, 0),
 )
 answer(
     "index-stats",
@@ -295,7 +312,8 @@ answer(
 answer(
     "validate-register",
     "row_no bigint, column_name string, problem string, raw_value string",
-    (1, "bmi", "unparsable", "20,5"), (5, "subject_id", "unknown_subject", P3), (5, "pat_code", "repeated_code", "007 "),
+    (1, "bmi", "unparsable", "20,5"), (5, "subject_id", "unknown_subject", P3),
+    (5, "pat_code", "repeated_code", "007 "),
     (5, "pdatum", "missing", "NA"), (9, "pat_code", "missing", None), (9, "pdatum", "unparsable", "1801-02-30"),
 )
 answer(
@@ -314,9 +332,17 @@ answer(
     ("GROUP_NAME", 3, "string"), ("35", 1, "double"), ("CHEM_ID", 2, "long"), ("CHEMICAL_NAME", 2, "string"),
     where="column_name != 'PARENT_SAMPLE_NAME'",
 )
-answer("merge-register-updates", "pat_code string, n_versions bigint, bmi double, pdatum date", ("007", 2, 9999.0, None))
+answer(
+    "merge-register-updates", "pat_code string, n_versions bigint, bmi double, pdatum date", ("007", 2, 9999.0, None)
+)
 answer("first-cohort-rows", "cohort_pos int, row_no bigint, pdatum date", (1, 1, day("1801-01-01")), (2, 5, None))
-answer("enrich-visits", "row_no bigint, ref_weight double, ref_bmi double", (1, 80.0, 20.0), (5, None, None), (9, 70.0, None))
+answer(
+    "enrich-visits",
+    "row_no bigint, ref_weight double, ref_bmi double",
+    (1, 80.0, 20.0),
+    (5, None, None),
+    (9, 70.0, None),
+)
 answer(
     "unpivot-waves",
     "sex string, wave int, bmi double",
@@ -347,8 +373,12 @@ answer(
     "chem_id string, sample_name string, reading double, chemical_name string",
     ("35", "m1", 1000.0, "first"), ("35", "pool", None, "first"),
 )
-answer("analyte-identity-groups", "chem_id string, group_id string, group_size bigint", ("35", "100", 2), ("100", "100", 2))
-answer("dataset-families", "dataset_filename string, family_id string, n_subjects bigint", (R, R, 3), (A, R, 3), (B, R, 3))
+answer(
+    "analyte-identity-groups", "chem_id string, group_id string, group_size bigint", ("35", "100", 2), ("100", "100", 2)
+)
+answer(
+    "dataset-families", "dataset_filename string, family_id string, n_subjects bigint", (R, R, 3), (A, R, 3), (B, R, 3)
+)
 answer(
     "variable-synonym-groups",
     "variable_name string, group_name string, group_size bigint",
@@ -360,7 +390,11 @@ answer(
     (P2, 1, "refusal", LATE, 2), (P1, 4, "consent", LATE, 2),
 )
 answer("exclude-opt-outs", "doc_id bigint", (1,), (2,), (4,), (5,), (6,), (9,), (10,))
-answer("available-case-samples", "platform string, icd_o string, n_subjects bigint, n_samples bigint", ("Other", None, 1, 1))
+answer(
+    "available-case-samples",
+    "platform string, icd_o string, n_subjects bigint, n_samples bigint",
+    ("Other", None, 1, 1),
+)
 
 
 @pytest.fixture(scope="module")

@@ -39,8 +39,12 @@ TEMPLATE = json.dumps({"dynamic_templates": [*({"any name": rule} for rule in RU
 
 
 def test_settings_become_records_and_tables(spark, tmp_path):
-    files = {"/s.yaml": SETTINGS.replace("\n", "\r\n"), "/t/m.json": TEMPLATE, "/yaml.json": "a: 1", "/empty.yaml": None}
-    tables = write_tables(tmp_path, settings_files=[{"file_path": path, "file_text": text} for path, text in files.items()])
+    files = {
+        "/s.yaml": SETTINGS.replace("\n", "\r\n"), "/t/m.json": TEMPLATE, "/yaml.json": "a: 1", "/empty.yaml": None
+    }
+    tables = write_tables(
+        tmp_path, settings_files=[{"file_path": path, "file_text": text} for path, text in files.items()]
+    )
     result = read_lake_settings(spark, tables, output=f"{tmp_path}/out")
     assert_same_rows(
         [[value for value in row.values() if value is not None] for row in records(result)],

@@ -49,7 +49,9 @@ def test_looking_at_a_table_costs_the_same_however_long_its_history(spark, tmp_p
     for version in range(1, 30):
         table.commit(version, f"batch-{version}")
     monkeypatch.setattr(filesystem, "child_names", None)
-    monkeypatch.setattr(filesystem, "exists", lambda *place, exists=filesystem.exists: looks.append(place) or exists(*place))
+    monkeypatch.setattr(
+        filesystem, "exists", lambda *place, exists=filesystem.exists: looks.append(place) or exists(*place)
+    )
     assert (table.has_receipt("batch-29"), table.has_receipt("batch-30"), table.read().count()) == (True, False, 2)
     assert len(looks) < 10
 

@@ -31,10 +31,12 @@ def _read(spark, root, separator=SEMICOLON, optional=()):
 
 
 @pytest.mark.parametrize("split_bytes", [5, 37, 2**23])
-def test_a_file_gives_the_same_rows_however_it_is_split_and_whatever_lies_beside_it(spark, tmp_path, monkeypatch, split_bytes):
+def test_a_file_gives_the_same_rows_however_it_is_split_and_whatever_lies_beside_it(
+    spark, tmp_path, monkeypatch, split_bytes
+):
     monkeypatch.setattr(lake_module, "SPLIT_BYTES", split_bytes)
     files = {
-        "/long.csv": ("﻿B;extra;A\r\n" + '"b;1";x; a\r\n' * 30, [(" a", "b;1")] * 30),
+        "/long.csv": ("\ufeffB;extra;A\r\n" + '"b;1";x; a\r\n' * 30, [(" a", "b;1")] * 30),
         "/_short.csv": ("a;B\nonly\n", [("only", None)]),
         "/header_only.csv": ("A;B\n", []),
         "/mixed.csv": ("A;B\r\n1;P\n2;Q\r\n\n3;R\r4;S", [("1", "P"), ("2", "Q"), ("3", "R"), ("4", "S")]),
@@ -53,12 +55,16 @@ def test_a_stray_quote_does_not_keep_a_file_from_being_split(spark, tmp_path, ti
 
 
 def test_unreadable_files_are_named_and_stop_no_other(spark, tmp_path, tiny_splits):
-    root = put(tmp_path, {"/poor.csv": "A;C\n1;2\n", "/open.csv": 'A;B\n"1;2\n' + "3;4\n" * 20, "/good.csv": "A;B\n1;2"})
+    root = put(
+        tmp_path, {"/poor.csv": "A;C\n1;2\n", "/open.csv": 'A;B\n"1;2\n' + "3;4\n" * 20, "/good.csv": "A;B\n1;2"}
+    )
     rows, unreadable = _read(spark, root)
     assert_same_rows(rows, [("/good.csv", 1, "1", "2")])
     errors = [("/poor.csv", "it lacks the declared columns B"), ("/open.csv", "a quoted cell is never closed")]
     assert_same_rows(unreadable, errors)
-    assert_same_rows(_read(spark, root, optional=["b"]).rows.drop("row_no"), [("/good.csv", "1", "2"), ("/poor.csv", "1", None)])
+    assert_same_rows(
+        _read(spark, root, optional=["b"]).rows.drop("row_no"), [("/good.csv", "1", "2"), ("/poor.csv", "1", None)]
+    )
 
 
 def test_a_mistyped_root_is_no_empty_lake(spark, tmp_path):
@@ -98,13 +104,17 @@ def test_pairs_hold_across_splits_without_a_shuffle_of_lines(spark, tmp_path, ti
     lake = Lake(spark, put(tmp_path, {"/index_1.ndjson": text + "{}", "/index_empty": ""}))
 
     expected = [(n, f"i{n}", body, "loaded" if body else "bad_document") for n, body in bodies.items()]
-    pairs = bulk.checked(bulk.read_pairs(lake, bulk.find_bulk_files(lake))).select("pair_no", "index_name", "body", "status")
+    pairs = bulk.checked(bulk.read_pairs(lake, bulk.find_bulk_files(lake))).select(
+        "pair_no", "index_name", "body", "status"
+    )
     assert shuffles_of(pairs, "body") == 0
     assert_same_rows(pairs, [*expected, (101, None, None, "bad_action")])
 
 
 def test_exactly_the_files_with_the_mark_in_their_name_are_bulk_files(spark, tmp_path):
-    wanted = ["/_pilot/index_e", "/x1/_index_x", "/x1/.index_x", "/x2/index_part-00001.ndjson", "/a/b/c/d/e/f/old_index_"]
+    wanted = [
+        "/_pilot/index_e", "/x1/_index_x", "/x1/.index_x", "/x2/index_part-00001.ndjson", "/a/b/c/d/e/f/old_index_"
+    ]
     others = ["/index_folder/notes.txt", "/x1/.index_x.crc", "/x1/Index_e"]
     lake = Lake(spark, put(tmp_path, dict.fromkeys(wanted + others, bulk_text("a", {}))))
     assert_same_rows(bulk.read_pairs(lake, bulk.find_bulk_files(lake)).select("file_path"), zip(wanted))

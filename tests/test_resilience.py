@@ -37,7 +37,9 @@ def test_one_huge_file_is_numbered_by_many_tasks(spark, many_tasks):
 
 
 def test_rows_are_numbered_across_any_gaps(spark, many_tasks):
-    rows = spark.range(-500, 500).select(F.sign(F.abs("id") + 1).alias("file"), "id", (F.col("id") * 2**38).alias("row_no"))
+    rows = spark.range(-500, 500).select(
+        F.sign(F.abs("id") + 1).alias("file"), "id", (F.col("id") * 2**38).alias("row_no")
+    )
     assert with_position(rows, ["file"], ["row_no"], "place").where("place = id + 501").count() == 1000
 
 
