@@ -90,12 +90,15 @@ class TableProduct:
 
     def single_output(self, rows: DataFrame, project: str, gold_path: str, index_name: str) -> Output:
         """All ``rows`` as a project's one silver and one gold file, without a manifest."""
-        constants = {"project": F.lit(project), "dataset": F.lit(None).cast("string"), "content_key": F.lit(project)}
-        rows = rows.withColumn("content_key", F.lit(project))
-        one = with_fingerprint(rows.sparkSession.range(1).withColumns(constants), digest_by(rows, "content_key"))
+        rows = materialize(rows.withColumn("content_key", F.lit(project)))
+        content = digest_by(rows, "content_key").first()
+        fingerprint = F.lit(f"{index_name} {content.digest if content else 0}").alias("fingerprint")
+        folders = rows.sparkSession.range(1).withColumns({"project": F.lit(project), "dataset": F.lit(None)})
         both = F.stack(F.lit(2), self.silver_path(), F.lit(None), F.lit(gold_path), F.lit(index_name))
-        files = materialize(one.select(both.alias("file_path", "index_name"), "content_key", "fingerprint"))
-        return self._output(files, lambda _: rows)
+        files = folders.select(
+            both.alias("file_path", "index_name"), F.col("project").alias("content_key"), fingerprint
+        )
+        return self._output(materialize(files), lambda _: rows)
 
     def _output(self, files: DataFrame, rows: Callable[[DataFrame], DataFrame]) -> Output:
         texts = line_of(self.headers, TAB), self.encode(self.headers), TAB.join(self.headers.values())

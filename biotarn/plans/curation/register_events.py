@@ -20,7 +20,6 @@ from biotarn.model.manifest import REGISTER
 from biotarn.operators.fields import with_fields
 from biotarn.plans.curation.publishing import Publisher, TableProduct, with_provenance_headers
 from biotarn.plans.curation.sample_events import BLOOD_SAMPLE
-from biotarn.runtime.scratch import materialize
 from biotarn.sources.bulk import read_pairs
 from biotarn.sources.lake import Lake
 
@@ -108,9 +107,7 @@ def typed_events(events: DataFrame) -> DataFrame:
 
 def _publish_extract(lake: Lake, product: TableProduct, events: DataFrame, project: str, index_name: str) -> DataFrame:
     """Publish one register's events without a manifest, and return its gold documents as typed rows."""
-    output = product.single_output(
-        materialize(events), project, f"/lake/{GOLD}/{project}/index_{product.kind}.ndjson", index_name
-    )
+    output = product.single_output(events, project, f"/lake/{GOLD}/{project}/index_{product.kind}.ndjson", index_name)
     Publisher(lake).publish(output)
     documents = read_pairs(lake, lake.locate(output.files.where("index_name IS NOT NULL"))).select("body")
     return typed_events(with_fields(documents, *product.headers.values()).drop("body"))

@@ -74,7 +74,13 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    """Fail unless the result has the statement's columns and rows."""
+    """Fail unless the result has the statement's columns and rows, with values of the same types."""
+
+    def types(table: Iterable) -> set[tuple[str, type]]:
+        return {(name, type(value)) for row in table for name, value in zip(columns, row)}
+
     columns, rows = run_sql(data_dir, statement)
+    actual = [tuple(row.values()) for row in records(result)]
     assert result.columns == columns
-    assert_same_rows(result, rows)
+    assert_same_rows(actual, rows)
+    assert types(actual) == types(rows), types(actual) ^ types(rows)
