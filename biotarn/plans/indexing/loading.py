@@ -64,18 +64,21 @@ def map_store(store: IndexStore, manifest: DataFrame, mapping_rules: DataFrame)
     return store.mappings()
 
 
-def append_documents(store: IndexStore, pairs: DataFrame, are_new: bool = False, **records: DataFrame) -> DataFrame:
+def append_documents(
+    store: IndexStore, pairs: DataFrame, new_in: int | None = None, **records: DataFrame
+) -> DataFrame:
     """Append each good pair to the index that it names, quarantine the others, and return all pairs.
 
     Equal documents are all loaded, and new fields get a mapping. Pairs that the store already has from
-    the same place in the same file are skipped, so a rerun adds nothing. A caller that knows that they
-    ``are_new`` spares that look at the store, and can commit its own ``records`` in the same step.
+    the same place in the same file are skipped, so a rerun adds nothing. A caller that knows them to be
+    ``new_in`` the next version spares that look at the store, and can commit its own ``records`` with them.
 
     Bodies are written down once, and shuffled once, on their way into the store.
     """
-    version, pairs = store.catalog.next_version(), materialize(identify_pairs(pairs))
+    version = store.catalog.next_version() if new_in is None else new_in
+    pairs = materialize(identify_pairs(pairs))
     documents = as_documents(pairs, store.next_doc_id())
-    if not are_new and not store.is_new():
+    if new_in is None and not store.is_new():
         present = materialize(pairs.select("new_id").join(store.documents().select("new_id"), "new_id", "left_semi"))
         documents = lookup_measured(documents, present, "new_id", "left_anti", texts=["new_id"])
     mappings, refused = run_together(

@@ -29,13 +29,14 @@ def load_bulk_files(
     def catch_up() -> None:
         listed = materialize(find_bulk_files(lake))
         while True:
+            version = store.catalog.next_version()
             waiting = listed.join(store.catalog.read_all("followed", STORED_FILES), "file_path", "left_anti")
             if waiting.isEmpty():
                 return
             if files_per_batch:
                 first = waiting.select("file_path").distinct().orderBy("file_path").limit(files_per_batch)
                 waiting = waiting.join(first, "file_path", "left_semi")
-            append_documents(store, read_pairs(lake, waiting), are_new=True, followed=waiting)
+            append_documents(store, read_pairs(lake, waiting), new_in=version, followed=waiting)
 
     return repeat(lake.spark, catch_up, every)
 
