@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, partial
@@ -43,19 +43,31 @@ def new_location(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path in the shared folder that lasts until the enclosing :func:`scratch_scope` or the application ends."""
+    if scope := _scope.get():
+        return posixpath.join(scope, uuid.uuid4().hex)
+    return filesystem.folder_until_exit(spark, shared_folder(spark))
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").options(**filesystem.WITHOUT_SIDE_FILES).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table and return that table.
+    """Compute ``rows`` once into a Parquet table in a :func:`scratch_folder` and return that table.
 
     Unlike a cache it cuts the lineage, survives lost executors and gives the optimizer a true size.
-    It lasts until the enclosing :func:`scratch_scope` or the application ends.
     """
-    spark = rows.sparkSession
-    if scope := _scope.get():
-        folder = posixpath.join(scope, uuid.uuid4().hex)
-    else:
-        folder = filesystem.folder_until_exit(spark, shared_folder(spark))
-    rows.write.mode("append").options(**filesystem.WITHOUT_SIDE_FILES).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+def keeping_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``compute`` returns, and free the intermediate tables that it made on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        return _written(compute(), folder)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:

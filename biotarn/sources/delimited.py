@@ -28,7 +28,7 @@ TAB = "\t"
 SEMICOLON = ";"
 
 _OPEN_QUOTE = "a quoted cell is never closed"
-_SURVEY = "file_path string, stored string, start bigint, end bigint, n_rows bigint, error string"
+_COUNTS = "file_path string, stored string, start bigint, end bigint, n_rows bigint, error string"
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,7 @@ def _positions(root: Root, layout: Layout, stored: str) -> list[int | None]:
     return list(found.values())
 
 
-def _survey(root: Root, layout: Layout, file_path: str, stored: str, start: int, end: int) -> Iterator[tuple]:
+def _count_rows(root: Root, layout: Layout, file_path: str, stored: str, start: int, end: int) -> Iterator[tuple]:
     try:
         _positions(root, layout, stored)
         outcome = sum(1 for _ in _records(root, layout.separator, stored, start, end)) - (start == 0), None
@@ -110,12 +110,12 @@ def read_delimited(lake: Lake, stored_files: DataFrame, layout: Layout) -> FileR
     more. One that lacks a required column, or ends inside quotes, gives no row and is unreadable.
     A first pass counts the rows of each split, so that the second numbers them without a shuffle.
     """
-    survey = partial(map_rows, work=partial(_survey, lake.files, layout), schema=_SURVEY)
+    count = partial(map_rows, work=partial(_count_rows, lake.files, layout), schema=_COUNTS)
     cut_in_a_cell = F.col("error").eqNullSafe(_OPEN_QUOTE) & (F.col("end") < END_OF_FILE)
-    surveyed = survey(splits(stored_files)).withColumn("whole", F.max(cut_in_a_cell).over(Window.partitionBy("stored")))
-    surveyed = materialize(surveyed)
-    again = surveyed.where("whole AND start = 0").select("file_path", "stored", "start", F.lit(END_OF_FILE))
-    counted = surveyed.where("NOT whole").drop("whole").union(survey(spread(again, "stored")))
+    by_split = count(splits(stored_files)).withColumn("whole", F.max(cut_in_a_cell).over(Window.partitionBy("stored")))
+    by_split = materialize(by_split)
+    again = by_split.where("whole AND start = 0").select("file_path", "stored", "start", F.lit(END_OF_FILE))
+    counted = by_split.where("NOT whole").drop("whole").union(count(spread(again, "stored")))
 
     whole_file = Window.partitionBy("file_path")
     before = F.sum("n_rows").over(whole_file.orderBy("stored", "start")) - F.col("n_rows")
