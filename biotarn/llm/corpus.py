@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from biotarn.operators.joins import lookup_measured
 from biotarn.runtime.reporting import log
-from biotarn.runtime.scratch import materialize
 from biotarn.runtime.session import apply_defaults
 from biotarn.sources.tables import table_path
 
@@ -60,9 +59,9 @@ def identified_texts(documents: DataFrame) -> DataFrame:
 
 
 def without_documents(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not in ``dropped``, with their columns unchanged."""
+    """The documents whose ``doc_id`` is not in the written table ``dropped``, with their columns unchanged."""
     packed = documents.select("doc_id", F.struct("*").alias("row"))
-    return lookup_measured(packed, materialize(dropped.select("doc_id")), "doc_id", "left_anti").select("row.*")
+    return lookup_measured(packed, dropped.select("doc_id"), "doc_id", "left_anti").select("row.*")
 
 
 def word_lists(data: bytes) -> Iterator[list[bytes]]:

@@ -9,16 +9,13 @@ The state is an aggregate, so a large group of copies is reduced in every task b
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from biotarn.llm.corpus import SPACE, whole_text
 from biotarn.operators.joins import lookup, lookup_measured
-from biotarn.runtime import filesystem
-from biotarn.runtime.scratch import materialize, shared_folder
+from biotarn.runtime.scratch import materialize, scratch_folder
 from biotarn.runtime.session import ROCKSDB_STATE, apply_defaults, overriding
 from biotarn.streaming.batches import arrival_options
 
@@ -114,7 +111,7 @@ def find_copies_in_files(
     result. Every row counts, even a repeated one, and exactly one of a group is kept; a null ``doc_id``
     comes last. Other columns are not read.
     """
-    state = state or posixpath.join(filesystem.folder_until_exit(spark, shared_folder(spark)), "state")
+    state = state or scratch_folder(spark)
     # Listed before the stream starts, so that the state knows every row that is judged.
     rows = _described(_stored_rows(spark, path), digest_bytes)
     follow_texts(spark, path, state, None, files_per_batch, digest_bytes).awaitTermination()
@@ -135,6 +132,6 @@ def find_copies_in_files(
 def find_copies(documents: DataFrame) -> DataFrame:
     """:func:`find_copies_in_files` for any table, whose texts are first written to the shared folder."""
     spark = documents.sparkSession
-    landed = filesystem.folder_until_exit(spark, shared_folder(spark))
+    landed = scratch_folder(spark)
     documents.select(F.col("doc_id").cast("long"), whole_text().alias("text")).write.mode("append").parquet(landed)
     return find_copies_in_files(spark, landed)

@@ -18,25 +18,27 @@ from biotarn.llm.mixing import mix_sources, repeating_weights
 from biotarn.llm.pieces import encode_pieces
 from biotarn.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS
 from biotarn.llm.toxicity import TOXIC_FROM, train_toxicity_from_labels
-from biotarn.runtime.scratch import materialize
+from biotarn.runtime.scratch import keeping_only, materialize, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learnt from the folder's confirmed toxic ones rejects."""
-    model = train_toxicity_from_labels(docs, read_corpus_table(spark, sf_dir, "labels"))
+    with scratch_scope(spark):
+        model = train_toxicity_from_labels(docs, read_corpus_table(spark, sf_dir, "labels"))
     return docs.where(model.score() < TOXIC_FROM)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that are equal but for white space, keep the longest, then the first."""
     docs = one_row_per_id(docs)
-    return without_documents(docs, find_copies(docs).where("NOT kept"))
+    return without_documents(docs, keeping_only(spark, lambda: find_copies(docs).where("NOT kept")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group that a Jaccard similarity of 0.8 between five-word shingles connects."""
     docs = one_row_per_id(docs)
-    return without_documents(docs, jaccard_join(docs, 5, 0.8).documents.where("doc_id != component_id"))
+    later = keeping_only(spark, lambda: jaccard_join(docs, 5, 0.8).documents.where("doc_id != component_id"))
+    return without_documents(docs, later)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
