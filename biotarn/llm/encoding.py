@@ -11,9 +11,11 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, wraps
 from itertools import pairwise
 from pathlib import Path
+from threading import Timer
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,9 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from tokenizers import Tokenizer
 
+T = TypeVar("T")
+
+_IDLE_SECONDS = 15
 _WORDS_AT_ONCE = 2**13
 _CACHE_BYTES = 64 * 2**20
 _BYTES_PER_ENTRY = 160
@@ -56,6 +61,22 @@ def limit_threads() -> None:
     os.environ.setdefault("RAYON_NUM_THREADS", str(max(2, task.cpus() if task else 0)))
 
 
+def kept_while_used(build: Callable[[bytes], T]) -> Callable[[bytes], T]:
+    """Remember the last result between a worker's tasks. Workers outlive their job, so drop it once it lies idle."""
+    cached, timers = lru_cache(maxsize=1)(build), []
+
+    @wraps(build, updated=())
+    def get(content: bytes) -> T:
+        while timers:
+            timers.pop().cancel()
+        timers.append(timer := Timer(_IDLE_SECONDS, cached.cache_clear))
+        timer.daemon = True
+        timer.start()
+        return cached(content)
+
+    return get
+
+
 class WordCache:
     """The ids of recent words, in bounded memory.
 
@@ -137,7 +158,7 @@ def _word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], Iterator[list[i
     return encode
 
 
-@lru_cache(maxsize=1)
+@kept_while_used
 def text_encoder(definition: bytes) -> Callable[[pa.StringArray], Iterable[np.ndarray]]:
     """A function from texts to all their ids, without added special tokens. A worker builds it once."""
     limit_threads()

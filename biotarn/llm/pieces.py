@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
 from biotarn.llm.corpus import whole_text
-from biotarn.llm.encoding import WordCache, limit_threads
+from biotarn.llm.encoding import WordCache, kept_while_used, limit_threads
 from biotarn.runtime.tasks import map_partitions, rows_of
 
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -88,6 +88,13 @@ def rebuild_tokenizer(model: ModelProto) -> Tokenizer:
     return tokenizer
 
 
+def _encode_checked(tokenizer: Tokenizer, original: SentencePieceProcessor, words: list[str]) -> Iterator[list[int]]:
+    """Encode normalised words with both libraries. A disagreement is marked by the complements of the right ids."""
+    rebuilt = tokenizer.encode_batch_fast(words, add_special_tokens=False)
+    for encoding, ids in zip(rebuilt, original.encode(words, num_threads=1)):
+        yield ids if encoding.ids == ids else [~number for number in ids]
+
+
 class PieceCodec:
     """A rebuilt tokenizer that encodes each normalised word once, and has SentencePiece confirm its ids."""
 
@@ -100,8 +107,8 @@ class PieceCodec:
         self._wordwise = not any(_WORD_END.search(piece.piece) for piece in model.pieces)
         rules = model.normalizer_spec
         rules.precompiled_charsmap, rules.add_dummy_prefix, rules.remove_extra_whitespaces = b"", False, False
-        self._original = SentencePieceProcessor(model_proto=model.SerializeToString())
-        self._cache = WordCache(self._encode_words)
+        original = SentencePieceProcessor(model_proto=model.SerializeToString())
+        self._cache = WordCache(partial(_encode_checked, self._tokenizer, original))
 
     def encode(self, texts: Iterable[str]) -> Iterator[tuple[np.ndarray, bool]]:
         """The ids of each text, and whether both libraries agree on them. If not, they are SentencePiece's."""
@@ -120,14 +127,8 @@ class PieceCodec:
         """A normalised text has no space, so one can stand before each run of markers, where no piece goes on."""
         return normalised.replace(MARKER, f" {MARKER}").replace(f"{MARKER} ", MARKER) if self._wordwise else normalised
 
-    def _encode_words(self, words: list[str]) -> Iterator[list[int]]:
-        """A disagreement is remembered with the word, as the complements of the right ids."""
-        rebuilt = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        for encoding, ids in zip(rebuilt, self._original.encode(words, num_threads=1)):
-            yield ids if encoding.ids == ids else [~number for number in ids]
-
 
-_codec = lru_cache(maxsize=1)(PieceCodec)
+_codec = kept_while_used(PieceCodec)
 
 
 def _encode_batches(model: bytes, round_trip: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable[tuple]]:
