@@ -24,7 +24,9 @@ def sample_texts(documents: DataFrame, candidates: DataFrame, most: int, metadat
     The document's ``metadata`` columns come along as ``metadata_0``, ``metadata_1`` and so on.
     """
     present = candidates.join(documents.select("doc_id"), "doc_id", "left_semi").distinct()
-    chosen = materialize(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    # Without this cut, every partition would send its own first rows to the one task that picks among them.
+    within_reach = present.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= (2 * most + 100) / max(present.count(), 1))
+    chosen = materialize(within_reach.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     extras = [F.col(name).alias(f"metadata_{place}") for place, name in enumerate(metadata)]
     contents = documents.select("doc_id", F.struct(whole_text().alias("text"), *extras).alias("content"))
     found = lookup_measured(contents, chosen, "doc_id", "inner")
