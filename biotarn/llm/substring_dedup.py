@@ -39,34 +39,41 @@ def doubling_lengths(window: int, shortest: int) -> list[int]:
     return lengths
 
 
-def _extend(lengths: Sequence[int], doc_id: int, data: bytes, alive: np.ndarray | None = None) -> Iterator[tuple]:
-    """The windows of ``lengths[0]`` words to which the full windows that are still ``alive`` are tied."""
+def extend_windows(
+    lengths: Sequence[int], level: int, doc_id: int, data: bytes, alive: np.ndarray | None = None
+) -> Iterator[tuple]:
+    """The windows of ``lengths[level]`` words to which the full windows that are still ``alive`` are tied.
+
+    Every level builds its fingerprints up from the shortest length. So all levels tie windows alike,
+    and each run of this level lies within one run of the level before.
+    """
     words = word_prints(data)
     if len(words) < lengths[-1]:
         return
     prints = {lengths[0]: window_prints(words, lengths[0])}
-    for half, whole in pairwise(lengths[:-1]):
+    for half, whole in pairwise(lengths):
         prints[whole] = window_prints(prints[half], whole, half)
     full = window_prints(~words, lengths[-1])
     starts = np.arange(len(full)) if alive is None else np.flatnonzero(covered(unpack_spans(alive), len(full)))
     tied = starts
-    for whole, half in pairwise(reversed(lengths)):
+    for whole, half in pairwise(reversed(lengths[level:])):
         tied = minimizers(prints[half], whole - half + 1)[tied]
     first, count = equal_runs(tied)
     yield (
         doc_id,
         starts[first].astype(np.int32),
         (starts[first] + count).astype(np.int32),
-        prints[lengths[0]][tied[first]].view(np.int64),
+        prints[lengths[level]][tied[first]].view(np.int64),
         np.add.reduceat(full[starts], first).view(np.int64),
     )
 
 
-def _count_level(candidates: DataFrame, lengths: Sequence[int]) -> DataFrame:
+def _count_level(candidates: DataFrame, lengths: Sequence[int], level: int) -> DataFrame:
     """Per document, the full windows that are now known to be ``copied`` and those that stay ``alive``."""
-    listed = materialize(map_rows(candidates, partial(_extend, lengths), _WINDOWS))
+    listed = materialize(map_rows(candidates, partial(extend_windows, lengths, level), _WINDOWS))
     windows = listed.select("doc_id", F.inline(F.arrays_zip("start", "end", "key", "extensions")))
-    keys = ["key"] if len(lengths) > 1 else ["key", "extensions"]
+    doublings_left = len(lengths) - 1 - level
+    keys = ["key"] if doublings_left else ["key", "extensions"]
     holders = windows.groupBy(*keys).agg(
         F.min("doc_id").alias("first_doc"),
         F.max("doc_id").alias("last_doc"),
@@ -75,7 +82,7 @@ def _count_level(candidates: DataFrame, lengths: Sequence[int]) -> DataFrame:
     )
     repeated = lookup(windows, holders.where("first_doc < last_doc").drop("last_doc"), keys, "inner")
     copied, alive = F.lit(False), F.lit(True)
-    if len(lengths) <= 2:
+    if doublings_left <= 1:
         # The last doubling makes a row per word. Where all extensions of a window agree with those
         # in its first document, they are settled together instead.
         copied = (F.col("doc_id") > F.col("first_doc")) & (F.col("extensions") == F.col("first_extensions"))
@@ -111,7 +118,7 @@ def remove_copied_passages(documents: DataFrame, window: int = 50, shortest: int
     lengths = doubling_lengths(window, shortest)
     candidates, found = texts, []
     for level in range(len(lengths)):
-        verdicts = _count_level(candidates, lengths[level:])
+        verdicts = _count_level(candidates, lengths, level)
         found.append(verdicts.where(F.size("copied") > 0))
         survivors = verdicts.where(F.size("alive") > 0).select("doc_id", "alive")
         if survivors.isEmpty():

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from biotarn.llm.spans import merge_spans
-from biotarn.llm.substring_dedup import doubling_lengths, remove_copied_passages
+from biotarn.llm.substring_dedup import doubling_lengths, extend_windows, remove_copied_passages
 from tests.llm.support import corpus, overlapping_texts, prose, with_faulty_ids
 from tests.support.tables import assert_same_rows
 
@@ -30,6 +30,12 @@ def test_lengths_double_up_to_the_window():
     assert doubling_lengths(5, 8) == [5]
 
 
+def test_each_level_only_subdivides_the_runs_of_the_one_before():
+    data = " ".join(prose(random.Random(0), 3000)).encode()
+    short, middle, full = (set(next(extend_windows([13, 25, 50], level, 0, data))[1]) for level in range(3))
+    assert short < middle < full and len(short) < 3000 / 10
+
+
 @pytest.mark.parametrize(("window", "shortest"), [(50, 8), (21, 2), (1, 8)])
 def test_copied_windows_are_removed(spark, window, shortest):
     texts = overlapping_texts(seed=window)
