@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from biotarn.llm import queries
+from biotarn.operators import joins
 from biotarn.plain_sql import statement
 from biotarn.runtime.scratch import materialize
 from tests.llm.support import AWKWARD_TEXTS, corpus, vocabulary
@@ -39,8 +40,9 @@ def test_held_out_documents_are_classified(spark, medium_lake, job, label, fold,
     assert len(rows) == len(load(medium_lake, "documents")) and sum(right) / len(right) >= accuracy
 
 
-def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
+def test_each_stage_acts_on_what_the_last_one_kept_even_if_nothing_fits_a_broadcast(spark, tmp_path, monkeypatch):
     vocabulary(queries.PIECE_MODEL)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     story = " ".join(f"word{at}" for at in range(50_000))
     texts = [*chatter(300), story, story + " ", "Once " + story, *AWKWARD_TEXTS, "no id", "twice", "twice"]
     docs = corpus(spark, texts, [*range(311), None, 311, 311], ["a", "b"] * 157)
