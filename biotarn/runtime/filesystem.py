@@ -97,17 +97,16 @@ def draft_folder(spark: SparkSession, parent: str, keep_on_failure: bool = False
 
 
 @contextmanager
-def publishing(spark: SparkSession, path: str, only_with: str | None = None) -> Iterator[str]:
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a draft folder to write to, which becomes the new ``path`` when the block succeeds.
 
-    The draft is discarded instead if the block fails or no name in it matches the glob ``only_with``.
+    The draft is discarded instead if the block fails.
     """
     if exists(spark, path):
         raise FileExistsError(f"{path} exists already")
     with draft_folder(spark, posixpath.dirname(qualified(spark, path))) as draft:
         yield draft
-        if only_with is None or has_child(spark, draft, only_with):
-            rename_folder(spark, draft, path)
+        rename_folder(spark, draft, path)
 
 
 def folder_until_exit(spark: SparkSession, parent: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from biotarn.operators import joins, ordinals, ranking
 from biotarn.operators.columns import union_by_name
 from tests.support import by_hand
-from tests.support.plans import executed_plan
+from tests.support.plans import executed_plan, plan
 from tests.support.tables import assert_same_rows, records
 
 
@@ -86,3 +86,20 @@ def test_rows_are_narrowed_only_by_keys_that_fit_a_broadcast(spark, monkeypatch,
 def test_a_union_fills_missing_columns_and_widens_clashing_ones(spark):
     tables = [spark.sql("SELECT 1 AS n, 7 AS code"), spark.sql("SELECT 0.5D AS n, 'S-1' AS code, true AS flag")]
     assert_same_rows(union_by_name(tables), [(1.0, "7", None), (0.5, "S-1", True)])
+
+
+@pytest.mark.parametrize(("limit", "join"), [(2**20, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_a_measured_lookup_is_a_shuffle_beyond_the_broadcast_limit(spark, configure, monkeypatch, limit, join):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    rows, table = spark.range(6), spark.range(4).withColumn("twice", F.col("id") * 2)
+    found = joins.lookup_measured(rows, table, "id")
+    assert join in plan(found)
+    assert_same_rows(found, [(n, 2 * n if n < 4 else None) for n in range(6)])
+    assert_same_rows(joins.lookup_measured(rows, table, "id", "left_anti"), [(4,), (5,)])
+
+
+def test_running_totals_cross_ranges(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    totals = ordinals.with_total_before(spark.range(1000), [F.desc("id")], "id", "before")
+    assert_same_rows(totals, [(n, sum(range(n + 1, 1000))) for n in range(1000)])

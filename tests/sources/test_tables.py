@@ -90,6 +90,17 @@ def test_intermediate_tables_go_to_the_shared_folder_and_leave_with_their_scope(
     assert not any(file.exists() for file in files)
 
 
+def test_a_step_can_keep_its_result_and_free_what_led_to_it(spark):
+    steps = []
+
+    def compute():
+        steps.append(scratch.materialize(spark.range(9)))
+        return steps[0].where("id < 2")
+
+    assert_same_rows(scratch.keeping_only(spark, compute), [(0,), (1,)])
+    assert not any(Path(uri.removeprefix("file://")).exists() for uri in steps[0].inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.biotarn.unset")
     monkeypatch.setattr(scratch, "is_local", lambda _: False)
