@@ -26,7 +26,8 @@ from tokenizers import Tokenizer
 T = TypeVar("T")
 
 _IDLE_SECONDS = 15
-_WORDS_AT_ONCE = 2**13
+_WORDS_AT_ONCE = 2**11
+_SLICE_BYTES = 2**20
 _CACHE_BYTES = 64 * 2**20
 _BYTES_PER_ENTRY = 160
 
@@ -55,21 +56,33 @@ def read_vocabulary(name: str, folder: str | None = None) -> bytes:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
-def limit_threads() -> None:
-    """Let the library encode batches on the task's cores, two threads at least, instead of on all the machine's."""
+def prepare_worker() -> None:
+    """Encode on the task's cores, two threads at least, and take Arrow's memory from a pool that can give it back."""
+    pa.set_memory_pool(pa.system_memory_pool())
     task = TaskContext.get()
     os.environ.setdefault("RAYON_NUM_THREADS", str(max(2, task.cpus() if task else 0)))
 
 
+def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in non-empty batches of about a megabyte, since encoding needs some thirty times a batch's size."""
+    for batch in filter(len, batches):
+        step = max(1, len(batch) * _SLICE_BYTES // batch.nbytes)
+        yield from (batch.slice(start, step) for start in range(0, len(batch), step))
+
+
 def kept_while_used(build: Callable[[bytes], T]) -> Callable[[bytes], T]:
     """Remember the last result between a worker's tasks. Workers outlive their job, so drop it once it lies idle."""
     cached, timers = lru_cache(maxsize=1)(build), []
 
+    def drop() -> None:
+        cached.cache_clear()
+        pa.system_memory_pool().release_unused()
+
     @wraps(build, updated=())
     def get(content: bytes) -> T:
         while timers:
             timers.pop().cancel()
-        timers.append(timer := Timer(_IDLE_SECONDS, cached.cache_clear))
+        timers.append(timer := Timer(_IDLE_SECONDS, drop))
         timer.daemon = True
         timer.start()
         return cached(content)
@@ -91,12 +104,13 @@ class WordCache:
     def encode(self, texts: pa.ListArray) -> list[np.ndarray]:
         """The ids of each text, which is given as the list of its words. Python only sees the distinct ones."""
         words = texts.flatten().dictionary_encode()
-        packed = pa.array(self._look_up(words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
+        distinct = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        packed = pa.array(self._look_up(distinct), pa.large_binary())
         _, ends, ids = packed.take(words.indices).buffers()
         bounds = np.frombuffer(ends, np.int64)[texts.offsets.to_numpy()].tolist()
         return [np.frombuffer(ids[start:end], np.int32) for start, end in pairwise(bounds)]
 
-    def _look_up(self, words: Sequence[str]) -> list[bytes]:
+    def _look_up(self, words: Sequence[bytes]) -> list[bytes]:
         if self._bytes > self._max_bytes:
             self._young, self._old, self._bytes = {}, self._young, 0
         found = list(map(self._young.get, words))
@@ -106,7 +120,7 @@ class WordCache:
         unknown = [at for at in absent if found[at] is None]
         for start in range(0, len(unknown), _WORDS_AT_ONCE):
             places = unknown[start : start + _WORDS_AT_ONCE]
-            for at, ids in zip(places, self._encode([words[at] for at in places])):
+            for at, ids in zip(places, self._encode([words[at].decode() for at in places])):
                 found[at] = array("i", ids).tobytes()
         for at in absent:
             self._young[words[at]] = found[at]
@@ -161,7 +175,7 @@ def _word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], Iterator[list[i
 @kept_while_used
 def text_encoder(definition: bytes) -> Callable[[pa.StringArray], Iterable[np.ndarray]]:
     """A function from texts to all their ids, without added special tokens. A worker builds it once."""
-    limit_threads()
+    prepare_worker()
     tokenizer, settings = Tokenizer.from_buffer(definition), json.loads(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()

@@ -22,7 +22,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
 from biotarn.llm.corpus import whole_text
-from biotarn.llm.encoding import WordCache, kept_while_used, limit_threads
+from biotarn.llm.encoding import WordCache, kept_while_used, prepare_worker, small_batches
 from biotarn.runtime.tasks import map_partitions, rows_of
 
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -30,6 +30,7 @@ MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 _Piece = ModelProto.SentencePiece
 _WORD_END = re.compile(f"[^{MARKER}]{MARKER}")
 _TEXTS_AT_ONCE = 32
+_CACHE_BYTES = 40 * 2**20
 
 
 def _normaliser(model: ModelProto) -> normalizers.Normalizer:
@@ -63,7 +64,9 @@ def _byte_pairs(model: ModelProto) -> models.Model:
     # Of merges with equal scores, such as those of spaces, SentencePiece takes the leftmost, which grows first.
     merges.sort(key=lambda merge: (-scores["".join(merge)], -len(merge[0])))
     ids, spec = {piece.piece: number for number, piece in enumerate(model.pieces)}, model.trainer_spec
-    return models.BPE(ids, merges, unk_token=spec.unk_piece, fuse_unk=True, byte_fallback=spec.byte_fallback)
+    return models.BPE(
+        ids, merges, cache_capacity=0, unk_token=spec.unk_piece, fuse_unk=True, byte_fallback=spec.byte_fallback
+    )
 
 
 def parse_model(content: bytes) -> ModelProto:
@@ -99,7 +102,7 @@ class PieceCodec:
     """A rebuilt tokenizer that encodes each normalised word once, and has SentencePiece confirm its ids."""
 
     def __init__(self, content: bytes):
-        limit_threads()
+        prepare_worker()
         model = parse_model(content)
         self._tokenizer = rebuild_tokenizer(model)
         self._normalise, self._tokenizer.normalizer = self._tokenizer.normalizer.normalize_str, None
@@ -108,7 +111,7 @@ class PieceCodec:
         rules = model.normalizer_spec
         rules.precompiled_charsmap, rules.add_dummy_prefix, rules.remove_extra_whitespaces = b"", False, False
         original = SentencePieceProcessor(model_proto=model.SerializeToString())
-        self._cache = WordCache(partial(_encode_checked, self._tokenizer, original))
+        self._cache = WordCache(partial(_encode_checked, self._tokenizer, original), _CACHE_BYTES)
 
     def encode(self, texts: Iterable[str]) -> Iterator[tuple[np.ndarray, bool]]:
         """The ids of each text, and whether both libraries agree on them. If not, they are SentencePiece's."""
@@ -132,7 +135,7 @@ _codec = kept_while_used(PieceCodec)
 
 
 def _encode_batches(model: bytes, round_trip: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable[tuple]]:
-    for batch in filter(len, batches):
+    for batch in small_batches(batches):
         doc_ids, texts = zip(*rows_of(batch))
         encoded, parity = zip(*_codec(model).encode(texts))
         same = map(str.__eq__, texts, _codec(model).decode(encoded)) if round_trip else [None] * len(texts)
@@ -140,7 +143,7 @@ def _encode_batches(model: bytes, round_trip: bool, batches: Iterator[pa.RecordB
 
 
 def _decode_batches(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable[tuple]]:
-    for batch in filter(len, batches):
+    for batch in small_batches(batches):
         doc_ids, encoded = zip(*rows_of(batch))
         yield zip(doc_ids, _codec(model).decode(encoded))
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from biotarn.llm.corpus import identified_texts
-from biotarn.llm.encoding import text_encoder
+from biotarn.llm.encoding import small_batches, text_encoder
 from biotarn.operators.ordinals import with_total_before
 from biotarn.runtime import filesystem
 from biotarn.runtime.scratch import materialize
@@ -44,7 +44,7 @@ def _write_parts(
     def encoded(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         return zip(batch["doc_id"].to_pylist(), text_encoder(definition)(batch["text"]))
 
-    documents, end = chain.from_iterable(map(encoded, filter(len, batches))), end_id.to_bytes(id_bytes, "little")
+    documents, end = chain.from_iterable(map(encoded, small_batches(batches))), end_id.to_bytes(id_bytes, "little")
     for first in documents:
         part, doc_ids, offsets = f"{first[0]:019d}-{uuid.uuid4().hex[:12]}", [], [0]
         with folder.create(f"{part}.tokens") as stream:

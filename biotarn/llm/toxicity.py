@@ -61,12 +61,12 @@ def _cue_sets(data: bytes) -> Iterator[set[str]]:
 
 
 def _list_cues(confirmed: bool, data: bytes) -> Iterator[tuple]:
-    yield confirmed, sorted(set().union(*_cue_sets(data)))
+    yield confirmed, " ".join(set().union(*_cue_sets(data))) or None
 
 
 def _leaning_cues(examples: DataFrame, n_confirmed: int, n_unlabelled: int, prior: float, most: int) -> list[str]:
     """The cues with the firmest evidence that texts which have them are toxic far more often than the prior says."""
-    counts = examples.select("confirmed", F.explode("cues").alias("cue")).groupBy("cue")
+    counts = examples.select("confirmed", F.explode(F.split("cues", " ")).alias("cue")).groupBy("cue")
     counts = counts.agg(F.count_if("confirmed").alias("hits"), F.count("*").alias("n"))
     # The share of a cue's examples that would be confirmed ones if it multiplied the odds by just three.
     weight = n_confirmed * 3 / (1 + 2 * prior)
@@ -120,14 +120,14 @@ def train_toxicity(
         return sample_texts(texts, texts.select("doc_id"), max_examples).select(F.lit(is_confirmed), text_bytes())
 
     both = bounded(confirmed, True).union(bounded(unlabelled, False))
-    examples = materialize(map_rows(both, _list_cues, "confirmed boolean, cues array<string>"))
+    examples = materialize(map_rows(both, _list_cues, "confirmed boolean, cues string"))
     n_confirmed, n_unlabelled = examples.agg(F.count_if("confirmed"), F.count_if(~F.col("confirmed"))).first()
     if not n_confirmed or not n_unlabelled:
         return ToxicityModel(float(np.log(prior / (1 - prior))), {})
     places = {cue: at for at, cue in enumerate(_leaning_cues(examples, n_confirmed, n_unlabelled, prior, max_cues))}
 
-    def as_places(is_confirmed: bool, cues: list[str]) -> Iterator[tuple]:
-        yield is_confirmed, sorted(places[cue] for cue in places.keys() & cues)
+    def as_places(is_confirmed: bool, cues: str | None) -> Iterator[tuple]:
+        yield is_confirmed, sorted(places[cue] for cue in places.keys() & (cues or "").split(" "))
 
     rows = rows_of(map_rows(examples, as_places, "confirmed boolean, places array<int>").toArrow())
     rows = sorted(rows, key=lambda row: (not row[0], row[1].tobytes()))
