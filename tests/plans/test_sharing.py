@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import itertools
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
