@@ -30,7 +30,8 @@ MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 _Piece = ModelProto.SentencePiece
 _WORD_END = re.compile(f"[^{MARKER}]{MARKER}")
 _TEXTS_AT_ONCE = 32
-_CACHE_BYTES = 20 * 2**20
+# A smaller cache costs time, and a larger one memory beside the executor's heap.
+_CACHE_BYTES = 30 * 2**20
 
 
 def _normaliser(model: ModelProto) -> normalizers.Normalizer:
