@@ -10,7 +10,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, wraps
 from itertools import pairwise
 from pathlib import Path
@@ -22,14 +22,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from tokenizers import Tokenizer
+from xxhash import xxh32_intdigest
 
 T = TypeVar("T")
 
 _IDLE_SECONDS = 15
 _WORDS_AT_ONCE = 2**11
 _SLICE_BYTES = 2**20
-_CACHE_BYTES = 64 * 2**20
-_BYTES_PER_ENTRY = 160
+# A smaller cache costs time, and a larger one memory beside the executor's heap.
+_CACHE_BYTES = 16 * 2**20
 
 # A run of Latin-1 letters and then a run of marks, which each of the splits below parts just there.
 _PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]*)([!#$%&*,.:;?]*)")
@@ -90,42 +91,96 @@ def kept_while_used(build: Callable[[bytes], T]) -> Callable[[bytes], T]:
     return get
 
 
+class _Strings:
+    """A growing list of byte strings in one buffer."""
+
+    def __init__(self):
+        self._data, self._ends = bytearray(), array("q", [0])
+
+    def __len__(self) -> int:
+        return len(self._ends) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + self._ends.itemsize * len(self)
+
+    def extend(self, strings: pa.LargeBinaryArray) -> None:
+        ends = np.cumsum(pc.binary_length(strings).to_numpy())
+        self._ends.frombytes((len(self._data) + ends).tobytes())
+        self._data += strings.buffers()[2][: ends[-1]]
+
+    def take(self, places: np.ndarray) -> pa.LargeBinaryArray:
+        buffers = [None, pa.py_buffer(self._ends), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).take(places)
+
+
+class _Generation:
+    """Words with their packed ids, found through sorted hashes. It takes a quarter of the memory of a dict."""
+
+    def __init__(self):
+        self._hashes, self._places = np.empty(0, np.uint32), np.empty(0, np.int32)
+        self._words, self._ids = _Strings(), _Strings()
+
+    @property
+    def nbytes(self) -> int:
+        return sum(part.nbytes for part in (self._hashes, self._places, self._words, self._ids))
+
+    def find(self, hashes: np.ndarray, words: pa.LargeBinaryArray) -> tuple[np.ndarray, pa.LargeBinaryArray]:
+        """Which of the words are here, and their ids. A word that only shares its hash with one is not."""
+        at = np.searchsorted(self._hashes, hashes)
+        found = np.flatnonzero(at < len(self._hashes))
+        found = found[self._hashes[at[found]] == hashes[found]]
+        places = self._places[at[found]]
+        same = pc.equal(self._words.take(places), words.take(found)).to_numpy(zero_copy_only=False)
+        return found[same], self._ids.take(places[same])
+
+    def add(self, hashes: np.ndarray, words: pa.LargeBinaryArray, ids: pa.LargeBinaryArray) -> None:
+        """Take in words that come in the order of their hashes."""
+        if len(words):
+            at = np.searchsorted(self._hashes, hashes)
+            self._hashes = np.insert(self._hashes, at, hashes)
+            self._places = np.insert(self._places, at, len(self._words) + np.arange(len(words)))
+            self._words.extend(words)
+            self._ids.extend(ids)
+
+
 class WordCache:
     """The ids of recent words, in bounded memory.
 
-    There are two generations. When the young one is full it becomes the old one, and only the words
-    that come up again are carried over from there.
+    There are two generations of about ``max_bytes``. When the young one is full it becomes the old one,
+    and only the words that come up again are carried over from there.
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], max_bytes: int = _CACHE_BYTES):
         self._encode, self._max_bytes = encode, max_bytes
-        self._young, self._old, self._bytes = {}, {}, 0
+        self._young, self._old = _Generation(), _Generation()
 
     def encode(self, texts: pa.ListArray) -> list[np.ndarray]:
         """The ids of each text, which is given as the list of its words. Python only sees the distinct ones."""
         words = texts.flatten().dictionary_encode()
-        distinct = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        packed = pa.array(self._look_up(distinct), pa.large_binary())
-        _, ends, ids = packed.take(words.indices).buffers()
+        _, ends, ids = self._look_up(words.dictionary.cast(pa.large_binary())).take(words.indices).buffers()
         bounds = np.frombuffer(ends, np.int64)[texts.offsets.to_numpy()].tolist()
         return [np.frombuffer(ids[start:end], np.int32) for start, end in pairwise(bounds)]
 
-    def _look_up(self, words: Sequence[bytes]) -> list[bytes]:
-        if self._bytes > self._max_bytes:
-            self._young, self._old, self._bytes = {}, self._young, 0
-        found = list(map(self._young.get, words))
-        absent = [at for at, ids in enumerate(found) if ids is None]
-        for at in absent:
-            found[at] = self._old.pop(words[at], None)
-        unknown = [at for at in absent if found[at] is None]
-        for start in range(0, len(unknown), _WORDS_AT_ONCE):
-            places = unknown[start : start + _WORDS_AT_ONCE]
-            for at, ids in zip(places, self._encode([words[at].decode() for at in places])):
-                found[at] = array("i", ids).tobytes()
-        for at in absent:
-            self._young[words[at]] = found[at]
-            self._bytes += _BYTES_PER_ENTRY + len(words[at]) + len(found[at])
-        return found
+    def _look_up(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        if self._young.nbytes > self._max_bytes:
+            self._young, self._old = _Generation(), self._young
+        hashes = np.fromiter(map(xxh32_intdigest, words.to_numpy(zero_copy_only=False)), np.uint32, len(words))
+        waiting, settled, packed = np.argsort(hashes), [], []
+        for find in self._young.find, self._old.find, self._encode_anew:
+            found, ids = find(hashes[waiting], words.take(waiting))
+            if find != self._young.find:
+                self._young.add(hashes[waiting[found]], words.take(waiting[found]), ids)
+            settled.append(waiting[found])
+            packed.append(ids)
+            waiting = np.delete(waiting, found)
+        return pa.concat_arrays(packed).take(np.argsort(np.concatenate(settled)))
+
+    def _encode_anew(self, hashes: np.ndarray, words: pa.LargeBinaryArray) -> tuple[np.ndarray, pa.LargeBinaryArray]:
+        texts = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        parts = (texts[start : start + _WORDS_AT_ONCE] for start in range(0, len(texts), _WORDS_AT_ONCE))
+        packed = [array("i", ids).tobytes() for part in parts for ids in self._encode(part)]
+        return np.arange(len(hashes)), pa.array(packed, pa.large_binary())
 
 
 def encodes_wordwise(definition: dict) -> bool:

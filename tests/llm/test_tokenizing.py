@@ -60,6 +60,16 @@ def test_the_cache_encodes_a_word_again_only_after_two_generations():
     assert sorted(asked) == ["a", "bb", "bb", "ccc"]
 
 
+@pytest.mark.parametrize("max_bytes", [1, 500, 10**6])
+def test_the_cache_tells_apart_words_with_one_hash(monkeypatch, max_bytes):
+    monkeypatch.setattr("biotarn.llm.encoding.xxh32_intdigest", len)
+    cache, draw = WordCache(lambda words: [list(word.encode()) for word in words], max_bytes), random.Random(0)
+    for n_words in [0, *range(40), 0]:
+        words = ["".join(draw.choices("abé", k=draw.randrange(4))) for _ in range(n_words)]
+        (ids,) = cache.encode(pa.array([words], pa.list_(pa.string())))
+        assert bytes(ids.tolist()) == "".join(words).encode()
+
+
 @settings(database=None, deadline=None, max_examples=300)
 @given(any_text)
 def test_encoding_word_by_word_changes_nothing(word_tokenizer, text):
