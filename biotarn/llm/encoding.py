@@ -59,16 +59,21 @@ def read_vocabulary(name: str, folder: str | None = None) -> bytes:
 
 def prepare_worker() -> None:
     """Encode on the task's cores, two threads at least, and take Arrow's memory from a pool that can give it back."""
+    pa.default_memory_pool().release_unused()
     pa.set_memory_pool(pa.system_memory_pool())
     task = TaskContext.get()
     os.environ.setdefault("RAYON_NUM_THREADS", str(max(2, task.cpus() if task else 0)))
 
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows in non-empty batches of about a megabyte, since encoding needs some thirty times a batch's size."""
+    """The rows in non-empty batches of about a megabyte, since encoding needs some thirty times a batch's size.
+
+    What it frees goes back to the system, or one long text would set the worker's size for good.
+    """
     for batch in filter(len, batches):
         step = max(1, len(batch) * _SLICE_BYTES // batch.nbytes)
         yield from (batch.slice(start, step) for start in range(0, len(batch), step))
+        pa.system_memory_pool().release_unused()
 
 
 def kept_while_used(build: Callable[[bytes], T]) -> Callable[[bytes], T]:
