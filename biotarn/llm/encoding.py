@@ -172,20 +172,21 @@ class WordCache:
             self._young, self._old = _Generation(), self._young
         hashes = np.fromiter(map(xxh32_intdigest, words.to_numpy(zero_copy_only=False)), np.uint32, len(words))
         waiting, settled, packed = np.argsort(hashes), [], []
-        for find in self._young.find, self._old.find, self._encode_anew:
-            found, ids = find(hashes[waiting], words.take(waiting))
-            if find != self._young.find:
-                self._young.add(hashes[waiting[found]], words.take(waiting[found]), ids)
+        for generation in self._young, self._old:
+            found, ids = generation.find(hashes[waiting], words.take(waiting))
             settled.append(waiting[found])
             packed.append(ids)
             waiting = np.delete(waiting, found)
+        settled.append(waiting)
+        packed.append(self._encode_anew(words.take(waiting)))
+        for places, ids in zip(settled[1:], packed[1:]):
+            self._young.add(hashes[places], words.take(places), ids)
         return pa.concat_arrays(packed).take(np.argsort(np.concatenate(settled)))
 
-    def _encode_anew(self, hashes: np.ndarray, words: pa.LargeBinaryArray) -> tuple[np.ndarray, pa.LargeBinaryArray]:
+    def _encode_anew(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         texts = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
         parts = (texts[start : start + _WORDS_AT_ONCE] for start in range(0, len(texts), _WORDS_AT_ONCE))
-        packed = [array("i", ids).tobytes() for part in parts for ids in self._encode(part)]
-        return np.arange(len(hashes)), pa.array(packed, pa.large_binary())
+        return pa.array([array("i", ids).tobytes() for part in parts for ids in self._encode(part)], pa.large_binary())
 
 
 def encodes_wordwise(definition: dict) -> bool:
