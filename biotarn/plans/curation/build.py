@@ -73,7 +73,8 @@ def fingerprinted_deliveries(manifest: DataFrame, raw: RawData) -> DataFrame:
     """
     tables = {REGISTER: raw.register_rows, OLINK: raw.protein_rows, METABOLON: raw.sheet_rows}
     files = [digest_by(rows, "file_path").withColumn("source", F.lit(source)) for source, rows in tables.items()]
-    delivered = datasets(manifest).join(reduce(DataFrame.union, files), ["file_path", "source"])
+    # A manifest packs so tightly that its size on disk would pass for a broadcast long after its rows fit one.
+    delivered = datasets(manifest).hint("merge").join(reduce(DataFrame.union, files), ["file_path", "source"])
 
     texts = raw.meta_files.select(F.col("file_path").alias("meta_file"), F.md5("file_text").alias("text"))
     meta_files = digest_by(lookup(targets(manifest).select("file_path", "meta_file"), texts, "meta_file"), "file_path")
@@ -141,7 +142,9 @@ def list_documents(lake: Lake, built: DataFrame) -> DataFrame:
     keys = DATASET, SUBJECT, "event_date", "pat_code", "data_id", "OlinkID", "CHEMICAL_NAME"
     event = {SUBJECT: F.col(SUBJECT), "event_date": F.col("event_date").try_cast("date")}
     event |= {code: F.col(code) for code in ("pat_code", "data_id")}
-    return lookup(_gold_fields(lake, built, *keys), built, "gold_file", "inner").select(
+    # Spark takes the documents to be as small as the list of their files, and an inner join would broadcast them.
+    # Each of them has a target, so a left join gives the same rows.
+    return lookup(_gold_fields(lake, built, *keys), built, "gold_file").select(
         "gold_path",
         "index_name",
         "dataset_filename",

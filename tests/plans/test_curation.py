@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from biotarn.model import register
 from biotarn.model.indices import VARIABLE_ATTRIBUTES
-from biotarn.model.manifest import of_source
-from biotarn.plans.curation import queries
+from biotarn.model.manifest import of_source, ranked_members
+from biotarn.plans.curation import build, queries
 from biotarn.plans.curation.publishing import Publisher
 from biotarn.plans.curation.register_events import HEALTH_EVENTS, health_events
 from biotarn.sources.lake import Lake
@@ -20,6 +20,7 @@ from biotarn.sources.tables import SCHEMAS, read_table
 from biotarn.sources.versioned import VersionedTable
 from tests.support import by_hand
 from tests.support.files import bulk_text, lines, parts, put, snapshot, stopped_before_placing
+from tests.support.plans import plan, rows_moved
 from tests.support.tables import assert_same_rows, load, write_tables
 
 
@@ -270,3 +271,24 @@ def test_gold_keeps_the_row_order_of_a_long_register_so_that_corrections_come_la
     Publisher(Lake(spark, str(tmp_path))).publish_rows(HEALTH_EVENTS, registers, health_events(rows.withColumns(cells)))
     assert len(parts(tmp_path, "lake/3_gold/**")) > 1
     assert [int(event["pat_code"]) for event in _gold(tmp_path, "health_events")] == list(range(1, 20_001))
+
+
+def test_gold_documents_are_not_broadcast_however_few_their_files(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    gold = tmp_path / "lake" / "3_gold"
+    gold.mkdir(parents=True)
+    (gold / "0.ndjson").write_text("".join(f'{{"index":{{}}}}\n{{"subject_id":"p{n}"}}\n' for n in range(5000)))
+    path = F.format_string("/lake/3_gold/%d.ndjson", "id")
+    built = spark.range(200).withColumns(
+        {"gold_path": path, "gold_file": path, "kind": F.lit("events"), "index_name": F.lit("x--events")}
+    )
+    documents = build.list_documents(Lake(spark, str(tmp_path)), built)
+    assert rows_moved(documents, "Broadcast") <= 200
+    expected = [("/lake/3_gold/0.ndjson", "x--events", None, f"p{n}", None, None, None, None) for n in range(5000)]
+    assert_same_rows(documents, expected)
+
+
+def test_the_manifest_and_the_members_are_not_broadcast_for_their_size_on_disk(spark, demo):
+    raw = build.RawData.read(spark, demo)
+    assert "BuildLeft" not in plan(build.fingerprinted_deliveries(read_table(spark, demo, "manifest"), raw))
+    assert "Broadcast" not in plan(ranked_members(raw.project_members))

@@ -28,6 +28,12 @@ def executed_plan(rows: DataFrame) -> str:
     return plan(rows)
 
 
+def rows_moved(rows: DataFrame, by: str) -> int:
+    """Run the plan, and tell the most rows that one ``Shuffle`` or ``Broadcast`` carried, to three digits."""
+    counts = re.findall(rf"{by}QueryStage .*rowCount=([\d.E+]+)", executed_plan(rows))
+    return int(max(map(float, counts), default=0))
+
+
 def shuffles_of(rows: DataFrame, column: str) -> int:
     """How many shuffles of the plan carry a column."""
     return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan(rows)))
