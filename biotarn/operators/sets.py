@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biotarn.operators.joins import lookup
+from biotarn.runtime.scratch import materialize
 
 TILE_SIDE = 64
 PAIR = ("set_id_a", "set_id_b")
 
+_WORD_BITS = 64
+
 
 def set_sizes(members: DataFrame) -> DataFrame:
     """``set_id`` and ``size``."""
@@ -87,22 +90,53 @@ def representatives(members: DataFrame) -> DataFrame:
     return lookup(digests, least, identity).select("set_id", "representative")
 
 
+def _label_slots(labels: DataFrame, members: DataFrame) -> DataFrame:
+    """Per ``label``: ``n_sets``, its own ``bit`` of a ``word``, and the ``base`` that outweighs its other sets, if any.
+
+    Labels lie side by side if they have the same base or are both widespread, so a set's labels fill few words.
+    """
+    sized = lookup(labels, set_sizes(members), "set_id").fillna({"size": 0})
+    largest = F.max(F.struct("size", "set_id"))
+    totals = sized.groupBy("label").agg(
+        F.count("*").alias("n_sets"), F.when(2 * largest["size"] > F.sum("size"), largest).alias("largest")
+    )
+    slots = totals.orderBy("largest", F.desc("n_sets"), "label").withColumn("slot", F.monotonically_increasing_id())
+    return materialize(slots).select(
+        "label",
+        "n_sets",
+        F.col("largest.set_id").alias("base"),
+        F.coalesce("largest.size", F.lit(0)).alias("base_size"),
+        F.expr(f"slot DIV {_WORD_BITS}").alias("word"),
+        (F.col("slot") % _WORD_BITS).cast("int").alias("bit"),
+    )
+
+
+def _masks_of_members(members: DataFrame, masks: DataFrame) -> DataFrame:
+    """Per ``member``, ``word`` and ``base``, the ``mask`` of the labels that any of the member's sets has."""
+    met = lookup(members, masks, "set_id", "inner")
+    return met.groupBy("member", "word", "base").agg(F.bit_or("mask").alias("mask"))
+
+
 def union_sizes(labels: DataFrame, members: DataFrame) -> DataFrame:
     """``label``, ``n_sets`` and ``n_members`` in the union of the sets in distinct ``(label, set_id)`` rows.
 
-    A label's largest set counts by its size alone; only the members of its other sets are listed,
-    to see which of them are new. So one huge set is never copied once for each of its labels.
+    Members are not paired with labels. Each label is a bit, so a member moves once for up to 64 labels of
+    a set, and counts for the bits that any of its sets has. A set that outweighs all of a label's other sets
+    counts by its size alone, and they add the members that it lacks. So one huge set is not copied at all.
     """
-    sized = lookup(labels, set_sizes(members), "set_id").fillna({"size": 0})
-    largest = (
-        sized.groupBy("label")
-        .agg(F.count("*").alias("n_sets"), F.max(F.struct("size", "set_id")).alias("largest"))
-        .select("label", "n_sets", "largest.size", F.col("largest.set_id").alias("largest"))
+    slots = _label_slots(labels, members)
+    listed = lookup(labels, slots, "label").where(~F.col("set_id").eqNullSafe(F.col("base")))
+    masks = listed.groupBy("set_id", "word", "base").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("mask"))
+    masks = materialize(masks)
+    whole, beside = (_masks_of_members(members, masks.where(test)) for test in ("base IS NULL", "base IS NOT NULL"))
+    new = lookup(beside, members.withColumnRenamed("set_id", "base"), ["base", "member"], "left_anti")
+    alike = whole.unionByName(new).groupBy("word", "mask").agg(F.count("*").alias("weight"))
+    added = (
+        alike.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
+        .where(F.bit_get("mask", "bit") == 1)
+        .groupBy("word", "bit")
+        .agg(F.sum("weight").alias("added"))
     )
-    others = lookup(labels, largest.select("label", "largest"), "label").where(F.col("set_id") != F.col("largest"))
-    listed = lookup(members, others, "set_id", "inner").select("label", "largest", "member").distinct()
-    new = lookup(listed, members.withColumnRenamed("set_id", "largest"), ["largest", "member"], "left_anti")
-    added = new.groupBy("label").agg(F.count("*").alias("added"))
-    return largest.join(added, "label", "left").select(
-        "label", "n_sets", (F.col("size") + F.coalesce("added", F.lit(0))).alias("n_members")
+    return slots.join(added, ["word", "bit"], "left").select(
+        "label", "n_sets", (F.col("base_size") + F.coalesce("added", F.lit(0))).alias("n_members")
     )

@@ -12,7 +12,7 @@ from biotarn.model.descriptors import current_descriptors, field, numbered, numb
 from biotarn.model.indices import ANALYTES, DATASET, DATATYPE, EVENTS, cohorts, view
 from biotarn.operators.joins import lookup
 from biotarn.operators.sets import representatives, union_sizes
-from biotarn.runtime.scratch import materialize_all
+from biotarn.runtime.scratch import materialize, materialize_all
 
 
 def describe_datasets(index_docs: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def reach_of_analytes(index_docs: DataFrame) -> DataFrame:
     )
     listed, members = materialize_all(listed.distinct(), cohorts(index_docs, EVENTS))
     datasets_of_analytes = listed.select(F.col("label").alias("set_id"), F.col("set_id").alias("member"))
-    panels = representatives(datasets_of_analytes).select(
+    panels = materialize(representatives(datasets_of_analytes)).select(
         F.col("set_id").alias("analyte"), F.col("representative").alias("label")
     )
     reach = _reach(lookup(listed, panels.select("label").distinct(), "label", "left_semi"), members)

@@ -13,6 +13,7 @@ from biotarn.operators import sets
 from biotarn.operators.components import connected_components
 from biotarn.operators.similarity import similarity_links
 from biotarn.runtime.scratch import materialize
+from tests.support.plans import rows_moved
 from tests.support.tables import assert_same_rows
 
 
@@ -84,6 +85,16 @@ def test_unions_count_each_member_once(spark, families, members):
     assert_same_rows(sets.union_sizes(rows, members), [(name, len(labels[name]), len(unions[name])) for name in labels])
 
 
+def test_unions_do_not_move_a_member_once_for_each_label(spark, families, members):
+    draw = random.Random(4)
+    labels = {n: draw.sample(sorted(families), 20 if n % 10 else 2) for n in range(300)}
+    rows = spark.createDataFrame([(label, name) for label in labels for name in labels[label]], ["label", "set_id"])
+    expected = [(n, len(names), len(set().union(*map(families.get, names)))) for n, names in labels.items()]
+    sizes = sets.union_sizes(rows, members)
+    assert_same_rows(sizes, expected)
+    assert 0 < rows_moved(sizes, "Shuffle") < sum(size for *_, size in expected) / 10
+
+
 @pytest.mark.parametrize("tasks", ["1", "16"])
 def test_components_of_a_long_chain_a_hub_and_a_loner(spark, configure, tasks):
     configure({"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
