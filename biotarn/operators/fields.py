@@ -15,6 +15,9 @@ from biotarn.runtime.scratch import checkpoint
 
 CONTAINERS = ("object", "list")
 
+# The column in which a table may keep the outcome of may_be_nested. It is null where that is not known.
+NESTING = "may_be_nested"
+
 
 def column_name(key: str) -> str:
     """The column that holds a field: ``dataset.filename`` becomes ``dataset_filename``."""
@@ -43,6 +46,13 @@ def may_be_nested() -> Column:
     return F.col("body").contains("[") | F.ltrim("body", F.lit("{")).contains("{")
 
 
+def possibly_nested(documents: DataFrame) -> DataFrame:
+    """The documents that :func:`may_be_nested`. If their table keeps that as a column, the scan skips the others."""
+    if NESTING in documents.columns:
+        documents = documents.where(F.col(NESTING) | F.col(NESTING).isNull())
+    return documents.where(may_be_nested())
+
+
 def _children(parents: DataFrame, parent: Column) -> DataFrame:
     """One row per member or item of a variant, with its ``key`` or ``pos``, ``value`` and ``value_type``."""
     opened = parents.sparkSession.tvf.variant_explode(F.col("_parent").outer())
@@ -78,7 +88,7 @@ def nested_values(documents: DataFrame, carry: Sequence[str]) -> DataFrame:
     per pass, and flat documents are not parsed at all.
     """
     is_container, in_list = F.col("value_type").isin(*CONTAINERS), F.col("key").isNull()
-    level = top_level_values(documents.where(may_be_nested()), carry).withColumns(
+    level = top_level_values(possibly_nested(documents), carry).withColumns(
         {"steps": F.array("field"), "list_order": F.array().cast("array<int>")}
     )
     one_deeper = {

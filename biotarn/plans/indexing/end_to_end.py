@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from biotarn.functions.paths import GOLD
 from biotarn.model.indices import DATASET, SUBJECT, events
-from biotarn.operators.joins import with_membership
 from biotarn.plans.curation.build import RawData, build
 from biotarn.plans.indexing.loading import append_documents
 from biotarn.sources.bulk import find_bulk_files, read_pairs
@@ -28,9 +27,10 @@ def people_per_dataset(index_docs: DataFrame) -> DataFrame:
         .groupBy("dataset_filename", SUBJECT)
         .agg(F.count("*").alias("n_events"))
     )
-    in_several = members.groupBy(SUBJECT).count().where(F.col("count") > 1)
+    # However many events a person has, their window holds one row per dataset at most.
+    n_datasets = F.count(SUBJECT).over(Window.partitionBy(SUBJECT))
     return (
-        with_membership(members, in_several, SUBJECT, "is_shared")
+        members.withColumn("is_shared", n_datasets > 1)
         .groupBy("dataset_filename")
         .agg(
             F.sum("n_events").alias("n_events"),
@@ -40,6 +40,10 @@ def people_per_dataset(index_docs: DataFrame) -> DataFrame:
     )
 
 
+def _total(sizes: DataFrame) -> int:
+    return sizes.agg(F.sum("n_docs")).first()[0] or 0
+
+
 def build_and_load(lake: Lake, manifest: DataFrame, raw: RawData, store: IndexStore) -> DataFrame:
     """Build the lake, load it into the empty store and return :func:`people_per_dataset`.
 
@@ -49,13 +53,16 @@ def build_and_load(lake: Lake, manifest: DataFrame, raw: RawData, store: IndexSt
     if built.next_version() == 0:
         built.commit(0, rows=build(lake, manifest, raw))
 
-    if not store.catalog.has("build"):
-        if not store.is_new():
-            raise ValueError(f"the store at {store.path} is not empty; reload it instead")
+    if store.catalog.has("build"):
+        loaded = store.documents().count()
+    elif store.is_new():
         append_documents(store, read_pairs(lake, find_bulk_files(lake, GOLD)), build=built.read())
+        # The store has only just counted the documents in its files.
+        loaded = _total(store.sizes())
+    else:
+        raise ValueError(f"the store at {store.path} is not empty; reload it instead")
 
-    documents = store.documents()
-    written, loaded = built.read().agg(F.sum("n_docs")).first()[0] or 0, documents.count()
+    written = _total(built.read())
     if written != loaded:
         raise DocumentsLostError(f"{written} documents were written to {lake.root}, but {loaded} were loaded")
-    return people_per_dataset(documents)
+    return people_per_dataset(store.documents())

@@ -81,10 +81,8 @@ def append_documents(
     if new_in is None and not store.is_new():
         present = materialize(pairs.select("new_id").join(store.documents().select("new_id"), "new_id", "left_semi"))
         documents = lookup_measured(documents, present, "new_id", "left_anti", texts=["new_id"])
-    mappings, refused = run_together(
-        store.spark, [lambda: extended_mappings(store, documents), lambda: _refused(pairs)]
-    )
-    store.commit(version, add=documents, quarantine=refused, mappings=mappings, **records)
+    load, refused = run_together(store.spark, [lambda: store.write_load(documents), lambda: _refused(pairs)])
+    store.commit(version, add=load, quarantine=refused, mappings=extended_mappings(store, load.documents), **records)
     return pairs.select("file_path", "pair_no", "index_name", "status", "body", "new_id")
 
 

@@ -8,6 +8,7 @@ Most indices are tiny, and a folder for each would mean millions of small files.
 a kind therefore share a file, while a large one is spread over as many as it needs.
 
 The keys that most questions ask about are also stored as columns, so those questions read no body.
+Documents that may hold lists or inner objects are marked and lie together, so a look into those skips the rest.
 """
 
 from __future__ import annotations
@@ -15,14 +16,16 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from biotarn.model.indices import DATASET, SUBJECT, index_kind
-from biotarn.operators.fields import extracted, with_fields
+from biotarn.operators.fields import NESTING, extracted, may_be_nested, with_fields
 from biotarn.operators.joins import lookup, with_membership
 from biotarn.runtime import filesystem
+from biotarn.runtime.scratch import materialize
 from biotarn.runtime.session import apply_defaults, empty_frame
 from biotarn.sources.tables import SCHEMAS, read_table, table_path
 from biotarn.sources.versioned import VersionedTable
@@ -38,6 +41,13 @@ MAPPINGS = """
 _CONTENTS = "load string, index_name string, file string, n_docs bigint, last_doc_id bigint, is_live boolean"
 
 
+class Load(NamedTuple):
+    """``documents`` that are written, but in no index until a commit puts their ``contents`` in the catalog."""
+
+    documents: DataFrame
+    contents: DataFrame
+
+
 class IndexStore:
     """The store under ``path``; it is empty until something is committed."""
 
@@ -101,11 +111,32 @@ class IndexStore:
         _, in_use = self._snapshot()
         return max((row.last_doc_id for row in in_use), default=0) + 1
 
+    def write_load(self, documents: DataFrame) -> Load:
+        """Write documents as a new load and count them in its files, for a :meth:`commit` to add."""
+        folder = f"load=l{uuid.uuid4().hex}"
+        template = empty_frame(self.spark, DOCUMENTS)
+        rows = template.unionByName(documents, allowMissingColumns=True).select(*template.columns)
+        arranged = (
+            rows.withColumn("index_kind", index_kind())
+            .repartitionByRange("index_kind", "index_name", "doc_id")
+            .transform(with_fields, *EXTRACTED_KEYS, names=[extracted(key) for key in EXTRACTED_KEYS])
+            .withColumn(NESTING, may_be_nested())
+            .sortWithinPartitions("index_kind", NESTING, "index_name", "doc_id")
+        )
+        with filesystem.publishing(self.spark, f"{self._documents}/{folder}") as draft:
+            arranged.write.partitionBy("index_kind").parquet(draft)
+        written = self._read([folder])
+        file = F.concat(F.lit(f"{folder}/index_kind="), "index_kind", F.lit("/"), "_metadata.file_name")
+        contents = written.groupBy("load", "index_name", file.alias("file")).agg(
+            F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc_id"), F.lit(True).alias("is_live")
+        )
+        return Load(written, materialize(contents))
+
     def commit(
         self,
         version: int,
         *,
-        add: DataFrame | None = None,
+        add: DataFrame | Load | None = None,
         empty: DataFrame | None = None,
         declare: DataFrame | None = None,
         restated: Collection[str] = (),
@@ -126,7 +157,7 @@ class IndexStore:
             marked = with_membership(contents, empty, "index_name", "goes")
             contents = marked.withColumn("is_live", F.col("is_live") & ~F.col("goes")).drop("goes")
         if add is not None:
-            added = self._write_load(add)
+            added = (add if isinstance(add, Load) else self.write_load(add)).contents
             contents = contents.unionByName(added)
             created = added.select("index_name").distinct().join(indices, "index_name", "left_anti")
             indices = indices.unionByName(created, allowMissingColumns=True)
@@ -167,30 +198,9 @@ class IndexStore:
             self._loads_by_version = {version: loads.where("used").collect()}
         return contents, self._loads_by_version[version]
 
-    def _write_load(self, documents: DataFrame) -> DataFrame:
-        """Write documents as a new load, and return its rows for the catalog."""
-        folder = f"load=l{uuid.uuid4().hex}"
-        template = empty_frame(self.spark, DOCUMENTS)
-        rows = template.unionByName(documents, allowMissingColumns=True).select(*template.columns)
-        order = ["index_kind", "index_name", "doc_id"]
-        arranged = (
-            rows.withColumn("index_kind", index_kind())
-            .repartitionByRange(*order)
-            .transform(with_fields, *EXTRACTED_KEYS, names=[extracted(key) for key in EXTRACTED_KEYS])
-            .sortWithinPartitions(*order)
-        )
-        with filesystem.publishing(self.spark, f"{self._documents}/{folder}") as draft:
-            arranged.write.partitionBy("index_kind").parquet(draft)
-        file = F.concat(F.lit(f"{folder}/index_kind="), "index_kind", F.lit("/"), "_metadata.file_name")
-        return (
-            self._read([folder])
-            .groupBy("load", "index_name", file.alias("file"))
-            .agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc_id"), F.lit(True).alias("is_live"))
-        )
-
     def _read(self, paths: list[str]) -> DataFrame:
         texts = [*map(extracted, EXTRACTED_KEYS), "load", "index_kind"]
-        schema = ", ".join([DOCUMENTS, *[f"{name} string" for name in texts]])
+        schema = ", ".join([DOCUMENTS, f"{NESTING} boolean", *[f"{name} string" for name in texts]])
         if not paths:
             return empty_frame(self.spark, schema)
         stored = [f"{self._documents}/{path}" for path in paths]

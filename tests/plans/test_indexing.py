@@ -5,20 +5,22 @@ from __future__ import annotations
 import contextlib
 import datetime
 import json
+import re
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from biotarn.operators.fields import NESTING, possibly_nested
 from biotarn.plain_sql import statement
 from biotarn.plans.discovery.queries import dataset_members, mapped_search
 from biotarn.plans.indexing import queries, typed_tables
-from biotarn.plans.indexing.end_to_end import DocumentsLostError
+from biotarn.plans.indexing.end_to_end import DocumentsLostError, people_per_dataset
 from biotarn.sources.store import INDICES, IndexStore
 from biotarn.sources.tables import SCHEMAS
 from tests.support import by_hand
 from tests.support.files import bulk_text, parts, put, snapshot, stopped_before_publishing
-from tests.support.plans import shuffles_of, watching_writes
+from tests.support.plans import plan, shuffles_of, watching_writes
 from tests.support.tables import assert_matches_sql, assert_same_rows, load, records, write_tables
 
 NOW = datetime.datetime(2024, 1, 1)
@@ -278,3 +280,39 @@ def test_each_index_is_searched_as_the_mapping_of_its_first_load_says(spark, tmp
     by_token = [(1, "text", "text", 2, 1), (1, "plain", "text+keyword", 2, 1)]
     whole = [(1, "keyword", "keyword", 1, 1), (2, "keyword", "keyword", 1, 1), (2, "plain", "text+keyword", 1, 1)]
     assert_same_rows(found, by_token + whole)
+
+
+def _stored(spark, path, documents):
+    return IndexStore(spark, str(path)).import_documents(spark.createDataFrame(documents, SCHEMAS["index_docs"]))
+
+
+def _scans_of_loads(rows):
+    return re.findall(r"Location: .*/documents/load=.*\n(?:.+\n)*", plan(rows))
+
+
+def test_a_load_is_read_back_once_for_its_sizes_and_its_indices(spark, tmp_path):
+    scans = []
+    with watching_writes(spark, lambda rows: scans.extend(_scans_of_loads(rows))):
+        store = _stored(spark, tmp_path, _documents(("a", {}), ("a", {"b": [1]}), ("c--events", {})) * 2)
+    assert len(scans) == 1
+    assert_same_rows(store.sizes(), [("a", 4), ("c--events", 2)])
+    assert_same_rows(store.indices(), [("a", None), ("c--events", None)])
+
+
+def test_the_scan_skips_flat_documents_but_none_of_a_load_without_marks(spark, tmp_path):
+    documents = [*_documents(("a", {"b": 1}), ("a", {"b": [1]}), ("a", {"b": {}}), ("a", "")), {"doc_id": 5}]
+    _stored(spark, tmp_path, documents)
+    for file in list(tmp_path.glob("documents/**/*.parquet")):
+        pq.write_table(pq.ParquetFile(file).read().drop_columns(NESTING), file)
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+    nested = possibly_nested(_stored(spark, tmp_path, documents).documents())
+    assert f"EqualTo({NESTING},true)" in plan(nested)
+    assert_same_rows(nested.select("doc_id"), [(2,), (3,)] * 2)
+
+
+def test_people_are_counted_in_one_scan_and_nobody_is_shared_for_a_null_or_a_repeat(spark, tmp_path):
+    members = [("f", "p1"), ("f", "p2"), ("f", "p2"), ("f", None), ("g", "p1"), ("g", None), ("h", None), (None, "p2")]
+    events = [("a--events", {"dataset.filename": dataset, "subject_id": subject}) for dataset, subject in members]
+    people = people_per_dataset(_stored(spark, tmp_path, _documents(*events, ("a--events", ""))).documents())
+    assert len(_scans_of_loads(people)) == 1
+    assert_same_rows(people, [("f", 4, 2, 1), ("g", 2, 1, 1), ("h", 1, 0, 0)])
