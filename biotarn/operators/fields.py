Let mapped_search skip the documents that a scan does not need

Symptom: mapped_search read the whole store twice to search it, once for flat documents and once for nested ones.
Evidence: Both scans told the two apart by the body's text, which Parquet cannot filter on; the search stage read 241,984 rows for 120,992 documents.
Fix: Both scans now also filter on the stored nesting mark, so each skips the other's pages; documents without a mark are still judged by their body.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1302 -> 1284 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 2.47 GB, longest task 30 -> 34 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 7054 -> 5544 s, shuffle 10.02 -> 10.01 GB, spill 1.65 -> 1.62 GB, read 26.14 -> 14.66 GB, longest task 68 -> 69 s, peak JVM execution memory of a task 3255 -> 3255 MB; with hot keys, at 1 GB of input CPU 1452 -> 1469 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 2.56 GB, longest task 35 -> 47 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -53,6 +53,13 @@ def possibly_nested(documents: DataFrame) -> DataFrame:
     return documents.where(may_be_nested())
 
 
+def surely_flat(documents: DataFrame) -> DataFrame:
+    """The documents with a body that are not :func:`possibly_nested`. The scan skips the others likewise."""
+    if NESTING in documents.columns:
+        documents = documents.where(~F.col(NESTING) | F.col(NESTING).isNull())
+    return documents.where(~may_be_nested())
+
+
 def _children(parents: DataFrame, parent: Column) -> DataFrame:
     """One row per member or item of a variant, with its ``key`` or ``pos``, ``value`` and ``value_type``."""
     opened = parents.sparkSession.tvf.variant_explode(F.col("_parent").outer())

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from biotarn.functions.text import shares_token
 from biotarn.model.indices import SUBJECT
-from biotarn.operators.fields import CONTAINERS, may_be_nested, nested_values, top_level_values, with_fields
+from biotarn.operators.fields import (
+    CONTAINERS,
+    nested_values,
+    possibly_nested,
+    surely_flat,
+    top_level_values,
+    with_fields,
+)
 from biotarn.operators.joins import lookup
 from biotarn.operators.search import may_hold
 from biotarn.sources.store import IndexStore
@@ -23,10 +30,10 @@ def _values(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Each ``field`` of each document with its ``value`` as text, or one row for every item of a list."""
     likely = F.array_contains(F.array(*[may_hold(field.rpartition(".")[2]) for field in fields]), True)
     slots = [f"_value_{number}" for number in range(len(fields))]
-    flat = with_fields(with_fields(documents.where(likely & ~may_be_nested()), SUBJECT), *fields, names=slots)
+    flat = with_fields(with_fields(surely_flat(documents).where(likely), SUBJECT), *fields, names=slots)
     by_field = F.explode(F.map_from_arrays(F.lit(list(fields)), F.array(*slots)))
 
-    deep = with_fields(documents.where(likely & may_be_nested()), SUBJECT)
+    deep = with_fields(possibly_nested(documents).where(likely), SUBJECT)
     leaves = top_level_values(deep, _DOCUMENT).unionByName(nested_values(deep, _DOCUMENT), allowMissingColumns=True)
     leaves = leaves.where(F.col("field").isin(*fields) & ~F.col("value_type").isin(*CONTAINERS))
     return leaves.select(*_DOCUMENT, "field", F.col("value").cast("string")).union(flat.select(*_DOCUMENT, by_field))

@@ -310,6 +310,22 @@ def test_the_scan_skips_flat_documents_but_none_of_a_load_without_marks(spark, t
     assert_same_rows(nested.select("doc_id"), [(2,), (3,)] * 2)
 
 
+def test_a_search_scans_flat_and_nested_documents_apart_and_misses_none_without_marks(spark, tmp_path):
+    bodies = _event("p1", b="fox"), _event(None, b=["fox"]), _event("p2", b="fox", c={}), {"b": None}, ""
+    documents = [*_documents(*[("a", body) for body in bodies]), {"doc_id": 6, "index_name": "a"}] * 2
+    _stored(spark, tmp_path / "store", documents)
+    for file in list(tmp_path.glob("store/documents/**/*.parquet")):
+        pq.write_table(pq.ParquetFile(file).read().drop_columns(NESTING), file)
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+    _stored(spark, tmp_path / "store", [row | {"index_name": name} for row in documents for name in ("b", None)])
+    queries.map_store(spark, write_tables(tmp_path, manifest=[], mapping_rules=[]))
+
+    found = mapped_search(spark, str(tmp_path / "store"), conditions=["b=fox"])
+    assert_same_rows(found, [(1, name, "text+keyword", 3, 2, 1) for name in ("a", "b")])
+    scans = _scans_of_loads(found.select("*"))
+    assert scans and all(f"EqualTo({NESTING}," in scan for scan in scans)
+
+
 def test_people_are_counted_in_one_scan_and_nobody_is_shared_for_a_null_or_a_repeat(spark, tmp_path):
     members = [("f", "p1"), ("f", "p2"), ("f", "p2"), ("f", None), ("g", "p1"), ("g", None), ("h", None), (None, "p2")]
     events = [("a--events", {"dataset.filename": dataset, "subject_id": subject}) for dataset, subject in members]
